@@ -1,0 +1,25 @@
+"""Retention over tables that keep every written version of a row."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arbolake.functions.columns import timestamp
+from arbolake.operators.skew import min_after
+
+
+def retained_versions(
+    versions: DataFrame, key: Sequence[str], written_at: str, tiebreak: str, cut: datetime
+) -> DataFrame:
+    """The versions needed to read any moment from `cut` on, with their `superseded_at`.
+
+    A version is superseded when the next one of its key is written. A key with a null in it
+    matches nothing, so such a row is never superseded.
+    """
+    keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
+    order, superseded_at = [written_at, tiebreak], F.col("superseded_at")
+    dated = min_after(versions.where(~keyless), key, order, F.col(written_at), "superseded_at")
+    kept = dated.where(superseded_at.isNull() | (superseded_at >= timestamp(cut)))
+    return kept.unionByName(versions.where(keyless), allowMissingColumns=True)

@@ -1,0 +1,182 @@
+"""Joins and running aggregates that stay balanced when one key holds much of a table.
+
+Both start by finding the groups that are too large for one task. A sample decides only how such
+groups are divided among tasks; every row takes part in the result, which is exact.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+BROADCAST_BYTES_SETTING = "spark.arbolake.broadcastBytes"
+SLICE_ROWS_SETTING = "spark.arbolake.minSliceRows"
+
+_BROADCAST_BYTES = 32 * 1024 * 1024
+_MIN_SLICE_ROWS = 200_000
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 16
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` that has one row per key: inner, left, left_semi or left_anti.
+
+    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, with the
+    rows of each hot key, null included, dealt out to several tasks that each get its table row.
+    The table is read twice, so it should be stored or cheap to compute.
+    """
+    key = list(key)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = _hot_groups(rows, key)
+    if hot is None:
+        return rows.join(table, key, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot.groups), F.struct(*key) == F.col("_group"), "left")
+        return marked.withColumn("_salt", salt).drop("_group", "_slices")
+
+    slices = F.coalesce("_slices", F.lit(1))
+    # The input partition tells even exact copies apart, and stays the same when a task is rerun.
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), slices))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether the table's rows, texts at their real length, are within the limit."""
+    settings = table.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(16 + 8 * len(table.columns)), *texts])
+    size = table.selectExpr(f"nvl(sum({row_bytes}), 0)").collect()[0][0]
+    return size <= int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
+def sum_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of `value` over the earlier rows of the group, 0 for its first row."""
+
+    def add(*sums: Column) -> Column:
+        return sum(F.coalesce(part, F.lit(0)) for part in sums)
+
+    return _running(rows, group, order, value, name, F.sum, add, F.asc)
+
+
+def max_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the highest `value` among the earlier rows of the group, null for its first row."""
+    return _running(rows, group, order, value, name, F.max, F.greatest, F.asc)
+
+
+def min_after(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the lowest `value` among the later rows of the group, null for its last row."""
+    return _running(rows, group, order, value, name, F.min, F.least, F.desc)
+
+
+def _running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    aggregate: Callable,
+    combine: Callable,
+    direction: Callable,
+) -> DataFrame:
+    """Aggregate the preceding rows of each group, whose `order` must be free of ties.
+
+    A hot group is cut into consecutive slices. Each slice runs its own window and combines it with
+    the totals of the slices before it, of which there are a few per shuffle partition at most.
+    """
+
+    def preceding(partition: Sequence[str], ordering: Sequence[str]):
+        window = Window.partitionBy(*partition).orderBy(*map(direction, ordering))
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    hot = _hot_groups(rows, group, order)
+    if hot is None:
+        whole = aggregate(value).over(preceding(group, order))
+        return rows.withColumn(name, combine(whole, F.lit(None)))
+
+    sliced = rows.withColumn("_slice", hot.slice_of(F.struct(*group, *order)))
+    slice_key = [*group, "_slice"]
+    carried = (
+        sliced.join(F.broadcast(hot.groups), F.struct(*group) == F.col("_group"), "left_semi")
+        .groupBy(*slice_key)
+        .agg(aggregate(value).alias("_total"))
+        .select(
+            F.struct(*slice_key).alias("_slice_key"),
+            aggregate("_total").over(preceding(group, ["_slice"])).alias("_carried"),
+        )
+    )
+    return (
+        sliced.withColumn(name, aggregate(value).over(preceding(slice_key, order)))
+        .join(F.broadcast(carried), F.struct(*slice_key) == F.col("_slice_key"), "left")
+        .withColumn(name, combine(F.col(name), F.col("_carried")))
+        .drop("_slice", "_slice_key", "_carried")
+    )
+
+
+@dataclass(frozen=True)
+class _HotGroups:
+    """Where oversized groups are cut. The cuts are a literal, so reruns of a task agree on them."""
+
+    cuts: Column
+    n_cuts: int
+    groups: DataFrame
+
+    def slice_of(self, position: Column) -> Column:
+        """The number of cuts at or below a position, by binary search."""
+
+        def advance(found: Column, step: Column) -> Column:
+            reached = F.get(self.cuts, found + step - 1) <= position
+            return F.when(reached, found + step).otherwise(found)
+
+        steps = [1 << bit for bit in reversed(range(self.n_cuts.bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _hot_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str] = ()
+) -> _HotGroups | None:
+    """Find the groups larger than a slice, or None if there are none.
+
+    The sizes of the sample and of the result follow the number of shuffle partitions, not the data.
+    """
+    spark = rows.sparkSession
+    positions = rows.select(*group, *order)
+    n_rows = positions.count()
+    most_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    slice_rows = max(least_rows, _SAMPLES_PER_SLICE, n_rows // most_slices)
+    if n_rows <= slice_rows:
+        return None
+
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*group, *order))
+    n_cuts, cuts_text = (
+        positions.sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
+        .withColumn("_slice", F.floor(rank / _SAMPLES_PER_SLICE))
+        .where(F.col("_slice") > 0)
+        .groupBy(*group, "_slice")
+        .agg(F.min(F.struct(*group, *order)).alias("cut"))
+        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("cut"))))
+        .collect()[0]
+    )
+    if n_cuts == 0:
+        return None
+    cuts = F.from_json(F.lit(cuts_text), ArrayType(positions.schema))
+    groups = (
+        spark.range(1, numPartitions=1)
+        .select(F.inline(cuts))
+        .groupBy(F.struct(*group).alias("_group"))
+        .agg((F.count("*") + 1).cast("int").alias("_slices"))
+    )
+    return _HotGroups(cuts, n_cuts, groups)
