@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbolake.analytics.series import by_sunday, by_week_number
+from arbolake.analytics.series import by_sunday, by_week_number, with_municipality
 from arbolake.functions.columns import finite, high_alert, population
-from arbolake.operators.dimension import listed_municipalities
 from arbolake.operators.skew import lookup
 from arbolake.schema import DISEASES
 from arbolake.sources.scratch import materialize
@@ -18,9 +17,8 @@ _QUANTILE_ACCURACY = 10_000
 
 def by_state(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     """Weekly cases, population and incidence per disease and state, 0 for an unknown state."""
-    states = listed_municipalities(sheet).select("cod_municipio", "cod_uf")
     return (
-        lookup(_populated_weeks(bronze, "nivel"), states, ["cod_municipio"])
+        _populated_weeks(with_municipality(bronze, sheet, "cod_uf"), "cod_uf", "nivel")
         .fillna({"cod_uf": 0})
         .groupBy("disease", "cod_uf", "data_ini_se")
         .agg(
@@ -51,46 +49,28 @@ def top_municipalities(bronze: DataFrame, size: int = 10) -> DataFrame:
 def annual_rollup(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     """Yearly cases and peak week per municipality, state and country, with shares of the parent."""
     year = ["disease", "ano"]
-    states = listed_municipalities(sheet).selectExpr("cod_municipio", "string(cod_uf) AS state")
-    counted = by_week_number(bronze, "casos").where(F.col("casos") >= 0)
-    weeks = lookup(counted, states, ["cod_municipio"]).fillna({"state": "unknown"})
-
-    levels = [["state", "cod_municipio"], ["state"], []]
-    places = materialize(
-        weeks.groupingSets([[*year, "se", *level] for level in levels], *year, "se", *levels[0])
-        .agg(F.sum("casos").alias("casos"))
-        .groupBy(*year, *levels[0])
-        .agg(
-            F.sum("casos").alias("casos"),
-            F.min_by("se", F.struct(-F.col("casos"), "se")).alias("peak_se"),
-        )
-    )
-
-    def with_totals_of(level: list[str], name: str, rows: DataFrame) -> DataFrame:
-        totals = (
-            places.where(F.col("cod_municipio").isNotNull())
-            .groupBy(*level)
-            .agg(F.sum("casos").alias(f"{name}_casos"), F.count("*").alias(f"{name}_size"))
-        )
-        return lookup(rows, totals, level)
-
-    def by_grain(municipality, state, country) -> Column:
-        return (
-            F.when(F.col("cod_municipio").isNotNull(), municipality)
-            .when(F.col("state").isNotNull(), state)
-            .otherwise(country)
-        )
-
-    placed = with_totals_of(year, "country", with_totals_of([*year, "state"], "state", places))
-    parent_casos = by_grain(F.col("state_casos"), F.col("country_casos"), None)
-    return placed.select(
+    places = materialize(_yearly_totals(with_municipality(bronze, sheet, "cod_uf"))).selectExpr(
         *year,
-        by_grain("municipality", "state", "country").alias("grain"),
-        F.coalesce("cod_municipio", "state", F.lit("all")).alias("place"),
+        "nvl2(cod_municipio, 'municipality', nvl2(state, 'state', 'country')) AS grain",
+        "coalesce(cod_municipio, state, 'all') AS place",
+        "nvl2(cod_municipio, state, nvl2(state, 'all', NULL)) AS parent",
         "casos",
-        by_grain(1, F.col("state_size"), F.col("country_size")).alias("n_municipalities"),
         "peak_se",
-        F.try_divide("casos", parent_casos).alias("parent_share"),
+    )
+    is_municipality = F.col("grain") == "municipality"
+    municipalities, parents = places.where(is_municipality), places.where(~is_municipality)
+    sizes = (
+        municipalities.selectExpr(*year, "explode(array(parent, 'all')) AS place")
+        .groupBy(*year, "place")
+        .agg(F.count("*").alias("n_municipalities"))
+    )
+    sized = parents.join(sizes, [*year, "place"]).unionByName(
+        municipalities.withColumn("n_municipalities", F.lit(1))
+    )
+    parent_totals = parents.selectExpr(*year, "place AS parent", "casos AS parent_casos")
+    share = F.try_divide("casos", "parent_casos").alias("parent_share")
+    return lookup(sized, parent_totals, [*year, "parent"]).select(
+        *year, "grain", "place", "casos", "n_municipalities", "peak_se", share
     )
 
 
@@ -124,6 +104,24 @@ def quantiles(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _yearly_totals(bronze: DataFrame) -> DataFrame:
+    """Cases and peak week at all three grains. States have no code, the country no state either."""
+    place = ["state", "cod_municipio"]
+    week = ["disease", "ano", "se"]
+    return (
+        by_week_number(bronze, "casos", "cod_uf")
+        .where(F.col("casos") >= 0)
+        .withColumn("state", F.expr("nvl(string(cod_uf), 'unknown')"))
+        .groupingSets([[*week, *place], [*week, "state"], week], *week, *place)
+        .agg(F.sum("casos").alias("casos"))
+        .groupBy("disease", "ano", *place)
+        .agg(
+            F.sum("casos").alias("casos"),
+            F.min_by("se", F.struct(-F.col("casos"), "se")).alias("peak_se"),
+        )
+    )
+
+
 def _populated_weeks(bronze: DataFrame, *fields: str) -> DataFrame:
     weeks = by_sunday(bronze, "casos", "pop", *fields)
     return weeks.where((F.col("casos") >= 0) & population().isNotNull())

@@ -51,16 +51,21 @@ def weeks_away(value: Column | str, weeks: int) -> Column:
     return F.max(value).over(in_time().rangeBetween(weeks, weeks))
 
 
+def with_municipality(bronze: DataFrame, sheet: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of each row's municipality, null if the sheet does not list it."""
+    listed = listed_municipalities(sheet).select("cod_municipio", *columns)
+    return lookup(_series_rows(bronze), listed, ["cod_municipio"])
+
+
 def clean_weeks(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     """One row per series and week, with placeholders nulled and the municipality's names added."""
-    weeks = by_sunday(bronze, "se", "casos", "casos_est", "nivel", "pop")
-    return lookup(weeks, listed_municipalities(sheet), ["cod_municipio"]).select(
+    place = ("cod_uf", "uf", "municipio")
+    named = with_municipality(bronze, sheet, *place)
+    return by_sunday(named, *place, "se", "casos", "casos_est", "nivel", "pop").select(
         *SERIES_COLUMNS,
         "data_ini_se",
         "se",
-        "cod_uf",
-        "uf",
-        "municipio",
+        *place,
         counted_cases().alias("casos"),
         "casos_est",
         F.when(known_alert(), F.col("nivel")).alias("nivel"),

@@ -3,9 +3,11 @@
 Fields are split at every comma and bound by position. Spark's own CSV reader forgives too much
 (quotes, `NaN`, `1f`, padded numbers, partial dates), so it only ever sees text that has been
 checked here. One regular expression clears the ordinary line; the few other lines are examined
-field by field.
+field by field. Functions take the name of the column that holds the text.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,92 +35,101 @@ _SAFE_SHAPES = {
         "|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
     ),
 }
-_ORDINARY_LINE = "^" + ",".join(f"(?:{_SAFE_SHAPES[k]})?+" for k in FIELD_TYPES.values()) + r"\z"
+_ORDINARY_LINE = ",".join(f"(?:{_SAFE_SHAPES[kind]})?+" for kind in FIELD_TYPES.values())
+
+_NAMES = f"array{tuple(FIELDS)}"
+_KINDS = f"array{tuple(FIELD_TYPES.values())}"
 
 
-def has_text(line: Column) -> Column:
+def has_text(line: str = "line") -> Column:
     """Whether a line holds anything but spaces. Blank lines count for nothing."""
-    return F.ltrim(line) != ""
+    return F.expr(f"ltrim({line}) <> ''")
 
 
-def body_lines(body: Column) -> Column:
+def body_lines(body: str = "body") -> Column:
     """The non-blank lines of a response body, header first. A null body has none."""
-    text = F.replace(F.coalesce(body, F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    return F.filter(F.split(text, "\n"), has_text)
+    lines = f"split(replace(nvl({body}, ''), '\r\n', '\n'), '\n')"
+    return F.expr(f"filter({lines}, text -> ltrim(text) <> '')")
 
 
-def data_line_count(body: Column) -> Column:
+def data_line_count(body: str = "body") -> Column:
     """How many non-blank lines follow the header of a response body."""
     return F.greatest(F.size(body_lines(body)) - 1, F.lit(0))
 
 
-def field_count(line: Column) -> Column:
+def field_count(line: str = "line") -> Column:
     """The number of commas plus one."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    return F.expr(_field_count(line))
 
 
-def read_field(line: Column, name: str) -> Column:
+def read_field(name: str, line: str = "line") -> Column:
     """One field of a line, null if it is empty, missing or unreadable."""
     kind = FIELD_TYPES[name]
-    pattern = rf"^(?:[^,]*+,){{{FIELDS.index(name)}}}({_SHAPES[kind]})(?:,|\z)"
-    return _cast(F.get(F.regexp_extract_all(line, F.lit(pattern)), 0), kind)
+    pattern = rf"{_fields_before(name)}({_SHAPES[kind]})(?:,|\z)"
+    value = F.expr(f"try_cast(get(regexp_extract_all({line}, r'{pattern}'), 0) AS {kind})")
+    return finite(value) if kind == "float" else value
 
 
-def read_fields(line: Column) -> Column:
+def read_fields(line: str = "line") -> Column:
     """A struct of all 30 fields. Empty, missing and unreadable ones are null; extra ones go."""
-    cleared = F.zip_with(
-        _pieces(line), _kinds(), lambda text, kind: F.when(_readable(text, kind), text)
-    )
-    checked = F.when(line.rlike(_ORDINARY_LINE), line).otherwise(F.array_join(cleared, ",", ""))
-    return F.from_csv(checked, EXTRACT)
+    cleared = _each_field(line, f"IF({_readable()}, text, '')")
+    checked = f"IF({_matches(line, _ORDINARY_LINE)}, {line}, array_join({cleared}, ','))"
+    return F.from_csv(F.expr(checked), EXTRACT)
 
 
-def first_unreadable(line: Column) -> Column:
+def first_unreadable(line: str = "line") -> Column:
     """The name of the first non-empty field that cannot be read as its type, null if none."""
-    unreadable = F.zip_with(
-        _pieces(line), _kinds(), lambda text, kind: (text != "") & ~_readable(text, kind)
-    )
-    return F.get(field_names(), F.array_position(unreadable, True).cast("int") - 1)
+    return F.expr(f"get({_NAMES}, int({_first_fault(line)}) - 1)")
 
 
-def well_formed(line: Column) -> Column:
+def well_formed(line: str = "line") -> Column:
     """Whether a line has exactly 30 fields of which none is unreadable."""
-    examined = F.when(field_count(line) == WIDTH, first_unreadable(line).isNull()).otherwise(False)
-    return line.rlike(_ORDINARY_LINE) | examined
+    examined = f"{_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"
+    return F.expr(f"{_matches(line, _ORDINARY_LINE)} OR ({examined})")
 
 
-def loadable(line: Column) -> Column:
+def loadable(line: str = "line") -> Column:
     """Whether a line is well-formed and has an id, so that it can be merged as it stands."""
-    return well_formed(line) & line.rlike(f"^(?:[^,]*+,){{{FIELDS.index('id')}}}[^,]")
+    return well_formed(line) & F.col(line).rlike(f"{_fields_before('id')}[^,]")
 
 
-def column_names(header: Column) -> Column:
+def column_names(header: str) -> Column:
     """The untrimmed names in a header line, with ASCII letters in lower case."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.split(F.translate(header, capitals, capitals.lower()), ",")
+    return F.split(F.translate(header, string.ascii_uppercase, string.ascii_lowercase), ",")
 
 
 def field_names() -> Column:
     """The 30 field names as an array."""
-    return F.split(F.lit(",".join(FIELDS)), ",")
+    return F.expr(_NAMES)
 
 
-def _kinds() -> Column:
-    return F.split(F.lit(",".join(FIELD_TYPES.values())), ",")
+def _matches(text: str, shape: str) -> str:
+    return rf"{text} RLIKE r'^(?:{shape})\z'"
 
 
-def _pieces(line: Column) -> Column:
-    return F.slice(F.split(line, ",", WIDTH + 1), 1, WIDTH)
+def _fields_before(name: str) -> str:
+    return f"^(?:[^,]*+,){{{FIELDS.index(name)}}}"
 
 
-def _cast(text: Column, kind: str) -> Column:
-    value = text.try_cast(kind)
-    return finite(value) if kind == "float" else value
+def _field_count(line: str) -> str:
+    return f"octet_length({line}) - octet_length(replace({line}, ',')) + 1"
+
+
+def _each_field(line: str, result: str) -> str:
+    """SQL for an array of 30 results, each computed from a field's `text` and its `kind`."""
+    texts = f"slice(split({line}, ',', {WIDTH + 1}), 1, {WIDTH})"
+    return f"zip_with({texts}, {_KINDS}, (text, kind) -> {result})"
+
+
+def _first_fault(line: str) -> str:
+    unreadable = _each_field(line, f"text <> '' AND NOT {_readable()}")
+    return f"array_position({unreadable}, true)"
 
 
-def _readable(text: Column, kind: Column) -> Column:
-    verdict = F.when(text == "", False)
-    for name, shape in _SHAPES.items():
-        has_shape = (kind == name) & text.rlike(rf"^(?:{shape})\z")
-        verdict = verdict.when(has_shape, _cast(text, name).isNotNull())
-    return verdict.otherwise(False)
+def _readable() -> str:
+    checks = []
+    for kind, shape in _SHAPES.items():
+        value = f"try_cast(text AS {kind})"
+        in_range = f"abs({value}) < float('inf')" if kind == "float" else f"{value} IS NOT NULL"
+        checks.append(f"WHEN kind = '{kind}' AND {_matches('text', shape)} THEN {in_range}")
+    return f"CASE {' '.join(checks)} ELSE false END"

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 HEADER_ROW = 7
 
 
-def typed_municipalities(sheet: DataFrame) -> DataFrame:
-    """The sheet's data rows that have a numeric code, typed and renamed. Repeats stay."""
-    typed = sheet.where(F.col("row_no") > HEADER_ROW).select(
+def typed_rows(sheet: DataFrame) -> DataFrame:
+    """The rows below the sheet's header, typed and renamed. A cell that is no number is null."""
+    return sheet.where(F.col("row_no") > HEADER_ROW).select(
         "row_no",
         _number("uf").alias("cod_uf"),
         F.col("nome_uf").alias("uf"),
         _number("codigo_completo").alias("cod_municipio"),
         F.col("nome_municipio").alias("municipio"),
     )
-    return typed.where(F.col("cod_municipio").isNotNull())
+
+
+def typed_municipalities(sheet: DataFrame) -> DataFrame:
+    """The typed rows that have a code, which leaves out blank rows and footnotes. Repeats stay."""
+    return typed_rows(sheet).where(F.col("cod_municipio").isNotNull())
 
 
 def listed_municipalities(sheet: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _DATE_LENGTH = len("yyyy-MM-dd")
 
 def raw_files(lines: DataFrame) -> DataFrame:
     """One row per file with the `header_id` of its header, if any, and its `data_lines` count."""
-    text_id = F.when(csv_text.has_text(F.col("line")), F.col("line_id"))
+    text_id = F.when(csv_text.has_text(), F.col("line_id"))
     return lines.groupBy(*RAW_FILE).agg(
         F.min(text_id).alias("header_id"),
         F.greatest(F.count(text_id) - 1, F.lit(0)).alias("data_lines"),
@@ -48,7 +48,7 @@ def data_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(csv_text.has_text(F.col("line")))
+    return lines.where(csv_text.has_text())
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
@@ -59,14 +59,13 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Replace the `line` column by the 30 typed fields."""
-    parsed = lines.withColumn("fields", csv_text.read_fields(F.col("line")))
+    parsed = lines.withColumn("fields", csv_text.read_fields())
     return parsed.drop("line", "id", "versao_modelo").select("*", "fields.*").drop("fields")
 
 
 def with_merge_key(lines: DataFrame) -> DataFrame:
     """Add `id` and `versao_modelo`, which decide what is merged, without reading other fields."""
-    line = F.col("line")
-    return lines.withColumns({n: csv_text.read_field(line, n) for n in ("id", "versao_modelo")})
+    return lines.withColumns({name: csv_text.read_field(name) for name in ("id", "versao_modelo")})
 
 
 def newest_loadable(lines: DataFrame) -> DataFrame:
@@ -74,29 +73,29 @@ def newest_loadable(lines: DataFrame) -> DataFrame:
 
     Lines compete as text, so only the winners need to be parsed.
     """
-    keyed = with_merge_key(lines.where(csv_text.loadable(F.col("line"))))
+    keyed = with_merge_key(lines.where(csv_text.loadable()))
     return newest(keyed, ROW_KEY, ["versao_modelo", "line_id"])
 
 
 def scan(lines: DataFrame) -> DataFrame:
     """Read every data line leniently into the 30 fields and tell whether it is `well_formed`."""
-    judged = data_lines(lines).withColumn("well_formed", csv_text.well_formed(F.col("line")))
+    judged = data_lines(lines).withColumn("well_formed", csv_text.well_formed())
     return with_fields(judged)
 
 
 def faulty(lines: DataFrame) -> DataFrame:
     """The lines that are ill-formed or lack an id, with `reason`, `n_fields` and `bad_field`."""
-    line, n_fields = F.col("line"), F.col("n_fields")
+    n_fields = F.col("n_fields")
     reason = (
         F.when(n_fields < csv_text.WIDTH, "too_few_fields")
         .when(n_fields > csv_text.WIDTH, "too_many_fields")
         .when(F.col("bad_field").isNotNull(), "unreadable_value")
         .otherwise("missing_id")
     )
-    bad_field = F.when(n_fields == csv_text.WIDTH, csv_text.first_unreadable(line))
+    bad_field = F.when(n_fields == csv_text.WIDTH, csv_text.first_unreadable())
     return (
-        lines.where(~csv_text.loadable(line))
-        .withColumn("n_fields", csv_text.field_count(line))
+        lines.where(~csv_text.loadable())
+        .withColumn("n_fields", csv_text.field_count())
         .withColumn("bad_field", bad_field)
         .withColumn("reason", reason)
     )
@@ -127,7 +126,7 @@ def unglue(lines: DataFrame) -> DataFrame:
     glued = whole_rows & F.forall(F.sequence(F.lit(1), n_rows - 1), ends_in_date)
     pieces = F.when(glued, F.transform(F.sequence(F.lit(1), n_rows), row_text))
     return (
-        lines.where(csv_text.field_count(F.col("line")) > 2 * stride)
+        lines.where(csv_text.field_count() > 2 * stride)
         .withColumn("fields", F.split("line", ","))
         .select("*", F.posexplode(pieces).alias("piece_no", "row_text"))
         .withColumn("piece_no", F.col("piece_no") + 1)

@@ -29,14 +29,14 @@ def body_data_lines(bodies: DataFrame) -> DataFrame:
     return _body_lines(bodies).where(F.col("line_no") > 0)
 
 
-def lines_to_append(bodies: DataFrame, stored: DataFrame, first_line_id: int) -> DataFrame:
+def lines_to_append(bodies: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines that distinct responses add to the `stored` raw files.
 
-    A header is kept only where it becomes the first line of its file. Line ids start at
-    `first_line_id` and rise, with gaps, by `response_id` and then by position in the body.
+    A header is kept only where it becomes the first line of its file. The lines come in the
+    order to number them in: by `response_id`, then by position in the body.
     """
     opening = (
-        bodies.where(F.size(csv_text.body_lines(F.col("body"))) > 0)
+        bodies.where(F.size(csv_text.body_lines()) > 0)
         .groupBy(*RAW_FILE)
         .agg(F.min("response_id").alias("response_id"))
         .join(non_blank(stored).select(*RAW_FILE).distinct(), RAW_FILE, "left_anti")
@@ -47,19 +47,17 @@ def lines_to_append(bodies: DataFrame, stored: DataFrame, first_line_id: int) ->
         .repartitionByRange("response_id")
         .sortWithinPartitions("response_id")
     )
-    line_id = (F.monotonically_increasing_id() + first_line_id).alias("line_id")
     kept = _body_lines(ordered).where((F.col("line_no") > 0) | F.col("opens_file"))
-    return kept.select(line_id, *RAW_FILE, "line")
+    return kept.select(*RAW_FILE, "line")
 
 
 def year_marks(responses: DataFrame) -> DataFrame:
     """Per pair and year, through which week it was requested and through which data arrived."""
-    line = F.col("line")
-    week = csv_text.read_field(line, "se") - F.col("ano").cast("bigint") * 100
+    week = csv_text.read_field("se") - F.col("ano").cast("bigint") * 100
     real_week = F.when(F.col("week").between(1, LAST_WEEK), F.col("week"))
     observed = (
         body_data_lines(responses.where(succeeded()))
-        .where(csv_text.well_formed(line))
+        .where(csv_text.well_formed())
         .withColumn("week", week)
         .groupBy(*RAW_FILE)
         .agg(F.max(real_week).cast("int").alias("observed_through"))
@@ -126,7 +124,7 @@ def retry_plan(responses: DataFrame) -> DataFrame:
 
 
 def _body_lines(bodies: DataFrame) -> DataFrame:
-    lines = F.posexplode(csv_text.body_lines(F.col("body"))).alias("line_no", "line")
+    lines = F.posexplode(csv_text.body_lines()).alias("line_no", "line")
     return bodies.select("*", lines).drop("body")
 
 

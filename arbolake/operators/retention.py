@@ -15,11 +15,8 @@ def retained_versions(
 ) -> DataFrame:
     """The versions needed to read any moment from `cut` on, with their `superseded_at`.
 
-    A version is superseded when the next one of its key is written. A key with a null in it
-    matches nothing, so such a row is never superseded.
+    A version is superseded when the next one of its key is written, so the last always stays.
     """
-    keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
     order, superseded_at = [written_at, tiebreak], F.col("superseded_at")
-    dated = min_after(versions.where(~keyless), key, order, F.col(written_at), "superseded_at")
-    kept = dated.where(superseded_at.isNull() | (superseded_at >= timestamp(cut)))
-    return kept.unionByName(versions.where(keyless), allowMissingColumns=True)
+    dated = min_after(versions, key, order, F.col(written_at), "superseded_at")
+    return dated.where(superseded_at.isNull() | (superseded_at >= timestamp(cut)))

@@ -10,6 +10,7 @@ from arbolake.operators.newest import newest
 from arbolake.plans.writes import merge_into
 from arbolake.schema import ROW_KEY
 from arbolake.sources.files import Folder
+from arbolake.sources.scratch import materialized
 from arbolake.sources.table import Table
 
 
@@ -40,26 +41,28 @@ def merge_batches(
     that batch again, which changes nothing.
     """
     pending = [batch_no for batch_no in batch_numbers(staged) if not log.has(batch_no)]
-    for batch_no in pending:
-        _merge_batch(staged.where(F.col("batch_no") == batch_no), target, at)
-        log.record(batch_no, at or utc_now())
+    if not pending:
+        return []
+    keyed = staged.where(F.col("batch_no").isin(pending) & F.col("id").isNotNull())
+    order = ["versao_modelo", "stage_id"]
+    winners = newest(keyed.drop("received_at"), [*ROW_KEY, "batch_no"], order)
+    with materialized(winners, "batch_no") as batches:
+        for batch_no in pending:
+            _merge_batch(batches.where(F.col("batch_no") == batch_no), target, at)
+            log.record(batch_no, at or utc_now())
     return pending
 
 
-def _merge_batch(batch: DataFrame, target: Table, at: datetime | None) -> None:
-    """The batch's newest row of each id replaces the stored one, even if that is newer."""
-    source = (
-        batch.where(F.col("id").isNotNull())
-        .drop("received_at")
-        .selectExpr("*", "batch_no AS first_batch", "1L AS n_batches", "true AS incoming")
-    )
+def _merge_batch(winners: DataFrame, target: Table, at: datetime | None) -> None:
+    """The batch's row of each id replaces the stored one, even if that is a newer version."""
+    source = winners.selectExpr("*", "batch_no AS first_batch", "1L AS n_batches")
     in_another_batch = (F.min("batch_no") != F.max("batch_no")).cast("int")
 
     def merge(stored: DataFrame) -> DataFrame:
         return newest(
-            stored.unionByName(source, allowMissingColumns=True),
+            source.selectExpr("*", "true AS incoming").unionByName(stored, allowMissingColumns=True),
             ROW_KEY,
-            ["incoming", "versao_modelo", "stage_id"],
+            ["incoming"],
             first_batch=F.min("first_batch"),
             n_batches=F.max("n_batches") + in_another_batch,
         )

@@ -10,6 +10,7 @@ from arbolake.functions.columns import succeeded, timestamp
 from arbolake.functions.periods import Period
 from arbolake.operators import checkpoints, responses
 from arbolake.operators.planning import DEFAULT_STATE, plan_requests, state_pairs
+from arbolake.plans.maintenance import record_checkpoint_history
 from arbolake.schema import DISEASES
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialize
@@ -29,13 +30,15 @@ def collect(
 
     Checkpoints move only after the lines are stored. A run that stops in between asks again when
     restarted: lines may then repeat, which the ingest resolves, but no week is skipped. Failed
-    and unanswered requests go to `lake.failed_requests` and do not hold up the others.
+    and unanswered requests go to `lake.failed_requests` and do not hold up the others. At the end,
+    checkpoint versions that have outlived the retention period are dropped.
     """
     lake.checkpoints.create_if_absent(run_time)
     answers = materialize(_ask(lake, municipalities, service, run_time, state, diseases))
     lake.failed_requests.append(answers.where(~succeeded()), run_time)
     append_bodies(lake.raw_lines, answers.where(succeeded()), run_time)
     advance_checkpoints(lake.checkpoints, answers, run_time)
+    record_checkpoint_history(lake, run_time)
     lake.checkpoints.expire(run_time)
     return answers
 
@@ -51,8 +54,7 @@ def fetch(
     """Send the planned requests and only log the answers, for landing or for the streams."""
     log = lake.api_responses
     answers = _ask(lake, municipalities, service, run_time, state, diseases)
-    response_id = F.monotonically_increasing_id() + log.next_number("response_id")
-    return log.append(answers.withColumn("response_id", response_id), run_time)
+    return log.append(log.numbered(answers.drop("response_id"), "response_id"), run_time)
 
 
 def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -62,8 +64,8 @@ def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = Non
     `bodies` is read several times and should be stored. Returns the appended lines.
     """
     stored = raw_lines.read(raw_lines.partitions_of(bodies))
-    lines = responses.lines_to_append(bodies, stored, raw_lines.next_number("line_id"))
-    return raw_lines.append(lines, at)
+    lines = responses.lines_to_append(bodies, stored)
+    return raw_lines.append(raw_lines.numbered(lines, "line_id"), at)
 
 
 def advance_checkpoints(table: Table, answers: DataFrame, run_time: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from arbolake.operators import due, lines
 from arbolake.operators.merge import absent_from, upsert_actions
 from arbolake.operators.newest import newest_per_id
 from arbolake.operators.planning import with_diseases
-from arbolake.plans.writes import append_new, upsert_bronze, with_row_ids
+from arbolake.plans.writes import append_new, upsert_bronze
 from arbolake.schema import DISEASES, FIELDS, PAIR, RAW_FILE, ROW_KEY
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
@@ -94,7 +94,7 @@ def backfill(lake: Lake, at: datetime | None = None) -> DataFrame:
     bronze = lake.bronze_rows
     candidates = lines.data_lines(lake.raw_lines.read()).select("line_id", "disease", "line")
     missing = absent_from(lines.newest_loadable(candidates), bronze.read(), ROW_KEY)
-    return bronze.append(with_row_ids(bronze, lines.with_fields(missing)), at)
+    return bronze.append(bronze.numbered(lines.with_fields(missing), "row_id"), at)
 
 
 def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) -> list[Partition]:

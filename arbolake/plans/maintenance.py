@@ -21,16 +21,30 @@ from arbolake.sources.scratch import materialize, materialized
 def prune_checkpoint_history(lake: Lake, now: datetime) -> DataFrame:
     """Drop the checkpoint versions superseded before the retention period; return the others."""
     table = lake.checkpoint_history
-    kept = retained_versions(table.read(), PAIR, "committed_at", "version_id", now - RETENTION)
-    return table.overwrite(kept, now)
+    return table.overwrite(_retained_checkpoints(table.read(), now), now)
+
+
+def record_checkpoint_history(lake: Lake, now: datetime) -> None:
+    """Add the checkpoint changes that the history lacks, and prune it in the same write."""
+    table = lake.checkpoint_history
+    logged = table.read()
+    current = lake.checkpoints.read().withColumnRenamed(checkpoints.CHANGED_AT, "committed_at")
+    changes = absent_from(current.dropna(subset="committed_at"), logged, [*PAIR, "committed_at"])
+    kept = _retained_checkpoints(logged.unionByName(changes, allowMissingColumns=True), now)
+    table.overwrite(table.numbered(kept, "version_id"), now)
+    table.expire(now)
 
 
 def prune_revisions(lake: Lake, now: datetime) -> DataFrame:
-    """Drop the row versions superseded before the retention period; report on each delivery."""
+    """Drop the row versions superseded before the retention period; report on each delivery.
+
+    A row without an id is a version of nothing, so it is never superseded.
+    """
     table, delivery = lake.staged_rows, ["disease", "batch_no"]
     before = table.read()
-    kept = retained_versions(before, ROW_KEY, "received_at", "stage_id", now - RETENTION)
-    after = table.overwrite(kept, now)
+    keyed, keyless = before.where("id IS NOT NULL"), before.where("id IS NULL")
+    kept = retained_versions(keyed, ROW_KEY, "received_at", "stage_id", now - RETENTION)
+    after = table.overwrite(kept.unionByName(keyless), now)
     superseded = F.col("superseded_at").isNotNull()
     remaining = after.groupBy(*delivery).agg(
         F.count_if(~superseded).alias("n_current"), F.count_if(superseded).alias("n_retained")
@@ -102,6 +116,10 @@ def compact_raw_lines(lake: Lake, at: datetime | None = None) -> DataFrame:
     )
 
 
+def _retained_checkpoints(history: DataFrame, now: datetime) -> DataFrame:
+    return retained_versions(history, PAIR, "committed_at", "version_id", now - RETENTION)
+
+
 def _losers(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """The rows without an id, and those that are not the survivor of their repeated key."""
     values = [name for name in FIELDS if name not in ROW_KEY]

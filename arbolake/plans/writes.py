@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arbolake.operators.merge import absent_from, upsert
 from arbolake.operators.newest import newest_per_id
@@ -28,12 +27,12 @@ def merge_into(
 ) -> list[Partition]:
     """Rewrite, in one commit, the partitions that the source's keys come from or go to.
 
-    `merge` turns the stored rows of those partitions into their new rows. An absent table is
-    created; an empty source writes nothing. Returns the rewritten partitions.
+    `source` has one row per key, and `merge` turns the stored rows of those partitions into their
+    new rows. An absent table is created; an empty source writes nothing. Returns the partitions.
     """
     places = table.with_derived(source).select(*table.partition_by)
     if table.exists():
-        matched = lookup(table.read(), source.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
+        matched = lookup(table.read(), source.select(*ROW_KEY), ROW_KEY, "left_semi")
         places = places.union(matched.select(*table.partition_by))
     touched = table.partitions_of(places)
     if touched:
@@ -46,7 +45,8 @@ def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None)
     source = source.selectExpr("disease", *FIELDS)
 
     def merge(stored: DataFrame) -> DataFrame:
-        return with_row_ids(bronze, upsert(stored, source, ROW_KEY) if bronze.exists() else source)
+        merged = upsert(stored, source, ROW_KEY) if bronze.exists() else source
+        return bronze.numbered(merged, "row_id")
 
     return merge_into(bronze, source, merge, at)
 
@@ -56,9 +56,3 @@ def keep_newest(table: Table, source: DataFrame, arrival: str) -> list[Partition
     return merge_into(
         table, source, lambda stored: newest_per_id(stored.unionByName(source), arrival)
     )
-
-
-def with_row_ids(bronze: Table, rows: DataFrame) -> DataFrame:
-    """Give the rows that have no `row_id` yet one above all that the table holds."""
-    fresh = F.monotonically_increasing_id() + bronze.next_number("row_id")
-    return rows.withColumn("row_id", F.coalesce(*{"row_id"} & set(rows.columns), fresh))

@@ -9,7 +9,8 @@ from arbolake.functions.columns import municipality_code, names_where
 from arbolake.functions.periods import Period
 from arbolake.operators.checkpoints import WEEK, YEAR
 from arbolake.operators.dimension import with_listed
-from arbolake.schema import DISEASES, PAIR
+from arbolake.operators.skew import lookup
+from arbolake.schema import DISEASES, PAIR, REQUEST
 
 
 def audit(
@@ -52,9 +53,13 @@ def untracked(rows: DataFrame, checkpoints: DataFrame, sheet: DataFrame) -> Data
             F.max("se").alias("last_se"),
         )
     )
-    # An anti join would be pushed below the aggregation, where a large municipality skews it.
-    tracked = checkpoints.select(*PAIR, F.lit(True).alias("tracked"))
-    missing = delivered.join(tracked, PAIR, "left").where(F.col("tracked").isNull())
-    return with_listed(missing, sheet).select(
+    return with_listed(delivered.join(checkpoints, PAIR, "left_anti"), sheet).select(
         "disease", "cod_municipio", "n_rows", "n_ids", "first_se", "last_se", "listed"
     )
+
+
+def passed_over(failed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Mark the failed requests whose checkpoint stands in a later year: no plan repeats them."""
+    beyond = (F.col(YEAR) > F.col("ano")) & F.col(WEEK).isNotNull()
+    joined = lookup(failed, checkpoints, PAIR)
+    return joined.select(*REQUEST, "status", beyond.eqNullSafe(True).alias("passed_over"))

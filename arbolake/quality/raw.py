@@ -1,10 +1,11 @@
-"""A cheap look at how much of the raw files is refetched."""
+"""Checks of the raw files: how much of them is refetched, and what lies in the wrong file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
-from arbolake.functions.columns import total
+from arbolake.functions.columns import municipality_code, total
+from arbolake.operators.lines import data_lines
 
 # 2^15 registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -16,7 +17,7 @@ def id_estimates(raw: DataFrame) -> DataFrame:
     The lines are read once into a sketch per disease and year; coarser grains merge the sketches.
     """
     yearly = (
-        raw.withColumn("id", csv_text.read_field(F.col("line"), "id"))
+        raw.withColumn("id", csv_text.read_field("id"))
         .withColumn("key", F.when(F.col("id").isNotNull(), F.xxhash64("disease", "id")))
         .groupBy("disease", "ano")
         .agg(F.count("key").alias("n_lines"), F.hll_sketch_agg("key", _SKETCH_BITS).alias("ids"))
@@ -35,3 +36,18 @@ def id_estimates(raw: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("ids", True)).alias("approx_ids"),
         )
     )
+
+
+def misfiled(raw: DataFrame) -> DataFrame:
+    """The well-formed data lines whose id or week names another municipality or year.
+
+    The ingest chooses files by their name, so it loads such a line late or never.
+    """
+    elsewhere = "row_municipio <> cod_municipio OR row_ano <> ano"
+    return (
+        data_lines(raw)
+        .withColumns({name: csv_text.read_field(name) for name in ("id", "se")})
+        .withColumns({"row_municipio": municipality_code(), "row_ano": F.expr("int(se div 100)")})
+        .where(F.expr(elsewhere) & csv_text.well_formed())
+        .select("line_id", "disease", "cod_municipio", "ano", "row_municipio", "row_ano")
+    )

@@ -14,7 +14,7 @@ def header_drift(responses: DataFrame) -> DataFrame:
 
     Extracts are read by position, so a swapped column would load wrong values without an error.
     """
-    header = F.coalesce(F.get(csv_text.body_lines(F.col("body")), 0), F.lit(""))
+    header = F.coalesce(F.get(csv_text.body_lines(), 0), F.lit(""))
     headers = (
         responses.where(succeeded())
         .select("response_id", "fetched_at", header.alias("header"))
@@ -26,7 +26,7 @@ def header_drift(responses: DataFrame) -> DataFrame:
         )
     )
     empty = F.col("header") == ""
-    names, expected = csv_text.column_names(F.col("header")), csv_text.field_names()
+    names, expected = csv_text.column_names("header"), csv_text.field_names()
     verdict = (
         F.when(empty, "empty")
         .when(names == expected, "match")
@@ -53,7 +53,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     share of the log, so that running count is computed in slices.
     """
     day, status = ["fetch_date", "disease"], F.col("status")
-    has_data = succeeded() & (csv_text.data_line_count(F.col("body")) > 0)
+    has_data = succeeded() & (csv_text.data_line_count() > 0)
     outcomes = materialize(
         responses.select(
             "response_id", "disease", "cod_municipio", "fetched_at", status, has_data.alias("data")

@@ -14,6 +14,8 @@ from arbolake.operators.dimension import listed_municipalities, typed_municipali
 from arbolake.plans import collect, drills, landing
 from arbolake.plans.municipalities import load_municipalities
 from arbolake.quality import responses as response_checks
+from arbolake.quality.checkpoints import passed_over
+from arbolake.quality.sheet import sheet_problems
 from arbolake.schema import PAIR, RAW_FILE
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
@@ -39,6 +41,11 @@ def municipality_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_municipalities(snapshot.read("municipality_sheet"), target, snapshot.run_time)
 
 
+def sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet rows that the dimension load drops or that make the dimension ambiguous."""
+    return sheet_problems(Snapshot(spark, folder).read("municipality_sheet"))
+
+
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The requests of the next collection, as the parameters that the service expects."""
     snapshot = Snapshot(spark, folder)
@@ -78,11 +85,19 @@ def collect_run(spark: SparkSession, folder: str) -> DataFrame:
         _collect(snapshot, lake)
         .where(succeeded())
         .groupBy(*PAIR)
-        .agg(F.sum(csv_text.data_line_count(F.col("body"))).alias("lines_added"))
+        .agg(F.sum(csv_text.data_line_count()).alias("lines_added"))
     )
     return lake.checkpoints.read().join(added, PAIR, "left").fillna({"lines_added": 0})
 
 
+def collect_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that failed in a weekly collection, and whether the next will ask again."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake("checkpoints", "raw_lines")
+    _collect(snapshot, lake)
+    return passed_over(lake.failed_requests.read(), lake.checkpoints.read())
+
+
 def collect_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """Each request of a collection into an empty lake, with the file and checkpoint it led to."""
     snapshot = Snapshot(spark, folder)

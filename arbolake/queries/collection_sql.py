@@ -70,6 +70,23 @@ MUNICIPALITIES = f"""
 SELECT cod_uf, nome_uf AS uf, code AS cod_municipio, nome_municipio AS municipio FROM {SHEET_ROWS}
 """
 
+SHEET_PROBLEMS = f"""
+WITH coded AS (
+    SELECT *, row_no > min(row_no) OVER same_code AS repeats,
+           [CAST(cod_uf AS VARCHAR), nome_uf, nome_municipio] AS content,
+           content IS NOT DISTINCT FROM first_value(content) OVER same_code AS agrees
+    FROM {SHEET_ROWS} WINDOW same_code AS (PARTITION BY code ORDER BY row_no))
+SELECT row_no, CAST(NULL AS INT) AS cod_municipio, nome_municipio AS municipio,
+       'unreadable_code' AS problem
+FROM municipality_sheet ANTI JOIN coded USING (row_no)
+WHERE row_no > 7 AND trim(nome_municipio, ' ') <> ''
+UNION ALL SELECT row_no, code, nome_municipio, 'unreadable_state' FROM coded WHERE cod_uf IS NULL
+UNION ALL SELECT row_no, code, nome_municipio, 'code_length' FROM coded
+WHERE code NOT BETWEEN 1000000 AND 9999999
+UNION ALL SELECT row_no, code, nome_municipio, if(agrees, 'repeated_row', 'conflicting_row')
+FROM coded WHERE repeats
+"""
+
 PLANNED_REQUESTS = f"""
 SELECT CAST(cod_municipio AS INT) AS geocode, disease, 'csv' AS format,
        CAST(ew_start AS VARCHAR) AS ew_start, CAST(ew_end AS VARCHAR) AS ew_end,
@@ -114,6 +131,14 @@ SELECT *, (SELECT count(*) FROM new_lines n
 FROM checkpoints_after c
 """
 
+FAILED_REQUESTS = f"""
+WITH {STATE_AFTER_COLLECTION}
+SELECT cod_municipio, disease, ano, ew_start, ew_end, status,
+       coalesce(ano_ultima_coleta > ano AND semana_ultima_coleta IS NOT NULL, false) AS passed_over
+FROM answers LEFT JOIN checkpoints_after USING (cod_municipio, disease)
+WHERE status IS DISTINCT FROM 200
+"""
+
 FIRST_COLLECTION = f"""
 WITH {_answered(_planned("(SELECT * FROM checkpoints WHERE false)"))},
 files AS (SELECT cod_municipio, disease, ano, count(*) - 1 AS n FROM new_lines GROUP BY ALL)

@@ -1,13 +1,12 @@
 """Reading, checking, repairing and compacting the raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
 from arbolake.functions.periods import Period
 from arbolake.operators import due, lines
 from arbolake.plans import maintenance
-from arbolake.quality.raw import id_estimates
+from arbolake.quality.raw import id_estimates, misfiled
 from arbolake.schema import FIELDS
 from arbolake.sources.snapshot import Snapshot
 from arbolake.sources.text_files import read_raw_folder
@@ -36,18 +35,22 @@ def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def glued_line_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The rows recovered from lines that were appended without a line break."""
-    text = F.col("row_text")
     return lines.unglue(lines.data_lines(Snapshot(spark, folder).read("raw_lines"))).select(
         "line_id",
         "piece_no",
         "disease",
-        text,
-        csv_text.read_field(text, "id").alias("id"),
-        csv_text.read_field(text, "notif_accum_year").alias("notif_accum_year"),
-        csv_text.well_formed(text).alias("well_formed"),
+        "row_text",
+        csv_text.read_field("id", "row_text").alias("id"),
+        csv_text.read_field("notif_accum_year", "row_text").alias("notif_accum_year"),
+        csv_text.well_formed("row_text").alias("well_formed"),
     )
 
 
+def misfiled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines that belong to another municipality or year than their file."""
+    return misfiled(Snapshot(spark, folder).read("raw_lines"))
+
+
 def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the lines of each disease and year when the raw files were compacted."""
     snapshot = Snapshot(spark, folder)

@@ -1,6 +1,7 @@
 """DuckDB definitions of the results in `raw`."""
 
 from arbolake.queries.shared_sql import (
+    CODE_OF_ID,
     FIELD_LIST,
     IS_DUE,
     PARSED_RAW,
@@ -56,6 +57,11 @@ FROM raw_lines r LEFT JOIN lines l USING (line_id) LEFT JOIN kept k USING (line_
 GROUP BY ALL
 """
 
+MISFILED_LINES = f"""
+SELECT line_id, disease, cod_municipio, ano, {CODE_OF_ID} AS row_municipio, se // 100 AS row_ano
+FROM {PARSED_RAW} WHERE well_formed AND (row_municipio <> cod_municipio OR row_ano <> ano)
+"""
+
 # The true numbers that the estimates approximate.
 EXACT_ID_COUNTS = f"""
 SELECT ['year', 'disease', NULL, 'total'][grouping(l.disease, l.ano) + 1] AS grain,

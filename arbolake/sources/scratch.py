@@ -39,12 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Compute `rows` once and keep them until the `with` block ends."""
     with TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)) as path:
-        yield _write_and_read(rows, path)
+        yield _write_and_read(rows, path, *partition_by)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -100,9 +100,15 @@ class Table:
             selected |= matches
         return selected
 
-    def next_number(self, column: str) -> int:
-        """A number above every value of a numbering column."""
-        return (self.read().agg(F.max(column)).first()[0] or 0) + 1 if self.exists() else 1
+    def numbered(self, rows: DataFrame, column: str) -> DataFrame:
+        """Where `rows` lack a value in a numbering column, give them one above all stored ones.
+
+        The numbers rise, with gaps, in the order of the rows. They are fixed only once written.
+        """
+        highest = self.read().agg(F.max(column)).collect()[0][0] if self.exists() else None
+        fresh = F.monotonically_increasing_id() + (highest or 0) + 1
+        given = F.col(column) if column in rows.columns else F.lit(None)
+        return rows.withColumn(column, F.coalesce(given, fresh))
 
     def create_if_absent(self, at: datetime | None = None) -> None:
         if not self.exists():

@@ -20,7 +20,7 @@ def ingest_lines(lake: Lake, stream: DataFrame) -> DataStreamWriter:
     """
 
     def load(delivery: DataFrame, label: str) -> None:
-        bad = lines.faulty(lines.non_blank(delivery)).where(~_names_columns(F.col("line")))
+        bad = lines.faulty(lines.non_blank(delivery)).where(~_is_header())
         append_new(lake.raw_quarantine, bad, ["line_id"])
         winners = lines.newest_loadable(delivery.select("line_id", "disease", "line"))
         with materialized(lines.with_fields(winners)) as source:
@@ -29,7 +29,7 @@ def ingest_lines(lake: Lake, stream: DataFrame) -> DataStreamWriter:
     return for_each_delivery(stream, lake, "ingest_lines", load)
 
 
-def _names_columns(line: Column) -> Column:
+def _is_header() -> Column:
     """Whether a line is a header: it names most of the fields, even if some have drifted."""
-    known = F.array_intersect(csv_text.column_names(line), csv_text.field_names())
+    known = F.array_intersect(csv_text.column_names("line"), csv_text.field_names())
     return F.size(known) > csv_text.WIDTH // 2

@@ -20,10 +20,12 @@ from tests.support import assert_matches_sql, session_settings
 
 DEFINITIONS = {
     collection.municipality_load: collection_sql.MUNICIPALITIES,
+    collection.sheet_audit: collection_sql.SHEET_PROBLEMS,
     collection.request_plan: collection_sql.PLANNED_REQUESTS,
     collection.request_plan_year_turn: collection_sql.YEAR_TURN_REQUESTS,
     collection.collection_status: collection_sql.COLLECTION_STATUS,
     collection.collect_run: collection_sql.CHECKPOINTS_AFTER_COLLECTION,
+    collection.collect_failures: collection_sql.FAILED_REQUESTS,
     collection.collect_cold_start: collection_sql.FIRST_COLLECTION,
     collection.collect_restart: collection_sql.FILES_AFTER_RESTART,
     collection.response_landing: collection_sql.LANDED_ROWS,
@@ -41,6 +43,7 @@ DEFINITIONS = {
     raw.raw_scan: raw_sql.TYPED_LINES,
     raw.raw_quarantine: raw_sql.FAULTY_LINES,
     raw.glued_line_repair: raw_sql.UNGLUED_ROWS,
+    raw.misfiled_lines: raw_sql.MISFILED_LINES,
     raw.raw_compaction: raw_sql.COMPACTION_COUNTS,
     bronze.weekly_refresh: bronze_sql.BRONZE_AFTER_REFRESH,
     bronze.bronze_ingest: bronze_sql.BRONZE_AFTER_INGEST,
