@@ -10,13 +10,13 @@ from arbolake.functions.columns import counted_cases, high_alert, known_alert, t
 
 
 def board(bronze: DataFrame, last_sunday: date) -> DataFrame:
-    """Each series' latest alert level, its age, the level a week before and how long it has held."""
+    """Each series' latest alert level, its age, the level a week before and its duration."""
     sunday, week_no, today = F.col("data_ini_se"), F.col("week_no"), F.lit(last_sunday)
     follows_directly = F.lag(week_no).over(in_time()) == week_no - 1
     level_starts = ~F.col("nivel").eqNullSafe(F.col("previous_nivel"))
     so_far = in_time().rowsBetween(Window.unboundedPreceding, 0)
     return (
-        by_sunday(bronze.where(sunday <= today), "nivel", "casos", "casos_est")
+        by_sunday(bronze.where(sunday <= today))
         .where(known_alert())
         .withColumn("previous_nivel", F.when(follows_directly, F.lag("nivel").over(in_time())))
         .withColumns(
@@ -43,7 +43,7 @@ def episodes(bronze: DataFrame) -> DataFrame:
     """Every unbroken run of weeks on high alert, with its length, cases and peak."""
     peak = F.when(counted_cases().isNotNull(), F.struct(-F.col("casos"), "data_ini_se"))
     return (
-        by_sunday(bronze, "nivel", "casos")
+        by_sunday(bronze)
         .where(high_alert())
         .withColumn("episode", F.col("week_no") - F.row_number().over(in_time()))
         .groupBy(*SERIES_COLUMNS, "episode")

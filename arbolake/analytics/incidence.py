@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arbolake.analytics.series import by_sunday, by_week_number, with_municipality
 from arbolake.functions.columns import finite, high_alert, population
-from arbolake.operators.skew import lookup
+from arbolake.operators.joins import lookup
 from arbolake.schema import DISEASES
 from arbolake.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ _QUANTILE_ACCURACY = 10_000
 def by_state(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     """Weekly cases, population and incidence per disease and state, 0 for an unknown state."""
     return (
-        _populated_weeks(with_municipality(bronze, sheet, "cod_uf"), "cod_uf", "nivel")
+        _populated_weeks(with_municipality(bronze, sheet, "cod_uf"))
         .fillna({"cod_uf": 0})
         .groupBy("disease", "cod_uf", "data_ini_se")
         .agg(
@@ -46,6 +46,37 @@ def top_municipalities(bronze: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
+def neighbour_pressure(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Each municipality's weekly incidence beside that of the other municipalities of its region.
+
+    A quiet place among neighbours on high alert is likely to follow them. The neighbours' figures
+    are the region's totals less the municipality's own, so no pairs of municipalities are formed.
+    """
+    week = ["regiao", "data_ini_se", "disease"]
+    located = with_municipality(bronze, sheet, "regiao").where("regiao IS NOT NULL")
+    places = materialize(
+        _populated_weeks(located)
+        .groupBy(*week, "cod_municipio")
+        .agg(*_incidence(), F.max(F.when(high_alert(), 1).otherwise(0)).alias("on_alert"))
+    )
+    regions = materialize(
+        places.groupBy(*week).agg(
+            F.count("*").alias("all_places"),
+            *[F.sum(name).alias(f"all_{name}") for name in ("casos", "pop", "on_alert")],
+        )
+    )
+    return lookup(places, regions, week, "inner").selectExpr(
+        "disease",
+        "cod_municipio",
+        "data_ini_se",
+        "regiao",
+        "incidence",
+        "all_places - 1 AS n_neighbours",
+        "all_on_alert - on_alert AS neighbours_on_alert",
+        f"try_divide({PER_INHABITANTS}D * (all_casos - casos), all_pop - pop) neighbour_incidence",
+    )
+
+
 def annual_rollup(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     """Yearly cases and peak week per municipality, state and country, with shares of the parent."""
     year = ["disease", "ano"]
@@ -78,7 +109,7 @@ def cocirculation(bronze: DataFrame, diseases: Sequence[str] = DISEASES) -> Data
     """The diseases' cases side by side per municipality and week, and which of them dominates."""
     disease = F.col("disease")
     side_by_side = (
-        by_sunday(bronze.where(disease.isin(*diseases)), "casos")
+        by_sunday(bronze.where(disease.isin(*diseases)))
         .where(F.col("casos") >= 0)
         .groupBy("cod_municipio", "data_ini_se")
         .agg(*[F.sum(F.when(disease == name, F.col("casos"))).alias(name) for name in diseases])
@@ -96,7 +127,7 @@ def quantiles(bronze: DataFrame) -> DataFrame:
     """
     sketch = F.percentile_approx("p_inc100k", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        by_week_number(bronze, "p_inc100k")
+        by_week_number(bronze)
         .where(finite(F.col("p_inc100k")).isNotNull())
         .groupBy("disease", "ano")
         .agg(F.count("*").alias("n_rows"), sketch.alias("p"))
@@ -109,7 +140,7 @@ def _yearly_totals(bronze: DataFrame) -> DataFrame:
     place = ["state", "cod_municipio"]
     week = ["disease", "ano", "se"]
     return (
-        by_week_number(bronze, "casos", "cod_uf")
+        by_week_number(bronze)
         .where(F.col("casos") >= 0)
         .withColumn("state", F.expr("nvl(string(cod_uf), 'unknown')"))
         .groupingSets([[*week, *place], [*week, "state"], week], *week, *place)
@@ -122,9 +153,8 @@ def _yearly_totals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _populated_weeks(bronze: DataFrame, *fields: str) -> DataFrame:
-    weeks = by_sunday(bronze, "casos", "pop", *fields)
-    return weeks.where((F.col("casos") >= 0) & population().isNotNull())
+def _populated_weeks(bronze: DataFrame) -> DataFrame:
+    return by_sunday(bronze).where((F.col("casos") >= 0) & population().isNotNull())
 
 
 def _incidence() -> list[Column]:

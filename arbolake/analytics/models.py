@@ -7,6 +7,7 @@ before the test period began. The predictions are therefore those that could hav
 import math
 from datetime import date, timedelta
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -44,11 +45,7 @@ def forecast_cases(bronze: DataFrame, test_from: date) -> DataFrame:
     A ridge regression learns the change of log cases, so with nothing to learn from, the forecast
     is the current count.
     """
-    weeks = (
-        by_sunday(bronze, "casos", "casos_est")
-        .where(F.col("casos") >= 0)
-        .withColumn("level", F.log1p("casos"))
-    )
+    weeks = by_sunday(bronze).where(F.col("casos") >= 0).withColumn("level", F.log1p("casos"))
     level = F.col("level")
     features = _trend_features()
     examples = _examples(weeks, features, "casos", FORECAST_WEEKS, keep=["casos"])
@@ -68,9 +65,8 @@ def forecast_cases(bronze: DataFrame, test_from: date) -> DataFrame:
 
 def warn_of_escalation(bronze: DataFrame, test_from: date) -> DataFrame:
     """For each low-alert week since `test_from`, the probability of high alert two weeks later."""
-    fields = ("nivel", "casos", "casos_est", "p_inc100k", "p_rt1", "receptivo", "transmissao")
     weeks = (
-        by_sunday(bronze, *fields)
+        by_sunday(bronze)
         .where(known_alert())
         .withColumn("level", F.coalesce(F.log1p(counted_cases()), _log("casos_est"), F.lit(0.0)))
         .withColumn("incidence", _log("p_inc100k"))
@@ -107,20 +103,21 @@ def cluster_seasons(bronze: DataFrame) -> DataFrame:
     squared distance to the mean shape of its type.
     """
     part = F.least(F.floor((F.col("week") - 1) / 4), F.lit(SEASON_PARTS - 1))
+    casos = F.col("casos")
     shares = {
-        f"share_{number}": F.try_divide(total(F.when(part == number, F.col("casos"))), total("casos"))
+        f"share_{number}": F.try_divide(total(F.when(part == number, casos)), total(casos))
         for number in range(SEASON_PARTS)
     }
     seasons = materialize(
-        by_week_number(bronze, "casos")
-        .where((F.col("casos") >= 0) & F.col("week").between(1, LAST_WEEK))
+        by_week_number(bronze)
+        .where((casos >= 0) & F.col("week").between(1, LAST_WEEK))
         .groupBy(*SERIES_COLUMNS, "ano")
         .agg(
             F.count("*").alias("n_weeks"),
             F.sum("casos").alias("casos"),
             *[share.alias(name) for name, share in shares.items()],
         )
-        .where((F.col("n_weeks") >= MIN_SEASON_WEEKS) & (F.col("casos") >= MIN_SEASON_CASES))
+        .where((F.col("n_weeks") >= MIN_SEASON_WEEKS) & (casos >= MIN_SEASON_CASES))
     )
 
     shapes = VectorAssembler(inputCols=list(shares), outputCol="features").transform(seasons)
@@ -175,9 +172,9 @@ def _examples(
         "data_ini_se",
         *keep,
         weeks_away(target, horizon).alias("outcome"),
-        *[F.nvl(value.cast("float"), F.lit(0).cast("float")).alias(n) for n, value in features.items()],
+        *[value.cast("float").alias(name) for name, value in features.items()],
     )
-    return materialize(described.where(F.col("outcome").isNotNull()))
+    return materialize(described.where(F.col("outcome").isNotNull()).fillna(0, list(features)))
 
 
 def _known_by(examples: DataFrame, day: date, horizon: int) -> DataFrame:
@@ -188,11 +185,12 @@ def _since(examples: DataFrame, day: date) -> DataFrame:
     return examples.where(F.col("data_ini_se") >= F.lit(day))
 
 
-def _fit(learner, examples: DataFrame, features: list[str]) -> Column:
-    """Fit a linear model and return its score as an expression: zero if there is nothing to learn."""
-    varied = examples.agg(F.min("label") < F.max("label")).collect()[0][0]
+def _fit(learner: Estimator, examples: DataFrame, features: list[str]) -> Column:
+    """Fit a linear model and return its score as an expression, zero with nothing to learn from."""
+    (varied,) = examples.agg(F.min("label") < F.max("label")).first()
     if not varied:
         return F.lit(0.0)
-    model = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = learner.fit(assembler.transform(examples))
     weights = zip([*features, "1"], [*model.coefficients.toArray(), model.intercept])
     return F.expr(" + ".join(f"{name} * {weight:.{_WEIGHT_DIGITS}f}D" for name, weight in weights))

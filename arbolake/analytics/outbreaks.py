@@ -24,7 +24,7 @@ def baselines(bronze: DataFrame) -> DataFrame:
     """
     casos = F.col("casos").cast("bigint")
     series = (
-        by_sunday(bronze, "casos")
+        by_sunday(bronze)
         .where(casos >= 0)
         .groupBy(*SERIES_COLUMNS)
         .agg(
@@ -75,7 +75,7 @@ def cusum_alarms(bronze: DataFrame) -> DataFrame:
     median = F.get(F.sort_array("before"), BASELINE_WEEKS // 2)
     week = F.struct("data_ini_se", "casos", median.alias("baseline"))
     series = (
-        by_sunday(bronze, "casos")
+        by_sunday(bronze)
         .where(F.col("casos") >= 0)
         .withColumn("before", before)
         .where(F.size("before") == BASELINE_WEEKS)

@@ -1,43 +1,46 @@
 """Bronze rows as weekly series.
 
-A series is a disease in a municipality or in one of its districts. Repeats are removed by an
-aggregation before any window or list sees a series. What remains is one row per week, so the
-calendar bounds the size of a series however many copies bronze holds.
+A series is a disease in a municipality or in one of its districts. Repeats are removed, first
+inside every task, before any window or list sees a series. What remains is one row per week, so
+the calendar bounds the size of a series however many copies bronze holds.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arbolake.functions.columns import (
     counted_cases,
-    finite,
     known_alert,
     municipality_code,
     population,
     starts_on_sunday,
 )
 from arbolake.operators.dimension import listed_municipalities
+from arbolake.operators.joins import lookup
 from arbolake.operators.newest import newest
-from arbolake.operators.skew import lookup
 from arbolake.schema import SERIES
 
 SERIES_COLUMNS = ["disease", "cod_municipio", "localidade_id"]
 
 
-def by_sunday(bronze: DataFrame, *fields: str) -> DataFrame:
-    """Per series and Sunday, the given fields of the latest version, then the last written row.
+def series_rows(bronze: DataFrame) -> DataFrame:
+    """The rows that belong to a series, with its `cod_municipio` added."""
+    placed = bronze.where("id IS NOT NULL AND localidade_id IS NOT NULL")
+    return placed.withColumn("cod_municipio", municipality_code())
+
+
+def by_sunday(bronze: DataFrame) -> DataFrame:
+    """Per series and Sunday, the row with the latest version, and of those the last written.
 
     Adds `week_no`, a number that rises by one from each Sunday to the next.
     """
-    weeks = _one_row_per("data_ini_se", bronze.where(starts_on_sunday()), fields)
+    weeks = _one_row_per("data_ini_se", bronze.where(starts_on_sunday()))
     return weeks.withColumn("week_no", F.floor(F.unix_date("data_ini_se") / 7))
 
 
-def by_week_number(bronze: DataFrame, *fields: str) -> DataFrame:
+def by_week_number(bronze: DataFrame) -> DataFrame:
     """Like `by_sunday`, but per epidemiological week `se`, with its `ano` and `week` added."""
-    weeks = _one_row_per("se", bronze.where(F.col("se") > 0), fields)
+    weeks = _one_row_per("se", bronze.where(F.col("se") > 0))
     return weeks.selectExpr("*", "int(se div 100) AS ano", "int(se - se div 100 * 100) AS week")
 
 
@@ -47,21 +50,20 @@ def in_time() -> WindowSpec:
 
 
 def weeks_away(value: Column | str, weeks: int) -> Column:
-    """The value exactly so many weeks later, or earlier if negative; null if that week is missing."""
+    """The value exactly so many weeks later, or earlier if negative; null for a missing week."""
     return F.max(value).over(in_time().rangeBetween(weeks, weeks))
 
 
 def with_municipality(bronze: DataFrame, sheet: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's municipality, null if the sheet does not list it."""
     listed = listed_municipalities(sheet).select("cod_municipio", *columns)
-    return lookup(_series_rows(bronze), listed, ["cod_municipio"])
+    return lookup(series_rows(bronze), listed, ["cod_municipio"])
 
 
 def clean_weeks(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     """One row per series and week, with placeholders nulled and the municipality's names added."""
     place = ("cod_uf", "uf", "municipio")
-    named = with_municipality(bronze, sheet, *place)
-    return by_sunday(named, *place, "se", "casos", "casos_est", "nivel", "pop").select(
+    return by_sunday(with_municipality(bronze, sheet, *place)).select(
         *SERIES_COLUMNS,
         "data_ini_se",
         "se",
@@ -74,68 +76,5 @@ def clean_weeks(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def missing_weeks(bronze: DataFrame, last_sunday: date) -> DataFrame:
-    """The runs of Sundays that each series lacks between its first week and `last_sunday`."""
-    sunday, end = F.col("data_ini_se"), F.lit(last_sunday)
-    present = _series_rows(bronze.where(starts_on_sunday() & (sunday <= end)))
-    following = F.lead(sunday).over(Window.partitionBy(*SERIES).orderBy(sunday))
-    first, last = F.col("first_missing"), F.col("last_missing")
-    return (
-        present.select(*SERIES, sunday)
-        .distinct()
-        .select(
-            *SERIES_COLUMNS,
-            F.date_add(sunday, 7).alias("first_missing"),
-            F.coalesce(F.date_sub(following, 7), end).alias("last_missing"),
-        )
-        .where(first <= last)
-        .withColumn("n_weeks", (F.datediff(last, first) / 7 + 1).cast("int"))
-        .withColumn("open_ended", last == end)
-    )
-
-
-def fill_gaps(bronze: DataFrame) -> DataFrame:
-    """Every Sunday of each series, with temperature interpolated and population carried forward.
-
-    Neighbouring values are found among the stored weeks; each then stands in for the gap after it.
-    """
-    measured = finite(F.col("tempmed")).cast("double")
-    reading = F.when(measured.isNotNull(), F.struct("week_no", measured.alias("value")))
-    so_far = in_time().rowsBetween(Window.unboundedPreceding, 0)
-    last_week = F.coalesce(F.lead("week_no").over(in_time()) - 1, "week_no")
-    # Looking back in reverse order is linear; a frame open to the future would be quadratic.
-    reverse = Window.partitionBy(*SERIES).orderBy(F.desc("week_no"))
-    later = reverse.rowsBetween(Window.unboundedPreceding, -1)
-    stored = by_sunday(bronze, "casos", "pop", "tempmed").withColumns(
-        {
-            "pop": F.last(population(), ignorenulls=True).over(so_far),
-            "before": F.last(reading, ignorenulls=True).over(so_far),
-            "last_week": last_week,
-            "after": F.last(reading, ignorenulls=True).over(later),
-        }
-    )
-
-    week, before, after = F.col("week"), F.col("before"), F.col("after")
-    weeks_on = (week - F.col("week_no")).cast("int")
-    own = week == before.week_no
-    share = F.try_divide(week - before.week_no, after.week_no - before.week_no)
-    interpolated = before.value + (after.value - before.value) * share
-    return stored.withColumn("week", F.explode(F.sequence("week_no", "last_week"))).select(
-        *SERIES_COLUMNS,
-        F.date_add("data_ini_se", weeks_on * 7).alias("data_ini_se"),
-        (weeks_on == 0).alias("observed"),
-        F.when(weeks_on == 0, F.col("casos")).alias("casos"),
-        "pop",
-        F.when(own, before.value).otherwise(interpolated).alias("tempmed"),
-        (interpolated.isNotNull() & ~own).alias("temp_filled"),
-    )
-
-
-def _series_rows(bronze: DataFrame) -> DataFrame:
-    placed = bronze.where("id IS NOT NULL AND localidade_id IS NOT NULL")
-    return placed.withColumn("cod_municipio", municipality_code())
-
-
-def _one_row_per(week: str, bronze: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    key, order = [*SERIES, week], ["versao_modelo", "row_id"]
-    return newest(_series_rows(bronze).select(*key, *order, *fields), key, order)
+def _one_row_per(week: str, bronze: DataFrame) -> DataFrame:
+    return newest(series_rows(bronze), [*SERIES, week], ["versao_modelo", "row_id"])

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from arbolake.analytics.series import SERIES_COLUMNS, by_sunday, by_week_number, in_time
 from arbolake.functions.columns import finite
-from arbolake.functions.periods import LAST_WEEK, Period
-from arbolake.operators.merge import model_versions
+from arbolake.functions.periods import LAST_WEEK, SETTLING_WEEKS, Period
+from arbolake.operators.versions import model_versions
 from arbolake.schema import ROW_KEY
 
 WEATHER_FIELDS = ("tempmed", "umidmed")
 
 
 def four_week_sums(bronze: DataFrame) -> DataFrame:
-    """Four-week case sums beside those of four and of 52 weeks before; null if a week is missing."""
+    """Four-week case sums beside those of 4 and 52 weeks before; null if a week is missing."""
 
     def four_weeks(ending_ago: int) -> Column:
         frame = in_time().rangeBetween(-ending_ago - 3, -ending_ago)
         return F.when(F.count("*").over(frame) == 4, F.sum("casos").over(frame))
 
     return (
-        by_sunday(bronze, "casos")
+        by_sunday(bronze)
         .where(F.col("casos") >= 0)
         .select(
             *SERIES_COLUMNS,
@@ -54,7 +54,7 @@ def endemic_channel(bronze: DataFrame, period: Period) -> DataFrame:
         .otherwise("low")
     )
     return (
-        by_week_number(bronze.where(in_reach), "casos")
+        by_week_number(bronze.where(in_reach))
         .where((casos >= 0) & (F.col("week") >= 1))
         .groupBy(*SERIES_COLUMNS, "week")
         .agg(
@@ -75,14 +75,14 @@ def endemic_channel(bronze: DataFrame, period: Period) -> DataFrame:
 
 
 def weather_correlation(bronze: DataFrame, max_lag: int = 8, min_points: int = 10) -> DataFrame:
-    """Per series, the Pearson correlation of cases with the weather of 0 to `max_lag` weeks before."""
+    """Per series, the correlation of cases with the weather of 0 to `max_lag` weeks before."""
     weather = F.struct(
         F.col("week_no").alias("weather_week"),
         *[finite(F.col(name)).cast("double").alias(name) for name in WEATHER_FIELDS],
     )
     recent = F.collect_list(weather).over(in_time().rangeBetween(-max_lag, 0))
     points = (
-        by_sunday(bronze, "casos", *WEATHER_FIELDS)
+        by_sunday(bronze)
         .select(*SERIES_COLUMNS, "week_no", "casos", recent.alias("recent"))
         .where(F.col("casos") >= 0)
         .select("*", F.inline("recent"))
@@ -92,10 +92,12 @@ def weather_correlation(bronze: DataFrame, max_lag: int = 8, min_points: int = 1
     def measure(name: str) -> Column:
         paired_cases = F.when(F.col(name).isNotNull(), F.col("casos"))
         spread = F.stddev_pop(name) * F.stddev_pop(paired_cases)
+        # Rounding can leave a constant side a tiny spread, so its extremes decide.
+        varied = (F.min(name) < F.max(name)) & (F.min(paired_cases) < F.max(paired_cases))
         return F.struct(
             F.lit(name).alias("weather_field"),
             F.count(name).alias("n_points"),
-            F.try_divide(F.covar_pop(name, "casos"), spread).alias("correlation"),
+            F.when(varied, F.try_divide(F.covar_pop(name, "casos"), spread)).alias("correlation"),
         )
 
     return (
@@ -107,17 +109,16 @@ def weather_correlation(bronze: DataFrame, max_lag: int = 8, min_points: int = 1
     )
 
 
-def nowcast_accuracy(staged: DataFrame, settled_after_weeks: int = 5) -> DataFrame:
+def nowcast_accuracy(staged: DataFrame, settled_after_weeks: int = SETTLING_WEEKS) -> DataFrame:
     """By reporting delay, how complete counts were and how near the estimates came to the final."""
     delay = F.floor(F.datediff("versao_modelo", "data_ini_se") / 7).cast("int")
     estimate, settled = finite(F.col("casos_est")).cast("double"), F.col("settled")
-    fields = ("data_ini_se", "casos", "casos_est", "cases_est_min", "cases_est_max")
     newest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("versao_modelo"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     final_count = F.when(F.col("delay_weeks") >= settled_after_weeks, F.col("casos"))
     covered = settled.between(F.col("cases_est_min"), F.col("cases_est_max"))
     return (
-        model_versions(staged.dropna(subset="data_ini_se"), *fields)
+        model_versions(staged.dropna(subset="data_ini_se"))
         .withColumn("delay_weeks", delay)
         .where((F.col("delay_weeks") >= 0) & (F.col("casos") >= 0) & estimate.isNotNull())
         .withColumn("settled", F.first(final_count).over(later))

@@ -1,179 +1,125 @@
 """The command line: run a job on a lake, or a query on a snapshot."""
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
-from datetime import datetime
+import logging
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from arbolake import commands
 from arbolake.functions.periods import utc_now
-from arbolake.operators.planning import DEFAULT_STATE
-from arbolake.plans import collect, ingest, landing, maintenance
-from arbolake.plans.municipalities import load_municipalities
-from arbolake.plans.refresh import refresh
-from arbolake.queries import bronze, checkpoints, collection, raw, streams, surveillance
-from arbolake.schema import API_RESPONSES, DISEASES, MUNICIPALITY_SHEET
+from arbolake.run import DEFAULT_STATE
+from arbolake.schema import DISEASES
 from arbolake.session import build_session
-from arbolake.sources.lake import Lake
-from arbolake.sources.service import HttpService, RecordedService, Service
-from arbolake.sources.text_files import read_sheet
-
-Options = argparse.Namespace
+from arbolake.sources.scratch import tidy_scratch
+from arbolake.sources.service import HttpService
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, and remove the intermediate tables that it made."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
-    if options.command == "query":
-        _query(spark, options)
-    else:
-        options.job(Lake(spark, options.lake), options)
-
-
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of `(spark, folder)` in `arbolake.queries`, by name."""
-    return {
-        name: function
-        for module in (collection, checkpoints, raw, bronze, surveillance, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "folder"]
-    }
-
-
-def _refresh(lake: Lake, options: Options) -> None:
-    """Load the municipalities, collect and ingest under one run time."""
-    sheet, service = _sheet(lake, options), _service(lake, options)
-    _show_statuses(refresh(lake, sheet, service, options.run_time, options.state, options.diseases))
-
-
-def _load_municipalities(lake: Lake, options: Options) -> None:
-    """Replace the municipality dimension by the content of a sheet."""
-    loaded = load_municipalities(_sheet(lake, options), lake.municipalities, options.run_time)
-    print(f"loaded {loaded.count()} municipalities")
-
+    with tidy_scratch(spark):
+        options.command(spark, options)
 
-def _collect(lake: Lake, options: Options) -> None:
-    """Request the missing weeks, append them to the raw files and advance the checkpoints."""
-    _send_requests(collect.collect, lake, options)
 
-
-def _fetch(lake: Lake, options: Options) -> None:
-    """Request the missing weeks and only log the responses."""
-    _send_requests(collect.fetch, lake, options)
-
-
-def _land(lake: Lake, options: Options) -> None:
-    """Turn the logged responses into typed rows."""
-    landed = landing.land(lake, lake.api_responses.read(), options.run_time)
-    print(f"landed {landed.count()} rows")
-
-
-def _import_raw(lake: Lake, options: Options) -> None:
-    """Take over a folder of {disease}/{municipality}-{year}.csv files."""
-    imported = landing.import_raw_folder(lake, options.folder, options.run_time)
-    print(f"imported {imported.count()} lines")
-
-
-def _ingest(lake: Lake, options: Options) -> None:
-    """Upsert the due raw files into bronze."""
-    rewritten = ingest.ingest(lake, options.run_time, options.diseases)
-    print(f"rewrote {rewritten}" if rewritten else "nothing to ingest")
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="arbolake", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, option_groups in [
+        (commands.refresh, [_lake, _scope, _state, _sheet, _service, _selection]),
+        (commands.load_municipalities, [_lake, _sheet]),
+        (commands.collect, [_lake, _scope, _state, _service]),
+        (commands.retry, [_lake, _service]),
+        (commands.refetch, [_lake, _service]),
+        (commands.fetch, [_lake, _scope, _state, _service]),
+        (commands.land, [_lake]),
+        (commands.import_raw, [_lake, _raw_folder]),
+        (commands.ingest, [_lake, _scope, _selection]),
+        (commands.dry_run, [_lake, _scope]),
+        (commands.backfill, [_lake]),
+        (commands.repair, [_lake]),
+        (commands.compact, [_lake]),
+        (commands.restore_checkpoints, [_lake, _moment]),
+        (commands.expire, [_lake]),
+        (commands.stream, [_lake, _stream]),
+        (commands.query, [_query]),
+    ]:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command, state=DEFAULT_STATE)
+        for add_options in option_groups:
+            add_options(subparser)
+    return parser
 
 
-def _dry_run(lake: Lake, options: Options) -> None:
-    """Show what an ingest would do."""
-    ingest.dry_run(lake, options.run_time, options.diseases).orderBy("disease").show()
+def _lake(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="root folder of the tables")
+    parser.add_argument("--run-time", type=_utc_time, default=utc_now(), help="default: now")
 
 
-def _backfill(lake: Lake, options: Options) -> None:
-    """Insert the rows of all raw files that bronze lacks."""
-    print(f"inserted {ingest.backfill(lake, options.run_time).count()} rows")
+def _scope(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--diseases", nargs="+", default=DISEASES, metavar="DISEASE")
+    parser.add_argument(
+        "--week-rule",
+        choices=commands.WEEK_RULES,
+        default="last-complete",
+        help="how the last week follows from the date; they differ only at the turn of the year",
+    )
 
 
-def _repair(lake: Lake, options: Options) -> None:
-    """Move repeated and missing ids from bronze to its quarantine."""
-    print(f"removed {maintenance.repair_bronze_keys(lake, options.run_time).count()} rows")
+def _state(parser: argparse.ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--state", type=int, help="code of the state; default: %(default)s")
+    choice.add_argument("--all-states", dest="state", action="store_const", const=None)
 
 
-def _expire(lake: Lake, options: Options) -> None:
-    """Drop the table versions that are past retention, and list the folders no longer needed."""
-    for table in lake.tables().values():
-        table.expire(options.run_time)
-        for folder in table.reclaimable():
-            print(folder)
+def _sheet(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--sheet", required=True, help="the register as CSV or as .parquet")
+    parser.add_argument("--separator", default=",", help="between the cells of a CSV sheet")
 
 
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run a query on a snapshot."""
-    result = available_queries()[options.name](spark, options.snapshot)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+def _service(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--service-url", help="address of the extract service")
+    source.add_argument("--responses", help="a Parquet response log to replay instead")
+    parser.add_argument("--connections", type=int, default=HttpService.connections)
 
 
-def _send_requests(job: Callable, lake: Lake, options: Options) -> None:
-    if not lake.municipalities.exists():
-        raise SystemExit(f"{lake.root} has no municipalities: run load-municipalities first")
-    scope = (options.run_time, options.state, options.diseases)
-    _show_statuses(job(lake, lake.municipalities.read(), _service(lake, options), *scope))
+def _selection(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--files",
+        choices=commands.FILE_SELECTIONS,
+        default="due",
+        help="ingest the raw files that are due by checkpoint, or all that have unmerged lines",
+    )
 
 
-def _show_statuses(answers: DataFrame) -> None:
-    answers.groupBy("status").count().orderBy("status").show()
+def _raw_folder(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, help="root folder of the CSV files")
 
 
-def _sheet(lake: Lake, options: Options) -> DataFrame:
-    if options.sheet.rstrip("/").endswith(".parquet"):
-        return lake.spark.read.schema(MUNICIPALITY_SHEET).parquet(options.sheet)
-    return read_sheet(lake.spark, options.sheet, options.separator)
+def _moment(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--to", required=True, type=_utc_time, help="the moment to go back to")
 
 
-def _service(lake: Lake, options: Options) -> Service:
-    if options.service_url:
-        return HttpService(options.service_url, options.connections)
-    return RecordedService(lake.spark.read.schema(API_RESPONSES).parquet(options.responses))
+def _stream(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=commands.STREAMS)
+    parser.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    parser.add_argument("--follow", action="store_true", help="keep waiting for further files")
 
 
-def _parser() -> argparse.ArgumentParser:
-    lake, sheet, service, diseases, folder = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
-    )
-    lake.add_argument("--lake", required=True, help="root folder of the tables")
-    lake.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC; default: now"
-    )
-    sheet.add_argument("--sheet", required=True, help="the register as CSV or as .parquet")
-    sheet.add_argument("--separator", default=",", help="between the cells of a CSV sheet")
-    source = service.add_mutually_exclusive_group(required=True)
-    source.add_argument("--service-url", help="address of the extract service")
-    source.add_argument("--responses", help="a Parquet response log to replay instead")
-    service.add_argument("--connections", type=int, default=HttpService.connections)
-    service.add_argument("--state", type=int, default=DEFAULT_STATE)
-    service.add_argument("--all-states", dest="state", action="store_const", const=None)
-    diseases.add_argument("--diseases", nargs="+", default=DISEASES)
-    folder.add_argument("--folder", required=True, help="root folder of the CSV files")
+def _query(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=commands.QUERIES, metavar="NAME", help="%(choices)s")
+    parser.add_argument("--snapshot", required=True, help="folder with the <table>.parquet inputs")
+    parser.add_argument("--run-time", type=_utc_time, help="the moment that counts as now")
+    parser.add_argument("--output", help="new folder for the whole result; default: show 20 rows")
 
-    parser = argparse.ArgumentParser(prog="arbolake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, job, parents in [
-        ("refresh", _refresh, [sheet, service, diseases]),
-        ("load-municipalities", _load_municipalities, [sheet]),
-        ("collect", _collect, [service, diseases]),
-        ("fetch", _fetch, [service, diseases]),
-        ("land", _land, []),
-        ("import-raw", _import_raw, [folder]),
-        ("ingest", _ingest, [diseases]),
-        ("dry-run", _dry_run, [diseases]),
-        ("backfill", _backfill, []),
-        ("repair", _repair, []),
-        ("expire", _expire, []),
-    ]:
-        commands.add_parser(name, parents=[lake, *parents], help=job.__doc__).set_defaults(job=job)
 
-    query = commands.add_parser("query", help=_query.__doc__)
-    query.add_argument("name", choices=available_queries(), metavar="NAME", help="%(choices)s")
-    query.add_argument("--snapshot", required=True, help="folder with the <table>.parquet inputs")
-    query.add_argument("--output", help="new folder for the whole result; default: show a few rows")
-    return parser
+def _utc_time(text: str) -> datetime:
+    """A time in ISO format, taken as UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

@@ -24,6 +24,12 @@ def starts_on_sunday() -> Column:
     return F.dayofweek("data_ini_se") == 1
 
 
+def epidemiological_week(sunday: Column) -> tuple[Column, Column]:
+    """The year and number of the week from a Sunday. A week belongs to its Wednesday's year."""
+    wednesday = F.date_add(sunday, 3)
+    return F.year(wednesday), F.ceil(F.dayofyear(wednesday) / 7).cast("int")
+
+
 def high_alert(level: str = "nivel") -> Column:
     """Whether an alert level is 3 or 4."""
     return F.col(level).between(3, 4)

@@ -37,6 +37,9 @@ _SAFE_SHAPES = {
 }
 _ORDINARY_LINE = ",".join(f"(?:{_SAFE_SHAPES[kind]})?+" for kind in FIELD_TYPES.values())
 
+# Any blank lines, then a line without its LF or CRLF.
+_FIRST_LINE = r"^(?: *+\r?\n)*+(?! *+\z)((?:[^\r\n]++|\r(?!\n))++)"
+
 _NAMES = f"array{tuple(FIELDS)}"
 _KINDS = f"array{tuple(FIELD_TYPES.values())}"
 
@@ -52,6 +55,11 @@ def body_lines(body: str = "body") -> Column:
     return F.expr(f"filter({lines}, text -> ltrim(text) <> '')")
 
 
+def body_header(body: str = "body") -> Column:
+    """The first non-blank line of a response body, or the empty text if there is none."""
+    return F.expr(f"regexp_extract(nvl({body}, ''), r'{_FIRST_LINE}')")
+
+
 def data_line_count(body: str = "body") -> Column:
     """How many non-blank lines follow the header of a response body."""
     return F.greatest(F.size(body_lines(body)) - 1, F.lit(0))
@@ -72,11 +80,22 @@ def read_field(name: str, line: str = "line") -> Column:
 
 def read_fields(line: str = "line") -> Column:
     """A struct of all 30 fields. Empty, missing and unreadable ones are null; extra ones go."""
-    cleared = _each_field(line, f"IF({_readable()}, text, '')")
-    checked = f"IF({_matches(line, _ORDINARY_LINE)}, {line}, array_join({cleared}, ','))"
+    checked = f"IF({_matches(line, _ORDINARY_LINE)}, {line}, {_cleared(line)})"
     return F.from_csv(F.expr(checked), EXTRACT)
 
 
+def read_checked_fields(line: str = "line") -> Column:
+    """A struct of the 30 fields of a line that is known to be well-formed."""
+    return F.from_csv(line, EXTRACT)
+
+
+def read_fields_and_verdict(line: str = "line") -> Column:
+    """`read_fields` with `well_formed` as a 31st field, for the price of one check."""
+    ordinary, other = f"{line} || ',true'", f"{_cleared(line)} || ',' || ({_examined(line)})"
+    checked = f"IF({_matches(line, _ORDINARY_LINE)}, {ordinary}, {other})"
+    return F.from_csv(F.expr(checked), f"{EXTRACT}, well_formed boolean")
+
+
 def first_unreadable(line: str = "line") -> Column:
     """The name of the first non-empty field that cannot be read as its type, null if none."""
     return F.expr(f"get({_NAMES}, int({_first_fault(line)}) - 1)")
@@ -84,8 +103,7 @@ def first_unreadable(line: str = "line") -> Column:
 
 def well_formed(line: str = "line") -> Column:
     """Whether a line has exactly 30 fields of which none is unreadable."""
-    examined = f"{_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"
-    return F.expr(f"{_matches(line, _ORDINARY_LINE)} OR ({examined})")
+    return F.expr(f"{_matches(line, _ORDINARY_LINE)} OR ({_examined(line)})")
 
 
 def loadable(line: str = "line") -> Column:
@@ -121,6 +139,16 @@ def _each_field(line: str, result: str) -> str:
     return f"zip_with({texts}, {_KINDS}, (text, kind) -> {result})"
 
 
+def _cleared(line: str) -> str:
+    """SQL for the line with exactly 30 fields, of which the unreadable ones are emptied."""
+    readable_texts = _each_field(line, f"IF({_readable()}, text, '')")
+    return f"array_join({readable_texts}, ',')"
+
+
+def _examined(line: str) -> str:
+    return f"{_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"
+
+
 def _first_fault(line: str) -> str:
     unreadable = _each_field(line, f"text <> '' AND NOT {_readable()}")
     return f"array_position({unreadable}, true)"

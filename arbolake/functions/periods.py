@@ -6,6 +6,8 @@ from datetime import date, datetime, timedelta, timezone
 HISTORY_YEARS = 5
 LAST_WEEK = 53
 RETENTION = timedelta(hours=240)
+# Late notifications keep raising a week's count for about this long.
+SETTLING_WEEKS = 5
 
 
 @dataclass(frozen=True)
@@ -16,10 +18,11 @@ class Period:
     week: int
 
     @classmethod
-    def of(cls, day: date) -> "Period":
-        """The calendar year of `day` with its ISO week minus one, as checkpoints record it.
+    def by_calendar_year(cls, day: date) -> "Period":
+        """The calendar year of `day` with its ISO week minus one.
 
-        Around the turn of the year this names week 0 or a week that lies in the future.
+        Around the turn of the year this names week 0 or a week that lies in the future. A
+        checkpoint set to such a week would block collection for most of the new year.
         """
         return cls(day.year, day.isocalendar().week - 1)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions.columns import succeeded, timestamp
-from arbolake.operators.newest import newest
+from arbolake.operators.newest import first_per_key, newest
 from arbolake.schema import PAIR
 
 YEAR, WEEK, CHANGED_AT = "ano_ultima_coleta", "semana_ultima_coleta", "data_ultima_coleta"
@@ -45,9 +45,8 @@ def advance_forward_only(checkpoints: DataFrame, responses: DataFrame) -> DataFr
     fetched = responses.where(succeeded()).selectExpr(
         *PAIR, f"ano AS {YEAR}", f"ew_end AS {WEEK}", f"fetched_at AS {CHANGED_AT}"
     )
-    age = timestamp(datetime(1970, 1, 1)) - F.col(CHANGED_AT)
-    candidates = checkpoints.unionByName(fetched).withColumn("age", age)
-    return newest(candidates, PAIR, [YEAR, WEEK, "age"]).drop("age")
+    order = [F.desc_nulls_last(YEAR), F.desc_nulls_last(WEEK), F.asc_nulls_last(CHANGED_AT)]
+    return first_per_key(checkpoints.unionByName(fetched), PAIR, *order)
 
 
 def restore(history: DataFrame, checkpoints: DataFrame, moment: datetime) -> DataFrame:

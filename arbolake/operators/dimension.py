@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arbolake.operators.newest import first_per_key
+
 # Six rows of preamble precede the sheet's header.
 HEADER_ROW = 7
 
@@ -13,6 +15,7 @@ def typed_rows(sheet: DataFrame) -> DataFrame:
         "row_no",
         _number("uf").alias("cod_uf"),
         F.col("nome_uf").alias("uf"),
+        "regiao",
         _number("codigo_completo").alias("cod_municipio"),
         F.col("nome_municipio").alias("municipio"),
     )
@@ -24,17 +27,23 @@ def typed_municipalities(sheet: DataFrame) -> DataFrame:
 
 
 def listed_municipalities(sheet: DataFrame) -> DataFrame:
-    """One row per code, as text, with the state and names of its first row: safe to join to."""
-    first_row = F.min_by(F.struct("cod_uf", "uf", "municipio"), "row_no").alias("first_row")
+    """The first row of each code, with the code as text. Joining to it never multiplies rows."""
+    code = F.col("cod_municipio").cast("string")
+    coded = typed_municipalities(sheet).withColumn("cod_municipio", code)
+    return first_per_key(coded, ["cod_municipio"], F.asc("row_no"))
+
+
+def names_by_code(municipalities: DataFrame) -> DataFrame:
+    """One `municipio` per code of the stored dimension: of several, the alphabetically first."""
     code = F.col("cod_municipio").cast("string").alias("cod_municipio")
-    grouped = typed_municipalities(sheet).groupBy(code).agg(first_row)
-    return grouped.select("cod_municipio", "first_row.*")
+    return municipalities.groupBy(code).agg(F.min("municipio").alias("municipio"))
 
 
 def with_listed(rows: DataFrame, sheet: DataFrame) -> DataFrame:
     """Add `listed`, which tells whether the sheet knows the code, to rows with few per code."""
-    codes = listed_municipalities(sheet).select("cod_municipio", F.lit(True).alias("listed"))
-    return rows.join(codes, "cod_municipio", "left").fillna({"listed": False})
+    codes = typed_municipalities(sheet).select(F.col("cod_municipio").cast("string")).distinct()
+    marked = codes.withColumn("listed", F.lit(True))
+    return rows.join(marked, "cod_municipio", "left").fillna({"listed": False})
 
 
 def _number(cell: str) -> Column:

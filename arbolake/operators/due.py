@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from arbolake.functions.columns import municipality_code
 from arbolake.functions.periods import Period
 from arbolake.operators.checkpoints import WEEK, YEAR
+from arbolake.operators.joins import lookup
 from arbolake.operators.lines import raw_files
-from arbolake.operators.skew import lookup
-from arbolake.schema import DISEASES, PAIR, RAW_FILE
+from arbolake.schema import PAIR, RAW_FILE
 
 NOT_DUE = "not_due"
 
@@ -28,9 +28,7 @@ def due_reason(period: Period) -> Column:
     )
 
 
-def due_files(
-    checkpoints: DataFrame, period: Period, diseases: Sequence[str] = DISEASES
-) -> DataFrame:
+def due_files(checkpoints: DataFrame, period: Period, diseases: Sequence[str]) -> DataFrame:
     """For each due checkpoint, the raw file of the checkpoint's year."""
     due = F.col("disease").isin(*diseases) & (due_reason(period) != NOT_DUE)
     return checkpoints.where(due).select(*PAIR, F.col(YEAR).alias("ano"))

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
+from arbolake.operators.joins import broadcast_if_small, lookup
 from arbolake.operators.newest import newest
-from arbolake.operators.skew import fits_broadcast, lookup, sum_before
+from arbolake.operators.running import sum_before
 from arbolake.schema import RAW_FILE, ROW_KEY
 from arbolake.sources.scratch import materialize
 
-_DATE_LENGTH = len("yyyy-MM-dd")
+_MERGE_KEY_FIELDS = ("id", "versao_modelo")
 
 
 def raw_files(lines: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def raw_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def find_files(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `raw_files`, for those of the wanted files that exist. The result is stored."""
+    return materialize(raw_files(lines).join(wanted, RAW_FILE, "left_semi"))
+
+
 def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The data lines of all files. Pass `files` if the result of `raw_files` is already stored.
 
@@ -33,39 +39,40 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """
     if files is None:
         files = materialize(raw_files(lines).select("header_id"))
-    headers = files.select(F.col("header_id").alias("line_id"))
-    if fits_broadcast(headers):
-        headers = F.broadcast(headers)
+    headers = broadcast_if_small(files.select(F.col("header_id").alias("line_id")))
     return non_blank(lines).join(headers, "line_id", "left_anti")
 
 
-def data_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The data lines of the given files. A file that does not exist has none."""
-    chosen = raw_files(lines).join(files, RAW_FILE, "left_semi")
-    headers = materialize(chosen.select(*RAW_FILE, "header_id"))
-    joined = lookup(lines, headers, RAW_FILE, "inner")
+def data_lines_of(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """The data lines of the files that `find_files` has found."""
+    joined = lookup(lines, found.select(*RAW_FILE, "header_id"), RAW_FILE, "inner")
     return non_blank(joined).where(F.col("line_id") > F.col("header_id")).drop("header_id")
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
+    """The lines that hold anything but spaces."""
     return lines.where(csv_text.has_text())
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines with `line_no`, which counts from 1 within each file."""
-    counted = sum_before(non_blank(lines), RAW_FILE, ["line_id"], F.lit(1), "line_no")
-    return counted.withColumn("line_no", F.col("line_no") + 1)
+    counted = sum_before(lines, RAW_FILE, ["line_id"], csv_text.has_text().cast("int"), "line_no")
+    return non_blank(counted).withColumn("line_no", F.col("line_no") + 1)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Replace the `line` column by the 30 typed fields."""
-    parsed = lines.withColumn("fields", csv_text.read_fields())
-    return parsed.drop("line", "id", "versao_modelo").select("*", "fields.*").drop("fields")
+    """Replace the `line` column by the 30 typed fields, null where they cannot be read."""
+    return _unpacked(lines, csv_text.read_fields())
+
+
+def with_checked_fields(lines: DataFrame) -> DataFrame:
+    """Like `with_fields`, but faster, for lines that are known to be well-formed."""
+    return _unpacked(lines, csv_text.read_checked_fields())
 
 
 def with_merge_key(lines: DataFrame) -> DataFrame:
     """Add `id` and `versao_modelo`, which decide what is merged, without reading other fields."""
-    return lines.withColumns({name: csv_text.read_field(name) for name in ("id", "versao_modelo")})
+    return lines.withColumns({name: csv_text.read_field(name) for name in _MERGE_KEY_FIELDS})
 
 
 def newest_loadable(lines: DataFrame) -> DataFrame:
@@ -79,8 +86,7 @@ def newest_loadable(lines: DataFrame) -> DataFrame:
 
 def scan(lines: DataFrame) -> DataFrame:
     """Read every data line leniently into the 30 fields and tell whether it is `well_formed`."""
-    judged = data_lines(lines).withColumn("well_formed", csv_text.well_formed())
-    return with_fields(judged)
+    return _unpacked(data_lines(lines), csv_text.read_fields_and_verdict())
 
 
 def faulty(lines: DataFrame) -> DataFrame:
@@ -101,34 +107,6 @@ def faulty(lines: DataFrame) -> DataFrame:
     )
 
 
-def unglue(lines: DataFrame) -> DataFrame:
-    """Cut glued lines into one `row_text` per `piece_no`. Other lines give no rows.
-
-    An append without a line break joins the last field of one row to the date that starts the next.
-    A line is cut only if every such seam ends in a date, so the pieces always add up to the line.
-    """
-    fields, stride = F.col("fields"), csv_text.WIDTH - 1
-    n_rows = F.floor((F.size(fields) - 1) / stride).cast("int")
-
-    def ends_in_date(seam_no: Column) -> Column:
-        return F.get(fields, seam_no * stride).rlike(rf"{csv_text.DATE_SHAPE}\z")
-
-    def row_text(row_no: Column) -> Column:
-        first, last = F.get(fields, (row_no - 1) * stride), F.get(fields, row_no * stride)
-        return F.concat_ws(
-            ",",
-            F.when(row_no > 1, F.right(first, F.lit(_DATE_LENGTH))).otherwise(first),
-            F.slice(fields, (row_no - 1) * stride + 2, stride - 1),
-            F.when(row_no < n_rows, F.left(last, F.length(last) - _DATE_LENGTH)).otherwise(last),
-        )
-
-    whole_rows = F.size(fields) == n_rows * stride + 1
-    glued = whole_rows & F.forall(F.sequence(F.lit(1), n_rows - 1), ends_in_date)
-    pieces = F.when(glued, F.transform(F.sequence(F.lit(1), n_rows), row_text))
-    return (
-        lines.where(csv_text.field_count() > 2 * stride)
-        .withColumn("fields", F.split("line", ","))
-        .select("*", F.posexplode(pieces).alias("piece_no", "row_text"))
-        .withColumn("piece_no", F.col("piece_no") + 1)
-        .drop("line", "fields")
-    )
+def _unpacked(lines: DataFrame, fields: Column) -> DataFrame:
+    parsed = lines.withColumn("fields", fields).drop("line", *_MERGE_KEY_FIELDS)
+    return parsed.select("*", "fields.*").drop("fields")

@@ -1,32 +1,45 @@
 """Merging incoming rows into stored ones, and telling what a merge changes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.operators.newest import newest, newest_per_id
-from arbolake.operators.skew import lookup
+from arbolake.operators.joins import lookup
+from arbolake.operators.newest import newest_per_id
 from arbolake.schema import FIELDS, ROW_KEY
 
 
-def upsert(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    only_if: str = "true",
+    assign: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Give matched rows every column of the source, nulls included, and add the unmatched ones.
 
-    `source` has one row per key. A key that is stored twice stays twice. Columns that the source
-    lacks keep their stored value, and are null in added rows.
+    A key that is stored twice stays twice, and stored rows without a match stay as they are.
+
+    Args:
+        stored: The rows before the merge.
+        source: Rows with the same columns, one per key.
+        key: The columns to match on. Null matches nothing.
+        only_if: SQL that must be true for a matched row to be updated. It sees the stored columns
+            under their names and those of the source as `new_<name>`.
+        assign: SQL, over the same names, for columns that an update does not simply take over.
     """
-    values = [name for name in source.columns if name not in key]
-    incoming = source.selectExpr(*key, "true AS matched", *[f"{n} AS new_{n}" for n in values])
-    updated = lookup(stored, incoming, key).selectExpr(
-        *[f"IF(matched, new_{n}, {n}) AS {n}" if n in values else n for n in stored.columns]
+    values = [name for name in stored.columns if name not in key]
+    updates = {name: f"new_{name}" for name in values}
+    updates |= {name: f"IF(_stored, {sql}, new_{name})" for name, sql in (assign or {}).items()}
+    incoming = source.selectExpr(*key, "true AS _incoming", *[f"{n} AS new_{n}" for n in values])
+    return (
+        lookup(stored.withColumn("_stored", F.lit(True)), incoming, key, "full")
+        .withColumn("_taken", F.expr(f"_stored IS NULL OR (_incoming AND ({only_if}))"))
+        .selectExpr(
+            *[n if n in key else f"IF(_taken, {updates[n]}, {n}) AS {n}" for n in stored.columns]
+        )
     )
-    return updated.unionByName(absent_from(source, stored, key), allowMissingColumns=True)
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored. Stored repeats are reduced before they are shuffled."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
 def upsert_actions(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -36,7 +49,7 @@ def upsert_actions(stored: DataFrame, source: DataFrame, key: Sequence[str]) ->
 
 
 def packed(rows: DataFrame, name: str) -> DataFrame:
-    """The row key and a struct of the 30 fields. In structs, null equals null and NaN equals NaN."""
+    """The row key and a struct of the 30 fields, in which null equals null and NaN equals NaN."""
     return rows.selectExpr(*ROW_KEY, f"struct({', '.join(FIELDS)}) AS {name}")
 
 
@@ -60,30 +73,3 @@ def change_feed(bronze: DataFrame, source: DataFrame) -> DataFrame:
             F.coalesce(new.versao_modelo < old.versao_modelo, F.lit(False)).alias("goes_back"),
         )
     )
-
-
-def model_versions(staged: DataFrame, *fields: str) -> DataFrame:
-    """The last delivered row of each dated version of a key: at most one row per key and day."""
-    key = [*ROW_KEY, "versao_modelo"]
-    dated = staged.dropna(subset=["id", "versao_modelo"])
-    return newest(dated.select(*key, "stage_id", *fields), key, ["stage_id"])
-
-
-def revision_periods(staged: DataFrame) -> DataFrame:
-    """The periods, by model version, in which a key's count and alert level stayed the same."""
-    by_version = Window.partitionBy(*ROW_KEY).orderBy("versao_modelo")
-    published = F.struct("casos", "nivel")
-    return (
-        model_versions(staged, "casos", "nivel")
-        .withColumn("before", F.lag(published).over(by_version))
-        .where(~published.eqNullSafe(F.col("before")))
-        .select(
-            "disease",
-            "id",
-            F.row_number().over(by_version).alias("revision_no"),
-            "casos",
-            "nivel",
-            F.col("versao_modelo").alias("valid_from"),
-            F.lead("versao_modelo").over(by_version).alias("valid_to"),
-        )
-    )

@@ -2,26 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbolake.schema import ROW_KEY
 
 
-def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
-    """Per key, the whole row that is highest in the `order` columns, where null is lowest.
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
+    """Per key, the whole row that comes first in the given order.
 
-    This is an aggregation, so every task first reduces its own rows: a key with very many copies
-    sends one row per task through the shuffle. `totals` are further aggregates over all of a key's
-    rows. All columns travel together, so select the needed ones first.
+    Spark applies the limit on the rank inside every task before it shuffles (a partial
+    `WindowGroupLimit` in the plan), so a key with very many copies sends only one row per task.
     """
-    carried = [name for name in rows.columns if name not in (*key, *order, *totals)]
-    winner = F.expr(f"max(struct({', '.join([*order, *carried])})) AS winner")
-    grouped = rows.groupBy(*key).agg(winner, *[value.alias(name) for name, value in totals.items()])
-    return grouped.selectExpr(*key, "winner.*", *totals)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def newest_per_id(rows: DataFrame, arrival: str, **totals: Column) -> DataFrame:
+def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is highest in the `order` columns, where null is lowest."""
+    return first_per_key(rows, key, *map(F.desc_nulls_last, order))
+
+
+def newest_per_id(rows: DataFrame, arrival: str) -> DataFrame:
     """Per disease and non-null id, the latest model version and of those the last to arrive."""
-    keyed = rows.where(F.col("id").isNotNull())
-    return newest(keyed, ROW_KEY, ["versao_modelo", arrival], **totals)
+    return newest(rows.where("id IS NOT NULL"), ROW_KEY, ["versao_modelo", arrival])
+
+
+def rows_per_id(rows: DataFrame) -> DataFrame:
+    """Per disease and non-null id, the number of its rows as `n_rows`."""
+    return rows.where("id IS NOT NULL").groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows"))

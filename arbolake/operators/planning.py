@@ -7,20 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions.periods import LAST_WEEK, Period
-from arbolake.schema import DISEASES, PAIR
+from arbolake.schema import PAIR
 
-DEFAULT_STATE = 31
 
-
-def with_diseases(municipalities: DataFrame, diseases: Sequence[str] = DISEASES) -> DataFrame:
+def with_diseases(municipalities: DataFrame, diseases: Sequence[str]) -> DataFrame:
     """Repeat every municipality once for each disease."""
     names = F.lit(sorted(set(diseases))).cast("array<string>")
     return municipalities.withColumn("disease", F.explode(names))
 
 
-def state_pairs(
-    municipalities: DataFrame, state: int | None = DEFAULT_STATE, diseases: Sequence[str] = DISEASES
-) -> DataFrame:
+def state_pairs(municipalities: DataFrame, state: int | None, diseases: Sequence[str]) -> DataFrame:
     """The distinct (cod_municipio, disease) pairs of one state, or of all states for None."""
     if state is not None:
         municipalities = municipalities.where(F.col("cod_uf") == state)

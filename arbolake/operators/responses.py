@@ -3,13 +3,13 @@
 A response log may hold a response several times; rows with the same `response_id` are copies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
 from arbolake.functions.columns import succeeded
 from arbolake.functions.periods import LAST_WEEK
-from arbolake.operators.lines import non_blank
+from arbolake.functions.week_sets import explode_runs, week_range, within_run
 from arbolake.schema import RAW_FILE
 
 
@@ -35,11 +35,12 @@ def lines_to_append(bodies: DataFrame, stored: DataFrame) -> DataFrame:
     A header is kept only where it becomes the first line of its file. The lines come in the
     order to number them in: by `response_id`, then by position in the body.
     """
+    started = stored.where(csv_text.has_text()).select(*RAW_FILE).distinct()
     opening = (
-        bodies.where(F.size(csv_text.body_lines()) > 0)
+        bodies.where(csv_text.body_header() != "")
         .groupBy(*RAW_FILE)
         .agg(F.min("response_id").alias("response_id"))
-        .join(non_blank(stored).select(*RAW_FILE).distinct(), RAW_FILE, "left_anti")
+        .join(started, RAW_FILE, "left_anti")
         .select("response_id", F.lit(True).alias("opens_file"))
     )
     ordered = (
@@ -79,14 +80,14 @@ def year_marks(responses: DataFrame) -> DataFrame:
 def retry_plan(responses: DataFrame) -> DataFrame:
     """One request per run of weeks that some failure covered and no success did.
 
-    The weeks of a year are the bits of one number. Responses are first counted per distinct range
-    of weeks, of which a year has 1,431 at most, however often it was requested.
+    Responses are first counted per distinct range of weeks, of which a year has 1,431 at most,
+    however often it was requested.
     """
     first, last = F.greatest("ew_start", F.lit(1)), F.least("ew_end", F.lit(LAST_WEEK))
     failed, weeks = F.col("failed"), F.col("weeks")
     ranges = (
         responses.where(first <= last)
-        .withColumns({"weeks": _week_bits(first, last), "failed": ~succeeded()})
+        .withColumns({"weeks": week_range(first, last), "failed": ~succeeded()})
         .groupBy(*RAW_FILE, "weeks", "failed")
         .agg(
             F.count_distinct(F.when(failed, F.col("response_id"))).alias("n"),
@@ -100,19 +101,10 @@ def retry_plan(responses: DataFrame) -> DataFrame:
         lost.alias("lost"),
         F.collect_list(F.when(failed, F.struct("weeks", "n", "at"))).alias("failures"),
     )
-
-    def edges(outward: int) -> Column:
-        return F.filter(
-            F.sequence(F.lit(1), F.lit(LAST_WEEK)),
-            lambda week: F.bit_get("lost", week) > F.bit_get("lost", week + outward),
-        )
-
-    runs = F.inline(F.arrays_zip(edges(-1), edges(1))).alias("ew_start", "ew_end")
-    run_weeks = _week_bits(F.col("ew_start"), F.col("ew_end"))
-    causes = F.filter("failures", lambda failure: failure.weeks.bitwiseAND(run_weeks) != 0)
+    causes = F.filter("failures", lambda failure: within_run(failure.weeks) != 0)
     return (
         years.where(F.col("lost") != 0)
-        .select("*", runs)
+        .select("*", explode_runs(F.col("lost")))
         .select(
             *RAW_FILE,
             "ew_start",
@@ -126,8 +118,3 @@ def retry_plan(responses: DataFrame) -> DataFrame:
 def _body_lines(bodies: DataFrame) -> DataFrame:
     lines = F.posexplode(csv_text.body_lines()).alias("line_no", "line")
     return bodies.select("*", lines).drop("body")
-
-
-def _week_bits(first: Column, last: Column) -> Column:
-    one = F.lit(1).cast("bigint")
-    return F.call_function("shiftleft", one, last + 1) - F.call_function("shiftleft", one, first)

@@ -56,15 +56,8 @@ def merge_batches(
 def _merge_batch(winners: DataFrame, target: Table, at: datetime | None) -> None:
     """The batch's row of each id replaces the stored one, even if that is a newer version."""
     source = winners.selectExpr("*", "batch_no AS first_batch", "1L AS n_batches")
-    in_another_batch = (F.min("batch_no") != F.max("batch_no")).cast("int")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return newest(
-            source.selectExpr("*", "true AS incoming").unionByName(stored, allowMissingColumns=True),
-            ROW_KEY,
-            ["incoming"],
-            first_batch=F.min("first_batch"),
-            n_batches=F.max("n_batches") + in_another_batch,
-        )
-
-    merge_into(target, source, merge, at)
+    history = {
+        "first_batch": "least(first_batch, new_batch_no)",
+        "n_batches": "n_batches + int(new_batch_no <> batch_no)",
+    }
+    merge_into(target, source, at, assign=history)

@@ -1,60 +1,60 @@
 """The weekly collection: request what the checkpoints lack, store it, move the checkpoints."""
 
-from collections.abc import Sequence
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions.columns import succeeded, timestamp
-from arbolake.functions.periods import Period
-from arbolake.operators import checkpoints, responses
-from arbolake.operators.planning import DEFAULT_STATE, plan_requests, state_pairs
-from arbolake.plans.maintenance import record_checkpoint_history
-from arbolake.schema import DISEASES
+from arbolake.functions.csv_text import data_line_count
+from arbolake.operators.planning import plan_requests, state_pairs
+from arbolake.operators.responses import lines_to_append
+from arbolake.plans.checkpoints import advance_checkpoints, record_checkpoint_history
+from arbolake.run import Run
 from arbolake.sources.lake import Lake
-from arbolake.sources.scratch import materialize
+from arbolake.sources.scratch import materialized
 from arbolake.sources.service import Service
 from arbolake.sources.table import Table
 
+logger = logging.getLogger(__name__)
 
-def collect(
-    lake: Lake,
-    municipalities: DataFrame,
-    service: Service,
-    run_time: datetime,
-    state: int | None = DEFAULT_STATE,
-    diseases: Sequence[str] = DISEASES,
-) -> DataFrame:
-    """Bring the raw files and checkpoints up to date, and return every request with its answer.
+
+def collect(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -> DataFrame:
+    """Bring the raw files and checkpoints up to date, and return the outcome of every request.
 
     Checkpoints move only after the lines are stored. A run that stops in between asks again when
-    restarted: lines may then repeat, which the ingest resolves, but no week is skipped. Failed
-    and unanswered requests go to `lake.failed_requests` and do not hold up the others. At the end,
-    checkpoint versions that have outlived the retention period are dropped.
+    restarted: lines may then repeat, which the ingest resolves, but no week is skipped. At the
+    end, checkpoint versions that have outlived the retention period are dropped.
+    """
+    lake.checkpoints.create_if_absent(run.time)
+    outcomes = download(lake, _planned(lake, municipalities, run), service, run.time)
+    advance_checkpoints(lake.checkpoints, outcomes, run.time)
+    record_checkpoint_history(lake, run.time)
+    lake.checkpoints.expire(run.time)
+    return outcomes
+
+
+def download(lake: Lake, requests: DataFrame, service: Service, at: datetime) -> DataFrame:
+    """Send any requests and append the answers to the raw files. No checkpoint moves.
+
+    Failed and unanswered requests do not hold up the others. Each request's `status` and number of
+    `data_lines` go to `lake.request_log`, from which retries are planned, and are returned.
     """
-    lake.checkpoints.create_if_absent(run_time)
-    answers = materialize(_ask(lake, municipalities, service, run_time, state, diseases))
-    lake.failed_requests.append(answers.where(~succeeded()), run_time)
-    append_bodies(lake.raw_lines, answers.where(succeeded()), run_time)
-    advance_checkpoints(lake.checkpoints, answers, run_time)
-    record_checkpoint_history(lake, run_time)
-    lake.checkpoints.expire(run_time)
-    return answers
-
-
-def fetch(
-    lake: Lake,
-    municipalities: DataFrame,
-    service: Service,
-    run_time: datetime,
-    state: int | None = DEFAULT_STATE,
-    diseases: Sequence[str] = DISEASES,
-) -> DataFrame:
+    with materialized(_answered(requests, service, at)) as answers:
+        append_bodies(lake.raw_lines, answers.where(succeeded()), at)
+        counted = answers.withColumn("data_lines", F.when(succeeded(), data_line_count()))
+        outcomes = lake.request_log.append(counted, at)
+    if n_failed := outcomes.where(~succeeded()).count():
+        logger.warning("%d requests did not succeed: see %s", n_failed, lake.request_log.root)
+    return outcomes
+
+
+def fetch(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -> DataFrame:
     """Send the planned requests and only log the answers, for landing or for the streams."""
     log = lake.api_responses
-    answers = _ask(lake, municipalities, service, run_time, state, diseases)
-    return log.append(log.numbered(answers.drop("response_id"), "response_id"), run_time)
+    answers = _answered(_planned(lake, municipalities, run), service, run.time)
+    return log.append(log.numbered(answers.drop("response_id"), "response_id"), run.time)
 
 
 def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -64,28 +64,14 @@ def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = Non
     `bodies` is read several times and should be stored. Returns the appended lines.
     """
     stored = raw_lines.read(raw_lines.partitions_of(bodies))
-    lines = responses.lines_to_append(bodies, stored)
-    return raw_lines.append(raw_lines.numbered(lines, "line_id"), at)
+    return raw_lines.append(raw_lines.numbered(lines_to_append(bodies, stored), "line_id"), at)
 
 
-def advance_checkpoints(table: Table, answers: DataFrame, run_time: datetime) -> DataFrame:
-    """Merge all successes into the checkpoint table in one commit, creating it if absent.
+def _planned(lake: Lake, municipalities: DataFrame, run: Run) -> DataFrame:
+    pairs = state_pairs(municipalities, run.state, run.diseases)
+    return plan_requests(pairs, lake.checkpoints.read(), run.period)
 
-    Returns the checkpoints afterwards, each with the `action` that was taken.
-    """
-    merged = checkpoints.advance(table.read(), answers, run_time)
-    table.overwrite(merged, run_time)
-    return merged
-
-
-def _ask(
-    lake: Lake,
-    municipalities: DataFrame,
-    service: Service,
-    run_time: datetime,
-    state: int | None,
-    diseases: Sequence[str],
-) -> DataFrame:
-    pairs = state_pairs(municipalities, state, diseases)
-    answers = service.answer(plan_requests(pairs, lake.checkpoints.read(), Period.of(run_time)))
-    return answers.withColumn("fetched_at", F.coalesce("fetched_at", timestamp(run_time)))
+
+def _answered(requests: DataFrame, service: Service, at: datetime) -> DataFrame:
+    answers = service.answer(requests)
+    return answers.withColumn("fetched_at", F.coalesce("fetched_at", timestamp(at)))

@@ -1,88 +1,64 @@
 """Loading raw files and staged rows into the bronze table."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import municipality_code, total
-from arbolake.functions.periods import Period
 from arbolake.operators import due, lines
-from arbolake.operators.merge import absent_from, upsert_actions
-from arbolake.operators.newest import newest_per_id
-from arbolake.operators.planning import with_diseases
+from arbolake.operators.joins import absent_from
+from arbolake.operators.newest import newest, newest_per_id
+from arbolake.operators.repair import unglue
 from arbolake.plans.writes import append_new, upsert_bronze
-from arbolake.schema import DISEASES, FIELDS, PAIR, RAW_FILE, ROW_KEY
+from arbolake.quality.ingest import ingest_counts
+from arbolake.run import Run
+from arbolake.schema import RAW_FILE, ROW_KEY
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
 from arbolake.sources.table import Partition
 
 
-def ingest(lake: Lake, run_time: datetime, diseases: Sequence[str] = DISEASES) -> list[Partition]:
+def ingest(lake: Lake, run: Run) -> list[Partition]:
     """Upsert the rows of the due raw files into bronze, and return the rewritten partitions.
 
     Lines are read leniently, but those without an id go to `lake.raw_quarantine`, each once. All
     diseases are merged in one pass and one commit, and a disease without updates is not written.
-    Running again changes nothing.
+    Bronze versions past the retention period are then dropped. Running again changes nothing.
     """
-    period, checkpoints = Period.of(run_time), lake.checkpoints.read()
-    files = due.due_files(checkpoints, period, diseases)
-    with materialized(_lines_of(lake, files)) as incoming:
-        keyless = lines.faulty(incoming.where(F.col("id").isNull()))
-        append_new(lake.raw_quarantine, keyless, ["line_id"], run_time)
-
-        wanted = due.keep_due_rows(incoming.where(F.col("id").isNotNull()), checkpoints, period)
-        winners = newest_per_id(wanted.drop("cod_municipio", "ano", "reason"), "line_id")
-        with materialized(lines.with_fields(winners)) as source:
-            rewritten = upsert_bronze(lake.bronze_rows, source, run_time)
-    lake.bronze_rows.expire(run_time)
+    checkpoints = lake.checkpoints.read()
+    incoming = _lines_of(lake, due.due_files(checkpoints, run.period, run.diseases))
+    rewritten = _upsert_lines(lake, due.keep_due_rows(incoming, checkpoints, run.period), run.time)
+    lake.bronze_rows.expire(run.time)
     return rewritten
 
 
-def dry_run(lake: Lake, run_time: datetime, diseases: Sequence[str] = DISEASES) -> DataFrame:
+def dry_run(lake: Lake, run: Run) -> DataFrame:
     """Per disease, what `ingest` would read, drop, update and insert. The lake stays as it is."""
-    period, checkpoints = Period.of(run_time), lake.checkpoints.read()
-    files = due.due_files(checkpoints, period, diseases)
-    present = lake.raw_lines.read().select(*RAW_FILE).distinct().withColumn("present", F.lit(True))
-    file_counts = files.join(present, RAW_FILE, "left").select(
-        "disease",
-        F.lit(1).alias("files_due"),
-        F.col("present").isNull().cast("int").alias("files_missing"),
-    )
+    checkpoints = lake.checkpoints.read()
+    files = due.due_files(checkpoints, run.period, run.diseases)
+    raw = lake.raw_lines.read(lake.raw_lines.partitions_of(files))
+    return ingest_counts(raw, checkpoints, lake.bronze_rows.read(), run)
 
-    has_id, action = F.col("id").isNotNull(), F.col("action")
-    ids = _lines_of(lake, files).groupBy(*ROW_KEY).count()
-    pairs = (
-        upsert_actions(lake.bronze_rows.read(), ids, ROW_KEY)
-        .groupBy(municipality_code().alias("cod_municipio"), "disease")
-        .agg(
-            F.sum("count").alias("data_lines"),
-            total(F.when(has_id, F.col("count"))).alias("keyed"),
-            F.count_if(has_id & (action == "update")).alias("known"),
-            F.count_if(has_id & (action == "insert")).alias("new"),
-        )
-    )
-    held_back = checkpoints.select(*PAIR, (due.due_reason(period) == due.NOT_DUE).alias("held"))
-    keyed, known, new = F.col("keyed"), F.col("known"), F.col("new")
-    passes = ~F.col("held").eqNullSafe(True)
-    line_counts = pairs.join(held_back, PAIR, "left").select(
-        "disease",
-        "data_lines",
-        (F.col("data_lines") - keyed).alias("null_ids"),
-        F.when(~passes, keyed).alias("filtered"),
-        F.when(passes, keyed - known - new).alias("superseded"),
-        F.when(passes, known).alias("updates"),
-        F.when(passes, new).alias("inserts"),
-    )
 
-    counts = (
-        with_diseases(lake.spark.range(1).select(), diseases)
-        .unionByName(file_counts, allowMissingColumns=True)
-        .unionByName(line_counts, allowMissingColumns=True)
-    )
-    report = counts.groupBy("disease").agg(*[total(n).alias(n) for n in counts.columns[1:]])
-    return report.withColumn("will_write", F.col("updates") + F.col("inserts") > 0)
+def catch_up(lake: Lake, run: Run) -> list[Partition]:
+    """Like `ingest`, but for every raw file that has grown since the last catch-up.
+
+    Checkpoints play no part, so this also loads earlier years, retried weeks and collections of
+    an earlier week. `lake.merge_log` records how far each disease's lines are merged. It is
+    written last, so a stop only repeats the upsert.
+    """
+    merged = lake.merge_log.read().groupBy("disease").agg(F.max("last_line_id"))
+    marks = dict(merged.where(F.col("disease").isin(*run.diseases)).collect())
+    unmerged = lake.raw_lines.read().where(F.col("disease").isin(*run.diseases))
+    for disease, last_line_id in marks.items():
+        unmerged = unmerged.where((F.col("disease") != disease) | (F.col("line_id") > last_line_id))
+    grown = unmerged.groupBy(*RAW_FILE).agg(F.max("line_id").alias("line_id"))
+    with materialized(grown) as files:
+        rewritten = _upsert_lines(lake, _lines_of(lake, files), run.time)
+        reached = files.groupBy("disease").agg(F.max("line_id").alias("last_line_id"))
+        lake.merge_log.append(reached, run.time)
+    lake.bronze_rows.expire(run.time)
+    return rewritten
 
 
 def backfill(lake: Lake, at: datetime | None = None) -> DataFrame:
@@ -91,10 +67,18 @@ def backfill(lake: Lake, at: datetime | None = None) -> DataFrame:
     The weekly ingest opens only the file of each checkpoint's year, so the history that a first
     collection fetches reaches bronze this way. Stored rows are never changed.
     """
-    bronze = lake.bronze_rows
-    candidates = lines.data_lines(lake.raw_lines.read()).select("line_id", "disease", "line")
-    missing = absent_from(lines.newest_loadable(candidates), bronze.read(), ROW_KEY)
-    return bronze.append(bronze.numbered(lines.with_fields(missing), "row_id"), at)
+    return _insert_missing(lake, lines.data_lines(lake.raw_lines.read()), at)
+
+
+def recover_glued_rows(lake: Lake, at: datetime | None = None) -> DataFrame:
+    """Insert the ids that bronze lacks from glued lines, and return the inserted rows.
+
+    A lenient read gets only the first row out of such a line, and a strict read none.
+    """
+    pieces = unglue(lines.data_lines(lake.raw_lines.read())).select(
+        F.struct("line_id", "piece_no").alias("line_id"), "disease", F.col("row_text").alias("line")
+    )
+    return _insert_missing(lake, pieces, at)
 
 
 def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) -> list[Partition]:
@@ -102,13 +86,31 @@ def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) ->
 
     Rows without an id go to `lake.staged_quarantine`, each once.
     """
-    append_new(lake.staged_quarantine, staged.where(F.col("id").isNull()), ["stage_id"], at)
-    winners = newest_per_id(staged.selectExpr("stage_id", "disease", *FIELDS), "stage_id")
-    with materialized(winners) as source:
+    append_new(lake.staged_quarantine, staged.where("id IS NULL"), ["stage_id"], at)
+    with materialized(newest_per_id(staged, "stage_id")) as source:
         return upsert_bronze(lake.bronze_rows, source, at)
 
 
 def _lines_of(lake: Lake, files: DataFrame) -> DataFrame:
     """The files' data lines with their merge key. Partitions without such a file are not read."""
     stored = lake.raw_lines.read(lake.raw_lines.partitions_of(files))
-    return lines.with_merge_key(lines.data_lines_of(stored, files))
+    return lines.with_merge_key(lines.data_lines_of(stored, lines.find_files(stored, files)))
+
+
+def _upsert_lines(lake: Lake, incoming: DataFrame, at: datetime) -> list[Partition]:
+    # A line without an id competes with no other, so one pass yields the winners and the rejects.
+    keyless = F.col("id").isNull()
+    contenders = incoming.withColumn("reject_id", F.when(keyless, F.col("line_id")))
+    chosen = newest(contenders, [*ROW_KEY, "reject_id"], ["versao_modelo", "line_id"])
+    rejected_text = F.when(keyless, F.col("line")).alias("rejected_text")
+    typed = lines.with_fields(chosen.select("line_id", *RAW_FILE, "line", rejected_text))
+    with materialized(typed) as rows:
+        rejects = rows.where(keyless).withColumnRenamed("rejected_text", "line")
+        append_new(lake.raw_quarantine, lines.faulty(rejects), ["line_id"], at)
+        return upsert_bronze(lake.bronze_rows, rows.where(~keyless), at)
+
+
+def _insert_missing(lake: Lake, candidates: DataFrame, at: datetime | None) -> DataFrame:
+    bronze = lake.bronze_rows
+    missing = absent_from(lines.newest_loadable(candidates), bronze.read(), ROW_KEY)
+    return bronze.append(bronze.numbered(lines.with_checked_fields(missing), "row_id"), at)

@@ -1,41 +1,23 @@
-"""Housekeeping jobs: retention, restore, repair, quarantine and compaction."""
+"""Housekeeping jobs for rows and lines: retention, repair, quarantine and compaction."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import total
 from arbolake.functions.periods import RETENTION
-from arbolake.operators import checkpoints, lines
-from arbolake.operators.merge import absent_from
+from arbolake.operators import lines
+from arbolake.operators.joins import broadcast_if_small, lookup
 from arbolake.operators.newest import newest_per_id
-from arbolake.operators.retention import retained_versions
-from arbolake.operators.skew import lookup
+from arbolake.operators.tally import tally
+from arbolake.operators.versions import retained_versions
 from arbolake.plans.writes import append_new
 from arbolake.quality.bronze import repeated_keys
-from arbolake.schema import FIELDS, PAIR, ROW_KEY
+from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialize, materialized
 
 
-def prune_checkpoint_history(lake: Lake, now: datetime) -> DataFrame:
-    """Drop the checkpoint versions superseded before the retention period; return the others."""
-    table = lake.checkpoint_history
-    return table.overwrite(_retained_checkpoints(table.read(), now), now)
-
-
-def record_checkpoint_history(lake: Lake, now: datetime) -> None:
-    """Add the checkpoint changes that the history lacks, and prune it in the same write."""
-    table = lake.checkpoint_history
-    logged = table.read()
-    current = lake.checkpoints.read().withColumnRenamed(checkpoints.CHANGED_AT, "committed_at")
-    changes = absent_from(current.dropna(subset="committed_at"), logged, [*PAIR, "committed_at"])
-    kept = _retained_checkpoints(logged.unionByName(changes, allowMissingColumns=True), now)
-    table.overwrite(table.numbered(kept, "version_id"), now)
-    table.expire(now)
-
-
 def prune_revisions(lake: Lake, now: datetime) -> DataFrame:
     """Drop the row versions superseded before the retention period; report on each delivery.
 
@@ -46,25 +28,19 @@ def prune_revisions(lake: Lake, now: datetime) -> DataFrame:
     keyed, keyless = before.where("id IS NOT NULL"), before.where("id IS NULL")
     kept = retained_versions(keyed, ROW_KEY, "received_at", "stage_id", now - RETENTION)
     after = table.overwrite(kept.unionByName(keyless), now)
-    superseded = F.col("superseded_at").isNotNull()
-    remaining = after.groupBy(*delivery).agg(
-        F.count_if(~superseded).alias("n_current"), F.count_if(superseded).alias("n_retained")
+    counts = tally(
+        delivery,
+        before.selectExpr(*delivery, "1 AS n_before"),
+        after.selectExpr(*delivery, "1 AS n_after", "int(superseded_at IS NULL) AS n_current"),
     )
-    counts = before.groupBy(*delivery).count().join(remaining, delivery, "left").fillna(0)
     return counts.selectExpr(
-        *delivery, "n_current", "n_retained", "count - n_current - n_retained AS n_expired"
+        *delivery,
+        "n_current",
+        "n_after - n_current AS n_retained",
+        "n_before - n_after AS n_expired",
     )
 
 
-def restore_checkpoints(lake: Lake, moment: datetime, at: datetime | None = None) -> DataFrame:
-    """Set the checkpoint table back to `moment`, and return what that does to each pair."""
-    history, current = lake.checkpoint_history.read(), lake.checkpoints.read()
-    restored = materialize(checkpoints.restore(history, current, moment))
-    states = restored.where(F.col("action") != "delete")
-    lake.checkpoints.overwrite(states.withColumnRenamed("committed_at", checkpoints.CHANGED_AT), at)
-    return restored
-
-
 def repair_bronze_keys(lake: Lake, at: datetime | None = None) -> DataFrame:
     """Leave one bronze row per id, and return the removed rows with `reason` and `kept_row_id`.
 
@@ -80,33 +56,40 @@ def repair_bronze_keys(lake: Lake, at: datetime | None = None) -> DataFrame:
     append_new(lake.bronze_quarantine, removed, ["row_id"], at)
     touched = bronze.partitions_of(removed)
     if touched:
-        kept = lookup(bronze.read(touched), removed.select("row_id"), ["row_id"], "left_anti")
+        removed_ids = broadcast_if_small(removed.select("row_id"))
+        kept = bronze.read(touched).join(removed_ids, "row_id", "left_anti")
         bronze.overwrite_partitions(kept, touched, at)
     return removed
 
 
 def quarantine_raw_lines(lake: Lake, at: datetime | None = None) -> DataFrame:
-    """Rebuild `lake.raw_quarantine` from every data line that cannot be loaded cleanly."""
-    return lake.raw_quarantine.overwrite(lines.faulty(lines.data_lines(lake.raw_lines.read())), at)
+    """Add every data line that cannot be loaded cleanly to `lake.raw_quarantine`, each once.
+
+    Returns the lines that were new to the quarantine.
+    """
+    bad = lines.faulty(lines.data_lines(lake.raw_lines.read()))
+    return append_new(lake.raw_quarantine, bad, ["line_id"], at)
 
 
 def compact_raw_lines(lake: Lake, at: datetime | None = None) -> DataFrame:
-    """Rebuild `lake.compacted_rows` with one typed row per id; account for every data line."""
+    """Rebuild `lake.compacted_rows` with one typed row per id, and account for every data line.
+
+    The lines that cannot be loaded replace the content of `lake.compaction_quarantine`.
+    """
     raw, place = lake.raw_lines.read(), ["disease", "ano"]
     files = materialize(lines.raw_files(raw))
     data = lines.data_lines(raw, files)
-    quarantined = lake.raw_quarantine.overwrite(lines.faulty(data), at)
+    quarantined = lake.compaction_quarantine.overwrite(lines.faulty(data), at)
     # Rebalancing gathers each partition into few files and splits those that are too large.
     gathered = lines.newest_loadable(data).hint("rebalance", *place)
-    kept = lake.compacted_rows.overwrite(lines.with_fields(gathered), at)
-
-    counts = (
-        files.selectExpr(*place, "1 AS n_files", "data_lines")
-        .unionByName(quarantined.selectExpr(*place, "1 AS quarantined"), allowMissingColumns=True)
-        .unionByName(kept.selectExpr(*place, "1 AS kept", "casos"), allowMissingColumns=True)
+    kept = lake.compacted_rows.overwrite(lines.with_checked_fields(gathered), at)
+    counts = tally(
+        place,
+        files.selectExpr(*place, "1 AS n_files", "data_lines"),
+        quarantined.selectExpr(*place, "1 AS quarantined"),
+        kept.selectExpr(*place, "1 AS kept", "casos"),
     )
-    report = counts.groupBy(*place).agg(*[total(name).alias(name) for name in counts.columns[2:]])
-    return report.selectExpr(
+    return counts.selectExpr(
         *place,
         "n_files",
         "data_lines",
@@ -117,10 +100,6 @@ def compact_raw_lines(lake: Lake, at: datetime | None = None) -> DataFrame:
     )
 
 
-def _retained_checkpoints(history: DataFrame, now: datetime) -> DataFrame:
-    return retained_versions(history, PAIR, "committed_at", "version_id", now - RETENTION)
-
-
 def _losers(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """The rows without an id, and those that are not the survivor of their repeated key."""
     values = [name for name in FIELDS if name not in ROW_KEY]

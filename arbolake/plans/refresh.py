@@ -1,15 +1,13 @@
 """The whole weekly run, from the municipality sheet to bronze."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from arbolake.operators.planning import DEFAULT_STATE
 from arbolake.plans.collect import collect
 from arbolake.plans.ingest import ingest
 from arbolake.plans.municipalities import load_municipalities
-from arbolake.schema import DISEASES
+from arbolake.run import Run
 from arbolake.sources.lake import Lake
 from arbolake.sources.service import Service
 
@@ -18,16 +16,16 @@ def refresh(
     lake: Lake,
     sheet: DataFrame,
     service: Service,
-    run_time: datetime,
-    state: int | None = DEFAULT_STATE,
-    diseases: Sequence[str] = DISEASES,
+    run: Run,
+    load_bronze: Callable[[Lake, Run], object] = ingest,
 ) -> DataFrame:
-    """Load the dimension, collect and ingest. Returns every request with its answer.
+    """Load the dimension, collect and ingest. Returns the outcome of every request.
 
-    All stages share one run time. An ingest that ran in a later week than the collection would
-    find the fresh checkpoints behind, and load nothing.
+    All stages share one run time: an ingest that ran in a later week than the collection would
+    find the fresh checkpoints behind, and load nothing. Pass `catch_up` as `load_bronze` to choose
+    the raw files by what is still unmerged instead of by checkpoint.
     """
-    municipalities = load_municipalities(sheet, lake.municipalities, run_time)
-    answers = collect(lake, municipalities, service, run_time, state, diseases)
-    ingest(lake, run_time, diseases)
-    return answers
+    municipalities = load_municipalities(sheet, lake.municipalities, run.time)
+    outcomes = collect(lake, municipalities, service, run)
+    load_bronze(lake, run)
+    return outcomes

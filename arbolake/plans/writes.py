@@ -1,13 +1,12 @@
 """Repeatable writes to stored tables: merges that rewrite few partitions, appends that add once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from arbolake.operators.merge import absent_from, upsert
-from arbolake.operators.newest import newest_per_id
-from arbolake.operators.skew import lookup
+from arbolake.operators.joins import absent_from, lookup
+from arbolake.operators.merge import upsert
 from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.table import Partition, Table
 
@@ -15,44 +14,41 @@ from arbolake.sources.table import Partition, Table
 def append_new(
     table: Table, rows: DataFrame, key: Sequence[str], at: datetime | None = None
 ) -> DataFrame:
-    """Append the rows whose key the table lacks, and return them as stored."""
+    """Of rows with one per key, append those that the table lacks, and return them as stored."""
     return table.append(absent_from(rows, table.read(), key) if table.exists() else rows, at)
 
 
 def merge_into(
     table: Table,
     source: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
     at: datetime | None = None,
+    only_if: str = "true",
+    assign: Mapping[str, str] | None = None,
 ) -> list[Partition]:
-    """Rewrite, in one commit, the partitions that the source's keys come from or go to.
+    """Upsert by disease and id in one commit, and return the partitions that were rewritten.
 
-    `source` has one row per key, and `merge` turns the stored rows of those partitions into their
-    new rows. An absent table is created; an empty source writes nothing. Returns the partitions.
+    Those are the partitions that the source's keys come from or go to; of all others only the keys
+    are read. An absent table is created, and an empty source writes nothing. `source` has one row
+    per key and should be stored. See `upsert` for `only_if` and `assign`.
     """
-    places = table.with_derived(source).select(*table.partition_by)
-    if table.exists():
-        matched = lookup(table.read(), source.select(*ROW_KEY), ROW_KEY, "left_semi")
-        places = places.union(matched.select(*table.partition_by))
-    touched = table.partitions_of(places)
+    source = table.with_derived(source)
+    if not table.exists():
+        return table.partitions_of(table.append(source, at))
+    matched = lookup(table.read(), source.select(*ROW_KEY), ROW_KEY, "left_semi")
+    touched = table.partitions_of(source, matched)
     if touched:
-        table.overwrite_partitions(merge(table.read(touched).drop(*table.derived)), touched, at)
+        merged = upsert(table.read(touched), source, ROW_KEY, only_if, assign)
+        table.overwrite_partitions(merged, touched, at)
     return touched
 
 
 def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
     """Replace all fields of the rows that `source` matches by id, and insert its other rows."""
-    source = source.selectExpr("disease", *FIELDS)
-
-    def merge(stored: DataFrame) -> DataFrame:
-        merged = upsert(stored, source, ROW_KEY) if bronze.exists() else source
-        return bronze.numbered(merged, "row_id")
-
-    return merge_into(bronze, source, merge, at)
+    numbered = bronze.numbered(source.selectExpr("disease", *FIELDS), "row_id")
+    return merge_into(bronze, numbered, at, assign={"row_id": "row_id"})
 
 
 def keep_newest(table: Table, source: DataFrame, arrival: str) -> list[Partition]:
     """Merge so that an older version never replaces a newer one, in whatever order they come."""
-    return merge_into(
-        table, source, lambda stored: newest_per_id(stored.unionByName(source), arrival)
-    )
+    newer = f"(new_versao_modelo, new_{arrival}) > (versao_modelo, {arrival})"
+    return merge_into(table, source, only_if=newer)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from arbolake.functions.columns import municipality_code, names_where, starts_on_sunday, total
 from arbolake.operators import lines
+from arbolake.operators.joins import lookup
 from arbolake.operators.merge import packed
-from arbolake.operators.newest import newest_per_id
-from arbolake.operators.skew import lookup
+from arbolake.operators.newest import newest_per_id, rows_per_id
 from arbolake.schema import FIELD_TYPES, ROW_KEY
 from arbolake.sources.scratch import materialize
 
@@ -17,8 +17,7 @@ TEMPERATURE_RANGE = (-50, 60)
 
 def repeated_keys(bronze: DataFrame) -> DataFrame:
     """The (id, disease) keys that more than one row has."""
-    counted = bronze.where(F.col("id").isNotNull()).groupBy(*ROW_KEY).count()
-    return counted.where(F.col("count") > 1).select(*ROW_KEY)
+    return rows_per_id(bronze).where("n_rows > 1").select(*ROW_KEY)
 
 
 def violations(bronze: DataFrame) -> DataFrame:
@@ -69,8 +68,8 @@ def profile(bronze: DataFrame) -> DataFrame:
 
 def reconcile(raw: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per disease and municipality, how the newest raw and bronze row of each id compare."""
-    candidates = lines.data_lines(raw).select("line_id", "disease", "line")
-    raw_side = packed(lines.with_fields(lines.newest_loadable(candidates)), "raw")
+    winners = lines.newest_loadable(lines.data_lines(raw))
+    raw_side = packed(lines.with_checked_fields(winners), "raw")
     bronze_side = packed(newest_per_id(bronze, "row_id"), "bronze")
     ours, theirs = F.col("raw"), F.col("bronze")
     raw_version, bronze_version = F.struct(ours.versao_modelo), F.struct(theirs.versao_modelo)

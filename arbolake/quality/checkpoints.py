@@ -1,33 +1,26 @@
 """Checks for municipalities that collection or ingest would skip without anyone noticing."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions.columns import municipality_code, names_where
-from arbolake.functions.periods import Period
 from arbolake.operators.checkpoints import WEEK, YEAR
 from arbolake.operators.dimension import with_listed
-from arbolake.operators.skew import lookup
-from arbolake.schema import DISEASES, PAIR, REQUEST
+from arbolake.operators.joins import lookup
+from arbolake.run import Run
+from arbolake.schema import PAIR, REQUEST
 
 
-def audit(
-    checkpoints: DataFrame,
-    raw: DataFrame,
-    sheet: DataFrame,
-    period: Period,
-    diseases: Sequence[str] = DISEASES,
-) -> DataFrame:
+def audit(checkpoints: DataFrame, raw: DataFrame, sheet: DataFrame, run: Run) -> DataFrame:
     """One row per pair and `problem` of its checkpoint, the lack of one included."""
     year, week, tracked = F.col(YEAR), F.col(WEEK), F.col("tracked")
+    period = run.period
     this_year = year == period.year
     problems = {
         "null_mark": tracked & (year.isNull() | week.isNull()),
         "ahead": (year > period.year) | (this_year & (week > period.week)),
         "behind_in_year": this_year & (week < period.week),
-        "unknown_disease": tracked & ~F.col("disease").isin(*diseases),
+        "unknown_disease": tracked & ~F.col("disease").isin(*run.diseases),
         "unlisted": tracked & ~F.col("listed"),
         "file_missing": year.isNotNull() & ~F.array_contains("years", year).eqNullSafe(True),
         "no_checkpoint": tracked.isNull(),

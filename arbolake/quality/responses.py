@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
 from arbolake.functions.columns import succeeded
-from arbolake.operators.skew import sum_before
+from arbolake.operators.running import sum_before
 from arbolake.sources.scratch import materialize
 
 
@@ -14,10 +14,9 @@ def header_drift(responses: DataFrame) -> DataFrame:
 
     Extracts are read by position, so a swapped column would load wrong values without an error.
     """
-    header = F.coalesce(F.get(csv_text.body_lines(), 0), F.lit(""))
     headers = (
         responses.where(succeeded())
-        .select("response_id", "fetched_at", header.alias("header"))
+        .select("response_id", "fetched_at", csv_text.body_header().alias("header"))
         .groupBy("header")
         .agg(
             F.count_distinct("response_id").alias("n_responses"),

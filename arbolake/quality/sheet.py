@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arbolake.functions.columns import CODE_LENGTH, names_where
 from arbolake.functions.csv_text import has_text
 from arbolake.operators.dimension import typed_municipalities, typed_rows
-from arbolake.operators.skew import lookup
+from arbolake.operators.joins import lookup
 
 
 def sheet_problems(sheet: DataFrame) -> DataFrame:
@@ -28,4 +28,5 @@ def sheet_problems(sheet: DataFrame) -> DataFrame:
         "conflicting_row": repeats & ~agrees,
     }
     compared = lookup(typed_rows(sheet), first_rows, ["cod_municipio"])
-    return compared.select(row_no, code, "municipio", F.explode(names_where(problems)).alias("problem"))
+    problem = F.explode(names_where(problems)).alias("problem")
+    return compared.select(row_no, code, "municipio", problem)

@@ -1,13 +1,12 @@
 """Loading, merging, checking and repairing the bronze rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from arbolake.functions.columns import total
-from arbolake.functions.periods import Period
 from arbolake.operators import merge, newest
 from arbolake.operators.due import keep_due_rows
-from arbolake.operators.skew import lookup
+from arbolake.operators.joins import lookup
+from arbolake.operators.tally import tally
+from arbolake.operators.versions import revision_periods
 from arbolake.plans import drills, ingest, maintenance
 from arbolake.plans.refresh import refresh
 from arbolake.quality import bronze as checks
@@ -23,7 +22,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after the whole weekly run: dimension load, collection and ingest."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
-    refresh(lake, snapshot.read("municipality_sheet"), service_for(snapshot), snapshot.run_time)
+    refresh(lake, snapshot.read("municipality_sheet"), service_for(snapshot), snapshot.run)
     return lake.bronze_rows.read().selectExpr(*_ROW)
 
 
@@ -31,7 +30,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after the due raw files were upserted into it."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
-    ingest.ingest(lake, snapshot.run_time)
+    ingest.ingest(lake, snapshot.run)
     return lake.bronze_rows.read().selectExpr(*_ROW)
 
 
@@ -39,7 +38,7 @@ def bronze_first_load(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze as the first ingest creates it from the due raw files."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
-    ingest.ingest(lake, snapshot.run_time)
+    ingest.ingest(lake, snapshot.run)
     return lake.bronze_rows.read().selectExpr(*_ROW)
 
 
@@ -47,7 +46,7 @@ def bronze_restart(spark: SparkSession, folder: str) -> DataFrame:
     """An inventory of bronze after an ingest was stopped in its writes and restarted."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
-    drills.restart(lake, "bronze_rows", lambda attempt: ingest.ingest(attempt, snapshot.run_time))
+    drills.restart(lake, "bronze_rows", lambda attempt: ingest.ingest(attempt, snapshot.run))
     return checks.inventory(lake.bronze_rows.read())
 
 
@@ -55,27 +54,41 @@ def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """What the next ingest would do for each disease."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
-    return ingest.dry_run(lake, snapshot.run_time)
+    return ingest.dry_run(lake, snapshot.run)
+
+
+def bronze_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after a first catch-up, which merges every raw file whatever the checkpoints say."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake("raw_lines", "bronze_rows")
+    ingest.catch_up(lake, snapshot.run)
+    return lake.bronze_rows.read().selectExpr(*_ROW)
 
 
 def bronze_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a backfill from the raw files of all years inserts."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("raw_lines", "bronze_rows")
-    return ingest.backfill(lake, snapshot.run_time).selectExpr(*_ROW)
+    return ingest.backfill(lake, snapshot.run.time).selectExpr(*_ROW)
+
+
+def glued_row_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that bronze gains when the glued raw lines are cut apart and loaded."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake("raw_lines", "bronze_rows")
+    return ingest.recover_glued_rows(lake, snapshot.run.time).selectExpr(*_ROW)
 
 
 def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows that are new or due by their checkpoint, with the reason."""
     snapshot = Snapshot(spark, folder)
-    period = Period.of(snapshot.run_time)
-    return keep_due_rows(_staged(snapshot), snapshot.read("checkpoints"), period)
+    return keep_due_rows(_staged(snapshot), snapshot.read("checkpoints"), snapshot.run.period)
 
 
 def newest_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """The winning staged row of each id, and how many rows the id had."""
     staged = _staged(Snapshot(spark, folder))
-    winners = newest.newest_per_id(staged, "stage_id", n_rows=F.count("*"))
+    winners = newest.newest_per_id(staged, "stage_id").join(newest.rows_per_id(staged), ROW_KEY)
     return winners.selectExpr(*_ROW, "stage_id", "n_rows")
 
 
@@ -85,7 +98,7 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     lake, staged = snapshot.new_lake("bronze_rows"), snapshot.read("staged_rows")
     keys = staged.select(*ROW_KEY).distinct()
     actions = materialize(merge.upsert_actions(lake.bronze_rows.read(), keys, ROW_KEY))
-    ingest.upsert_staged(lake, staged, snapshot.run_time)
+    ingest.upsert_staged(lake, staged, snapshot.run.time)
     labelled = lookup(lake.bronze_rows.read(), actions, ROW_KEY)
     return labelled.selectExpr(*_ROW, "nvl(action, 'keep') AS action")
 
@@ -94,16 +107,11 @@ def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze's folders by disease and year before and after an upsert, and which were rewritten."""
     snapshot = Snapshot(spark, folder)
     lake, place = snapshot.new_lake(), ["disease", "ano"]
-    before = lake.bronze_rows.overwrite(snapshot.read("bronze_rows"), snapshot.run_time)
-    rewritten = ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run_time)
+    before = lake.bronze_rows.overwrite(snapshot.read("bronze_rows"), snapshot.run.time)
+    rewritten = ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
     after = lake.bronze_rows.read().selectExpr(*place, "1 AS rows_after", "casos AS casos_after")
-    return (
-        before.selectExpr(*place, "1 AS rows_before")
-        .unionByName(after, allowMissingColumns=True)
-        .groupBy(*place)
-        .agg(*[total(name).alias(name) for name in ("rows_before", "rows_after", "casos_after")])
-        .withColumn("touched", lake.bronze_rows.in_partitions(rewritten))
-    )
+    counts = tally(place, before.selectExpr(*place, "1 AS rows_before"), after)
+    return counts.withColumn("touched", lake.bronze_rows.in_partitions(rewritten))
 
 
 def batch_log_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,19 +131,19 @@ def bronze_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each count and alert level was the published one."""
-    return merge.revision_periods(Snapshot(spark, folder).read("staged_rows"))
+    return revision_periods(Snapshot(spark, folder).read("staged_rows"))
 
 
 def revision_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many versions of each delivery are current, retained and dropped by retention."""
     snapshot = Snapshot(spark, folder)
-    return maintenance.prune_revisions(snapshot.new_lake("staged_rows"), snapshot.run_time)
+    return maintenance.prune_revisions(snapshot.new_lake("staged_rows"), snapshot.run.time)
 
 
 def bronze_key_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that leave bronze when it is reduced to one row per id."""
     snapshot = Snapshot(spark, folder)
-    removed = maintenance.repair_bronze_keys(snapshot.new_lake("bronze_rows"), snapshot.run_time)
+    removed = maintenance.repair_bronze_keys(snapshot.new_lake("bronze_rows"), snapshot.run.time)
     return removed.select("row_id", "disease", "id", "reason", "kept_row_id")
 
 

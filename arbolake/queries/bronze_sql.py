@@ -1,11 +1,13 @@
 """DuckDB definitions of the results in `bronze`."""
 
 from arbolake.queries.collection_sql import STATE_AFTER_COLLECTION
+from arbolake.queries.raw_sql import CUT_LINES
 from arbolake.queries.shared_sql import (
     CODE_OF_ID,
     DISEASE_NAMES,
     FIELD_LIST,
     IS_DUE,
+    PARSED_RAW,
     RAW_WINNERS,
     data_lines,
     parsed,
@@ -85,7 +87,7 @@ classed AS (
     SELECT disease,
            CASE WHEN id IS NULL THEN 'null_id' WHEN held THEN 'filtered'
                 WHEN line_id NOT IN (SELECT line_id FROM source) THEN 'superseded'
-                WHEN EXISTS (SELECT 1 FROM bronze_rows b WHERE b.disease = i.disease AND b.id = i.id)
+                WHEN EXISTS (FROM bronze_rows b WHERE b.disease = i.disease AND b.id = i.id)
                 THEN 'update' ELSE 'insert' END AS fate
     FROM incoming i)
 SELECT disease,
@@ -99,6 +101,19 @@ SELECT disease,
 FROM {DISEASE_NAMES} LEFT JOIN classed USING (disease) GROUP BY disease
 """
 
+BRONZE_AFTER_CATCH_UP = f"""
+WITH incoming AS (SELECT * FROM {PARSED_RAW} SEMI JOIN {DISEASE_NAMES} USING (disease)),
+source AS {winners("incoming", "line_id")}
+SELECT * EXCLUDE (action) FROM {_UPSERTED}
+"""
+
+RECOVERED_ROWS = f"""
+WITH RECURSIVE {CUT_LINES},
+recovered AS (SELECT * FROM {parsed("cut")} WHERE piece_no > 0 AND well_formed)
+SELECT disease, {FIELD_LIST} FROM {winners("recovered", "line_id DESC, piece_no")}
+ANTI JOIN bronze_rows USING (disease, id)
+"""
+
 BACKFILLED_ROWS = f"""
 SELECT disease, {FIELD_LIST} FROM {RAW_WINNERS} ANTI JOIN bronze_rows USING (disease, id)
 """

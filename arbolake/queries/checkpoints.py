@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arbolake.functions.periods import RETENTION, Period
+from arbolake.functions.periods import RETENTION
 from arbolake.operators.responses import year_marks
-from arbolake.plans import maintenance
-from arbolake.plans.collect import advance_checkpoints
+from arbolake.plans.checkpoints import (
+    advance_checkpoints,
+    prune_checkpoint_history,
+    restore_checkpoints,
+)
 from arbolake.quality.checkpoints import audit, untracked
 from arbolake.sources.snapshot import Snapshot
 
@@ -14,28 +17,27 @@ def checkpoint_advance(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoints after merging in all logged successes, with the action taken on each."""
     snapshot = Snapshot(spark, folder)
     table = snapshot.new_lake("checkpoints").checkpoints
-    return advance_checkpoints(table, snapshot.read("api_responses"), snapshot.run_time)
+    return advance_checkpoints(table, snapshot.read("api_responses"), snapshot.run.time)
 
 
 def checkpoint_year_marks(spark: SparkSession, folder: str) -> DataFrame:
     """A checkpoint for each year of a pair, so that one year's success hides no other's failure."""
     snapshot = Snapshot(spark, folder)
     marks = year_marks(snapshot.read("api_responses"))
-    return snapshot.new_lake().year_marks.overwrite(marks, snapshot.run_time)
+    return snapshot.new_lake().year_marks.overwrite(marks, snapshot.run.time)
 
 
 def checkpoint_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoint versions that remain after retention."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.new_lake("checkpoint_history")
-    return maintenance.prune_checkpoint_history(lake, snapshot.run_time)
+    return prune_checkpoint_history(snapshot.new_lake("checkpoint_history"), snapshot.run.time)
 
 
 def checkpoint_restore(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoints restored to the oldest moment that retention guarantees."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoint_history", "checkpoints")
-    return maintenance.restore_checkpoints(lake, snapshot.run_time - RETENTION, snapshot.run_time)
+    return restore_checkpoints(lake, snapshot.run.time - RETENTION, snapshot.run.time)
 
 
 def checkpoint_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def checkpoint_audit(spark: SparkSession, folder: str) -> DataFrame:
         snapshot.read("checkpoints"),
         snapshot.read("raw_lines"),
         snapshot.read("municipality_sheet"),
-        Period.of(snapshot.run_time),
+        snapshot.run,
     )
 
 

@@ -11,12 +11,13 @@ from arbolake.functions.periods import Period
 from arbolake.operators import lines, planning, responses
 from arbolake.operators.checkpoints import WEEK, YEAR
 from arbolake.operators.dimension import listed_municipalities, typed_municipalities
+from arbolake.operators.repair import realign
 from arbolake.plans import collect, drills, landing
 from arbolake.plans.municipalities import load_municipalities
 from arbolake.quality import responses as response_checks
 from arbolake.quality.checkpoints import passed_over
 from arbolake.quality.sheet import sheet_problems
-from arbolake.schema import PAIR, RAW_FILE
+from arbolake.schema import FIELDS, PAIR, RAW_FILE
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
 from arbolake.sources.service import HttpService, RecordedService, Service
@@ -38,7 +39,7 @@ def municipality_load(spark: SparkSession, folder: str) -> DataFrame:
     """The municipality dimension as loaded from the sheet."""
     snapshot = Snapshot(spark, folder)
     target = snapshot.new_lake().municipalities
-    return load_municipalities(snapshot.read("municipality_sheet"), target, snapshot.run_time)
+    return load_municipalities(snapshot.read("municipality_sheet"), target, snapshot.run.time)
 
 
 def sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +48,11 @@ def sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests of the next collection, as the parameters that the service expects."""
+    """The requests up to the ISO week before the run date's, in the service's parameters."""
     snapshot = Snapshot(spark, folder)
-    pairs, period = planning.state_pairs(_municipalities(snapshot)), Period.of(snapshot.run_time)
+    run = snapshot.run
+    pairs = planning.state_pairs(_municipalities(snapshot), run.state, run.diseases)
+    period = Period.by_calendar_year(run.time)
     requests = planning.plan_requests(pairs, snapshot.read("checkpoints"), period)
     return requests.select(*planning.service_parameters())
 
@@ -57,7 +60,7 @@ def request_plan(spark: SparkSession, folder: str) -> DataFrame:
 def request_plan_year_turn(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks that all states would lack on run dates around the turn of the year."""
     snapshot = Snapshot(spark, folder)
-    pairs = planning.state_pairs(_municipalities(snapshot), state=None)
+    pairs = planning.state_pairs(_municipalities(snapshot), None, snapshot.run.diseases)
     return planning.plan_missing_weeks(pairs, snapshot.read("checkpoints"), YEAR_TURN_DATES)
 
 
@@ -65,28 +68,22 @@ def collection_status(spark: SparkSession, folder: str) -> DataFrame:
     """How far every listed municipality and disease has been collected."""
     snapshot = Snapshot(spark, folder)
     listed = listed_municipalities(snapshot.read("municipality_sheet"))
-    pairs = planning.with_diseases(listed.select("cod_municipio", "cod_uf"))
-    period = Period.of(snapshot.run_time)
-    return planning.collection_status(pairs, snapshot.read("checkpoints"), period)
+    pairs = planning.with_diseases(listed.select("cod_municipio", "cod_uf"), snapshot.run.diseases)
+    return planning.collection_status(pairs, snapshot.read("checkpoints"), snapshot.run.period)
 
 
 def service_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """The response log that sending the planned requests leaves: one entry for each."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints")
-    return collect.fetch(lake, _municipalities(snapshot), service_for(snapshot), snapshot.run_time)
+    return collect.fetch(lake, _municipalities(snapshot), service_for(snapshot), snapshot.run)
 
 
 def collect_run(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoints after a weekly collection, with the data lines that each pair gained."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
-    added = (
-        _collect(snapshot, lake)
-        .where(succeeded())
-        .groupBy(*PAIR)
-        .agg(F.sum(csv_text.data_line_count()).alias("lines_added"))
-    )
+    added = _collect(snapshot, lake).groupBy(*PAIR).agg(F.sum("data_lines").alias("lines_added"))
     return lake.checkpoints.read().join(added, PAIR, "left").fillna({"lines_added": 0})
 
 
@@ -94,18 +91,18 @@ def collect_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that failed in a weekly collection, and whether the next will ask again."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
-    _collect(snapshot, lake)
-    return passed_over(lake.failed_requests.read(), lake.checkpoints.read())
+    failed = _collect(snapshot, lake).where(~succeeded())
+    return passed_over(failed, lake.checkpoints.read())
 
 
 def collect_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """Each request of a collection into an empty lake, with the file and checkpoint it led to."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
-    answers = _collect(snapshot, lake)
+    outcomes = _collect(snapshot, lake).drop("data_lines")
     data_lines = F.when(succeeded(), F.coalesce("data_lines", F.lit(0)))
     return (
-        answers.join(lines.raw_files(lake.raw_lines.read()), RAW_FILE, "left")
+        outcomes.join(lines.raw_files(lake.raw_lines.read()), RAW_FILE, "left")
         .join(lake.checkpoints.read(), PAIR, "left")
         .select(*RAW_FILE, "status", data_lines.alias("data_lines"), YEAR, WEEK)
     )
@@ -128,7 +125,7 @@ def collect_restart(spark: SparkSession, folder: str) -> DataFrame:
 def response_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows that landing the response log yields."""
     snapshot = Snapshot(spark, folder)
-    return landing.land(snapshot.new_lake(), snapshot.read("api_responses"), snapshot.run_time)
+    return landing.land(snapshot.new_lake(), snapshot.read("api_responses"), snapshot.run.time)
 
 
 def raw_file_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +133,7 @@ def raw_file_append(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     raw_lines = snapshot.new_lake("raw_lines").raw_lines
     with materialized(responses.successful_bodies(snapshot.read("api_responses"))) as bodies:
-        collect.append_bodies(raw_lines, bodies, snapshot.run_time)
+        collect.append_bodies(raw_lines, bodies, snapshot.run.time)
     numbered = lines.numbered_lines(raw_lines.read())
     return numbered.select("disease", "cod_municipio", "ano", "line_no", "line")
 
@@ -151,6 +148,14 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return response_checks.header_drift(Snapshot(spark, folder).read("api_responses"))
 
 
+def header_realignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed rows of responses with moved or added columns, read by the header's names."""
+    logged = Snapshot(spark, folder).read("api_responses")
+    bodies = logged.where(succeeded()).select("response_id", *RAW_FILE, "body")
+    rows = lines.with_checked_fields(realign(bodies).distinct().where(csv_text.loadable()))
+    return rows.selectExpr("response_id", "line_no", "disease", "cod_municipio", "ano", *FIELDS)
+
+
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """How requests ended per day and disease."""
     return response_checks.fetch_health(Snapshot(spark, folder).read("api_responses"))
@@ -161,5 +166,4 @@ def _municipalities(snapshot: Snapshot) -> DataFrame:
 
 
 def _collect(snapshot: Snapshot, lake: Lake) -> DataFrame:
-    municipalities, service = _municipalities(snapshot), service_for(snapshot)
-    return collect.collect(lake, municipalities, service, snapshot.run_time)
+    return collect.collect(lake, _municipalities(snapshot), service_for(snapshot), snapshot.run)

@@ -203,6 +203,23 @@ SELECT cod_municipio, disease, ano,
 FROM runs GROUP BY cod_municipio, disease, ano, run
 """
 
+_HEADER_NAMES = """string_split(
+    translate(header, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ',')"""
+
+REALIGNED_ROWS = f"""
+WITH lines AS (SELECT *, string_split(line, ',') AS cells FROM {body_lines(SUCCESSES)}),
+headers AS (
+    SELECT response_id, line AS header, {_HEADER_NAMES} AS found FROM lines WHERE line_no = 0),
+realigned AS (
+    SELECT response_id, CAST(line_no AS INT) AS line_no, disease, cod_municipio, ano,
+           array_to_string([cells[list_position(found, name)] FOR name IN {FIELDS}], ',') AS line
+    FROM lines JOIN headers USING (response_id)
+    WHERE line_no > 0 AND len(cells) = len(found)
+      AND list_has_all(found, {FIELDS}) AND found <> {FIELDS})
+SELECT response_id, line_no, disease, cod_municipio, ano, {FIELD_LIST}
+FROM {parsed("realigned")} WHERE well_formed AND id IS NOT NULL
+"""
+
 HEADER_VERDICTS = f"""
 WITH headers AS (
     SELECT coalesce(line, '') AS header, count(*) AS n_responses,
@@ -210,11 +227,7 @@ WITH headers AS (
     FROM {SUCCESSES} s
     LEFT JOIN {body_lines(SUCCESSES)} l ON l.response_id = s.response_id AND line_no = 0
     GROUP BY ALL),
-named AS (
-    SELECT *, {FIELDS} AS expected,
-           string_split(translate(header, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                                  'abcdefghijklmnopqrstuvwxyz'), ',') AS found
-    FROM headers)
+named AS (SELECT *, {FIELDS} AS expected, {_HEADER_NAMES} AS found FROM headers)
 SELECT header,
        CASE WHEN header = '' THEN 'empty' WHEN found = expected THEN 'match'
             WHEN len(found) <> 30 THEN 'other_width'
@@ -230,7 +243,8 @@ FROM named
 FETCH_HEALTH = f"""
 WITH judged AS (
     SELECT *, CAST(fetched_at AS DATE) AS fetch_date, status IS NOT DISTINCT FROM 200 AS ok,
-           response_id IN (SELECT response_id FROM {body_lines(SUCCESSES)} WHERE line_no = 1) AS has_data
+           response_id IN (
+               SELECT response_id FROM {body_lines(SUCCESSES)} WHERE line_no = 1) AS has_data
     FROM {RESPONSES}),
 runs AS (
     SELECT *,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arbolake.functions import csv_text
-from arbolake.functions.periods import Period
 from arbolake.operators import due, lines
+from arbolake.operators.repair import unglue
 from arbolake.plans import maintenance
 from arbolake.quality.raw import id_estimates, misfiled
 from arbolake.schema import FIELDS
@@ -15,7 +15,7 @@ from arbolake.sources.text_files import read_raw_folder
 def due_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw files that the next ingest has to read, present or not."""
     snapshot = Snapshot(spark, folder)
-    files = due.due_files(snapshot.read("checkpoints"), Period.of(snapshot.run_time))
+    files = due.due_files(snapshot.read("checkpoints"), snapshot.run.period, snapshot.run.diseases)
     return due.locate_files(files, snapshot.read("raw_lines"))
 
 
@@ -30,12 +30,12 @@ def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
 def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines that cannot be loaded cleanly, with the reason."""
     snapshot = Snapshot(spark, folder)
-    return maintenance.quarantine_raw_lines(snapshot.new_lake("raw_lines"), snapshot.run_time)
+    return maintenance.quarantine_raw_lines(snapshot.new_lake("raw_lines"), snapshot.run.time)
 
 
 def glued_line_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The rows recovered from lines that were appended without a line break."""
-    return lines.unglue(lines.data_lines(Snapshot(spark, folder).read("raw_lines"))).select(
+    return unglue(lines.data_lines(Snapshot(spark, folder).read("raw_lines"))).select(
         "line_id",
         "piece_no",
         "disease",
@@ -54,7 +54,7 @@ def misfiled_lines(spark: SparkSession, folder: str) -> DataFrame:
 def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the lines of each disease and year when the raw files were compacted."""
     snapshot = Snapshot(spark, folder)
-    return maintenance.compact_raw_lines(snapshot.new_lake("raw_lines"), snapshot.run_time)
+    return maintenance.compact_raw_lines(snapshot.new_lake("raw_lines"), snapshot.run.time)
 
 
 def distinct_id_estimates(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,8 @@ SELECT line_id, disease, cod_municipio, ano,
 FROM {PARSED_RAW} WHERE NOT well_formed OR id IS NULL
 """
 
-UNGLUED_ROWS = f"""
-WITH RECURSIVE cut AS (
+# A recursive common table expression with the pieces of glued lines, numbered from 1.
+CUT_LINES = f"""cut AS (
     SELECT line_id, disease, 0 AS piece_no, '' AS line, line AS rest FROM {data_lines("raw_lines")}
     WHERE regexp_full_match(
         line, '[^,]*((,[^,]*){{29}}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})+(,[^,]*){{29}}')
@@ -41,7 +41,10 @@ WITH RECURSIVE cut AS (
     SELECT line_id, disease, piece_no + 1, head, substr(rest, length(head) + 1)
     FROM (SELECT *, regexp_extract(rest, '^[^,]*(,[^,]*){{29}}') AS to_seam,
                  if(to_seam = rest, rest, left(to_seam, -10)) AS head
-          FROM cut WHERE rest <> ''))
+          FROM cut WHERE rest <> ''))"""
+
+UNGLUED_ROWS = f"""
+WITH RECURSIVE {CUT_LINES}
 SELECT line_id, piece_no, disease, line AS row_text, id, notif_accum_year, well_formed
 FROM {parsed("cut")} WHERE piece_no > 0
 """

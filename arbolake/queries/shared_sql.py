@@ -64,13 +64,14 @@ def body_lines(responses: str) -> str:
 DISEASE_NAMES = "(VALUES ('dengue'), ('zika'), ('chikungunya')) AS diseases(disease)"
 
 SHEET_ROWS = """(
-    SELECT row_no, CAST(trim(codigo_completo) AS INT) AS code, nome_uf, nome_municipio,
-           CASE WHEN regexp_full_match(uf, ' *[0-9]{1,9} *') THEN CAST(trim(uf) AS INT) END AS cod_uf
+    SELECT row_no, CAST(trim(codigo_completo) AS INT) AS code, nome_uf, regiao, nome_municipio,
+           if(regexp_full_match(uf, ' *[0-9]{1,9} *'), CAST(trim(uf) AS INT), NULL) AS cod_uf
     FROM municipality_sheet
     WHERE row_no > 7 AND regexp_full_match(codigo_completo, ' *[0-9]{1,9} *'))"""
 
 LISTED = f"""(
-    SELECT CAST(code AS VARCHAR) AS cod_municipio, cod_uf, nome_uf AS uf, nome_municipio AS municipio
+    SELECT CAST(code AS VARCHAR) AS cod_municipio, cod_uf, nome_uf AS uf, regiao,
+           nome_municipio AS municipio
     FROM {SHEET_ROWS} QUALIFY row_number() OVER (PARTITION BY code ORDER BY row_no) = 1)"""
 
 RESPONSES = "(SELECT DISTINCT * FROM api_responses)"

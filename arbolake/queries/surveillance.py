@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arbolake.analytics import alerts, incidence, models, outbreaks, series, trends
-from arbolake.functions.periods import Period, latest_sunday, season_start
+from arbolake.analytics import alerts, gaps, incidence, models, outbreaks, series, trends
+from arbolake.functions.periods import latest_sunday, season_start
 from arbolake.sources.snapshot import Snapshot
 
 
@@ -11,18 +11,24 @@ def clean_weekly_table(spark: SparkSession, folder: str) -> DataFrame:
     """The published table with one clean, named row per series and week."""
     snapshot = Snapshot(spark, folder)
     weeks = series.clean_weeks(snapshot.read("bronze_rows"), snapshot.read("municipality_sheet"))
-    return snapshot.new_lake().clean_weeks.overwrite(weeks, snapshot.run_time)
+    return snapshot.new_lake().clean_weeks.overwrite(weeks, snapshot.run.time)
 
 
 def missing_week_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of weeks that each series lacks."""
     snapshot = Snapshot(spark, folder)
-    return series.missing_weeks(snapshot.read("bronze_rows"), latest_sunday(snapshot.run_time))
+    return gaps.missing_weeks(snapshot.read("bronze_rows"), latest_sunday(snapshot.run.time))
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that would bring the missing and the still provisional weeks of bronze."""
+    snapshot = Snapshot(spark, folder)
+    return gaps.refetch_plan(snapshot.read("bronze_rows"), latest_sunday(snapshot.run.time))
 
 
 def weekly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Every series on an unbroken weekly calendar."""
-    return series.fill_gaps(Snapshot(spark, folder).read("bronze_rows"))
+    return gaps.fill_gaps(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def state_weekly_incidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +37,12 @@ def state_weekly_incidence(spark: SparkSession, folder: str) -> DataFrame:
     return incidence.by_state(snapshot.read("bronze_rows"), snapshot.read("municipality_sheet"))
 
 
+def neighbour_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each municipality's weekly incidence beside that of the rest of its region."""
+    read = Snapshot(spark, folder).read
+    return incidence.neighbour_pressure(read("bronze_rows"), read("municipality_sheet"))
+
+
 def annual_case_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly cases per municipality, state and country."""
     read = Snapshot(spark, folder).read
@@ -55,7 +67,7 @@ def incidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def current_alert_board(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' latest alert level."""
     snapshot = Snapshot(spark, folder)
-    return alerts.board(snapshot.read("bronze_rows"), latest_sunday(snapshot.run_time))
+    return alerts.board(snapshot.read("bronze_rows"), latest_sunday(snapshot.run.time))
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +83,7 @@ def case_trends(spark: SparkSession, folder: str) -> DataFrame:
 def endemic_channel(spark: SparkSession, folder: str) -> DataFrame:
     """The running year's weeks against the quartiles of the four years before."""
     snapshot = Snapshot(spark, folder)
-    return trends.endemic_channel(snapshot.read("bronze_rows"), Period.of(snapshot.run_time))
+    return trends.endemic_channel(snapshot.read("bronze_rows"), snapshot.run.period)
 
 
 def weather_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +109,13 @@ def cusum_alarms(spark: SparkSession, folder: str) -> DataFrame:
 def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Four-week forecasts for the running year, learned from the years before."""
     snapshot = Snapshot(spark, folder)
-    return models.forecast_cases(snapshot.read("bronze_rows"), season_start(snapshot.run_time.year))
+    return models.forecast_cases(snapshot.read("bronze_rows"), season_start(snapshot.run.time.year))
 
 
 def alert_early_warning(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities of a coming high alert for the running year, learned from the years before."""
     snapshot = Snapshot(spark, folder)
-    test_from = season_start(snapshot.run_time.year)
+    test_from = season_start(snapshot.run.time.year)
     return models.warn_of_escalation(snapshot.read("bronze_rows"), test_from)
 
 

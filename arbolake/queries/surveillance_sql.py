@@ -47,6 +47,28 @@ SELECT {_SERIES}, min(data_ini_se) AS first_missing, max(data_ini_se) AS last_mi
 FROM missing GROUP BY {_SERIES}, run
 """
 
+REFETCH_REQUESTS = f"""
+WITH present AS {ROWS_BY_SUNDAY},
+wanted AS (
+    SELECT {_SERIES}, CAST(unnest(
+        generate_series(first, DATE '2026-06-07', INTERVAL 7 DAY)) AS DATE) AS data_ini_se
+    FROM (SELECT {_SERIES}, min(data_ini_se) AS first FROM present GROUP BY ALL)),
+weeks AS (
+    SELECT cod_municipio, disease, CAST(year(data_ini_se + 3) AS INT) AS ano,
+           CAST((dayofyear(data_ini_se + 3) + 6) // 7 AS INT) AS week,
+           bool_or(row_id IS NULL) AS missing,
+           bool_or(versao_modelo < data_ini_se + 35 AND data_ini_se + 35 <= DATE '2026-06-07')
+               AS provisional
+    FROM wanted LEFT JOIN present USING ({_SERIES}, data_ini_se) GROUP BY ALL),
+runs AS (
+    SELECT *, week - row_number() OVER (PARTITION BY cod_municipio, disease, ano ORDER BY week) run
+    FROM weeks WHERE missing OR provisional)
+SELECT cod_municipio, disease, ano, min(week) AS ew_start, max(week) AS ew_end,
+       CAST(count(*) FILTER (missing) AS INT) AS n_missing,
+       CAST(count(*) FILTER (provisional) AS INT) AS n_provisional
+FROM runs GROUP BY cod_municipio, disease, ano, run
+"""
+
 FILLED_WEEKS = f"""
 WITH present AS {ROWS_BY_SUNDAY},
 calendar AS (
@@ -57,11 +79,13 @@ calendar AS (
 weeks AS (
     SELECT {_SERIES}, data_ini_se, row_id IS NOT NULL AS observed, casos,
            if(isfinite(pop) AND pop > 0, pop, NULL) AS known_pop,
-           if(isfinite(tempmed), {{'day': data_ini_se, 'value': CAST(tempmed AS DOUBLE)}}, NULL) AS t
+           if(isfinite(tempmed),
+              {{'day': data_ini_se, 'value': CAST(tempmed AS DOUBLE)}}, NULL) AS t
     FROM calendar LEFT JOIN present USING ({_SERIES}, data_ini_se)),
 framed AS (
     SELECT *, last_value(known_pop IGNORE NULLS) OVER forward AS pop,
-           last_value(t IGNORE NULLS) OVER forward AS a, last_value(t IGNORE NULLS) OVER backward AS b
+           last_value(t IGNORE NULLS) OVER forward AS a,
+           last_value(t IGNORE NULLS) OVER backward AS b
     FROM weeks
     WINDOW forward AS (PARTITION BY {_SERIES} ORDER BY data_ini_se),
            backward AS (PARTITION BY {_SERIES} ORDER BY data_ini_se DESC))
@@ -72,6 +96,20 @@ SELECT {_SERIES}, data_ini_se, observed, casos, pop,
 FROM framed
 """
 
+NEIGHBOUR_INCIDENCE = f"""
+WITH places AS (
+    SELECT disease, cod_municipio, data_ini_se, regiao, {_INCIDENCE},
+           bool_or(nivel IN (3, 4)) AS on_alert
+    FROM {_POPULATED} JOIN {LISTED} USING (cod_municipio) WHERE regiao IS NOT NULL GROUP BY ALL)
+SELECT p.disease, p.cod_municipio, p.data_ini_se, p.regiao, p.incidence,
+       count(n.cod_municipio) AS n_neighbours, count(*) FILTER (n.on_alert) AS neighbours_on_alert,
+       100000 * sum(n.casos) / sum(n.pop) AS neighbour_incidence
+FROM places p
+LEFT JOIN places n ON n.regiao = p.regiao AND n.disease = p.disease
+    AND n.data_ini_se = p.data_ini_se AND n.cod_municipio <> p.cod_municipio
+GROUP BY ALL
+"""
+
 STATE_INCIDENCE = f"""
 SELECT disease, coalesce(cod_uf, 0) AS cod_uf, data_ini_se, count(*) AS n_series, {_INCIDENCE},
        count(*) FILTER (nivel IN (3, 4)) AS n_alert
@@ -98,8 +136,9 @@ FROM weighed GROUP BY ALL
 
 TOP_MUNICIPALITIES = f"""
 SELECT disease, data_ini_se,
-       CAST(row_number() OVER (PARTITION BY disease, data_ini_se
-                               ORDER BY incidence DESC, casos DESC, cod_municipio) AS INT) AS rank_no,
+       CAST(row_number() OVER (
+           PARTITION BY disease, data_ini_se
+           ORDER BY incidence DESC, casos DESC, cod_municipio) AS INT) AS rank_no,
        cod_municipio, casos, pop, incidence
 FROM (SELECT disease, data_ini_se, cod_municipio, {_INCIDENCE} FROM {_POPULATED} GROUP BY ALL)
 WHERE casos > 0 QUALIFY rank_no <= 10

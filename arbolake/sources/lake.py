@@ -12,7 +12,8 @@ _FILE = "disease string, cod_municipio string, ano int"
 _SERIES = "disease string, cod_municipio string, localidade_id int"
 _ROW = f"disease string, {schema.EXTRACT}"
 _FAULT = "reason string, n_fields int, bad_field string, line string"
-_FAILURE = (
+_FAULTY_LINE = f"line_id bigint, {_FILE}, {_FAULT}"
+_OUTCOME = (
     f"response_id bigint, {_FILE}, ew_start int, ew_end int, status int, fetched_at timestamp_ntz"
 )
 
@@ -37,8 +38,8 @@ class Lake:
         )
 
         self.api_responses = self._plain("api_responses", schema.API_RESPONSES)
-        self.failed_requests = self._plain("failed_requests", _FAILURE)
-        self.failed_responses = self._plain("failed_responses", _FAILURE)
+        self.request_log = self._plain("request_log", f"{_OUTCOME}, data_lines bigint")
+        self.failed_responses = self._plain("failed_responses", _OUTCOME)
         self.landed_rows = self._by_file_year(
             "landed_rows", f"response_id bigint, line_no int, {_FILE}, {schema.EXTRACT}"
         )
@@ -52,7 +53,8 @@ class Lake:
         )
 
         self.raw_lines = self._by_file_year("raw_lines", schema.RAW_LINES)
-        self.raw_quarantine = self._plain("raw_quarantine", f"line_id bigint, {_FILE}, {_FAULT}")
+        self.raw_quarantine = self._plain("raw_quarantine", _FAULTY_LINE)
+        self.compaction_quarantine = self._plain("compaction_quarantine", _FAULTY_LINE)
         self.compacted_rows = self._by_file_year(
             "compacted_rows", f"line_id bigint, {_FILE}, {schema.EXTRACT}"
         )
@@ -68,6 +70,7 @@ class Lake:
         self.batch_log = f"{self.root}/batch_log"
 
         self.bronze_rows = self._by_week_year("bronze_rows", schema.BRONZE_ROWS)
+        self.merge_log = self._plain("merge_log", "disease string, last_line_id bigint")
         self.bronze_quarantine = self._plain(
             "bronze_quarantine", f"{schema.BRONZE_ROWS}, reason string, kept_row_id bigint"
         )
@@ -101,9 +104,16 @@ class Lake:
         return {n: t for n, t in vars(self).items() if isinstance(t, Table) and t.exists()}
 
     def create_views(self) -> None:
-        """Make the current version of every table available to `spark.sql` under its name."""
+        """Make the current version of every table available to `spark.sql` under its name.
+
+        Each disease's part of bronze gets a view of its own, such as `bronze_dengue`.
+        """
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
+        bronze = self.bronze_rows.read()
+        for disease in schema.DISEASES:
+            rows = bronze.where(bronze.disease == disease).select(*schema.FIELDS)
+            rows.createOrReplaceTempView(f"bronze_{disease}")
 
     def _plain(self, name: str, columns: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", columns)

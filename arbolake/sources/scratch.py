@@ -7,6 +7,7 @@ executors that computed it, and later steps read only the columns they need.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from arbolake.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,9 +31,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what `new_folder` and `materialize` make in the block into a folder that ends with it."""
+    with TemporaryFolder(spark, shared_folder(spark)) as path:
+        before = _run_folder.set(path)
+        try:
+            yield
+        finally:
+            _run_folder.reset(before)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_run_folder.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

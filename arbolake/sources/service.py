@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from arbolake.functions.periods import utc_now
 from arbolake.operators.newest import newest
 from arbolake.operators.planning import service_parameters
-from arbolake.operators.skew import lookup
 from arbolake.schema import REQUEST
 
 _ANSWER = (
@@ -26,6 +25,8 @@ _ANSWER = (
 
 
 class Service(Protocol):
+    """Anything that can answer a table of distinct requests."""
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per request, with `response_id`, `status`, `body` and `fetched_at` added.
 
@@ -40,8 +41,8 @@ class RecordedService:
     responses: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        asked = lookup(self.responses, requests.select(*REQUEST), REQUEST, "left_semi")
-        return requests.join(newest(asked, REQUEST, ["response_id"]), REQUEST, "left")
+        answers = newest(self.responses, REQUEST, ["response_id"])
+        return requests.select(*REQUEST).join(answers, REQUEST, "left")
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arbolake import schema
+from arbolake.run import Run
 from arbolake.sources.files import Folder
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import new_folder
@@ -26,13 +28,15 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Snapshot:
+    """Reads the tables of a snapshot under their fixed schemas."""
+
     spark: SparkSession
     folder: str
 
-    @property
-    def run_time(self) -> datetime:
-        """The moment that counts as now when jobs and reports run on the snapshot."""
-        return datetime.fromisoformat(self.spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME))
+    @cached_property
+    def run(self) -> Run:
+        """The run that jobs and reports on the snapshot belong to. A setting gives its time."""
+        return Run(datetime.fromisoformat(self.spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME)))
 
     def has(self, name: str) -> bool:
         return Folder(self.spark, self.folder).has(f"{name}.parquet")
@@ -44,7 +48,7 @@ class Snapshot:
         """A fresh lake in the shared folder that starts from the named tables, without a copy."""
         lake = Lake(self.spark, new_folder(self.spark, "lake"))
         for name in names:
-            getattr(lake, name).adopt(self._path(name), self.run_time)
+            getattr(lake, name).adopt(self._path(name), self.run.time)
         return lake
 
     def _path(self, name: str) -> str:

@@ -7,11 +7,12 @@ A table takes one writer at a time.
 """
 
 import json
+import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
@@ -22,6 +23,8 @@ from pyspark.sql.types import StringType, StructType
 from arbolake.functions.periods import RETENTION, utc_now
 from arbolake.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 Partition = tuple
 
 # Spark would read the folder of an empty text back as null. URL encoding never yields this name.
@@ -55,9 +58,11 @@ class Table:
     derived: dict[str, str] = field(default_factory=dict)
 
     def current(self) -> Version:
+        """The latest committed version."""
         return self._version(self._folder.count("versions/*.json"))
 
     def exists(self) -> bool:
+        """Whether any version has been committed."""
         return self.current().number > 0
 
     def history(self) -> list[Version]:
@@ -83,9 +88,10 @@ class Table:
             rows = rows.withColumn(name, F.expr(expression))
         return rows
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The distinct values that `rows` hold in the partition columns: one per folder."""
-        return sorted(tuple(row) for row in rows.select(*self.partition_by).distinct().collect())
+    def partitions_of(self, *frames: DataFrame) -> list[Partition]:
+        """The distinct values that the frames hold in the partition columns: one per folder."""
+        places = reduce(DataFrame.union, [rows.select(*self.partition_by) for rows in frames])
+        return sorted(map(tuple, places.distinct().collect()))
 
     def in_partitions(self, partitions: Iterable[Partition]) -> Column:
         """Whether a row lies in one of the partitions. As a filter it skips all other folders."""
@@ -105,12 +111,13 @@ class Table:
 
         The numbers rise, with gaps, in the order of the rows. They are fixed only once written.
         """
-        highest = self.read().agg(F.max(column)).collect()[0][0] if self.exists() else None
+        highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
         fresh = F.monotonically_increasing_id() + (highest or 0) + 1
         given = F.col(column) if column in rows.columns else F.lit(None)
         return rows.withColumn(column, F.coalesce(given, fresh))
 
     def create_if_absent(self, at: datetime | None = None) -> None:
+        """Create the table without rows, unless it exists."""
         if not self.exists():
             self.commit(Version(), at)
 
@@ -171,6 +178,7 @@ class Table:
             last_delivery=delivery or changed.last_delivery,
         )
         self._folder.publish(_version_file(version.number), json.dumps(asdict(version)))
+        logger.info("committed version %d of %s", version.number, self.root)
 
     @cached_property
     def _folder(self) -> Folder:
@@ -189,7 +197,7 @@ class Table:
             return Version()
         return Version(**json.loads(self._folder.read(_version_file(number))))
 
-    def _committed(self, in_time) -> list[Version]:
+    def _committed(self, in_time: Callable[[datetime], bool]) -> list[Version]:
         return [v for v in self.history() if in_time(datetime.fromisoformat(v.committed_at))]
 
     def _written(self, write: str) -> list[str]:

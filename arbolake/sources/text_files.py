@@ -2,11 +2,11 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from arbolake.operators.dimension import HEADER_ROW
-from arbolake.operators.skew import sum_before
+from arbolake.operators.running import sum_before
 
 _RAW_FILE_PATH = r"/([^/]+)/([^/]+)-([0-9]{1,9})[.]csv\z"
 
@@ -17,6 +17,7 @@ _SHEET_HEADINGS = {
     "codigo_completo": "Código Município Completo",
     "nome_municipio": "Nome_Município",
 }
+REGION_HEADING = "Região Geográfica Imediata"
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = _lines(reader, folder).where(F.col("path").rlike(_RAW_FILE_PATH))
 
-    def path_part(group: int):
+    def path_part(group: int) -> Column:
         escaped = F.regexp_extract("path", _RAW_FILE_PATH, group)
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
@@ -41,10 +42,13 @@ def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_sheet(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_sheet(
+    spark: SparkSession, path: str, separator: str = ",", region_heading: str = REGION_HEADING
+) -> DataFrame:
     """The numbered rows of the territorial register, exported as UTF-8 CSV with a row per line.
 
     Columns are found by their headings, so the export may have more of them and in any order.
+    The region column is optional.
     """
     numbered = sum_before(_lines(spark.read, path), ["path"], ["line_id"], F.lit(1), "before")
     rows = numbered.select((F.col("before") + 1).alias("row_no"), "line")
@@ -55,13 +59,16 @@ def read_sheet(spark: SparkSession, path: str, separator: str = ",") -> DataFram
         raise ValueError(f"row {HEADER_ROW} of {path} lacks the headings {missing}")
     layout = ", ".join(f"c{position} string" for position in range(len(headings)))
     cells = F.from_csv("line", layout, {"sep": separator, "escape": '"'})
-    return rows.withColumn("cells", cells).select(
-        "row_no",
-        *[F.col(f"cells.c{headings.index(h)}").alias(name) for name, h in _SHEET_HEADINGS.items()],
-    )
+
+    def cell(heading: str) -> str:
+        return f"cells.c{headings.index(heading)}" if heading in headings else "string(NULL)"
+
+    wanted = _SHEET_HEADINGS | {"regiao": region_heading}
+    columns = [f"{cell(heading)} AS {name}" for name, heading in wanted.items()]
+    return rows.withColumn("cells", cells).selectExpr("row_no", *columns)
 
 
-def _lines(reader, path: str) -> DataFrame:
+def _lines(reader: DataFrameReader, path: str) -> DataFrame:
     """Lines with their file and position. A large file is read by many tasks, one split each."""
     position = F.struct(
         F.col("_metadata.file_block_start").alias("split"),

@@ -42,7 +42,7 @@ def replay(
     """
     spark = rows.sparkSession
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).collect()[0][0] or []
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     with TemporaryFolder(spark, shared_folder(spark)) as inbox:
         for above, up_to in zip([None, *cuts], [*cuts, None]):
             delivery = rows if above is None else rows.where(F.col(arrival) > above)

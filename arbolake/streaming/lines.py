@@ -23,7 +23,7 @@ def ingest_lines(lake: Lake, stream: DataFrame) -> DataStreamWriter:
         bad = lines.faulty(lines.non_blank(delivery)).where(~_is_header())
         append_new(lake.raw_quarantine, bad, ["line_id"])
         winners = lines.newest_loadable(delivery.select("line_id", "disease", "line"))
-        with materialized(lines.with_fields(winners)) as source:
+        with materialized(lines.with_checked_fields(winners)) as source:
             keep_newest(lake.streamed_rows, source, "line_id")
 
     return for_each_delivery(stream, lake, "ingest_lines", load)

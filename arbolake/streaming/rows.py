@@ -12,8 +12,9 @@ from arbolake.functions.columns import (
     municipality_code,
     total,
 )
+from arbolake.operators.joins import lookup
 from arbolake.operators.newest import newest, newest_per_id
-from arbolake.operators.skew import lookup, max_before
+from arbolake.operators.running import max_before
 from arbolake.plans.writes import keep_newest
 from arbolake.schema import ROW_KEY, SERIES
 from arbolake.sources.lake import Lake

@@ -11,6 +11,8 @@ from tests.support import HEADER, NOW, csv_line, write_snapshot
 
 MAX_INT = 2**31 - 1
 CODES = [str(3100100 + number) for number in range(14)] + ["3300100", "123"]
+LAST_SUNDAY = date(2026, 6, 7)
+LONG_SERIES = [(CODES[0], 1, 235), (CODES[0], 2, 120), (CODES[1], 0, 70), (CODES[13], 0, 60)]
 ODD_DISEASES = ["Zika", "", "febre amarela/2 %2F+é", "007", "~"]
 MARKS = [
     *[(2026, week) for week in (23, 23, 23, 22, 22, 10, 0, -3, 40, MAX_INT, None)],
@@ -24,8 +26,9 @@ ODD_VALUES = {
     "date": [None, None, date(2026, 6, 1), date(2026, 6, 14), date(1969, 12, 28)],
 }
 ODD_TEXTS = [
-    *["", " ", "NA", "5.0", "+5", "-0", "007", " 5", "5 ", "1e3", "1E-2", ".5", "5.", ".", "-", "1f"],
-    *["NaN", "Infinity", "1e39", "0x10", "２", '"5"', "2147483648", "-2147483648", "9" * 19, "\t"],
+    *["", " ", "NA", "5.0", "+5", "-0", "007", " 5", "5 ", "1e3", "1E-2", ".5", "5.", ".", "-"],
+    *["1f", "NaN", "Infinity", "1e39", "0x10", "２", '"5"'],
+    *["2147483648", "-2147483648", "9" * 19, "\t"],
     *["2024-02-29", "2023-02-29", "2024-13-01", "0000-01-01", "2024-1-7", "07/01/2024", "5\r"],
 ]
 ODD_LINES = ["", "   ", "\t", "<html>em manutenção</html>", "," * 29, HEADER, '"', "#note"]
@@ -71,7 +74,8 @@ class _Maker(random.Random):
 
     def moment(self):
         tick = timedelta(microseconds=self.choice([0, 0, 0, 1, -1]))
-        return NOW - timedelta(days=self.choice([0, 3, 10, 10, 20]), minutes=self.choice([0, 0, 25])) + tick
+        age = timedelta(days=self.choice([0, 3, 10, 10, 20]), minutes=self.choice([0, 0, 25]))
+        return NOW - age + tick
 
     def fields(self, code, sunday, district=0):
         year, week, _ = sunday.isocalendar()
@@ -95,7 +99,7 @@ class _Maker(random.Random):
         return row
 
     def recent_fields(self, code):
-        return self.fields(code, date(2026, 6, 7) - timedelta(weeks=self.choice([0, 1, 2, 3, 23])))
+        return self.fields(code, LAST_SUNDAY - timedelta(weeks=self.choice([0, 1, 2, 3, 23])))
 
     def line(self, code, bronze):
         if self.chance(0.08):
@@ -118,7 +122,8 @@ class _Maker(random.Random):
 
     def sheet(self):
         cells = [("31", code) for code in CODES[:11]] + [
-            *[("33", "3300100"), ("31", "3300100"), (" 31 ", f" {CODES[11]}  "), ("031", "0000123")],
+            *[("33", "3300100"), ("31", "3300100"), (" 31 ", f" {CODES[11]}  ")],
+            ("031", "0000123"),
             *[("--", CODES[12]), (None, CODES[3]), ("31", CODES[0]), ("31", None), ("31", "n/d")],
             *[("31", "3100999\n"), ("31", "\t3100998"), ("31", "1234567890"), ("31", "+3100997")],
             *[("0", "3100996"), ("31", "3100995.0"), ("31", "")],
@@ -171,10 +176,9 @@ class _Maker(random.Random):
         return rows + blank_files
 
     def bronze(self):
-        long_series = [(CODES[0], 1, 235), (CODES[0], 2, 120), (CODES[1], 0, 70), (CODES[13], 0, 60)]
         rows = [
-            self.fields(code, date(2026, 6, 7) - timedelta(weeks=age), district) | {"disease": disease}
-            for code, district, n_weeks in long_series
+            self.fields(code, LAST_SUNDAY - timedelta(weeks=age), district) | {"disease": disease}
+            for code, district, n_weeks in LONG_SERIES
             for disease in DISEASES[:2]
             for age in range(n_weeks)
             if self.chance(0.95)

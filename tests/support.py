@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from arbolake.operators.skew import SLICE_ROWS_SETTING
+from arbolake.operators.hot_groups import SLICE_ROWS_SETTING
 from arbolake.schema import FIELDS
 from arbolake.sources.snapshot import SCHEMAS
 

@@ -32,6 +32,7 @@ DEFINITIONS = {
     collection.raw_file_append: collection_sql.LINES_AFTER_APPEND,
     collection.retry_plan: collection_sql.RETRIES,
     collection.header_drift: collection_sql.HEADER_VERDICTS,
+    collection.header_realignment: collection_sql.REALIGNED_ROWS,
     collection.fetch_health: collection_sql.FETCH_HEALTH,
     checkpoints.checkpoint_advance: checkpoints_sql.ADVANCED_CHECKPOINTS,
     checkpoints.checkpoint_year_marks: checkpoints_sql.YEAR_MARKS,
@@ -50,7 +51,9 @@ DEFINITIONS = {
     bronze.bronze_first_load: bronze_sql.BRONZE_AFTER_FIRST_LOAD,
     bronze.bronze_restart: bronze_sql.INVENTORY_AFTER_INGEST,
     bronze.ingest_dry_run: bronze_sql.INGEST_COUNTS,
+    bronze.bronze_catch_up: bronze_sql.BRONZE_AFTER_CATCH_UP,
     bronze.bronze_history_backfill: bronze_sql.BACKFILLED_ROWS,
+    bronze.glued_row_recovery: bronze_sql.RECOVERED_ROWS,
     bronze.incremental_filter: bronze_sql.DUE_STAGED_ROWS,
     bronze.newest_per_id: bronze_sql.NEWEST_STAGED_ROWS,
     bronze.bronze_upsert: bronze_sql.BRONZE_AFTER_UPSERT,
@@ -65,8 +68,10 @@ DEFINITIONS = {
     bronze.raw_bronze_reconciliation: bronze_sql.RECONCILIATION,
     surveillance.clean_weekly_table: surveillance_sql.CLEAN_WEEKS,
     surveillance.missing_week_ranges: surveillance_sql.MISSING_WEEKS,
+    surveillance.refetch_plan: surveillance_sql.REFETCH_REQUESTS,
     surveillance.weekly_gap_fill: surveillance_sql.FILLED_WEEKS,
     surveillance.state_weekly_incidence: surveillance_sql.STATE_INCIDENCE,
+    surveillance.neighbour_pressure: surveillance_sql.NEIGHBOUR_INCIDENCE,
     surveillance.annual_case_rollup: surveillance_sql.ANNUAL_CASES,
     surveillance.top_incidence: surveillance_sql.TOP_MUNICIPALITIES,
     surveillance.disease_cocirculation: surveillance_sql.COCIRCULATION,
