@@ -65,7 +65,7 @@ def neighbour_pressure(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
             *[F.sum(name).alias(f"all_{name}") for name in ("casos", "pop", "on_alert")],
         )
     )
-    return lookup(places, regions, week, "inner").selectExpr(
+    return lookup(places, regions, week, "inner", salt="cod_municipio").selectExpr(
         "disease",
         "cod_municipio",
         "data_ini_se",
@@ -100,7 +100,7 @@ def annual_rollup(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
     )
     parent_totals = parents.selectExpr(*year, "place AS parent", "casos AS parent_casos")
     share = F.try_divide("casos", "parent_casos").alias("parent_share")
-    return lookup(sized, parent_totals, [*year, "parent"]).select(
+    return lookup(sized, parent_totals, [*year, "parent"], "left", salt="place").select(
         *year, "grain", "place", "casos", "n_municipalities", "peak_se", share
     )
 
@@ -148,7 +148,8 @@ def _yearly_totals(bronze: DataFrame) -> DataFrame:
         .groupBy("disease", "ano", *place)
         .agg(
             F.sum("casos").alias("casos"),
-            F.min_by("se", F.struct(-F.col("casos"), "se")).alias("peak_se"),
+            # The weeks of a year differ by less than 100, so they only break ties.
+            F.max_by("se", F.col("casos") * 100 - F.col("se")).alias("peak_se"),
         )
     )
 

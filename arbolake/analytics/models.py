@@ -124,7 +124,8 @@ def cluster_seasons(bronze: DataFrame) -> DataFrame:
     if shapes.isEmpty():
         typed = shapes.withColumn("cluster_no", F.lit(0))
     else:
-        learner = KMeans(k=SEASON_TYPES, predictionCol="cluster_no", seed=0, maxIter=30, tol=1e-3)
+        # Unlike the default solver, this one copes with fewer different shapes than types.
+        learner = KMeans(k=SEASON_TYPES, predictionCol="cluster_no", seed=0, tol=1e-3, solver="row")
         typed = learner.fit(shapes).transform(shapes)
     means = typed.groupBy("cluster_no").agg(*[F.avg(n).alias(f"mean_{n}") for n in shares])
     distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in shares)

@@ -57,7 +57,7 @@ def weeks_away(value: Column | str, weeks: int) -> Column:
 def with_municipality(bronze: DataFrame, sheet: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's municipality, null if the sheet does not list it."""
     listed = listed_municipalities(sheet).select("cod_municipio", *columns)
-    return lookup(series_rows(bronze), listed, ["cod_municipio"])
+    return lookup(series_rows(bronze), listed, ["cod_municipio"], "left", salt="row_id")
 
 
 def clean_weeks(bronze: DataFrame, sheet: DataFrame) -> DataFrame:

@@ -46,11 +46,20 @@ def locate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def keep_due_rows(rows: DataFrame, checkpoints: DataFrame, period: Period) -> DataFrame:
-    """The rows whose id and disease have a due checkpoint or none at all, with the `reason`."""
+def keep_due_rows(
+    rows: DataFrame, arrival: str, checkpoints: DataFrame, period: Period
+) -> DataFrame:
+    """The rows whose id and disease have a due checkpoint or none at all, with the `reason`.
+
+    `arrival` names the column that numbers the rows.
+    """
     verdicts = checkpoints.select(
         F.col("cod_municipio").alias("id_code"), "disease", due_reason(period).alias("reason")
     )
     coded = rows.withColumn("id_code", municipality_code())
-    judged = lookup(coded, verdicts, ["id_code", "disease"]).fillna({"reason": "no_checkpoint"})
-    return judged.where(F.col("reason") != NOT_DUE).selectExpr(*rows.columns, "reason")
+    return (
+        lookup(coded, verdicts, ["id_code", "disease"], "left", salt=arrival)
+        .fillna({"reason": "no_checkpoint"})
+        .where(F.col("reason") != NOT_DUE)
+        .selectExpr(*rows.columns, "reason")
+    )

@@ -79,6 +79,6 @@ def find_hot_groups(
         spark.range(1, numPartitions=1)
         .select(F.inline(cuts))
         .groupBy(F.struct(*group).alias("_group"))
-        .agg((F.count("*") + 1).cast("int").alias("_slices"))
+        .agg((F.count("*") + 1).alias("_slices"))
     )
     return HotGroups(cuts, n_cuts, groups)

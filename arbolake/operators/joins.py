@@ -12,18 +12,26 @@ BROADCAST_BYTES_SETTING = "spark.arbolake.broadcastBytes"
 _BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` with one row per key: inner, left, full, left_semi or left_anti.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salt: str | None = None
+) -> DataFrame:
+    """Join `rows` to a `table` that has one row per key.
 
     The table is measured and broadcast if it is small. Otherwise both sides are shuffled, with the
     rows of each hot key, null included, dealt out to several tasks that each get its table row.
     Measuring reads a side once more, so both should be stored or cheap to compute.
+
+    Args:
+        how: One of inner, left, full, left_semi and left_anti.
+        salt: A column that tells the rows of a key apart. Its hash deals them out, so a repeated
+            task deals them the same way. Leave it out only if no key can have many rows.
     """
     key = list(key)
     if fits_broadcast(table):
         return _broadcast_join(rows, table, key, how)
-    hot = find_hot_groups(rows, key)
-    return _salted_join(rows, table, key, how, hot) if hot else rows.join(table, key, how)
+    if salt and (hot := find_hot_groups(rows, key)):
+        return _salted_join(rows, table, key, how, salt, hot)
+    return rows.join(table, key, how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,19 +39,14 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it fits. For joins on unique keys, which cannot be hot."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table's rows, texts at their real length, are within the limit."""
     settings = table.sparkSession.conf
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(16 + 8 * len(table.columns)), *texts])
-    (size,) = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+    row_bytes = " + ".join([f"{16 + 8 * len(table.columns)}L", *texts])
+    [(size,)] = table.selectExpr(f"nvl(sum({row_bytes}), 0)").collect()
     return size <= int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
 
 
@@ -59,13 +62,12 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, key: list[str], how: str)
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: HotGroups
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, salt: str, hot: HotGroups
 ) -> DataFrame:
     slices = F.coalesce("_slices", F.lit(1))
-    # The input partition tells even exact copies apart, and stays the same when a task is rerun.
     dealt = (
         rows.join(F.broadcast(hot.groups), F.struct(*key) == F.col("_group"), "left")
-        .withColumns({"_salt": F.pmod(F.spark_partition_id(), slices), "_is_row": F.lit(True)})
+        .withColumns({"_salt": F.pmod(F.xxhash64(salt), slices), "_is_row": F.lit(True)})
         .drop("_group", "_slices")
     )
     hot_keys = hot.groups.select("_group.*", "_slices")

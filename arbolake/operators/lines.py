@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
-from arbolake.operators.joins import broadcast_if_small, lookup
+from arbolake.operators.joins import lookup
 from arbolake.operators.newest import newest
 from arbolake.operators.running import sum_before
 from arbolake.schema import RAW_FILE, ROW_KEY
@@ -39,13 +39,13 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """
     if files is None:
         files = materialize(raw_files(lines).select("header_id"))
-    headers = broadcast_if_small(files.select(F.col("header_id").alias("line_id")))
-    return non_blank(lines).join(headers, "line_id", "left_anti")
+    headers = files.selectExpr("header_id AS line_id").dropna()
+    return lookup(non_blank(lines), headers, ["line_id"], "left_anti")
 
 
 def data_lines_of(lines: DataFrame, found: DataFrame) -> DataFrame:
     """The data lines of the files that `find_files` has found."""
-    joined = lookup(lines, found.select(*RAW_FILE, "header_id"), RAW_FILE, "inner")
+    joined = lookup(lines, found.select(*RAW_FILE, "header_id"), RAW_FILE, "inner", salt="line_id")
     return non_blank(joined).where(F.col("line_id") > F.col("header_id")).drop("header_id")
 
 

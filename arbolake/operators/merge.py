@@ -1,6 +1,7 @@
 """Merging incoming rows into stored ones, and telling what a merge changes."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +11,51 @@ from arbolake.operators.newest import newest_per_id
 from arbolake.schema import FIELDS, ROW_KEY
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """What an upsert does to a matched row. By default the row takes every column of the source.
+
+    The SQL sees the stored columns under their names and those of the source as `new_<name>`.
+
+    Attributes:
+        only_if: SQL that must be true for the row to be updated.
+        assign: SQL for the columns that an update does not simply take over.
+        row_number: For a table in which keys may repeat, the column that tells their rows apart.
+            It keeps its stored value.
+    """
+
+    only_if: str = "true"
+    assign: Mapping[str, str] = field(default_factory=dict)
+    row_number: str | None = None
+
+    def new_value(self, name: str) -> str:
+        """SQL for a column's value after an update."""
+        return name if name == self.row_number else self.assign.get(name, f"new_{name}")
+
+
+UPDATE_ALL = MergeRule()
+
+
 def upsert(
-    stored: DataFrame,
-    source: DataFrame,
-    key: Sequence[str],
-    only_if: str = "true",
-    assign: Mapping[str, str] | None = None,
+    stored: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule = UPDATE_ALL
 ) -> DataFrame:
-    """Give matched rows every column of the source, nulls included, and add the unmatched ones.
-
-    A key that is stored twice stays twice, and stored rows without a match stay as they are.
+    """Update the stored rows that the source matches, and add the source's other rows.
 
-    Args:
-        stored: The rows before the merge.
-        source: Rows with the same columns, one per key.
-        key: The columns to match on. Null matches nothing.
-        only_if: SQL that must be true for a matched row to be updated. It sees the stored columns
-            under their names and those of the source as `new_<name>`.
-        assign: SQL, over the same names, for columns that an update does not simply take over.
+    `source` has the same columns and one row per key. Its nulls overwrite like any other value.
+    A key that is stored twice stays twice, and a null key matches nothing.
     """
+
+    def merged(name: str) -> str:
+        updated = f"IF(_updated, {rule.new_value(name)}, {name})"
+        return name if name in key else f"IF(_stored, {updated}, new_{name}) AS {name}"
+
     values = [name for name in stored.columns if name not in key]
-    updates = {name: f"new_{name}" for name in values}
-    updates |= {name: f"IF(_stored, {sql}, new_{name})" for name, sql in (assign or {}).items()}
     incoming = source.selectExpr(*key, "true AS _incoming", *[f"{n} AS new_{n}" for n in values])
+    marked = stored.withColumn("_stored", F.lit(True))
     return (
-        lookup(stored.withColumn("_stored", F.lit(True)), incoming, key, "full")
-        .withColumn("_taken", F.expr(f"_stored IS NULL OR (_incoming AND ({only_if}))"))
-        .selectExpr(
-            *[n if n in key else f"IF(_taken, {updates[n]}, {n}) AS {n}" for n in stored.columns]
-        )
+        lookup(marked, incoming, key, "full", salt=rule.row_number)
+        .withColumn("_updated", F.expr(f"_incoming AND ({rule.only_if})"))
+        .selectExpr(*map(merged, stored.columns))
     )
 
 
@@ -55,7 +72,7 @@ def packed(rows: DataFrame, name: str) -> DataFrame:
 
 def change_feed(bronze: DataFrame, source: DataFrame) -> DataFrame:
     """The keys that merging `source`, with one row per key, would insert or really change."""
-    matched = lookup(bronze, source.select(*ROW_KEY), ROW_KEY, "left_semi")
+    matched = lookup(bronze, source.select(*ROW_KEY), ROW_KEY, "left_semi", salt="row_id")
     stored = packed(newest_per_id(matched, "row_id"), "old")
     old, new = F.col("old"), F.col("new")
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in FIELDS)

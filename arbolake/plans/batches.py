@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbolake.functions.periods import utc_now
+from arbolake.operators.merge import MergeRule
 from arbolake.operators.newest import newest
 from arbolake.plans.writes import merge_into
 from arbolake.schema import ROW_KEY
@@ -13,6 +14,14 @@ from arbolake.sources.files import Folder
 from arbolake.sources.scratch import materialized
 from arbolake.sources.table import Table
 
+# A batch's row replaces the stored one, even a newer version. A repeated batch is counted once.
+_LAST_BATCH_WINS = MergeRule(
+    assign={
+        "first_batch": "least(first_batch, new_batch_no)",
+        "n_batches": "n_batches + int(new_batch_no <> batch_no)",
+    }
+)
+
 
 class BatchLog:
     """A folder with one marker file for each batch whose merge has been committed."""
@@ -44,20 +53,10 @@ def merge_batches(
     if not pending:
         return []
     keyed = staged.where(F.col("batch_no").isin(pending) & F.col("id").isNotNull())
-    order = ["versao_modelo", "stage_id"]
-    winners = newest(keyed.drop("received_at"), [*ROW_KEY, "batch_no"], order)
-    with materialized(winners, "batch_no") as batches:
+    winners = newest(keyed, [*ROW_KEY, "batch_no"], ["versao_modelo", "stage_id"])
+    with materialized(winners, "batch_no") as stored:
+        batches = stored.selectExpr("*", "batch_no AS first_batch", "1L AS n_batches")
         for batch_no in pending:
-            _merge_batch(batches.where(F.col("batch_no") == batch_no), target, at)
+            merge_into(target, batches.where(F.col("batch_no") == batch_no), _LAST_BATCH_WINS, at)
             log.record(batch_no, at or utc_now())
     return pending
-
-
-def _merge_batch(winners: DataFrame, target: Table, at: datetime | None) -> None:
-    """The batch's row of each id replaces the stored one, even if that is a newer version."""
-    source = winners.selectExpr("*", "batch_no AS first_batch", "1L AS n_batches")
-    history = {
-        "first_batch": "least(first_batch, new_batch_no)",
-        "n_batches": "n_batches + int(new_batch_no <> batch_no)",
-    }
-    merge_into(target, source, at, assign=history)

@@ -1,53 +1,62 @@
 """Recovery drills: stop a job at its worst moment, then start it again on what it left behind."""
 
 from collections.abc import Callable
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from arbolake.plans.batches import BatchLog, batch_numbers, merge_batches
 from arbolake.sources.lake import Lake
-from arbolake.sources.table import Table
+from arbolake.sources.table import Table, Version
 
+Job = Callable[[Lake], object]
 
-class Interrupted(RuntimeError):
+
+class _Interrupted(RuntimeError):
     """The stop that a drill causes."""
 
 
-def run_until_commit(lake: Lake, table_name: str, job: Callable[[Lake], object]) -> None:
-    """Run a job until it has written new files for a table, and stop it before it commits them."""
+class _UncommittableTable(Table):
+    def commit(self, changed: Version, at: datetime | None, delivery: str | None = None) -> None:
+        raise _Interrupted(f"stopped before committing {self.root}")
+
 
-    class Uncommittable(Table):
-        def commit(self, *change) -> None:
-            raise Interrupted(f"stopped before committing {self.root}")
+def stop_before_commit(lake: Lake, table_name: str, job: Job) -> bool:
+    """Run a job until it has written new files for a table, and stop it before it commits them.
 
+    Returns whether it was stopped. A job that has nothing to write to the table runs to its end.
+    """
     doomed, table = Lake(lake.spark, lake.root), getattr(lake, table_name)
-    twin = Uncommittable(table.spark, table.root, table.schema, table.partition_by, table.derived)
-    setattr(doomed, table_name, twin)
-    with suppress(Interrupted):
+    layout = (table.schema, table.partition_by, table.derived)
+    setattr(doomed, table_name, _UncommittableTable(table.spark, table.root, *layout))
+    try:
         job(doomed)
+    except _Interrupted:
+        return True
+    return False
 
 
-def restart(lake: Lake, table_name: str, job: Callable[[Lake], object]) -> None:
+def restart(lake: Lake, table_name: str, job: Job) -> None:
     """Stop a job before it commits a table, then run it again knowing only what is stored."""
-    run_until_commit(lake, table_name, job)
+    stop_before_commit(lake, table_name, job)
     job(Lake(lake.spark, lake.root))
 
 
-def restart_batches(lake: Lake, staged: DataFrame, stop_after: int = 2) -> None:
-    """Stop a batch merge between a batch's commit and its log entry, then run it again.
+def stop_before_logging(lake: Lake, staged: DataFrame, n_batches: int) -> bool:
+    """Merge so many batches, or all if there are fewer, and stop before the last is logged.
 
-    The stop comes after `stop_after` batches, or after the last if there are fewer.
+    Returns whether it was stopped, which it is unless there is no batch.
     """
-    unlogged = batch_numbers(staged)[:stop_after][-1:]
+    unlogged = batch_numbers(staged)[:n_batches][-1:]
 
     class FailingLog(BatchLog):
         def record(self, batch_no: int, at: datetime) -> None:
             if batch_no in unlogged:
-                raise Interrupted(f"stopped before logging batch {batch_no}")
+                raise _Interrupted(f"stopped before logging batch {batch_no}")
             super().record(batch_no, at)
 
-    with suppress(Interrupted):
+    try:
         merge_batches(staged, lake.batch_rows, FailingLog(lake.spark, lake.batch_log))
-    merge_batches(staged, lake.batch_rows, BatchLog(lake.spark, lake.batch_log))
+    except _Interrupted:
+        return True
+    return False

@@ -27,7 +27,8 @@ def ingest(lake: Lake, run: Run) -> list[Partition]:
     """
     checkpoints = lake.checkpoints.read()
     incoming = _lines_of(lake, due.due_files(checkpoints, run.period, run.diseases))
-    rewritten = _upsert_lines(lake, due.keep_due_rows(incoming, checkpoints, run.period), run.time)
+    wanted = due.keep_due_rows(incoming, "line_id", checkpoints, run.period)
+    rewritten = _upsert_lines(lake, wanted, run.time)
     lake.bronze_rows.expire(run.time)
     return rewritten
 

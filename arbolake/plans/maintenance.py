@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arbolake.functions.periods import RETENTION
 from arbolake.operators import lines
-from arbolake.operators.joins import broadcast_if_small, lookup
+from arbolake.operators.joins import lookup
 from arbolake.operators.newest import newest_per_id
 from arbolake.operators.tally import tally
 from arbolake.operators.versions import retained_versions
@@ -50,14 +50,13 @@ def repair_bronze_keys(lake: Lake, at: datetime | None = None) -> DataFrame:
     bronze = lake.bronze_rows
     rows = bronze.read()
     with materialized(repeated_keys(rows)) as repeated:
-        contested = lookup(rows, repeated, ROW_KEY, "left_semi")
+        contested = lookup(rows, repeated, ROW_KEY, "left_semi", salt="row_id")
         with materialized(newest_per_id(contested, "row_id")) as survivors:
             removed = materialize(_losers(rows, survivors))
     append_new(lake.bronze_quarantine, removed, ["row_id"], at)
     touched = bronze.partitions_of(removed)
     if touched:
-        removed_ids = broadcast_if_small(removed.select("row_id"))
-        kept = bronze.read(touched).join(removed_ids, "row_id", "left_anti")
+        kept = lookup(bronze.read(touched), removed.select("row_id"), ["row_id"], "left_anti")
         bronze.overwrite_partitions(kept, touched, at)
     return removed
 
@@ -108,7 +107,7 @@ def _losers(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     keyless = F.col("id").isNull()
     reason = F.when(keyless, "null_id").when(equal, "copy").otherwise("superseded")
     return (
-        lookup(rows, kept, ROW_KEY)
+        lookup(rows, kept, ROW_KEY, "left", salt="row_id")
         .where(keyless | (F.col("row_id") != F.col("kept_row_id")))
         .withColumn("reason", reason)
         .selectExpr(*rows.columns, "reason", "kept_row_id")

@@ -1,12 +1,12 @@
 """Repeatable writes to stored tables: merges that rewrite few partitions, appends that add once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from arbolake.operators.joins import absent_from, lookup
-from arbolake.operators.merge import upsert
+from arbolake.operators.merge import MergeRule, upsert
 from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.table import Partition, Table
 
@@ -19,25 +19,21 @@ def append_new(
 
 
 def merge_into(
-    table: Table,
-    source: DataFrame,
-    at: datetime | None = None,
-    only_if: str = "true",
-    assign: Mapping[str, str] | None = None,
+    table: Table, source: DataFrame, rule: MergeRule, at: datetime | None = None
 ) -> list[Partition]:
     """Upsert by disease and id in one commit, and return the partitions that were rewritten.
 
     Those are the partitions that the source's keys come from or go to; of all others only the keys
     are read. An absent table is created, and an empty source writes nothing. `source` has one row
-    per key and should be stored. See `upsert` for `only_if` and `assign`.
+    per key and should be stored.
     """
     source = table.with_derived(source)
     if not table.exists():
         return table.partitions_of(table.append(source, at))
-    matched = lookup(table.read(), source.select(*ROW_KEY), ROW_KEY, "left_semi")
+    matched = lookup(table.read(), source.select(*ROW_KEY), ROW_KEY, "left_semi", rule.row_number)
     touched = table.partitions_of(source, matched)
     if touched:
-        merged = upsert(table.read(touched), source, ROW_KEY, only_if, assign)
+        merged = upsert(table.read(touched), source, ROW_KEY, rule)
         table.overwrite_partitions(merged, touched, at)
     return touched
 
@@ -45,10 +41,10 @@ def merge_into(
 def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
     """Replace all fields of the rows that `source` matches by id, and insert its other rows."""
     numbered = bronze.numbered(source.selectExpr("disease", *FIELDS), "row_id")
-    return merge_into(bronze, numbered, at, assign={"row_id": "row_id"})
+    return merge_into(bronze, numbered, MergeRule(row_number="row_id"), at)
 
 
 def keep_newest(table: Table, source: DataFrame, arrival: str) -> list[Partition]:
     """Merge so that an older version never replaces a newer one, in whatever order they come."""
     newer = f"(new_versao_modelo, new_{arrival}) > (versao_modelo, {arrival})"
-    return merge_into(table, source, only_if=newer)
+    return merge_into(table, source, MergeRule(only_if=newer))

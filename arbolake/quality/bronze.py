@@ -46,7 +46,8 @@ def violations(bronze: DataFrame) -> DataFrame:
     }
     repeated = materialize(repeated_keys(bronze)).withColumn("repeated", F.lit(True))
     broken = F.explode(names_where(rules)).alias("rule_name")
-    return lookup(bronze, repeated, ROW_KEY).select("row_id", broken, "disease")
+    marked = lookup(bronze, repeated, ROW_KEY, "left", salt="row_id")
+    return marked.select("row_id", broken, "disease")
 
 
 def profile(bronze: DataFrame) -> DataFrame:

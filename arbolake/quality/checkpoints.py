@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from arbolake.functions.columns import municipality_code, names_where
 from arbolake.operators.checkpoints import WEEK, YEAR
 from arbolake.operators.dimension import with_listed
-from arbolake.operators.joins import lookup
 from arbolake.run import Run
 from arbolake.schema import PAIR, REQUEST
 
@@ -52,7 +51,7 @@ def untracked(rows: DataFrame, checkpoints: DataFrame, sheet: DataFrame) -> Data
 
 
 def passed_over(failed: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Mark the failed requests whose checkpoint stands in a later year: no plan repeats them."""
+    """Mark one run's failed requests whose checkpoint is in a later year: no plan repeats them."""
     beyond = (F.col(YEAR) > F.col("ano")) & F.col(WEEK).isNotNull()
-    joined = lookup(failed, checkpoints, PAIR)
+    joined = failed.join(checkpoints, PAIR, "left")
     return joined.select(*REQUEST, "status", beyond.eqNullSafe(True).alias("passed_over"))

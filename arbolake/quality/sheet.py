@@ -27,6 +27,6 @@ def sheet_problems(sheet: DataFrame) -> DataFrame:
         "repeated_row": repeats & agrees,
         "conflicting_row": repeats & ~agrees,
     }
-    compared = lookup(typed_rows(sheet), first_rows, ["cod_municipio"])
+    compared = lookup(typed_rows(sheet), first_rows, ["cod_municipio"], "left", salt="row_no")
     problem = F.explode(names_where(problems)).alias("problem")
     return compared.select(row_no, code, "municipio", problem)

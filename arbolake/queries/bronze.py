@@ -8,6 +8,7 @@ from arbolake.operators.joins import lookup
 from arbolake.operators.tally import tally
 from arbolake.operators.versions import revision_periods
 from arbolake.plans import drills, ingest, maintenance
+from arbolake.plans.batches import BatchLog, merge_batches
 from arbolake.plans.refresh import refresh
 from arbolake.quality import bronze as checks
 from arbolake.queries.collection import service_for
@@ -82,7 +83,8 @@ def glued_row_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows that are new or due by their checkpoint, with the reason."""
     snapshot = Snapshot(spark, folder)
-    return keep_due_rows(_staged(snapshot), snapshot.read("checkpoints"), snapshot.run.period)
+    checkpoints = snapshot.read("checkpoints")
+    return keep_due_rows(_staged(snapshot), "stage_id", checkpoints, snapshot.run.period)
 
 
 def newest_per_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +101,7 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     keys = staged.select(*ROW_KEY).distinct()
     actions = materialize(merge.upsert_actions(lake.bronze_rows.read(), keys, ROW_KEY))
     ingest.upsert_staged(lake, staged, snapshot.run.time)
-    labelled = lookup(lake.bronze_rows.read(), actions, ROW_KEY)
+    labelled = lookup(lake.bronze_rows.read(), actions, ROW_KEY, "left", salt="row_id")
     return labelled.selectExpr(*_ROW, "nvl(action, 'keep') AS action")
 
 
@@ -117,8 +119,9 @@ def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 def batch_log_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The staged batches merged in order, by a run that was stopped once and resumed."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.new_lake()
-    drills.restart_batches(lake, snapshot.read("staged_rows"))
+    lake, staged = snapshot.new_lake(), snapshot.read("staged_rows")
+    drills.stop_before_logging(lake, staged, n_batches=2)
+    merge_batches(staged, lake.batch_rows, BatchLog(spark, lake.batch_log))
     return lake.batch_rows.read().drop("ano")
 
 

@@ -123,6 +123,14 @@ LEFT JOIN checkpoints stored USING (cod_municipio, disease)
 LEFT JOIN {_COMPLETE_CHECKPOINTS} complete USING (cod_municipio, disease)
 """
 
+# The response log that a fetch leaves, without the ids that it assigns.
+ANSWERED_REQUESTS = f"""
+WITH {_answered(_planned(_COMPLETE_CHECKPOINTS))}
+SELECT disease, cod_municipio, ano, ew_start, ew_end, status, body,
+       coalesce(fetched_at, TIMESTAMP '2026-06-10 12:00:00') AS fetched_at
+FROM answers
+"""
+
 CHECKPOINTS_AFTER_COLLECTION = f"""
 WITH {STATE_AFTER_COLLECTION}
 SELECT *, (SELECT count(*) FROM new_lines n

@@ -281,3 +281,36 @@ walk AS (
     FROM walk p JOIN weeks w ON {_same_series("p", "w")} AND w.place = p.place + 1)
 SELECT {_SERIES}, data_ini_se, casos, baseline, excess_sum FROM walk WHERE alarm
 """
+
+# The exact figures that the sketches and models are judged against.
+
+SORTED_INCIDENCES = f"""
+SELECT disease, se // 100 AS ano, list(p_inc100k ORDER BY p_inc100k) AS incidences
+FROM {ROWS_BY_WEEK_NUMBER} WHERE isfinite(p_inc100k) GROUP BY ALL
+"""
+
+FORECAST_OUTCOMES = f"""
+WITH used AS (SELECT * FROM {ROWS_BY_SUNDAY} WHERE casos >= 0)
+SELECT {_SERIES}, now.data_ini_se, now.casos, later.casos AS actual
+FROM used now JOIN used later USING ({_SERIES})
+WHERE now.data_ini_se >= DATE '2026-01-04' AND later.data_ini_se = now.data_ini_se + 28
+"""
+
+WARNING_OUTCOMES = f"""
+WITH used AS (SELECT * FROM {ROWS_BY_SUNDAY} WHERE nivel BETWEEN 1 AND 4)
+SELECT {_SERIES}, now.data_ini_se, later.nivel >= 3 AS escalated
+FROM used now JOIN used later USING ({_SERIES})
+WHERE now.data_ini_se >= DATE '2026-01-04' AND later.data_ini_se = now.data_ini_se + 14
+  AND now.nivel <= 2
+"""
+
+_SHARES = ", ".join(
+    f"sum(if(least((se % 100 - 1) // 4, 12) = {part}, casos, 0)) / sum(casos) AS share_{part}"
+    for part in range(13)
+)
+
+SEASON_SHAPES = f"""
+SELECT {_SERIES}, se // 100 AS ano, CAST(sum(casos) AS BIGINT) AS casos, {_SHARES}
+FROM {ROWS_BY_WEEK_NUMBER} WHERE casos >= 0 AND se % 100 BETWEEN 1 AND 53
+GROUP BY ALL HAVING count(*) >= 48 AND sum(casos) >= 50
+"""

@@ -27,8 +27,10 @@ logger = logging.getLogger(__name__)
 
 Partition = tuple
 
-# Spark would read the folder of an empty text back as null. URL encoding never yields this name.
-_EMPTY_TEXT = "~"
+# Texts are URL-encoded in folder names. The two that Spark would read back as null get a mark
+# that the encoding never yields.
+_ENCODED = "IF({0} IN ('', '__HIVE_DEFAULT_PARTITION__'), '~' || {0}, url_encode({0}))"
+_DECODED = "url_decode(trim(LEADING '~' FROM {0}))"
 
 
 @dataclass(frozen=True)
@@ -214,10 +216,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        encoded = {
-            name: f"IF({name} = '', '{_EMPTY_TEXT}', url_encode({name}))"
-            for name in self._text_partitions
-        }
+        encoded = {name: _ENCODED.format(name) for name in self._text_partitions}
         writer = self._project(rows, self.derived | encoded).write.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/data/{write}")
         return self._written(write)
@@ -227,10 +226,7 @@ class Table:
         if version.folders:
             reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
             stored = reader.parquet(*[f"{self.root}/{folder}" for folder in version.folders])
-            decoded = {
-                name: f"IF({name} = '{_EMPTY_TEXT}', '', url_decode({name}))"
-                for name in self._text_partitions
-            }
+            decoded = {name: _DECODED.format(name) for name in self._text_partitions}
             parts.append(self._project(stored, decoded))
         if version.adopted_path:
             adopted = self.spark.read.schema(self.schema).parquet(version.adopted_path)
@@ -252,4 +248,4 @@ def _repeats(head: Version, delivery: str | None) -> bool:
 def _partition_in(folder: str) -> tuple[str, ...]:
     """The partition values, as text, in a name like `data/write=w1/disease=zika/ano=2026`."""
     values = [unquote(level.split("=", 1)[1]) for level in folder.split("/")[2:]]
-    return tuple("" if value == _EMPTY_TEXT else unquote_plus(value) for value in values)
+    return tuple(unquote_plus(value.lstrip("~")) for value in values)

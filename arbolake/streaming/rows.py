@@ -69,7 +69,7 @@ def notify_escalations(lake: Lake, stream: DataFrame, listed: DataFrame) -> Data
 
     def update(delivery: DataFrame, label: str) -> None:
         known = lake.alert_levels.read().unionByName(delivery)
-        notices = lookup(escalations(known), names, ["cod_municipio"])
+        notices = lookup(escalations(known), names, ["cod_municipio"], "left", salt="stage_id")
         lake.alert_notices.append(notices, delivery=label)
         lake.alert_levels.overwrite(newest(known, SERIES, _RECENCY))
 

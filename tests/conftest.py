@@ -12,6 +12,8 @@ from tests.support import AS_ON_HUGE_DATA, session_settings, write_snapshot
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     repository = str(Path(__file__).parent.parent)
+    # The tables are tiny, so the JVM's optimizing compiler would never pay off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
@@ -20,8 +22,7 @@ def spark(tmp_path_factory):
             "spark.executorEnv.PYTHONPATH": repository,
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.extraJavaOptions": quick_start,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,18 +1,22 @@
 """Builders for small inputs, and comparisons of results."""
 
+import io
 import math
-from contextlib import contextmanager
-from datetime import date, datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from arbolake.functions.periods import season_start
 from arbolake.operators.hot_groups import SLICE_ROWS_SETTING
+from arbolake.run import Run
 from arbolake.schema import FIELDS
 from arbolake.sources.snapshot import SCHEMAS
 
 NOW = datetime(2026, 6, 10, 12)
+RUN = Run(NOW)
 HEADER = ",".join(FIELDS)
 AS_ON_HUGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "16"}
 
@@ -54,9 +58,41 @@ def week_id(code, se, district=0):
 
 
 def week_row(code, se, **values):
-    """The fields of a municipality's week, where week 1 starts on the year's first Sunday."""
-    sunday = date.fromisocalendar(se // 100, se % 100, 7)
-    return {"id": week_id(code, se), "se": se, "data_ini_se": sunday, "localidade_id": 0} | values
+    """The fields of a municipality's dengue row for an epidemiological week."""
+    sunday = season_start(se // 100) + timedelta(weeks=se % 100 - 1)
+    key = {"disease": "dengue", "id": week_id(code, se), "localidade_id": 0}
+    return key | {"se": se, "data_ini_se": sunday} | values
+
+
+def week_line(code, se, **values):
+    return csv_line(**week_row(code, se, **values))
+
+
+def numbered(column, rows):
+    return [row | {column: number} for number, row in enumerate(rows, 1)]
+
+
+def raw_lines(files):
+    """The rows of raw files given as {(disease, code, year): lines}."""
+    lines = [(*file, line) for file, texts in files.items() for line in texts]
+    return [(number, *line) for number, line in enumerate(lines, 1)]
+
+
+def response(response_id, code, year, first, last, *lines, status=200, disease="dengue", at=NOW):
+    """A logged response whose body has a header and no final line break."""
+    body = "\n".join([HEADER, *lines]) if status == 200 else None
+    return (response_id, disease, str(code), year, first, last, status, body, at)
+
+
+def fill(table, rows, at=NOW):
+    table.append(frame(table.spark, table.schema, rows), at)
+
+
+def plan_of(result):
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every exact query against its DuckDB definition, on ordinary, hostile and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from arbolake.queries import (
@@ -16,7 +18,7 @@ from arbolake.queries import (
     surveillance,
     surveillance_sql,
 )
-from tests.support import assert_matches_sql, session_settings
+from tests.support import AS_ON_HUGE_DATA, assert_matches_sql, session_settings
 
 DEFINITIONS = {
     collection.municipality_load: collection_sql.MUNICIPALITIES,
@@ -90,19 +92,34 @@ DEFINITIONS = {
     streams.stream_alert_escalations: streams_sql.ESCALATIONS,
 }
 
-pytestmark = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+# The hostile tables take the plans for huge data, in a time zone that is 45 minutes off the hour.
+SETTINGS = {
+    "sample_snapshot": {},
+    "hostile_snapshot": AS_ON_HUGE_DATA | {"spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty_snapshot": {},
+}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The finished comparison of each selected query. Several run at once to keep Spark busy."""
+    snapshot = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "query" in item.fixturenames]
+    selected = [case["query"] for case in cases if case.get("comparisons") == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, snapshot), snapshot, DEFINITIONS[query])
 
-def test_on_sample_tables(spark, sample_snapshot, query):
-    assert_matches_sql(query(spark, sample_snapshot), sample_snapshot, DEFINITIONS[query])
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
 
 
-def test_on_hostile_tables_with_the_plans_for_huge_data(
-    spark, hostile_snapshot, huge_data_paths, query
-):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(query(spark, hostile_snapshot), hostile_snapshot, DEFINITIONS[query])
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_query_matches_its_definition(comparisons, query):
+    comparisons[query].result()
 
 
-def test_on_empty_tables(spark, empty_snapshot, query):
-    assert_matches_sql(query(spark, empty_snapshot), empty_snapshot, DEFINITIONS[query])
+def test_a_fetch_logs_every_planned_request_under_an_id_of_its_own(spark, hostile_snapshot):
+    log = collection.service_fetch(spark, hostile_snapshot)
+    assert_matches_sql(log.drop("response_id"), hostile_snapshot, collection_sql.ANSWERED_REQUESTS)
+    assert log.select("response_id").dropna().distinct().count() == log.count()
