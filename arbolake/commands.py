@@ -94,7 +94,7 @@ def land(spark: SparkSession, options: Namespace) -> None:
 
 
 def import_raw(spark: SparkSession, options: Namespace) -> None:
-    """Take over a folder of {disease}/{municipality}-{year}.csv files."""
+    """Take over the new lines of a folder of {disease}/{municipality}-{year}.csv files."""
     added = landing.import_raw_folder(Lake(spark, options.lake), options.folder, options.run_time)
     print(f"imported {added.count()} lines")
 

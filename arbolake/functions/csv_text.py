@@ -49,6 +49,11 @@ def has_text(line: str = "line") -> Column:
     return F.expr(f"ltrim({line}) <> ''")
 
 
+def starts_like_header(line: str = "line") -> Column:
+    """Whether a line starts with the name of the first field, in any letter case."""
+    return F.expr(f"lower(left({line}, {len(FIELDS[0])})) = '{FIELDS[0]}'")
+
+
 def body_lines(body: str = "body") -> Column:
     """The non-blank lines of a response body, header first. A null body has none."""
     lines = f"split(replace(nvl({body}, ''), '\r\n', '\n'), '\n')"

@@ -63,3 +63,13 @@ def keep_due_rows(
         .where(F.col("reason") != NOT_DUE)
         .selectExpr(*rows.columns, "reason")
     )
+
+
+def drop_held_rows(
+    rows: DataFrame, arrival: str, checkpoints: DataFrame, period: Period
+) -> DataFrame:
+    """`keep_due_rows` without the reason, which needs only the few checkpoints that are not due."""
+    held = checkpoints.where(due_reason(period) == NOT_DUE)
+    pairs = held.selectExpr("cod_municipio AS id_code", "disease")
+    coded = rows.withColumn("id_code", municipality_code())
+    return lookup(coded, pairs, ["id_code", "disease"], "left_anti", salt=arrival).drop("id_code")

@@ -9,7 +9,7 @@ from arbolake.operators.hot_groups import HotGroups, find_hot_groups
 
 BROADCAST_BYTES_SETTING = "spark.arbolake.broadcastBytes"
 
-_BROADCAST_BYTES = 32 * 1024 * 1024
+_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def lookup(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
-from arbolake.operators.joins import lookup
+from arbolake.operators.joins import fits_broadcast, lookup
 from arbolake.operators.newest import newest
 from arbolake.operators.running import sum_before
 from arbolake.schema import RAW_FILE, ROW_KEY
@@ -18,34 +18,45 @@ _MERGE_KEY_FIELDS = ("id", "versao_modelo")
 
 
 def raw_files(lines: DataFrame) -> DataFrame:
-    """One row per file with the `header_id` of its header, if any, and its `data_lines` count."""
+    """One row per file with its number of `data_lines` and the `header_id` of its header, if any.
+
+    `usual_header` is false if that line does not look like a header, as in a file that lacks one.
+    """
     text_id = F.when(csv_text.has_text(), F.col("line_id"))
     return lines.groupBy(*RAW_FILE).agg(
-        F.min(text_id).alias("header_id"),
         F.greatest(F.count(text_id) - 1, F.lit(0)).alias("data_lines"),
+        F.min(text_id).alias("header_id"),
+        F.min_by(csv_text.starts_like_header(), text_id).alias("usual_header"),
     )
 
 
 def find_files(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Like `raw_files`, for those of the wanted files that exist. The result is stored."""
-    return materialize(raw_files(lines).join(wanted, RAW_FILE, "left_semi"))
+    """Those of the wanted files that exist, with their `header_id`. The result is stored."""
+    found = raw_files(lines).join(wanted, RAW_FILE, "left_semi")
+    return materialize(found.select(*RAW_FILE, "header_id"))
 
 
 def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The data lines of all files. Pass `files` if the result of `raw_files` is already stored.
 
     Headers are found by an aggregation and removed by their unique line id, so no file is ever
-    sorted or gathered in one task.
+    sorted or gathered in one task. If they are too many to broadcast, only the few lines that look
+    like headers are shuffled; the bulk is checked against the rare unusual headers.
     """
     if files is None:
-        files = materialize(raw_files(lines).select("header_id"))
-    headers = files.selectExpr("header_id AS line_id").dropna()
-    return lookup(non_blank(lines), headers, ["line_id"], "left_anti")
+        files = materialize(raw_files(lines).select("header_id", "usual_header"))
+    text, header_id = non_blank(lines), F.col("header_id").alias("line_id")
+    headers, unusual = files.select(header_id), files.where("NOT usual_header").select(header_id)
+    if fits_broadcast(headers):
+        return text.join(F.broadcast(headers), "line_id", "left_anti")
+    alike = csv_text.starts_like_header()
+    bulk = lookup(text.where(~alike), unusual, ["line_id"], "left_anti")
+    return bulk.unionByName(text.where(alike).join(headers, "line_id", "left_anti"))
 
 
 def data_lines_of(lines: DataFrame, found: DataFrame) -> DataFrame:
     """The data lines of the files that `find_files` has found."""
-    joined = lookup(lines, found.select(*RAW_FILE, "header_id"), RAW_FILE, "inner", salt="line_id")
+    joined = lookup(lines, found, RAW_FILE, "inner", salt="line_id")
     return non_blank(joined).where(F.col("line_id") > F.col("header_id")).drop("header_id")
 
 

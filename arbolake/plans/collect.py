@@ -41,20 +41,20 @@ def download(lake: Lake, requests: DataFrame, service: Service, at: datetime) ->
     Failed and unanswered requests do not hold up the others. Each request's `status` and number of
     `data_lines` go to `lake.request_log`, from which retries are planned, and are returned.
     """
+    log = lake.request_log
     with materialized(_answered(requests, service, at)) as answers:
         append_bodies(lake.raw_lines, answers.where(succeeded()), at)
         counted = answers.withColumn("data_lines", F.when(succeeded(), data_line_count()))
-        outcomes = lake.request_log.append(counted, at)
+        outcomes = _append_to_log(log, counted, at)
     if n_failed := outcomes.where(~succeeded()).count():
-        logger.warning("%d requests did not succeed: see %s", n_failed, lake.request_log.root)
+        logger.warning("%d requests did not succeed: see %s", n_failed, log.root)
     return outcomes
 
 
 def fetch(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -> DataFrame:
     """Send the planned requests and only log the answers, for landing or for the streams."""
-    log = lake.api_responses
     answers = _answered(_planned(lake, municipalities, run), service, run.time)
-    return log.append(log.numbered(answers.drop("response_id"), "response_id"), run.time)
+    return _append_to_log(lake.api_responses, answers, run.time)
 
 
 def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -75,3 +75,8 @@ def _planned(lake: Lake, municipalities: DataFrame, run: Run) -> DataFrame:
 def _answered(requests: DataFrame, service: Service, at: datetime) -> DataFrame:
     answers = service.answer(requests)
     return answers.withColumn("fetched_at", F.coalesce("fetched_at", timestamp(at)))
+
+
+def _append_to_log(log: Table, answers: DataFrame, at: datetime) -> DataFrame:
+    """A service's ids are unique only within one run, so a log gives the answers its own."""
+    return log.append(log.numbered(answers.drop("response_id"), "response_id"), at)

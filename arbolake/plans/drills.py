@@ -1,6 +1,7 @@
 """Recovery drills: stop a job at its worst moment, then start it again on what it left behind."""
 
 from collections.abc import Callable
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,8 @@ def stop_before_commit(lake: Lake, table_name: str, job: Job) -> bool:
     Returns whether it was stopped. A job that has nothing to write to the table runs to its end.
     """
     doomed, table = Lake(lake.spark, lake.root), getattr(lake, table_name)
-    layout = (table.schema, table.partition_by, table.derived)
-    setattr(doomed, table_name, _UncommittableTable(table.spark, table.root, *layout))
+    definition = {field.name: getattr(table, field.name) for field in fields(table)}
+    setattr(doomed, table_name, _UncommittableTable(**definition))
     try:
         job(doomed)
     except _Interrupted:

@@ -9,7 +9,7 @@ from arbolake.operators import due, lines
 from arbolake.operators.joins import absent_from
 from arbolake.operators.newest import newest, newest_per_id
 from arbolake.operators.repair import unglue
-from arbolake.plans.writes import append_new, upsert_bronze
+from arbolake.plans.writes import append_new, insert_bronze, upsert_bronze
 from arbolake.quality.ingest import ingest_counts
 from arbolake.run import Run
 from arbolake.schema import RAW_FILE, ROW_KEY
@@ -27,7 +27,7 @@ def ingest(lake: Lake, run: Run) -> list[Partition]:
     """
     checkpoints = lake.checkpoints.read()
     incoming = _lines_of(lake, due.due_files(checkpoints, run.period, run.diseases))
-    wanted = due.keep_due_rows(incoming, "line_id", checkpoints, run.period)
+    wanted = due.drop_held_rows(incoming, "line_id", checkpoints, run.period)
     rewritten = _upsert_lines(lake, wanted, run.time)
     lake.bronze_rows.expire(run.time)
     return rewritten
@@ -48,12 +48,7 @@ def catch_up(lake: Lake, run: Run) -> list[Partition]:
     an earlier week. `lake.merge_log` records how far each disease's lines are merged. It is
     written last, so a stop only repeats the upsert.
     """
-    merged = lake.merge_log.read().groupBy("disease").agg(F.max("last_line_id"))
-    marks = dict(merged.where(F.col("disease").isin(*run.diseases)).collect())
-    unmerged = lake.raw_lines.read().where(F.col("disease").isin(*run.diseases))
-    for disease, last_line_id in marks.items():
-        unmerged = unmerged.where((F.col("disease") != disease) | (F.col("line_id") > last_line_id))
-    grown = unmerged.groupBy(*RAW_FILE).agg(F.max("line_id").alias("line_id"))
+    grown = _unmerged_lines(lake, run).groupBy(*RAW_FILE).agg(F.max("line_id").alias("line_id"))
     with materialized(grown) as files:
         rewritten = _upsert_lines(lake, _lines_of(lake, files), run.time)
         reached = files.groupBy("disease").agg(F.max("line_id").alias("last_line_id"))
@@ -92,6 +87,19 @@ def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) ->
         return upsert_bronze(lake.bronze_rows, source, at)
 
 
+def _unmerged_lines(lake: Lake, run: Run) -> DataFrame:
+    """The lines above their disease's mark. As literals, the marks let Parquet skip old data."""
+    disease = F.col("disease")
+    in_scope = disease.isin(*run.diseases)
+    marks = lake.merge_log.read().where(in_scope).groupBy(disease).max("last_line_id").collect()
+    unmerged = lake.raw_lines.read().where(in_scope)
+    for name, last_line_id in marks:
+        unmerged = unmerged.where((disease != name) | (F.col("line_id") > last_line_id))
+    if marks and len(marks) == len(set(run.diseases)):
+        unmerged = unmerged.where(F.col("line_id") > min(mark for _, mark in marks))
+    return unmerged
+
+
 def _lines_of(lake: Lake, files: DataFrame) -> DataFrame:
     """The files' data lines with their merge key. Partitions without such a file are not read."""
     stored = lake.raw_lines.read(lake.raw_lines.partitions_of(files))
@@ -112,6 +120,5 @@ def _upsert_lines(lake: Lake, incoming: DataFrame, at: datetime) -> list[Partiti
 
 
 def _insert_missing(lake: Lake, candidates: DataFrame, at: datetime | None) -> DataFrame:
-    bronze = lake.bronze_rows
-    missing = absent_from(lines.newest_loadable(candidates), bronze.read(), ROW_KEY)
-    return bronze.append(bronze.numbered(lines.with_checked_fields(missing), "row_id"), at)
+    missing = absent_from(lines.newest_loadable(candidates), lake.bronze_rows.read(), ROW_KEY)
+    return insert_bronze(lake.bronze_rows, lines.with_checked_fields(missing), at)

@@ -5,11 +5,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from arbolake.functions.columns import timestamp
+from arbolake.functions.periods import utc_now
 from arbolake.operators.joins import absent_from, lookup
 from arbolake.operators.merge import MergeRule, upsert
 from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.table import Partition, Table
 
+# A run that is repeated finds its own inserts, which stay inserts.
+_REPLACE_FIELDS = MergeRule(
+    assign={"last_action": "IF(written_at = new_written_at, last_action, 'update')"},
+    row_number="row_id",
+)
+
 
 def append_new(
     table: Table, rows: DataFrame, key: Sequence[str], at: datetime | None = None
@@ -40,11 +48,20 @@ def merge_into(
 
 def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
     """Replace all fields of the rows that `source` matches by id, and insert its other rows."""
-    numbered = bronze.numbered(source.selectExpr("disease", *FIELDS), "row_id")
-    return merge_into(bronze, numbered, MergeRule(row_number="row_id"), at)
+    return merge_into(bronze, _as_new_rows(bronze, source, at), _REPLACE_FIELDS, at)
+
+
+def insert_bronze(bronze: Table, rows: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Add rows whose ids are known to be new, and return them as stored."""
+    return bronze.append(_as_new_rows(bronze, rows, at), at)
 
 
 def keep_newest(table: Table, source: DataFrame, arrival: str) -> list[Partition]:
     """Merge so that an older version never replaces a newer one, in whatever order they come."""
     newer = f"(new_versao_modelo, new_{arrival}) > (versao_modelo, {arrival})"
     return merge_into(table, source, MergeRule(only_if=newer))
+
+
+def _as_new_rows(bronze: Table, rows: DataFrame, at: datetime | None) -> DataFrame:
+    marked = rows.selectExpr("disease", *FIELDS, "'insert' AS last_action")
+    return bronze.numbered(marked.withColumn("written_at", timestamp(at or utc_now())), "row_id")

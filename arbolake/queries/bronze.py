@@ -1,10 +1,11 @@
 """Loading, merging, checking and repairing the bronze rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arbolake.functions.columns import timestamp
 from arbolake.operators import merge, newest
 from arbolake.operators.due import keep_due_rows
-from arbolake.operators.joins import lookup
 from arbolake.operators.tally import tally
 from arbolake.operators.versions import revision_periods
 from arbolake.plans import drills, ingest, maintenance
@@ -97,12 +98,11 @@ def newest_per_id(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after the staged rows were upserted into it, with the action taken on each row."""
     snapshot = Snapshot(spark, folder)
-    lake, staged = snapshot.new_lake("bronze_rows"), snapshot.read("staged_rows")
-    keys = staged.select(*ROW_KEY).distinct()
-    actions = materialize(merge.upsert_actions(lake.bronze_rows.read(), keys, ROW_KEY))
-    ingest.upsert_staged(lake, staged, snapshot.run.time)
-    labelled = lookup(lake.bronze_rows.read(), actions, ROW_KEY, "left", salt="row_id")
-    return labelled.selectExpr(*_ROW, "nvl(action, 'keep') AS action")
+    lake = snapshot.new_lake("bronze_rows")
+    ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
+    written_now = F.col("written_at") == timestamp(snapshot.run.time)
+    action = F.when(written_now, F.col("last_action")).otherwise("keep")
+    return lake.bronze_rows.read().withColumn("action", action).selectExpr(*_ROW, "action")
 
 
 def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:

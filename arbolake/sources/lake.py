@@ -5,17 +5,15 @@ from pyspark.sql import SparkSession
 from arbolake import schema
 from arbolake.sources.table import Table
 
-_BY_DISEASE_AND_YEAR = ("disease", "ano")
-_YEAR_OF_WEEK = {"ano": "coalesce(year(data_ini_se), 0)"}
+# Large tables are divided by disease and year: that of the request, or the one in which a row's
+# week starts, 0 if unknown.
+_BY_FILE_YEAR = {"partition_by": ("disease", "ano")}
+_BY_WEEK_YEAR = _BY_FILE_YEAR | {"derived": {"ano": "coalesce(year(data_ini_se), 0)"}}
 
 _FILE = "disease string, cod_municipio string, ano int"
 _SERIES = "disease string, cod_municipio string, localidade_id int"
-_ROW = f"disease string, {schema.EXTRACT}"
 _FAULT = "reason string, n_fields int, bad_field string, line string"
-_FAULTY_LINE = f"line_id bigint, {_FILE}, {_FAULT}"
-_OUTCOME = (
-    f"response_id bigint, {_FILE}, ew_start int, ew_end int, status int, fetched_at timestamp_ntz"
-)
+_OUTCOME = "ew_start int, ew_end int, status int, fetched_at timestamp_ntz"
 
 
 class Lake:
@@ -25,83 +23,114 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        self.municipalities = self._plain("municipalities", schema.MUNICIPALITIES)
-
-        self.checkpoints = self._plain("checkpoints", schema.CHECKPOINTS)
-        self.checkpoint_history = self._plain(
-            "checkpoint_history", f"{schema.CHECKPOINT_HISTORY}, superseded_at timestamp_ntz"
+        def table(name: str, *columns: str, **layout) -> Table:
+            return Table(spark, f"{self.root}/{name}", ", ".join(columns), **layout)
+
+        # The weekly run.
+        self.municipalities = table("municipalities", schema.MUNICIPALITIES)
+        self.checkpoints = table("checkpoints", schema.CHECKPOINTS)
+        self.checkpoint_history = table(
+            "checkpoint_history",
+            schema.CHECKPOINT_HISTORY,
+            "superseded_at timestamp_ntz",
+            optional=["superseded_at"],
         )
-        self.year_marks = self._plain(
-            "year_marks",
-            "cod_municipio string, disease string, ano int, n_requests bigint, n_successes bigint, "
-            "requested_through int, observed_through int, last_success_at timestamp_ntz",
-        )
-
-        self.api_responses = self._plain("api_responses", schema.API_RESPONSES)
-        self.request_log = self._plain("request_log", f"{_OUTCOME}, data_lines bigint")
-        self.failed_responses = self._plain("failed_responses", _OUTCOME)
-        self.landed_rows = self._by_file_year(
-            "landed_rows", f"response_id bigint, line_no int, {_FILE}, {schema.EXTRACT}"
+        self.request_log = table(
+            "request_log", "response_id bigint", _FILE, _OUTCOME, "data_lines bigint"
         )
-        self.landing_quarantine = self._plain(
-            "landing_quarantine", f"response_id bigint, line_no int, {_FILE}, {_FAULT}"
-        )
-        self.failure_windows = self._plain(
-            "failure_windows",
-            "window_start timestamp_ntz, n_requests bigint, n_failed bigint, "
-            "n_unavailable bigint, outage boolean",
+        self.raw_lines = table("raw_lines", schema.RAW_LINES, **_BY_FILE_YEAR)
+        self.raw_quarantine = table("raw_quarantine", "line_id bigint", _FILE, _FAULT)
+        self.merge_log = table("merge_log", "disease string, last_line_id bigint")
+        self.bronze_rows = table(
+            "bronze_rows",
+            schema.BRONZE_ROWS,
+            "written_at timestamp_ntz, last_action string, ano int",
+            optional=["written_at", "last_action"],
+            **_BY_WEEK_YEAR,
         )
 
-        self.raw_lines = self._by_file_year("raw_lines", schema.RAW_LINES)
-        self.raw_quarantine = self._plain("raw_quarantine", _FAULTY_LINE)
-        self.compaction_quarantine = self._plain("compaction_quarantine", _FAULTY_LINE)
-        self.compacted_rows = self._by_file_year(
-            "compacted_rows", f"line_id bigint, {_FILE}, {schema.EXTRACT}"
+        # Fetching and landing as separate steps.
+        body_line = f"response_id bigint, line_no int, {_FILE}"
+        self.api_responses = table("api_responses", schema.API_RESPONSES)
+        self.failed_responses = table("failed_responses", "response_id bigint", _FILE, _OUTCOME)
+        self.landed_rows = table("landed_rows", body_line, schema.EXTRACT, **_BY_FILE_YEAR)
+        self.landing_quarantine = table("landing_quarantine", body_line, _FAULT)
+        self.year_marks = table(
+            "year_marks",
+            "cod_municipio string, disease string, ano int, n_requests bigint, n_successes bigint",
+            "requested_through int, observed_through int, last_success_at timestamp_ntz",
         )
 
-        self.staged_rows = self._plain(
-            "staged_rows", f"{schema.STAGED_ROWS}, superseded_at timestamp_ntz"
+        # Typed rows that are delivered in batches.
+        self.staged_rows = table(
+            "staged_rows",
+            schema.STAGED_ROWS,
+            "superseded_at timestamp_ntz",
+            optional=["superseded_at"],
         )
-        self.staged_quarantine = self._plain("staged_quarantine", schema.STAGED_ROWS)
-        self.batch_rows = self._by_week_year(
+        self.staged_quarantine = table("staged_quarantine", schema.STAGED_ROWS)
+        self.batch_rows = table(
             "batch_rows",
-            f"{_ROW}, stage_id bigint, batch_no int, first_batch int, n_batches bigint",
+            "disease string",
+            schema.EXTRACT,
+            "stage_id bigint, batch_no int, first_batch int, n_batches bigint, ano int",
+            **_BY_WEEK_YEAR,
         )
         self.batch_log = f"{self.root}/batch_log"
 
-        self.bronze_rows = self._by_week_year("bronze_rows", schema.BRONZE_ROWS)
-        self.merge_log = self._plain("merge_log", "disease string, last_line_id bigint")
-        self.bronze_quarantine = self._plain(
-            "bronze_quarantine", f"{schema.BRONZE_ROWS}, reason string, kept_row_id bigint"
+        # Maintenance and publishing.
+        self.compacted_rows = table(
+            "compacted_rows", "line_id bigint", _FILE, schema.EXTRACT, **_BY_FILE_YEAR
         )
-        self.streamed_rows = self._by_week_year("streamed_rows", f"{_ROW}, line_id bigint")
-
-        self.clean_weeks = self._plain(
+        self.compaction_quarantine = table("compaction_quarantine", "line_id bigint", _FILE, _FAULT)
+        self.bronze_quarantine = table(
+            "bronze_quarantine", schema.BRONZE_ROWS, "reason string, kept_row_id bigint"
+        )
+        self.clean_weeks = table(
             "clean_weeks",
-            f"{_SERIES}, data_ini_se date, se int, cod_uf int, uf string, municipio string, "
+            _SERIES,
+            "data_ini_se date, se int, cod_uf int, uf string, municipio string",
             "casos int, casos_est float, nivel int, pop float, versao_modelo date",
         )
-        self.counted_rows = self._by_week_year(
+
+        # The results of the streams, and what they remember between deliveries.
+        self.streamed_rows = table(
+            "streamed_rows",
+            "disease string",
+            schema.EXTRACT,
+            "line_id bigint, ano int",
+            **_BY_WEEK_YEAR,
+        )
+        self.failure_windows = table(
+            "failure_windows",
+            "window_start timestamp_ntz",
+            "n_requests bigint, n_failed bigint, n_unavailable bigint, outage boolean",
+        )
+        self.counted_rows = table(
             "counted_rows",
-            "disease string, id bigint, versao_modelo date, stage_id bigint, data_ini_se date, "
-            "se int, casos int, nivel int",
+            "disease string, id bigint, versao_modelo date, stage_id bigint",
+            "data_ini_se date, se int, casos int, nivel int, ano int",
+            **_BY_WEEK_YEAR,
         )
-        self.weekly_totals = self._plain(
+        self.weekly_totals = table(
             "weekly_totals", "disease string, se int, n_ids bigint, casos bigint, n_alert bigint"
         )
-        self.alert_levels = self._plain(
+        self.alert_levels = table(
             "alert_levels",
-            f"{_SERIES}, data_ini_se date, versao_modelo date, stage_id bigint, nivel int",
+            _SERIES,
+            "data_ini_se date, versao_modelo date, stage_id bigint, nivel int",
         )
-        self.alert_notices = self._plain(
+        self.alert_notices = table(
             "alert_notices",
-            f"stage_id bigint, {_SERIES}, municipio string, data_ini_se date, "
-            "previous_nivel int, nivel int",
+            "stage_id bigint",
+            _SERIES,
+            "municipio string, data_ini_se date, previous_nivel int, nivel int",
         )
 
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
-        return {n: t for n, t in vars(self).items() if isinstance(t, Table) and t.exists()}
+        defined = {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+        return {name: table for name, table in defined.items() if table.exists()}
 
     def create_views(self) -> None:
         """Make the current version of every table available to `spark.sql` under its name.
@@ -114,15 +143,3 @@ class Lake:
         for disease in schema.DISEASES:
             rows = bronze.where(bronze.disease == disease).select(*schema.FIELDS)
             rows.createOrReplaceTempView(f"bronze_{disease}")
-
-    def _plain(self, name: str, columns: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", columns)
-
-    def _by_file_year(self, name: str, columns: str) -> Table:
-        """A table divided by disease and by the year that the extract was requested for."""
-        return Table(self.spark, f"{self.root}/{name}", columns, _BY_DISEASE_AND_YEAR)
-
-    def _by_week_year(self, name: str, columns: str) -> Table:
-        """A table divided by disease and by the year in which a row's week starts, 0 if unknown."""
-        root = f"{self.root}/{name}"
-        return Table(self.spark, root, f"{columns}, ano int", _BY_DISEASE_AND_YEAR, _YEAR_OF_WEEK)

@@ -35,7 +35,17 @@ _DECODED = "url_decode(trim(LEADING '~' FROM {0}))"
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table. Number 0 stands for a table that does not exist."""
+    """One committed state of a table.
+
+    Attributes:
+        number: Counts the commits. 0 stands for a table that does not exist.
+        committed_at: The time of the commit in ISO format.
+        folders: The folders with the rows, relative to the table's root.
+        adopted_path: Parquet data elsewhere that the table started from and still includes.
+        replaced_in_adopted: The partitions of that data which have been rewritten since.
+        last_delivery: The label of the last stream delivery that was written.
+        oldest_kept: The number of the oldest version that retention has kept.
+    """
 
     number: int = 0
     committed_at: str = ""
@@ -50,7 +60,8 @@ class Version:
 class Table:
     """A table at `root` with a fixed schema, optionally divided into partition folders.
 
-    `derived` maps columns of the schema to the SQL expressions that compute them on every write.
+    A write takes the schema's columns by name, casts them and ignores any others. `derived` maps
+    columns to the SQL that computes them on every write; `optional` ones are null unless given.
     """
 
     spark: SparkSession
@@ -58,6 +69,7 @@ class Table:
     schema: str
     partition_by: Sequence[str] = ()
     derived: dict[str, str] = field(default_factory=dict)
+    optional: Sequence[str] = ()
 
     def current(self) -> Version:
         """The latest committed version."""
@@ -217,8 +229,9 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
         encoded = {name: _ENCODED.format(name) for name in self._text_partitions}
-        writer = self._project(rows, self.derived | encoded).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/data/{write}")
+        absent = {name: "NULL" for name in self.optional if name not in rows.columns}
+        typed = self._project(rows, self.derived | encoded | absent)
+        typed.write.partitionBy(*self.partition_by).parquet(f"{self.root}/data/{write}")
         return self._written(write)
 
     def _rows(self, version: Version) -> DataFrame:

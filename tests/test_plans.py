@@ -5,9 +5,11 @@ import re
 
 import pytest
 
-from arbolake.queries import bronze, collection, raw, surveillance
-from tests.support import plan_of
+from arbolake.operators.joins import BROADCAST_BYTES_SETTING
+from arbolake.queries import bronze, collection, raw, raw_sql, surveillance
+from tests.support import assert_matches_sql, plan_of, session_settings
 
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python")
 
 
@@ -44,6 +46,14 @@ def test_only_the_needed_columns_and_years_are_read(spark, sample_snapshot):
     assert "GreaterThanOrEqual(se,202200)" in plan
 
 
+def test_too_many_headers_to_broadcast_do_not_shuffle_the_bulk(spark, sample_snapshot):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000", AUTO_BROADCAST: "0"}):
+        scanned = raw.raw_scan(spark, sample_snapshot)
+        plan = plan_of(scanned)
+        assert_matches_sql(scanned, sample_snapshot, raw_sql.TYPED_LINES)
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin", "SortMergeJoin"]
+
+
 def test_each_line_is_parsed_once(spark, sample_snapshot):
     assert plan_of(raw.raw_scan(spark, sample_snapshot)).count("from_csv(") == 1
 

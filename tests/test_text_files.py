@@ -38,7 +38,9 @@ def test_an_import_keeps_the_order_of_a_file_that_many_tasks_read(spark, lake, t
     assert set(rows_of(imported, "disease", "cod_municipio")) == {("febre +% é", "31-x")}
 
     write_file(folder, "zika", "3100104", 2025, [HEADER])
-    assert rows_of(import_raw_folder(lake, str(folder)), "disease", "line") == [("zika", HEADER)]
+    write_file(folder, "febre +% é", "31-x", 2026, [*lines, "appended"])
+    added = rows_of(import_raw_folder(lake, str(folder)), "disease", "line")
+    assert added == [("febre +% é", "appended"), ("zika", HEADER)]
 
 
 def test_sheet_columns_are_found_by_heading(spark, tmp_path, huge_data_paths):
