@@ -101,8 +101,8 @@ def import_raw(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Upsert raw files into bronze."""
-    rewritten = FILE_SELECTIONS[options.files](Lake(spark, options.lake), _run(options))
-    print(f"rewrote {rewritten}" if rewritten else "nothing to ingest")
+    touched = FILE_SELECTIONS[options.files](Lake(spark, options.lake), _run(options))
+    print(f"merged into {touched}" if touched else "nothing to ingest")
 
 
 def dry_run(spark: SparkSession, options: Namespace) -> None:

@@ -25,12 +25,17 @@ def advance_checkpoints(table: Table, answers: DataFrame, at: datetime) -> DataF
     return merged
 
 
-def record_checkpoint_history(lake: Lake, now: datetime) -> None:
-    """Add the checkpoint changes that the history lacks, and prune it in the same write."""
+def record_checkpoint_history(lake: Lake, before: DataFrame, now: datetime) -> None:
+    """Add the checkpoint versions that the history lacks, and prune it in the same write.
+
+    `before` holds the checkpoints that a run found. They may have been imported or set by a
+    stream, and are recorded too, so that the run can always be undone.
+    """
     table = lake.checkpoint_history
     logged = table.read()
-    current = lake.checkpoints.read().withColumnRenamed(CHANGED_AT, "committed_at")
-    changes = absent_from(current.dropna(subset="committed_at"), logged, [*PAIR, "committed_at"])
+    seen = before.union(lake.checkpoints.read()).dropna(subset=CHANGED_AT).distinct()
+    versions = seen.withColumnRenamed(CHANGED_AT, "committed_at")
+    changes = absent_from(versions, logged, [*PAIR, "committed_at"])
     kept = _retained(logged.unionByName(changes, allowMissingColumns=True), now)
     table.overwrite(table.numbered(kept, "version_id"), now)
     table.expire(now)

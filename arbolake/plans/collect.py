@@ -28,9 +28,10 @@ def collect(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -
     end, checkpoint versions that have outlived the retention period are dropped.
     """
     lake.checkpoints.create_if_absent(run.time)
-    outcomes = download(lake, _planned(lake, municipalities, run), service, run.time)
+    before = lake.checkpoints.read()
+    outcomes = download(lake, _planned(municipalities, before, run), service, run.time)
     advance_checkpoints(lake.checkpoints, outcomes, run.time)
-    record_checkpoint_history(lake, run.time)
+    record_checkpoint_history(lake, before, run.time)
     lake.checkpoints.expire(run.time)
     return outcomes
 
@@ -53,8 +54,8 @@ def download(lake: Lake, requests: DataFrame, service: Service, at: datetime) ->
 
 def fetch(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -> DataFrame:
     """Send the planned requests and only log the answers, for landing or for the streams."""
-    answers = _answered(_planned(lake, municipalities, run), service, run.time)
-    return _append_to_log(lake.api_responses, answers, run.time)
+    requests = _planned(municipalities, lake.checkpoints.read(), run)
+    return _append_to_log(lake.api_responses, _answered(requests, service, run.time), run.time)
 
 
 def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -63,13 +64,13 @@ def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = Non
     Lines are stored as rows, so a body without a final line break cannot run into the next one.
     `bodies` is read several times and should be stored. Returns the appended lines.
     """
-    stored = raw_lines.read(raw_lines.partitions_of(bodies))
+    stored = raw_lines.read_partitions_of(bodies)
     return raw_lines.append(raw_lines.numbered(lines_to_append(bodies, stored), "line_id"), at)
 
 
-def _planned(lake: Lake, municipalities: DataFrame, run: Run) -> DataFrame:
+def _planned(municipalities: DataFrame, checkpoints: DataFrame, run: Run) -> DataFrame:
     pairs = state_pairs(municipalities, run.state, run.diseases)
-    return plan_requests(pairs, lake.checkpoints.read(), run.period)
+    return plan_requests(pairs, checkpoints, run.period)
 
 
 def _answered(requests: DataFrame, service: Service, at: datetime) -> DataFrame:

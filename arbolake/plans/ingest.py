@@ -14,12 +14,12 @@ from arbolake.quality.ingest import ingest_counts
 from arbolake.run import Run
 from arbolake.schema import RAW_FILE, ROW_KEY
 from arbolake.sources.lake import Lake
+from arbolake.sources.partitions import Partition
 from arbolake.sources.scratch import materialized
-from arbolake.sources.table import Partition
 
 
 def ingest(lake: Lake, run: Run) -> list[Partition]:
-    """Upsert the rows of the due raw files into bronze, and return the rewritten partitions.
+    """Upsert the rows of the due raw files into bronze, and return the touched partitions.
 
     Lines are read leniently, but those without an id go to `lake.raw_quarantine`, each once. All
     diseases are merged in one pass and one commit, and a disease without updates is not written.
@@ -28,16 +28,16 @@ def ingest(lake: Lake, run: Run) -> list[Partition]:
     checkpoints = lake.checkpoints.read()
     incoming = _lines_of(lake, due.due_files(checkpoints, run.period, run.diseases))
     wanted = due.drop_held_rows(incoming, "line_id", checkpoints, run.period)
-    rewritten = _upsert_lines(lake, wanted, run.time)
+    touched = _upsert_lines(lake, wanted, run.time)
     lake.bronze_rows.expire(run.time)
-    return rewritten
+    return touched
 
 
 def dry_run(lake: Lake, run: Run) -> DataFrame:
     """Per disease, what `ingest` would read, drop, update and insert. The lake stays as it is."""
     checkpoints = lake.checkpoints.read()
     files = due.due_files(checkpoints, run.period, run.diseases)
-    raw = lake.raw_lines.read(lake.raw_lines.partitions_of(files))
+    raw = lake.raw_lines.read_partitions_of(files)
     return ingest_counts(raw, checkpoints, lake.bronze_rows.read(), run)
 
 
@@ -50,11 +50,11 @@ def catch_up(lake: Lake, run: Run) -> list[Partition]:
     """
     grown = _unmerged_lines(lake, run).groupBy(*RAW_FILE).agg(F.max("line_id").alias("line_id"))
     with materialized(grown) as files:
-        rewritten = _upsert_lines(lake, _lines_of(lake, files), run.time)
+        touched = _upsert_lines(lake, _lines_of(lake, files), run.time)
         reached = files.groupBy("disease").agg(F.max("line_id").alias("last_line_id"))
         lake.merge_log.append(reached, run.time)
     lake.bronze_rows.expire(run.time)
-    return rewritten
+    return touched
 
 
 def backfill(lake: Lake, at: datetime | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def recover_glued_rows(lake: Lake, at: datetime | None = None) -> DataFrame:
 
 
 def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) -> list[Partition]:
-    """Upsert the newest staged row of each id into bronze, and return the rewritten partitions.
+    """Upsert the newest staged row of each id into bronze, and return the touched partitions.
 
     Rows without an id go to `lake.staged_quarantine`, each once.
     """
@@ -102,7 +102,7 @@ def _unmerged_lines(lake: Lake, run: Run) -> DataFrame:
 
 def _lines_of(lake: Lake, files: DataFrame) -> DataFrame:
     """The files' data lines with their merge key. Partitions without such a file are not read."""
-    stored = lake.raw_lines.read(lake.raw_lines.partitions_of(files))
+    stored = lake.raw_lines.read_partitions_of(files)
     return lines.with_merge_key(lines.data_lines_of(stored, lines.find_files(stored, files)))
 
 

@@ -54,10 +54,10 @@ def repair_bronze_keys(lake: Lake, at: datetime | None = None) -> DataFrame:
         with materialized(newest_per_id(contested, "row_id")) as survivors:
             removed = materialize(_losers(rows, survivors))
     append_new(lake.bronze_quarantine, removed, ["row_id"], at)
-    touched = bronze.partitions_of(removed)
+    touched = bronze.partitions.of(removed)
     if touched:
         kept = lookup(bronze.read(touched), removed.select("row_id"), ["row_id"], "left_anti")
-        bronze.overwrite_partitions(kept, touched, at)
+        bronze.replace_partitions(touched, kept, at)
     return removed
 
 

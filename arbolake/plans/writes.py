@@ -10,7 +10,8 @@ from arbolake.functions.periods import utc_now
 from arbolake.operators.joins import absent_from, lookup
 from arbolake.operators.merge import MergeRule, upsert
 from arbolake.schema import FIELDS, ROW_KEY
-from arbolake.sources.table import Partition, Table
+from arbolake.sources.partitions import Partition
+from arbolake.sources.table import Table
 
 # A run that is repeated finds its own inserts, which stay inserts.
 _REPLACE_FIELDS = MergeRule(
@@ -29,21 +30,20 @@ def append_new(
 def merge_into(
     table: Table, source: DataFrame, rule: MergeRule, at: datetime | None = None
 ) -> list[Partition]:
-    """Upsert by disease and id in one commit, and return the partitions that were rewritten.
+    """Upsert by disease and id in one commit, and return the partitions that it touched.
 
-    Those are the partitions that the source's keys come from or go to; of all others only the keys
-    are read. An absent table is created, and an empty source writes nothing. `source` has one row
-    per key and should be stored.
+    Only the partitions that hold one of the source's keys are rewritten. Of all others just the
+    keys are read, and new rows are added beside their files. An absent table is created, and an
+    empty source commits nothing. `source` has one row per key and should be stored.
     """
-    source = table.with_derived(source)
-    if not table.exists():
-        return table.partitions_of(table.append(source, at))
-    matched = lookup(table.read(), source.select(*ROW_KEY), ROW_KEY, "left_semi", rule.row_number)
-    touched = table.partitions_of(source, matched)
-    if touched:
-        merged = upsert(table.read(touched), source, ROW_KEY, rule)
-        table.overwrite_partitions(merged, touched, at)
-    return touched
+    rows, matched_in = table.with_derived(source), []
+    if table.exists():
+        keys = source.select(*ROW_KEY)
+        matched = lookup(table.read(), keys, ROW_KEY, "left_semi", salt=rule.row_number)
+        matched_in = table.partitions.of(matched)
+    if matched_in:
+        rows = upsert(table.read(matched_in), rows, ROW_KEY, rule)
+    return table.replace_partitions(matched_in, rows, at)
 
 
 def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:

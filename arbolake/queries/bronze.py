@@ -106,14 +106,14 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze's folders by disease and year before and after an upsert, and which were rewritten."""
+    """Bronze's folders by disease and year before and after an upsert, and which it touched."""
     snapshot = Snapshot(spark, folder)
     lake, place = snapshot.new_lake(), ["disease", "ano"]
     before = lake.bronze_rows.overwrite(snapshot.read("bronze_rows"), snapshot.run.time)
-    rewritten = ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
+    touched = ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
     after = lake.bronze_rows.read().selectExpr(*place, "1 AS rows_after", "casos AS casos_after")
     counts = tally(place, before.selectExpr(*place, "1 AS rows_before"), after)
-    return counts.withColumn("touched", lake.bronze_rows.in_partitions(rewritten))
+    return counts.withColumn("touched", lake.bronze_rows.partitions.among(touched))
 
 
 def batch_log_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,19 +14,18 @@ class Folder:
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists in this folder."""
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._matches(pattern))
-
     def find(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder."""
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matches(pattern))
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        paths = (status.getPath().toString() for status in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read(self, name: str) -> str:
+        """The text of a file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,9 +47,6 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
 
 class TemporaryFolder(Folder):
     """A new folder under `parent` with a name of its own, removed when the `with` block ends."""

@@ -8,30 +8,23 @@ A table takes one writer at a time.
 
 import json
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from functools import cached_property, reduce
-from urllib.parse import unquote, unquote_plus
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from arbolake.functions.periods import RETENTION, utc_now
 from arbolake.sources.files import Folder
+from arbolake.sources.partitions import Partition, Partitioning
 
 logger = logging.getLogger(__name__)
 
-Partition = tuple
-
-# Texts are URL-encoded in folder names. The two that Spark would read back as null get a mark
-# that the encoding never yields.
-_ENCODED = "IF({0} IN ('', '__HIVE_DEFAULT_PARTITION__'), '~' || {0}, url_encode({0}))"
-_DECODED = "url_decode(trim(LEADING '~' FROM {0}))"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -55,13 +48,25 @@ class Version:
     last_delivery: str | None = None
     oldest_kept: int = 1
 
+    @property
+    def time(self) -> datetime:
+        return datetime.fromisoformat(self.committed_at)
+
+    def holds(self, delivery: str | None) -> bool:
+        """Whether the delivery is the one that was written last."""
+        return delivery is not None and delivery == self.last_delivery
+
 
 @dataclass
 class Table:
-    """A table at `root` with a fixed schema, optionally divided into partition folders.
+    """A table with a fixed schema. A write takes its columns by name and ignores any others.
 
-    A write takes the schema's columns by name, casts them and ignores any others. `derived` maps
-    columns to the SQL that computes them on every write; `optional` ones are null unless given.
+    Attributes:
+        root: The table's folder.
+        schema: Its columns as DDL.
+        partition_by: The columns by which it is divided into folders.
+        derived: For columns that every write computes from the others, their SQL.
+        optional: The columns that are null unless a write brings them.
     """
 
     spark: SparkSession
@@ -71,55 +76,44 @@ class Table:
     derived: dict[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
 
-    def current(self) -> Version:
-        """The latest committed version."""
-        return self._version(self._folder.count("versions/*.json"))
+    @cached_property
+    def partitions(self) -> Partitioning:
+        texts = [name for name in self.partition_by if self._types[name] == "string"]
+        return Partitioning(tuple(self.partition_by), tuple(texts))
+
+    # Reading
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return self.current().number > 0
+        return self._has_version(1)
 
-    def history(self) -> list[Version]:
-        """The versions that retention has kept, oldest first."""
-        head = self.current()
-        return [self._version(number) for number in range(head.oldest_kept, head.number + 1)]
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. An absent table reads as empty.
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. An absent table reads as empty."""
+        The result stays the same when the table is written to later.
+        """
         rows = self._rows(self.current())
-        return rows if partitions is None else rows.where(self.in_partitions(partitions))
+        return rows if partitions is None else rows.where(self.partitions.among(partitions))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that `rows` would lie in."""
+        return self.read(self.partitions.of(rows) if self.exists() else None)
 
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows as they stood at an earlier moment."""
-        versions = self._committed(lambda committed_at: committed_at <= moment)
+        versions = [version for version in self.history() if version.time <= moment]
         if not versions:
             raise LookupError(f"{self.root} keeps no version as old as {moment}")
         return self._rows(versions[-1])
 
+    # Preparing rows
+
     def with_derived(self, rows: DataFrame) -> DataFrame:
         """`rows` with the columns that this table computes for them."""
         for name, expression in self.derived.items():
             rows = rows.withColumn(name, F.expr(expression))
         return rows
 
-    def partitions_of(self, *frames: DataFrame) -> list[Partition]:
-        """The distinct values that the frames hold in the partition columns: one per folder."""
-        places = reduce(DataFrame.union, [rows.select(*self.partition_by) for rows in frames])
-        return sorted(map(tuple, places.distinct().collect()))
-
-    def in_partitions(self, partitions: Iterable[Partition]) -> Column:
-        """Whether a row lies in one of the partitions. As a filter it skips all other folders."""
-        last_values = defaultdict(list)
-        for *leading, last in partitions:
-            last_values[tuple(leading)].append(last)
-        selected = F.lit(False)
-        for leading, values in last_values.items():
-            matches = F.col(self.partition_by[-1]).isin(values)
-            for name, value in zip(self.partition_by, leading):
-                matches &= F.col(name) == value
-            selected |= matches
-        return selected
-
     def numbered(self, rows: DataFrame, column: str) -> DataFrame:
         """Where `rows` lack a value in a numbering column, give them one above all stored ones.
 
@@ -130,6 +124,8 @@ class Table:
         given = F.col(column) if column in rows.columns else F.lit(None)
         return rows.withColumn(column, F.coalesce(given, fresh))
 
+    # Writing
+
     def create_if_absent(self, at: datetime | None = None) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -144,7 +140,7 @@ class Table:
     ) -> DataFrame:
         """Add rows and return them as stored. A repeat of the last `delivery` adds nothing."""
         head = self.current()
-        added = [] if _repeats(head, delivery) else self._write(rows)
+        added = [] if head.holds(delivery) else self._write(rows)
         if added:
             self.commit(replace(head, folders=[*head.folders, *added]), at, delivery)
         return self._rows(Version(folders=added))
@@ -154,34 +150,25 @@ class Table:
     ) -> DataFrame:
         """Replace all rows and return the table. A repeat of the last `delivery` does nothing."""
         head = self.current()
-        if not _repeats(head, delivery):
+        if not head.holds(delivery):
             emptied = replace(head, adopted_path=None, replaced_in_adopted=())
             self.commit(replace(emptied, folders=self._write(rows)), at, delivery)
         return self.read()
 
-    def overwrite_partitions(
-        self, rows: DataFrame, partitions: Sequence[Partition], at: datetime | None = None
-    ) -> None:
-        """Replace the named partitions by `rows`, even with nothing. Others keep their files."""
-        head = self.current()
-        names = {tuple(map(str, partition)) for partition in partitions}
-        kept = [folder for folder in head.folders if _partition_in(folder) not in names]
-        changed = replace(head, folders=kept + self._write(rows))
-        if head.adopted_path:
-            hidden = {*map(tuple, head.replaced_in_adopted), *partitions}
-            changed = replace(changed, replaced_in_adopted=sorted(hidden))
-        self.commit(changed, at)
+    def replace_partitions(
+        self, partitions: Sequence[Partition], rows: DataFrame, at: datetime | None = None
+    ) -> list[Partition]:
+        """Empty the named partitions and add `rows`, which may lie in any, in one commit.
 
-    def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
-        """Drop the versions that were superseded longer ago than the retention period."""
-        old = self._committed(lambda committed_at: committed_at < now - retention)
-        if len(old) > 1:
-            self.commit(replace(self.current(), oldest_kept=old[-1].number), now)
-
-    def reclaimable(self) -> list[str]:
-        """Data folders that no kept version needs: expired ones and those of unfinished writes."""
-        needed = {folder for version in self.history() for folder in version.folders}
-        return [f"{self.root}/{name}" for name in self._written("write=*") if name not in needed]
+        All other partitions keep their files. Returns the partitions that lost or gained rows.
+        """
+        head, added = self.current(), self._write(rows)
+        if not partitions and not added:
+            return []
+        kept = [name for name in head.folders if self.partitions.of_folder(name) not in partitions]
+        hidden = {*map(tuple, head.replaced_in_adopted), *partitions} if head.adopted_path else ()
+        self.commit(replace(head, folders=kept + added, replaced_in_adopted=sorted(hidden)), at)
+        return sorted({*partitions, *map(self.partitions.of_folder, added)})
 
     def commit(self, changed: Version, at: datetime | None, delivery: str | None = None) -> None:
         """Publish `changed` as the successor of the version that it was derived from."""
@@ -194,43 +181,59 @@ class Table:
         self._folder.publish(_version_file(version.number), json.dumps(asdict(version)))
         logger.info("committed version %d of %s", version.number, self.root)
 
+    # Versions and retention
+
+    def current(self) -> Version:
+        """The latest committed version, found by bisection since a stream commits very many."""
+        free = 1
+        while self._has_version(free):
+            free *= 2
+        free = bisect_left(range(free), True, free // 2 + 1, key=lambda n: not self._has_version(n))
+        return self._version(free - 1) if free > 1 else Version()
+
+    def history(self) -> list[Version]:
+        """The versions that retention has kept, oldest first."""
+        head = self.current()
+        return [self._version(number) for number in range(head.oldest_kept, head.number + 1)]
+
+    def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
+        """Drop the versions that were superseded longer ago than the retention period."""
+        old = [version for version in self.history() if version.time < now - retention]
+        if len(old) > 1:
+            self.commit(replace(self.current(), oldest_kept=old[-1].number), now)
+
+    def reclaimable(self) -> list[str]:
+        """Data folders that no kept version needs: expired ones and those of unfinished writes."""
+        needed = {folder for version in self.history() for folder in version.folders}
+        return [f"{self.root}/{name}" for name in self._written("write=*") if name not in needed]
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
     @cached_property
-    def _columns(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    def _types(self) -> dict[str, str]:
+        return {c.name: c.dataType.simpleString() for c in StructType.fromDDL(self.schema)}
 
-    @property
-    def _text_partitions(self) -> list[str]:
-        return [name for name in self.partition_by if self._columns[name].dataType == StringType()]
+    def _has_version(self, number: int) -> bool:
+        return self._folder.has(_version_file(number))
 
     def _version(self, number: int) -> Version:
-        if number == 0:
-            return Version()
         return Version(**json.loads(self._folder.read(_version_file(number))))
 
-    def _committed(self, in_time: Callable[[datetime], bool]) -> list[Version]:
-        return [v for v in self.history() if in_time(datetime.fromisoformat(v.committed_at))]
-
     def _written(self, write: str) -> list[str]:
         levels = [f"{name}=*" for name in self.partition_by]
         return self._folder.find("/".join(["data", write, *levels]))
 
-    def _project(self, rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
+    def _project(self, rows: DataFrame, sql: dict[str, str]) -> DataFrame:
         return rows.selectExpr(
-            *[
-                f"CAST({expressions.get(c.name, c.name)} AS {c.dataType.simpleString()}) {c.name}"
-                for c in self._columns
-            ]
+            *[f"CAST({sql.get(name, name)} AS {kind}) {name}" for name, kind in self._types.items()]
         )
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        encoded = {name: _ENCODED.format(name) for name in self._text_partitions}
         absent = {name: "NULL" for name in self.optional if name not in rows.columns}
-        typed = self._project(rows, self.derived | encoded | absent)
+        typed = self._project(rows, self.derived | self.partitions.encoders() | absent)
         typed.write.partitionBy(*self.partition_by).parquet(f"{self.root}/data/{write}")
         return self._written(write)
 
@@ -239,26 +242,16 @@ class Table:
         if version.folders:
             reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
             stored = reader.parquet(*[f"{self.root}/{folder}" for folder in version.folders])
-            decoded = {name: _DECODED.format(name) for name in self._text_partitions}
-            parts.append(self._project(stored, decoded))
+            parts.append(self._project(stored, self.partitions.decoders()))
         if version.adopted_path:
             adopted = self.spark.read.schema(self.schema).parquet(version.adopted_path)
-            replaced = self.in_partitions(version.replaced_in_adopted)
+            replaced = self.partitions.among(version.replaced_in_adopted)
             parts.append(self.with_derived(adopted).where(~replaced))
         if not parts:
-            return self.spark.createDataFrame([], self._columns).limit(0)
+            # The limit tells the optimizer that there are no rows, so that it drops joins to them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
-
-
-def _repeats(head: Version, delivery: str | None) -> bool:
-    return delivery is not None and delivery == head.last_delivery
-
-
-def _partition_in(folder: str) -> tuple[str, ...]:
-    """The partition values, as text, in a name like `data/write=w1/disease=zika/ano=2026`."""
-    values = [unquote(level.split("=", 1)[1]) for level in folder.split("/")[2:]]
-    return tuple(unquote_plus(value.lstrip("~")) for value in values)

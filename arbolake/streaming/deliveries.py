@@ -47,5 +47,6 @@ def replay(
         for above, up_to in zip([None, *cuts], [*cuts, None]):
             delivery = rows if above is None else rows.where(F.col(arrival) > above)
             delivery = delivery if up_to is None else delivery.where(F.col(arrival) <= up_to)
-            delivery.write.mode("append").parquet(inbox)
+            # Its rows lie in a few of the table's files, and would keep only a few tasks busy.
+            delivery.hint("rebalance").write.mode("append").parquet(inbox)
             drain(job(read_inbox(spark, inbox, rows.schema)))

@@ -42,7 +42,7 @@ def test_from_an_empty_lake_to_a_complete_history(spark, lake, run, sheet, tmp_p
     assert stored_weeks() == [202621, 202623]
 
     run("refetch", *service("gap", 2026, 22, 22, 202622))
-    assert "rewrote [('dengue', 2026)]" in run("ingest", "--files", "unmerged")
+    assert "merged into [('dengue', 2026)]" in run("ingest", "--files", "unmerged")
     assert stored_weeks() == [202621, 202622, 202623]
 
     run("retry", *service("retried", 2025, 1, 53, 202510))

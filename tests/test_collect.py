@@ -131,6 +131,14 @@ def test_weekly_runs_keep_240_hours_of_checkpoint_history(spark, lake, municipal
     assert mark_of(lake) == (2026, 21, NOW - timedelta(weeks=2))
 
 
+def test_the_first_run_on_imported_checkpoints_can_be_undone(spark, lake, municipalities):
+    imported = (2026, 22, NOW - timedelta(weeks=30))
+    fill(lake.checkpoints, [(CODE, "dengue", *imported)])
+    collect(lake, municipalities, recorded(spark, response(1, CODE, 2026, 23, 23, "a")), RUN)
+    undone = restore_checkpoints(lake, NOW - timedelta(hours=1), NOW)
+    assert (rows_of(undone, "action"), mark_of(lake)) == ([("revert",)], imported)
+
+
 def answer_without_network(address, timeout):
     """Stands in for `urlopen`: refuses one year, drops another and echoes the other requests."""
     year = dict(parse_qsl(urlsplit(address).query))["ey_start"]

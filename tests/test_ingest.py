@@ -155,6 +155,15 @@ def test_a_row_that_moves_to_another_year_leaves_no_copy(spark, lake):
     assert rows_of(lake.staged_quarantine.read(), "se") == [(202511,)]
 
 
+def test_new_ids_are_added_without_rewriting_their_partition(spark, lake):
+    fill(lake.bronze_rows, [week_row(DUE, 202601, row_id=1)])
+    before = files_of(lake.bronze_rows, "ano=2026")
+    assert ingest.upsert_staged(lake, staged(spark, week_row(DUE, 202602))) == [("dengue", 2026)]
+    assert before < files_of(lake.bronze_rows, "ano=2026")
+    stored = rows_of(lake.bronze_rows.read(), "se", "last_action")
+    assert stored == [(202601, None), (202602, "insert")]
+
+
 def test_batches_are_merged_once_and_the_last_wins(spark, lake):
     log, target = BatchLog(spark, lake.batch_log), lake.batch_rows
     rows = [

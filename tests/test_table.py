@@ -43,7 +43,7 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
     fill(table, ROWS)
     untouched = {path for path in table.read().inputFiles() if "ano=2025" in path}
     replacement = frame(spark, COLUMNS, [(4, "dengue", 2026)])
-    table.overwrite_partitions(replacement, [("dengue", 2026), ("zika", 2026)])
+    table.replace_partitions([("dengue", 2026), ("zika", 2026)], replacement)
     assert rows_of(table.read()) == [ROWS[0], (4, "dengue", 2026)]
     assert untouched and untouched < set(table.read().inputFiles())
 
@@ -60,7 +60,7 @@ def test_any_text_can_name_a_partition(spark, table):
     rows = [(number, name, -1) for number, name in enumerate(names)]
     fill(table, rows)
     assert rows_of(table.read()) == rows
-    table.overwrite_partitions(frame(spark, COLUMNS, []), [(n, -1) for n in names if n != "7"])
+    table.replace_partitions([(n, -1) for n in names if n != "7"], frame(spark, COLUMNS, []))
     assert rows_of(table.read()) == [(4, "7", -1)]
 
 
@@ -68,8 +68,8 @@ def test_adopted_data_is_hidden_but_never_changed(spark, table, tmp_path):
     original = str(tmp_path / "original")
     frame(spark, COLUMNS, ROWS).write.parquet(original)
     table.adopt(original)
-    table.overwrite_partitions(frame(spark, COLUMNS, [(4, "zika", 2026)]), [("zika", 2026)])
-    table.overwrite_partitions(frame(spark, COLUMNS, []), [("dengue", 2025)])
+    table.replace_partitions([("zika", 2026)], frame(spark, COLUMNS, [(4, "zika", 2026)]))
+    table.replace_partitions([("dengue", 2025)], frame(spark, COLUMNS, []))
     assert rows_of(table.read()) == [ROWS[1], (4, "zika", 2026)]
     assert rows_of(spark.read.parquet(original)) == ROWS
 
@@ -89,6 +89,12 @@ def test_a_repeated_delivery_is_written_once(spark, table):
     assert table.read().count() == 2 * len(ROWS)
 
 
+def test_the_latest_of_any_number_of_versions_is_found(table):
+    for number in range(20):
+        assert table.current().number == number
+        table.commit(table.current(), NOW)
+
+
 def test_of_two_writers_the_slower_fails(table):
     fill(table, ROWS)
     seen_by_both = table.current()
