@@ -127,6 +127,7 @@ def cluster_seasons(bronze: DataFrame) -> DataFrame:
         # Unlike the default solver, this one copes with fewer different shapes than types.
         learner = KMeans(k=SEASON_TYPES, predictionCol="cluster_no", seed=0, tol=1e-3, solver="row")
         typed = learner.fit(shapes).transform(shapes)
+    # One row per season type, so it can be broadcast.
     means = typed.groupBy("cluster_no").agg(*[F.avg(n).alias(f"mean_{n}") for n in shares])
     distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in shares)
     return typed.join(F.broadcast(means), "cluster_no").selectExpr(

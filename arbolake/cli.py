@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _lake(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the tables")
-    parser.add_argument("--run-time", type=_utc_time, default=utc_now(), help="default: now")
+    parser.add_argument("--run-time", type=_utc_time, default=utc_now(), help="UTC; default: now")
 
 
 def _scope(parser: argparse.ArgumentParser) -> None:
@@ -74,7 +74,9 @@ def _scope(parser: argparse.ArgumentParser) -> None:
 def _state(parser: argparse.ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group()
     choice.add_argument("--state", type=int, help="code of the state; default: %(default)s")
-    choice.add_argument("--all-states", dest="state", action="store_const", const=None)
+    choice.add_argument(
+        "--all-states", dest="state", action="store_const", const=None, help="collect every state"
+    )
 
 
 def _sheet(parser: argparse.ArgumentParser) -> None:
@@ -86,7 +88,12 @@ def _service(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="address of the extract service")
     source.add_argument("--responses", help="a Parquet response log to replay instead")
-    parser.add_argument("--connections", type=int, default=HttpService.connections)
+    parser.add_argument(
+        "--connections",
+        type=int,
+        default=HttpService.connections,
+        help="how many requests may be under way at once; default: %(default)s",
+    )
 
 
 def _selection(parser: argparse.ArgumentParser) -> None:

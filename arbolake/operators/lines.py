@@ -4,6 +4,8 @@ A raw file is the lines that share a disease, municipality and year, in `line_id
 non-blank line is its header, whatever it says; the other non-blank lines are its data lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +88,13 @@ def with_merge_key(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: csv_text.read_field(name) for name in _MERGE_KEY_FIELDS})
 
 
-def newest_loadable(lines: DataFrame) -> DataFrame:
+def newest_loadable(lines: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Per disease and id, the well-formed line with the latest version, then the last appended.
 
-    Lines compete as text, so only the winners need to be parsed.
+    Lines compete as text, so only the winners need to be parsed. `then_by` breaks further ties.
     """
     keyed = with_merge_key(lines.where(csv_text.loadable()))
-    return newest(keyed, ROW_KEY, ["versao_modelo", "line_id"])
+    return newest(keyed, ROW_KEY, ["versao_modelo", "line_id", *then_by])
 
 
 def scan(lines: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ class MergeRule:
 UPDATE_ALL = MergeRule()
 
 
+def is_newer(arrival: str) -> str:
+    """SQL for `only_if` that keeps the latest version of an id, in whatever order versions come."""
+    return f"(new_versao_modelo, new_{arrival}) > (versao_modelo, {arrival})"
+
+
 def upsert(
     stored: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule = UPDATE_ALL
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading raw files and staged rows into the bronze table."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from arbolake.operators import due, lines
 from arbolake.operators.joins import absent_from
 from arbolake.operators.newest import newest, newest_per_id
 from arbolake.operators.repair import unglue
-from arbolake.plans.writes import append_new, insert_bronze, upsert_bronze
+from arbolake.plans.bronze import insert_bronze, upsert_bronze
+from arbolake.plans.writes import append_new
 from arbolake.quality.ingest import ingest_counts
 from arbolake.run import Run
 from arbolake.schema import RAW_FILE, ROW_KEY
@@ -63,7 +65,7 @@ def backfill(lake: Lake, at: datetime | None = None) -> DataFrame:
     The weekly ingest opens only the file of each checkpoint's year, so the history that a first
     collection fetches reaches bronze this way. Stored rows are never changed.
     """
-    return _insert_missing(lake, lines.data_lines(lake.raw_lines.read()), at)
+    return _insert_missing(lake, lines.newest_loadable(lines.data_lines(lake.raw_lines.read())), at)
 
 
 def recover_glued_rows(lake: Lake, at: datetime | None = None) -> DataFrame:
@@ -71,10 +73,8 @@ def recover_glued_rows(lake: Lake, at: datetime | None = None) -> DataFrame:
 
     A lenient read gets only the first row out of such a line, and a strict read none.
     """
-    pieces = unglue(lines.data_lines(lake.raw_lines.read())).select(
-        F.struct("line_id", "piece_no").alias("line_id"), "disease", F.col("row_text").alias("line")
-    )
-    return _insert_missing(lake, pieces, at)
+    pieces = unglue(lines.data_lines(lake.raw_lines.read())).withColumnRenamed("row_text", "line")
+    return _insert_missing(lake, lines.newest_loadable(pieces, then_by=["piece_no"]), at)
 
 
 def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) -> list[Partition]:
@@ -89,15 +89,14 @@ def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) ->
 
 def _unmerged_lines(lake: Lake, run: Run) -> DataFrame:
     """The lines above their disease's mark. As literals, the marks let Parquet skip old data."""
-    disease = F.col("disease")
-    in_scope = disease.isin(*run.diseases)
-    marks = lake.merge_log.read().where(in_scope).groupBy(disease).max("last_line_id").collect()
-    unmerged = lake.raw_lines.read().where(in_scope)
-    for name, last_line_id in marks:
-        unmerged = unmerged.where((disease != name) | (F.col("line_id") > last_line_id))
-    if marks and len(marks) == len(set(run.diseases)):
-        unmerged = unmerged.where(F.col("line_id") > min(mark for _, mark in marks))
-    return unmerged
+    marks = dict(lake.merge_log.read().groupBy("disease").max("last_line_id").collect())
+    raw = lake.raw_lines.read()
+
+    def unmerged(disease: str) -> DataFrame:
+        stored = raw.where(F.col("disease") == disease)
+        return stored.where(F.col("line_id") > marks[disease]) if disease in marks else stored
+
+    return reduce(DataFrame.union, map(unmerged, run.diseases))
 
 
 def _lines_of(lake: Lake, files: DataFrame) -> DataFrame:
@@ -119,6 +118,6 @@ def _upsert_lines(lake: Lake, incoming: DataFrame, at: datetime) -> list[Partiti
         return upsert_bronze(lake.bronze_rows, rows.where(~keyless), at)
 
 
-def _insert_missing(lake: Lake, candidates: DataFrame, at: datetime | None) -> DataFrame:
-    missing = absent_from(lines.newest_loadable(candidates), lake.bronze_rows.read(), ROW_KEY)
+def _insert_missing(lake: Lake, winners: DataFrame, at: datetime | None) -> DataFrame:
+    missing = absent_from(winners, lake.bronze_rows.read(), ROW_KEY)
     return insert_bronze(lake.bronze_rows, lines.with_checked_fields(missing), at)

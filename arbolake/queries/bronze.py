@@ -12,6 +12,7 @@ from arbolake.plans import drills, ingest, maintenance
 from arbolake.plans.batches import BatchLog, merge_batches
 from arbolake.plans.refresh import refresh
 from arbolake.quality import bronze as checks
+from arbolake.quality.ingest import ingest_counts
 from arbolake.queries.collection import service_for
 from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.scratch import materialize
@@ -55,8 +56,8 @@ def bronze_restart(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """What the next ingest would do for each disease."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
-    return ingest.dry_run(lake, snapshot.run)
+    raw, checkpoints, bronze = map(snapshot.read, ("raw_lines", "checkpoints", "bronze_rows"))
+    return ingest_counts(raw, checkpoints, bronze, snapshot.run)
 
 
 def bronze_catch_up(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arbolake.operators.dimension import listed_municipalities
+from arbolake.schema import FIELDS
 from arbolake.sources.scratch import materialized
 from arbolake.sources.snapshot import Snapshot
 from arbolake.streaming import lines, responses, rows
@@ -14,7 +15,7 @@ def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
     replay(snapshot.read("raw_lines"), "line_id", lambda stream: lines.ingest_lines(lake, stream))
-    return lake.streamed_rows.read().drop("ano")
+    return lake.bronze_rows.read().selectExpr("disease", *FIELDS, "line_id")
 
 
 def stream_checkpoint_advance(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,8 @@ class Lake:
         self.bronze_rows = table(
             "bronze_rows",
             schema.BRONZE_ROWS,
-            "written_at timestamp_ntz, last_action string, ano int",
-            optional=["written_at", "last_action"],
+            "line_id bigint, written_at timestamp_ntz, last_action string, ano int",
+            optional=["line_id", "written_at", "last_action"],
             **_BY_WEEK_YEAR,
         )
 
@@ -94,13 +94,6 @@ class Lake:
         )
 
         # The results of the streams, and what they remember between deliveries.
-        self.streamed_rows = table(
-            "streamed_rows",
-            "disease string",
-            schema.EXTRACT,
-            "line_id bigint, ano int",
-            **_BY_WEEK_YEAR,
-        )
         self.failure_windows = table(
             "failure_windows",
             "window_start timestamp_ntz",

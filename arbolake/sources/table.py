@@ -248,8 +248,8 @@ class Table:
             replaced = self.partitions.among(version.replaced_in_adopted)
             parts.append(self.with_derived(adopted).where(~replaced))
         if not parts:
-            # The limit tells the optimizer that there are no rows, so that it drops joins to them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            # The filter tells the optimizer that there are no rows, so it drops joins to them.
+            return self.spark.createDataFrame([], self.schema).where("false")
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 

@@ -6,14 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from arbolake.functions import csv_text
 from arbolake.operators import lines
-from arbolake.plans.writes import append_new, keep_newest
+from arbolake.plans.bronze import upsert_newer
+from arbolake.plans.writes import append_new
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
 from arbolake.streaming.deliveries import for_each_delivery
 
 
 def ingest_lines(lake: Lake, stream: DataFrame) -> DataStreamWriter:
-    """Merge well-formed lines into `lake.streamed_rows` as they land, whatever checkpoints say.
+    """Merge well-formed lines into bronze as they land, whatever checkpoints say.
 
     A line is judged alone, since the start of its file may lie in another delivery. The newest
     version of an id wins in any order of arrival, so late and replayed deliveries are harmless.
@@ -22,9 +23,9 @@ def ingest_lines(lake: Lake, stream: DataFrame) -> DataStreamWriter:
     def load(delivery: DataFrame, label: str) -> None:
         bad = lines.faulty(lines.non_blank(delivery)).where(~_is_header())
         append_new(lake.raw_quarantine, bad, ["line_id"])
-        winners = lines.newest_loadable(delivery.select("line_id", "disease", "line"))
+        winners = lines.newest_loadable(delivery).select("line_id", "disease", "line")
         with materialized(lines.with_checked_fields(winners)) as source:
-            keep_newest(lake.streamed_rows, source, "line_id")
+            upsert_newer(lake.bronze_rows, source)
 
     return for_each_delivery(stream, lake, "ingest_lines", load)
 

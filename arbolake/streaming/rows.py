@@ -13,9 +13,10 @@ from arbolake.functions.columns import (
     total,
 )
 from arbolake.operators.joins import lookup
+from arbolake.operators.merge import MergeRule, is_newer
 from arbolake.operators.newest import newest, newest_per_id
 from arbolake.operators.running import max_before
-from arbolake.plans.writes import keep_newest
+from arbolake.plans.writes import merge_into
 from arbolake.schema import ROW_KEY, SERIES
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
@@ -47,7 +48,7 @@ def total_weeks(lake: Lake, stream: DataFrame) -> DataStreamWriter:
                 .agg(*[total(name).alias(name) for name in ("n_ids", "casos", "n_alert")])
             )
             lake.weekly_totals.overwrite(totals.where(F.col("n_ids") > 0), delivery=label)
-            keep_newest(lake.counted_rows, arrived, "stage_id")
+            merge_into(lake.counted_rows, arrived, MergeRule(only_if=is_newer("stage_id")))
 
     return for_each_delivery(stream.select(*TOTALS_INPUT), lake, "total_weeks", update)
 

@@ -1,6 +1,7 @@
 """Sketches against the exact figures, and models against weeks that they have not seen."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,18 @@ from arbolake.sources.snapshot import Snapshot
 from tests.support import assert_matches_sql, frame, numbered, rows_of, run_sql, week_row
 
 TEST_FROM = date(2026, 1, 4)
+PEAK_WEEKS = [10, 25, 40]
+
+
+def squared_log_error(forecasts, column):
+    return forecasts.agg(F.avg((F.log1p(column) - F.log1p("actual")) ** 2)).first()[0]
+
+
+def area_under_roc_curve(warnings):
+    """The share of pairs of an escalation and a quiet week that are ranked the right way."""
+    found = warnings.toPandas()
+    escalated = found.probability[found.escalated].to_numpy()
+    return (escalated[:, None] > found.probability[~found.escalated].to_numpy()).mean()
 
 
 @pytest.fixture(params=["sample_snapshot", "hostile_snapshot", "empty_snapshot"])
@@ -47,8 +60,7 @@ def test_every_week_with_an_outcome_gets_a_usable_forecast(spark, snapshot):
 
 def test_forecasts_beat_repeating_the_current_count(spark, sample_snapshot):
     forecasts = surveillance.case_forecast(spark, sample_snapshot)
-    logs = np.log1p(forecasts.select("casos", "actual", "predicted").toPandas())
-    assert ((logs.predicted - logs.actual) ** 2).mean() < ((logs.casos - logs.actual) ** 2).mean()
+    assert squared_log_error(forecasts, "predicted") < squared_log_error(forecasts, "casos")
 
 
 def test_every_low_alert_week_with_an_outcome_gets_a_probability(spark, snapshot):
@@ -58,11 +70,7 @@ def test_every_low_alert_week_with_an_outcome_gets_a_probability(spark, snapshot
 
 
 def test_warnings_rank_escalations_above_quiet_weeks(spark, sample_snapshot):
-    warnings = surveillance.alert_early_warning(spark, sample_snapshot).toPandas()
-    escalated = warnings.probability[warnings.escalated].to_numpy()
-    quiet = warnings.probability[~warnings.escalated].to_numpy()
-    area_under_roc_curve = (escalated[:, None] > quiet).mean()
-    assert area_under_roc_curve >= 0.75
+    assert area_under_roc_curve(surveillance.alert_early_warning(spark, sample_snapshot)) >= 0.75
 
 
 @pytest.mark.parametrize("model", [models.forecast_cases, models.warn_of_escalation])
@@ -108,3 +116,35 @@ def test_equal_seasons_form_a_single_type(spark):
     weeks = [week_row(code, se, casos=2) for code in codes for se in range(202401, 202453)]
     seasons = models.cluster_seasons(frame(spark, schema.BRONZE_ROWS, numbered("row_id", weeks)))
     assert rows_of(seasons, "cluster_no", "distance") == [(0, 0.0), (0, 0.0)]
+
+
+@pytest.fixture(scope="module")
+def planted_seasons(spark):
+    """Noisy series that peak in one of three weeks every year, among rows that must be ignored."""
+    noise, rows = np.random.default_rng(0), []
+    years, weeks = range(2022, 2027), range(1, 53)
+    for peak_week, place, year, week in product(PEAK_WEEKS, range(4), years, weeks):
+        expected = 1 + 60 * np.exp(-(((week - peak_week) / 4) ** 2))
+        casos = int(noise.poisson(expected))
+        level = 1 + (casos > 4) + (casos > 15)
+        row = week_row(f"31{peak_week:02d}00{place}", year * 100 + week, casos=casos, nivel=level)
+        rows.append(row | {"casos_est": float("nan"), "p_inc100k": float("inf")})
+    outliers = [row | {"casos": 10**9, "nivel": 4} for row in rows[::7]]
+    unplaced = [row | {name: None} for row in outliers for name in ("id", "localidade_id")]
+    return frame(spark, schema.BRONZE_ROWS, numbered("row_id", [*outliers, *rows, *unplaced]))
+
+
+def test_a_yearly_pattern_is_forecast(planted_seasons):
+    forecasts = models.forecast_cases(planted_seasons, TEST_FROM)
+    assert squared_log_error(forecasts, "predicted") < 0.5 * squared_log_error(forecasts, "casos")
+
+
+def test_a_yearly_rise_is_warned_of(planted_seasons):
+    assert area_under_roc_curve(models.warn_of_escalation(planted_seasons, TEST_FROM)) > 0.9
+
+
+def test_planted_season_types_are_found(planted_seasons):
+    seasons = models.cluster_seasons(planted_seasons)
+    pairs = set(rows_of(seasons, F.substring("cod_municipio", 3, 2), "cluster_no"))
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2]
+    assert sorted(int(peak_week) for peak_week, _ in pairs) == PEAK_WEEKS

@@ -45,9 +45,9 @@ def test_an_older_line_never_replaces_a_newer_one(lake, deliver):
     older = [week_line(CODE, 202601, casos=1, versao_modelo=day) for day in (EARLY, None)]
     deliver(lines.ingest_lines, schema.RAW_LINES, landed(1, HEADER, newer, " "))
     late = landed(4, *older, "a made-up bad line", week_line(CODE, 202602, casos=3))
-    deliver(lines.ingest_lines, schema.RAW_LINES, late, crash_after=lake.streamed_rows)
+    deliver(lines.ingest_lines, schema.RAW_LINES, late, crash_after=lake.bronze_rows)
 
-    assert rows_of(lake.streamed_rows.read(), "line_id", "casos") == [(2, 2), (7, 3)]
+    assert rows_of(lake.bronze_rows.read(), "line_id", "casos") == [(2, 2), (7, 3)]
     assert rows_of(lake.raw_quarantine.read(), "line_id") == [(6,)]
 
 
