@@ -21,6 +21,8 @@ from arbolake.operators.newest import newest
 from arbolake.schema import SERIES
 
 SERIES_COLUMNS = ["disease", "cod_municipio", "localidade_id"]
+# Of several rows for a week, the one that is highest in these columns counts.
+RECENCY = ["versao_modelo", "row_id"]
 
 
 def series_rows(bronze: DataFrame) -> DataFrame:
@@ -77,4 +79,4 @@ def clean_weeks(bronze: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def _one_row_per(week: str, bronze: DataFrame) -> DataFrame:
-    return newest(series_rows(bronze), [*SERIES, week], ["versao_modelo", "row_id"])
+    return newest(series_rows(bronze), [*SERIES, week], RECENCY)

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbolake.analytics.series import SERIES_COLUMNS, by_sunday, by_week_number, in_time
+from arbolake.analytics.series import RECENCY, SERIES_COLUMNS, by_sunday, in_time, series_rows
 from arbolake.functions.columns import finite
 from arbolake.functions.periods import LAST_WEEK, SETTLING_WEEKS, Period
 from arbolake.operators.versions import model_versions
-from arbolake.schema import ROW_KEY
+from arbolake.schema import ROW_KEY, SERIES
 
 WEATHER_FIELDS = ("tempmed", "umidmed")
 
@@ -35,10 +35,17 @@ def four_week_sums(bronze: DataFrame) -> DataFrame:
 
 
 def endemic_channel(bronze: DataFrame, period: Period) -> DataFrame:
-    """Place each week of the period's year among the quartiles of that week in earlier years."""
+    """Place each week of the period's year among the quartiles of that week in earlier years.
+
+    There are only five years, so one aggregation picks each year's latest row and lines them up.
+    """
     casos, history = F.col("casos"), F.col("history")
     in_reach = F.col("se").between(period.first_year * 100, period.year * 100 + LAST_WEEK)
-    running = F.col("ano") == period.year
+    earlier_years = range(period.first_year, period.year)
+
+    def cases_in(year: int) -> Column:
+        row = F.when(F.expr("se div 100") == year, F.struct(*RECENCY, "casos"))
+        return F.when(F.max(row).casos >= 0, F.max(row).casos)
 
     def quantile(share: float) -> Column:
         position = share * (F.size(history) - 1)
@@ -54,15 +61,13 @@ def endemic_channel(bronze: DataFrame, period: Period) -> DataFrame:
         .otherwise("low")
     )
     return (
-        by_week_number(bronze.where(in_reach))
-        .where((casos >= 0) & (F.col("week") >= 1))
-        .groupBy(*SERIES_COLUMNS, "week")
+        series_rows(bronze.where(in_reach & (F.col("se") % 100 >= 1)))
+        .groupBy(*SERIES, (F.col("se") % 100 + period.year * 100).alias("se"))
         .agg(
-            F.max(F.when(running, F.col("se"))).alias("se"),
-            F.max(F.when(running, casos)).alias("casos"),
-            F.sort_array(F.collect_list(F.when(~running, casos))).alias("history"),
+            cases_in(period.year).alias("casos"),
+            F.sort_array(F.array_compact(F.array(*map(cases_in, earlier_years)))).alias("history"),
         )
-        .where(F.col("se").isNotNull())
+        .where(casos.isNotNull())
         .select(
             *SERIES_COLUMNS,
             "se",

@@ -68,8 +68,3 @@ def total(value: Column | str) -> Column:
 def timestamp(moment: datetime) -> Column:
     """A zoneless time literal that does not depend on the session's time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def names_where(conditions: dict[str, Column]) -> Column:
-    """An array with the name of every condition that is true, in the given order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -1,9 +1,12 @@
 """Reading the CSV text of weekly extracts.
 
-Fields are split at every comma and bound by position. Spark's own CSV reader forgives too much
-(quotes, `NaN`, `1f`, padded numbers, partial dates), so it only ever sees text that has been
-checked here. One regular expression clears the ordinary line; the few other lines are examined
-field by field. Functions take the name of the column that holds the text.
+Fields are split at every comma and bound by position, without quoting or trimming. A field is
+*readable* if it is a whole number in range, a finite decimal number or a real yyyy-MM-dd date, as
+its type demands. A line is *well-formed* if it has 30 fields that are each empty or readable.
+
+Spark's own CSV reader forgives too much (quotes, `NaN`, `1f`, padded numbers, partial dates), so it
+only ever sees text that has been checked here. One regular expression clears the ordinary line; the
+few other lines are examined field by field. Functions take the name of the column with the text.
 """
 
 import string
@@ -15,27 +18,29 @@ from arbolake.functions.columns import finite
 from arbolake.schema import EXTRACT, FIELD_TYPES, FIELDS
 
 WIDTH = len(FIELDS)
-DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_SHAPE = r"\d{4}-\d\d-\d\d"
 
 # What a readable field looks like. Whether it is in range or a real date is left to the cast.
+# In Spark, \d means ASCII digits only, and a quantifier followed by + never backtracks.
 _SHAPES = {
-    "int": "[+-]?+[0-9]++",
-    "bigint": "[+-]?+[0-9]++",
-    "float": "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+",
+    "int": r"[+-]?+\d++",
+    "bigint": r"[+-]?+\d++",
+    "float": r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+",
     "date": f"(?!0000){DATE_SHAPE}",
 }
 
-# Narrower shapes whose cast cannot fail: numbers too short to overflow, days that every year has.
+# Empty fields and the common ones whose cast cannot fail: numbers too short to overflow, and days
+# that every year has.
 _SAFE_SHAPES = {
-    "int": "-?+[0-9]{1,9}+",
-    "bigint": "[0-9]{1,18}+",
-    "float": "-?+[0-9]{1,30}+[.][0-9]++|-?+[0-9]{1,30}+",
+    "int": r"\d{0,9}+",
+    "bigint": r"\d{0,18}+",
+    "float": r"(?:-\d)?+\d{0,30}+(?:\.\d+)?+",
     "date": (
-        "[12][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
-        "|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+        r"(?:[12]\d\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+        r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31))?+"
     ),
 }
-_ORDINARY_LINE = ",".join(f"(?:{_SAFE_SHAPES[kind]})?+" for kind in FIELD_TYPES.values())
+_ORDINARY_LINE = ",".join(_SAFE_SHAPES[kind] for kind in FIELD_TYPES.values())
 
 # Any blank lines, then a line without its LF or CRLF.
 _FIRST_LINE = r"^(?: *+\r?\n)*+(?! *+\z)((?:[^\r\n]++|\r(?!\n))++)"
@@ -44,14 +49,7 @@ _NAMES = f"array{tuple(FIELDS)}"
 _KINDS = f"array{tuple(FIELD_TYPES.values())}"
 
 
-def has_text(line: str = "line") -> Column:
-    """Whether a line holds anything but spaces. Blank lines count for nothing."""
-    return F.expr(f"ltrim({line}) <> ''")
-
-
-def starts_like_header(line: str = "line") -> Column:
-    """Whether a line starts with the name of the first field, in any letter case."""
-    return F.expr(f"lower(left({line}, {len(FIELDS[0])})) = '{FIELDS[0]}'")
+# Bodies and headers
 
 
 def body_lines(body: str = "body") -> Column:
@@ -62,7 +60,7 @@ def body_lines(body: str = "body") -> Column:
 
 def body_header(body: str = "body") -> Column:
     """The first non-blank line of a response body, or the empty text if there is none."""
-    return F.expr(f"regexp_extract(nvl({body}, ''), r'{_FIRST_LINE}')")
+    return F.regexp_extract(F.nvl(body, F.lit("")), _FIRST_LINE, 1)
 
 
 def data_line_count(body: str = "body") -> Column:
@@ -70,16 +68,57 @@ def data_line_count(body: str = "body") -> Column:
     return F.greatest(F.size(body_lines(body)) - 1, F.lit(0))
 
 
+def starts_like_header(line: str = "line") -> Column:
+    """Whether a line starts with the name of the first field, in any letter case."""
+    return F.lower(F.substring(line, 1, len(FIELDS[0]))) == FIELDS[0]
+
+
+def column_names(header: Column | str) -> Column:
+    """The untrimmed names in a header line, with ASCII letters in lower case."""
+    return F.split(F.translate(header, string.ascii_uppercase, string.ascii_lowercase), ",")
+
+
+def field_names() -> Column:
+    """The 30 field names as an array."""
+    return F.expr(_NAMES)
+
+
+# Judging lines
+
+
+def has_text(line: str = "line") -> Column:
+    """Whether a line holds anything but spaces. Blank lines count for nothing."""
+    return F.ltrim(line) != ""
+
+
 def field_count(line: str = "line") -> Column:
     """The number of commas plus one."""
     return F.expr(_field_count(line))
 
 
+def well_formed(line: str = "line") -> Column:
+    """Whether a line has exactly 30 fields of which none is unreadable."""
+    return F.expr(f"{_matches(line, _ORDINARY_LINE)} OR ({_examined(line)})")
+
+
+def loadable(line: str = "line") -> Column:
+    """Whether a line is well-formed and has an id, so that it can be merged as it stands."""
+    return well_formed(line) & (_checked_text("id", line) != "")
+
+
+def first_unreadable(line: str = "line") -> Column:
+    """The name of the first non-empty field that cannot be read as its type, null if none."""
+    return F.expr(f"get({_NAMES}, int({_first_fault(line)}) - 1)")
+
+
+# Reading any line
+
+
 def read_field(name: str, line: str = "line") -> Column:
     """One field of a line, null if it is empty, missing or unreadable."""
     kind = FIELD_TYPES[name]
-    pattern = rf"{_fields_before(name)}({_SHAPES[kind]})(?:,|\z)"
-    value = F.expr(f"try_cast(get(regexp_extract_all({line}, r'{pattern}'), 0) AS {kind})")
+    pattern = rf"^(?:[^,]*+,){{{FIELDS.index(name)}}}({_SHAPES[kind]})(?:,|\z)"
+    value = F.get(F.regexp_extract_all(line, F.lit(pattern)), 0).try_cast(kind)
     return finite(value) if kind == "float" else value
 
 
@@ -89,11 +128,6 @@ def read_fields(line: str = "line") -> Column:
     return F.from_csv(F.expr(checked), EXTRACT)
 
 
-def read_checked_fields(line: str = "line") -> Column:
-    """A struct of the 30 fields of a line that is known to be well-formed."""
-    return F.from_csv(line, EXTRACT)
-
-
 def read_fields_and_verdict(line: str = "line") -> Column:
     """`read_fields` with `well_formed` as a 31st field, for the price of one check."""
     ordinary, other = f"{line} || ',true'", f"{_cleared(line)} || ',' || ({_examined(line)})"
@@ -101,68 +135,62 @@ def read_fields_and_verdict(line: str = "line") -> Column:
     return F.from_csv(F.expr(checked), f"{EXTRACT}, well_formed boolean")
 
 
-def first_unreadable(line: str = "line") -> Column:
-    """The name of the first non-empty field that cannot be read as its type, null if none."""
-    return F.expr(f"get({_NAMES}, int({_first_fault(line)}) - 1)")
+# Reading lines that are known to be well-formed, which is much cheaper
 
 
-def well_formed(line: str = "line") -> Column:
-    """Whether a line has exactly 30 fields of which none is unreadable."""
-    return F.expr(f"{_matches(line, _ORDINARY_LINE)} OR ({_examined(line)})")
+def read_checked_field(name: str, line: str = "line") -> Column:
+    """One field of a well-formed line, null if it is empty."""
+    return F.nullif(_checked_text(name, line), F.lit("")).try_cast(FIELD_TYPES[name])
 
 
-def loadable(line: str = "line") -> Column:
-    """Whether a line is well-formed and has an id, so that it can be merged as it stands."""
-    return well_formed(line) & F.col(line).rlike(f"{_fields_before('id')}[^,]")
+def read_checked_fields(line: str = "line") -> Column:
+    """A struct of the 30 fields of a well-formed line."""
+    return F.from_csv(line, EXTRACT)
 
 
-def column_names(header: str) -> Column:
-    """The untrimmed names in a header line, with ASCII letters in lower case."""
-    return F.split(F.translate(header, string.ascii_uppercase, string.ascii_lowercase), ",")
+def _checked_text(name: str, line: str) -> Column:
+    return F.substring_index(F.substring_index(line, ",", FIELDS.index(name) + 1), ",", -1)
 
 
-def field_names() -> Column:
-    """The 30 field names as an array."""
-    return F.expr(_NAMES)
+# Pieces of SQL
 
 
 def _matches(text: str, shape: str) -> str:
     return rf"{text} RLIKE r'^(?:{shape})\z'"
 
 
-def _fields_before(name: str) -> str:
-    return f"^(?:[^,]*+,){{{FIELDS.index(name)}}}"
-
-
 def _field_count(line: str) -> str:
     return f"octet_length({line}) - octet_length(replace({line}, ',')) + 1"
 
 
 def _each_field(line: str, result: str) -> str:
-    """SQL for an array of 30 results, each computed from a field's `text` and its `kind`."""
+    """An array of 30 results, each computed from a field's `text` and its `kind`."""
     texts = f"slice(split({line}, ',', {WIDTH + 1}), 1, {WIDTH})"
     return f"zip_with({texts}, {_KINDS}, (text, kind) -> {result})"
 
 
+def _readable() -> str:
+    """Whether `text` can be read as `kind`."""
+    checks = []
+    for kind, shape in _SHAPES.items():
+        value = f"try_cast(text AS {kind})"
+        in_range = f"abs({value}) < float('inf')" if kind == "float" else f"{value} IS NOT NULL"
+        checks.append(f"WHEN kind = '{kind}' AND {_matches('text', shape)} THEN {in_range}")
+    return f"CASE {' '.join(checks)} ELSE false END"
+
+
 def _cleared(line: str) -> str:
-    """SQL for the line with exactly 30 fields, of which the unreadable ones are emptied."""
+    """The line with exactly 30 fields, of which the unreadable ones are emptied."""
     readable_texts = _each_field(line, f"IF({_readable()}, text, '')")
     return f"array_join({readable_texts}, ',')"
 
 
-def _examined(line: str) -> str:
-    return f"{_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"
-
-
 def _first_fault(line: str) -> str:
+    """The position of the first unreadable field, 0 if there is none."""
     unreadable = _each_field(line, f"text <> '' AND NOT {_readable()}")
     return f"array_position({unreadable}, true)"
 
 
-def _readable() -> str:
-    checks = []
-    for kind, shape in _SHAPES.items():
-        value = f"try_cast(text AS {kind})"
-        in_range = f"abs({value}) < float('inf')" if kind == "float" else f"{value} IS NOT NULL"
-        checks.append(f"WHEN kind = '{kind}' AND {_matches('text', shape)} THEN {in_range}")
-    return f"CASE {' '.join(checks)} ELSE false END"
+def _examined(line: str) -> str:
+    """Whether the line is well-formed, judged field by field."""
+    return f"{_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"

@@ -74,6 +74,7 @@ def find_hot_groups(
     )
     if n_cuts == 0:
         return None
+    # As JSON the cuts become one literal, whatever the types of their columns.
     cuts = F.from_json(F.lit(cuts_text), ArrayType(positions.schema))
     groups = (
         spark.range(1, numPartitions=1)

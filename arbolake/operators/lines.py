@@ -93,7 +93,8 @@ def newest_loadable(lines: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
 
     Lines compete as text, so only the winners need to be parsed. `then_by` breaks further ties.
     """
-    keyed = with_merge_key(lines.where(csv_text.loadable()))
+    merge_key = {name: csv_text.read_checked_field(name) for name in _MERGE_KEY_FIELDS}
+    keyed = lines.where(csv_text.loadable()).withColumns(merge_key)
     return newest(keyed, ROW_KEY, ["versao_modelo", "line_id", *then_by])
 
 

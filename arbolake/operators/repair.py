@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arbolake.functions import csv_text
 from arbolake.operators.responses import body_data_lines
+from arbolake.schema import FIELDS
 
 _DATE_LENGTH = len("yyyy-MM-dd")
 
@@ -49,11 +50,12 @@ def realign(bodies: DataFrame) -> DataFrame:
     in their order. Of a repeated name the first counts. A line must be as wide as its header.
     """
     names, expected, cells = F.col("names"), csv_text.field_names(), F.col("cells")
-    drifted = (names != expected) & (F.size(F.array_except(expected, names)) == 0)
+    header = csv_text.body_header()
     places = F.transform(expected, lambda name: F.array_position(names, name).cast("int"))
     layouts = (
-        bodies.withColumn("names", csv_text.column_names(csv_text.body_header()))
-        .where(drifted)
+        bodies.where(F.lower(header) != ",".join(FIELDS))
+        .withColumn("names", csv_text.column_names(header))
+        .where(F.size(F.array_except(expected, names)) == 0)
         .withColumns({"places": places, "width": F.size(names)})
         .drop("names")
     )

@@ -54,7 +54,7 @@ def lines_to_append(bodies: DataFrame, stored: DataFrame) -> DataFrame:
 
 def year_marks(responses: DataFrame) -> DataFrame:
     """Per pair and year, through which week it was requested and through which data arrived."""
-    week = csv_text.read_field("se") - F.col("ano").cast("bigint") * 100
+    week = csv_text.read_checked_field("se") - F.col("ano").cast("bigint") * 100
     real_week = F.when(F.col("week").between(1, LAST_WEEK), F.col("week"))
     observed = (
         body_data_lines(responses.where(succeeded()))

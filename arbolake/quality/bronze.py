@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import municipality_code, names_where, starts_on_sunday, total
+from arbolake.functions.columns import municipality_code, starts_on_sunday, total
 from arbolake.operators import lines
 from arbolake.operators.joins import lookup
 from arbolake.operators.merge import packed
 from arbolake.operators.newest import newest_per_id, rows_per_id
+from arbolake.quality.findings import findings
 from arbolake.schema import FIELD_TYPES, ROW_KEY
 from arbolake.sources.scratch import materialize
 
@@ -45,9 +46,8 @@ def violations(bronze: DataFrame) -> DataFrame:
         "temperature": outside(TEMPERATURE_RANGE, "tempmin", "tempmed", "tempmax"),
     }
     repeated = materialize(repeated_keys(bronze)).withColumn("repeated", F.lit(True))
-    broken = F.explode(names_where(rules)).alias("rule_name")
     marked = lookup(bronze, repeated, ROW_KEY, "left", salt="row_id")
-    return marked.select("row_id", broken, "disease")
+    return findings(marked, rules, "rule_name").select("row_id", "rule_name", "disease")
 
 
 def profile(bronze: DataFrame) -> DataFrame:
@@ -105,11 +105,12 @@ def inventory(bronze: DataFrame) -> DataFrame:
 def _profile(columns: DataFrame) -> DataFrame:
     value, times = F.col("value").cast("double"), F.col("count")
     n_values = total(F.when(value.isNotNull(), times))
+    names = [name for name in columns.columns if name != "disease"]
     return (
-        columns.unpivot("disease", None, "field_name", "value")
-        .groupBy("disease", "field_name", "value")
+        columns.select("disease", F.posexplode(F.array(*names)).alias("position", "value"))
+        .groupBy("disease", "position", "value")
         .count()
-        .groupBy("disease", "field_name")
+        .groupBy("disease", F.get(F.lit(names), "position").alias("field_name"))
         .agg(
             F.sum(times).alias("n_rows"),
             (F.sum(times) - n_values).alias("n_null"),

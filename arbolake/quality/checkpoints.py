@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import municipality_code, names_where
+from arbolake.functions.columns import municipality_code
 from arbolake.operators.checkpoints import WEEK, YEAR
 from arbolake.operators.dimension import with_listed
+from arbolake.quality.findings import findings
 from arbolake.run import Run
 from arbolake.schema import PAIR, REQUEST
 
@@ -25,12 +26,9 @@ def audit(checkpoints: DataFrame, raw: DataFrame, sheet: DataFrame, run: Run) ->
         "no_checkpoint": tracked.isNull(),
     }
     collected = raw.groupBy(*PAIR).agg(F.collect_set("ano").alias("years"))
-    return (
-        with_listed(checkpoints, sheet)
-        .withColumn("tracked", F.lit(True))
-        .join(collected, PAIR, "full")
-        .select(*PAIR, F.explode(names_where(problems)).alias("problem"))
-    )
+    marked = with_listed(checkpoints, sheet).withColumn("tracked", F.lit(True))
+    pairs = marked.join(collected, PAIR, "full")
+    return findings(pairs, problems, "problem").select(*PAIR, "problem")
 
 
 def untracked(rows: DataFrame, checkpoints: DataFrame, sheet: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import CODE_LENGTH, names_where
+from arbolake.functions.columns import CODE_LENGTH
 from arbolake.functions.csv_text import has_text
 from arbolake.operators.dimension import typed_municipalities, typed_rows
 from arbolake.operators.joins import lookup
+from arbolake.quality.findings import findings
 
 
 def sheet_problems(sheet: DataFrame) -> DataFrame:
@@ -28,5 +29,4 @@ def sheet_problems(sheet: DataFrame) -> DataFrame:
         "conflicting_row": repeats & ~agrees,
     }
     compared = lookup(typed_rows(sheet), first_rows, ["cod_municipio"], "left", salt="row_no")
-    problem = F.explode(names_where(problems)).alias("problem")
-    return compared.select(row_no, code, "municipio", problem)
+    return findings(compared, problems, "problem").select(row_no, code, "municipio", "problem")

@@ -41,6 +41,7 @@ def parse_by_hand(line):
 def lines(spark):
     names = ["data_ini_se", "se", "casos_est", "id", "notif_accum_year"]
     texts = [*ODD_TEXTS, "9223372036854775807", "0" * 40 + "1", "1" * 45, "1e-60", "\\", "\0"]
+    texts += ["".join(text) for n in (2, 3) for text in itertools.product("1-+.e", repeat=n)]
     days = [
         f"{year}-{month:02d}-{day:02d}"
         for year in (1900, 2000, 2025)
@@ -65,9 +66,11 @@ def test_all_fields_are_read_by_position(lines):
 
 
 def test_well_formed_lines_need_no_check_to_be_read(lines):
-    read = lines.where(csv_text.well_formed()).select("line", csv_text.read_checked_fields())
-    for line, fields in read.collect():
-        assert fields.asDict() == parse_by_hand(line)[0], line
+    read = lines.where(csv_text.well_formed()).select(
+        "line", csv_text.read_checked_fields(), *map(csv_text.read_checked_field, FIELDS)
+    )
+    for line, together, *singly in read.collect():
+        assert list(together) == singly == list(parse_by_hand(line)[0].values()), line
 
 
 def test_a_single_field_reads_as_it_does_among_all(lines):
