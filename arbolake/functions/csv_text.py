@@ -192,5 +192,6 @@ def _first_fault(line: str) -> str:
 
 
 def _examined(line: str) -> str:
-    """Whether the line is well-formed, judged field by field."""
-    return f"{_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"
+    """Whether the line is well-formed, judged field by field unless it plainly holds words."""
+    wordless = _matches(line, r"[-+.,\deE]*+")
+    return f"{wordless} AND {_field_count(line)} = {WIDTH} AND {_first_fault(line)} = 0"

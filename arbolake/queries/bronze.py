@@ -22,7 +22,11 @@ _ROW = ["disease", *FIELDS]
 
 
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after the whole weekly run: dimension load, collection and ingest."""
+    """Bronze after the whole weekly run: dimension load, collection and ingest.
+
+    Each stage reads what the one before has stored, and all share one run time, so the weeks just
+    collected are due and reach bronze in the same run.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
     refresh(lake, snapshot.read("municipality_sheet"), service_for(snapshot), snapshot.run)
@@ -30,7 +34,11 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after the due raw files were upserted into it."""
+    """Bronze after the due raw files were upserted into it.
+
+    Of the lines with one id the latest version wins, and replaces every field of the stored rows
+    with that id. Rows of pairs whose collection is unfinished wait; all other stored rows stay.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
     ingest.ingest(lake, snapshot.run)
@@ -38,7 +46,11 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze as the first ingest creates it from the due raw files."""
+    """Bronze as the first ingest creates it from the due raw files.
+
+    This is the ordinary ingest without a table to merge into. It brings only each checkpoint's
+    year; `bronze_history_backfill` adds the others.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
     ingest.ingest(lake, snapshot.run)
@@ -46,7 +58,11 @@ def bronze_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """An inventory of bronze after an ingest was stopped in its writes and restarted."""
+    """An inventory of bronze after an ingest was stopped in its writes and restarted.
+
+    The first attempt ends with its files written but not committed. The figures per disease and
+    municipality equal those of an undisturbed ingest.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines", "bronze_rows")
     drills.restart(lake, "bronze_rows", lambda attempt: ingest.ingest(attempt, snapshot.run))
@@ -54,14 +70,22 @@ def bronze_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """What the next ingest would do for each disease."""
+    """What the next ingest would do for each disease.
+
+    Each data line of the due files counts once: without an id, filtered by its checkpoint,
+    superseded by another line, or as an update or insert. No table is changed.
+    """
     snapshot = Snapshot(spark, folder)
     raw, checkpoints, bronze = map(snapshot.read, ("raw_lines", "checkpoints", "bronze_rows"))
     return ingest_counts(raw, checkpoints, bronze, snapshot.run)
 
 
 def bronze_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after a first catch-up, which merges every raw file whatever the checkpoints say."""
+    """Bronze after a first catch-up, which merges every raw file whatever the checkpoints say.
+
+    Later catch-ups read only the files that have grown. Unlike a backfill, this also updates stored
+    rows.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("raw_lines", "bronze_rows")
     ingest.catch_up(lake, snapshot.run)
@@ -69,35 +93,55 @@ def bronze_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that a backfill from the raw files of all years inserts."""
+    """The rows that a backfill from the raw files of all years inserts.
+
+    The weekly ingest opens one year per pair, so the rest of a first collection never reaches
+    bronze. Only well-formed lines count, and no stored row changes.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("raw_lines", "bronze_rows")
     return ingest.backfill(lake, snapshot.run.time).selectExpr(*_ROW)
 
 
 def glued_row_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that bronze gains when the glued raw lines are cut apart and loaded."""
+    """The rows that bronze gains when the glued raw lines are cut apart and loaded.
+
+    No ordinary read gets past the first row of such a line. As in a backfill, no stored row
+    changes.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("raw_lines", "bronze_rows")
     return ingest.recover_glued_rows(lake, snapshot.run.time).selectExpr(*_ROW)
 
 
 def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged rows that are new or due by their checkpoint, with the reason."""
+    """The staged rows that are new or due by their checkpoint, with the reason.
+
+    A row belongs to the checkpoint of its disease and the municipality in its id. It is held back
+    if that checkpoint is blank, in the future, or in the run's year but not on its week.
+    """
     snapshot = Snapshot(spark, folder)
     checkpoints = snapshot.read("checkpoints")
     return keep_due_rows(_staged(snapshot), "stage_id", checkpoints, snapshot.run.period)
 
 
 def newest_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The winning staged row of each id, and how many rows the id had."""
+    """The winning staged row of each id, and how many rows the id had.
+
+    A merge needs one row per key. The latest model version wins, even against an older one that
+    arrives later, and among equals the last to arrive.
+    """
     staged = _staged(Snapshot(spark, folder))
     winners = newest.newest_per_id(staged, "stage_id").join(newest.rows_per_id(staged), ROW_KEY)
     return winners.selectExpr(*_ROW, "stage_id", "n_rows")
 
 
 def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after the staged rows were upserted into it, with the action taken on each row."""
+    """Bronze after the staged rows were upserted into it, with the action taken on each row.
+
+    A matched row takes all fields of its id's newest staged row, nulls included: 'update'. New ids
+    are 'insert', and rows that nothing matches are 'keep'.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("bronze_rows")
     ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
@@ -107,7 +151,11 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze's folders by disease and year before and after an upsert, and which it touched."""
+    """Bronze's folders by disease and year before and after an upsert, and which it touched.
+
+    A row whose date is corrected moves to another folder, which touches both. The files of
+    untouched folders stay as they are.
+    """
     snapshot = Snapshot(spark, folder)
     lake, place = snapshot.new_lake(), ["disease", "ano"]
     before = lake.bronze_rows.overwrite(snapshot.read("bronze_rows"), snapshot.run.time)
@@ -118,7 +166,11 @@ def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_log_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged batches merged in order, by a run that was stopped once and resumed."""
+    """The staged batches merged in order, by a run that was stopped once and resumed.
+
+    Each id ends with its row from the last batch that holds it. The batch that was merged twice
+    because of the stop counts once in `n_batches`.
+    """
     snapshot = Snapshot(spark, folder)
     lake, staged = snapshot.new_lake(), snapshot.read("staged_rows")
     drills.stop_before_logging(lake, staged, n_batches=2)
@@ -127,42 +179,70 @@ def batch_log_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that merging the staged rows would insert or change, and in which fields."""
+    """The ids that merging the staged rows would insert or change, and in which fields.
+
+    Consumers can refresh just these. `goes_back` warns of an update that would replace a newer
+    model version by an older one.
+    """
     snapshot = Snapshot(spark, folder)
     source = materialize(newest.newest_per_id(_staged(snapshot), "stage_id"))
     return merge.change_feed(snapshot.read("bronze_rows"), source)
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods in which each count and alert level was the published one."""
+    """The periods in which each count and alert level was the published one.
+
+    An upsert overwrites these values, so this is the way to tell what was known on a given day.
+    `valid_to` is exclusive, and null for the values that still hold.
+    """
     return revision_periods(Snapshot(spark, folder).read("staged_rows"))
 
 
 def revision_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many versions of each delivery are current, retained and dropped by retention."""
+    """How many versions of each delivery are current, retained and dropped by retention.
+
+    A staged row is dropped once the next row of its id has been there for more than 240 hours. No
+    id loses its last row.
+    """
     snapshot = Snapshot(spark, folder)
     return maintenance.prune_revisions(snapshot.new_lake("staged_rows"), snapshot.run.time)
 
 
 def bronze_key_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that leave bronze when it is reduced to one row per id."""
+    """The rows that leave bronze when it is reduced to one row per id.
+
+    The latest version of an id survives. The others are a 'copy' of it or 'superseded' by it, and
+    go to a quarantine together with the rows that have a 'null_id'.
+    """
     snapshot = Snapshot(spark, folder)
     removed = maintenance.repair_bronze_keys(snapshot.new_lake("bronze_rows"), snapshot.run.time)
     return removed.select("row_id", "disease", "id", "reason", "kept_row_id")
 
 
 def bronze_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rule that a bronze row breaks."""
+    """Every rule that a bronze row breaks.
+
+    The rules cover missing and repeated ids, weeks that do not start on a Sunday, and impossible
+    cases, intervals, alert levels, populations and weather. Clean rows do not appear.
+    """
     return checks.violations(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics of all 30 fields per disease."""
+    """Statistics of all 30 fields per disease.
+
+    Lenient reading turns a changed format into nulls without an error. That shows here as a jump in
+    `n_null`, and a placeholder such as -999 as a minimum.
+    """
     return checks.profile(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def raw_bronze_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """How many ids the raw files and bronze share, lack or disagree on."""
+    """How many ids the raw files and bronze share, lack or disagree on.
+
+    `only_raw` calls for a backfill and `raw_newer` for a catch-up. `conflicting` counts ids with
+    the same model version but different values.
+    """
     snapshot = Snapshot(spark, folder)
     return checks.reconcile(snapshot.read("raw_lines"), snapshot.read("bronze_rows"))
 

@@ -14,34 +14,54 @@ from arbolake.sources.snapshot import Snapshot
 
 
 def checkpoint_advance(spark: SparkSession, folder: str) -> DataFrame:
-    """The checkpoints after merging in all logged successes, with the action taken on each."""
+    """The checkpoints after merging in all logged successes, with the action taken on each.
+
+    A pair takes the year and week of its furthest success: 'insert' or 'update'. If that changes
+    nothing it is 'noop', and without a success 'keep'; both leave the time of the last change.
+    """
     snapshot = Snapshot(spark, folder)
     table = snapshot.new_lake("checkpoints").checkpoints
     return advance_checkpoints(table, snapshot.read("api_responses"), snapshot.run.time)
 
 
 def checkpoint_year_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """A checkpoint for each year of a pair, so that one year's success hides no other's failure."""
+    """A checkpoint for each year of a pair, so that one year's success hides no other's failure.
+
+    `requested_through` is the last week of a successful request and `observed_through` the last
+    week that really arrived. A gap between them is data that the service did not have yet.
+    """
     snapshot = Snapshot(spark, folder)
     marks = year_marks(snapshot.read("api_responses"))
     return snapshot.new_lake().year_marks.overwrite(marks, snapshot.run.time)
 
 
 def checkpoint_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """The checkpoint versions that remain after retention."""
+    """The checkpoint versions that remain after retention.
+
+    A version goes once its successor is more than 240 hours old, so every pair keeps its last
+    version and any moment since then can be restored.
+    """
     snapshot = Snapshot(spark, folder)
     return prune_checkpoint_history(snapshot.new_lake("checkpoint_history"), snapshot.run.time)
 
 
 def checkpoint_restore(spark: SparkSession, folder: str) -> DataFrame:
-    """The checkpoints restored to the oldest moment that retention guarantees."""
+    """The checkpoints restored to the oldest moment that retention guarantees.
+
+    `action` tells what going back does to a pair: 'revert', 'same', 'insert' for a checkpoint that
+    has vanished since, or 'delete' for one that did not exist then.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoint_history", "checkpoints")
     return restore_checkpoints(lake, snapshot.run.time - RETENTION, snapshot.run.time)
 
 
 def checkpoint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The checkpoints that make a municipality be skipped, and the raw files without one."""
+    """The checkpoints that make a municipality be skipped, and the raw files without one.
+
+    A checkpoint that is null, ahead of the run, behind within the year or misspelt causes no error;
+    its data just stops arriving. There is one row per pair and problem.
+    """
     snapshot = Snapshot(spark, folder)
     return audit(
         snapshot.read("checkpoints"),
@@ -52,6 +72,10 @@ def checkpoint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def untracked_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The municipalities and diseases among the staged rows that have no checkpoint."""
+    """The municipalities and diseases among the staged rows that have no checkpoint.
+
+    Their rows are loaded, but nothing keeps them current. If `listed` is false, the sheet lacks the
+    municipality too.
+    """
     read = Snapshot(spark, folder).read
     return untracked(read("staged_rows"), read("checkpoints"), read("municipality_sheet"))

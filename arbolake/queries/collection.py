@@ -36,19 +36,30 @@ def service_for(snapshot: Snapshot) -> Service:
 
 
 def municipality_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The municipality dimension as loaded from the sheet."""
+    """The municipality dimension as loaded from the sheet.
+
+    The preamble and the rows without a numeric code are left out. Names stay as written and
+    repeated codes stay repeated; `sheet_audit` lists those.
+    """
     snapshot = Snapshot(spark, folder)
     target = snapshot.new_lake().municipalities
     return load_municipalities(snapshot.read("municipality_sheet"), target, snapshot.run.time)
 
 
 def sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The sheet rows that the dimension load drops or that make the dimension ambiguous."""
+    """The sheet rows that the dimension load drops or that make the dimension ambiguous.
+
+    A dropped row is a municipality that is never collected, so run this on every new sheet.
+    """
     return sheet_problems(Snapshot(spark, folder).read("municipality_sheet"))
 
 
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests up to the ISO week before the run date's, in the service's parameters."""
+    """The requests up to the ISO week before the run date's, in the service's parameters.
+
+    There is one request per municipality of the state, disease and year, from the checkpoint's year
+    on. A pair without a usable checkpoint gets five years of history.
+    """
     snapshot = Snapshot(spark, folder)
     run = snapshot.run
     pairs = planning.state_pairs(_municipalities(snapshot), run.state, run.diseases)
@@ -58,14 +69,22 @@ def request_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_plan_year_turn(spark: SparkSession, folder: str) -> DataFrame:
-    """The weeks that all states would lack on run dates around the turn of the year."""
+    """The weeks that all states would lack on run dates around the turn of the year.
+
+    Each date is planned on its own from the same checkpoints, up to the last complete ISO week. No
+    request names week 0, a future week or one that was collected before.
+    """
     snapshot = Snapshot(spark, folder)
     pairs = planning.state_pairs(_municipalities(snapshot), None, snapshot.run.diseases)
     return planning.plan_missing_weeks(pairs, snapshot.read("checkpoints"), YEAR_TURN_DATES)
 
 
 def collection_status(spark: SparkSession, folder: str) -> DataFrame:
-    """How far every listed municipality and disease has been collected."""
+    """How far every listed municipality and disease has been collected.
+
+    `update_needed` is false only for a checkpoint that has reached the run's week in the run's
+    year. A pair without a usable checkpoint shows the start of the history.
+    """
     snapshot = Snapshot(spark, folder)
     listed = listed_municipalities(snapshot.read("municipality_sheet"))
     pairs = planning.with_diseases(listed.select("cod_municipio", "cod_uf"), snapshot.run.diseases)
@@ -73,14 +92,22 @@ def collection_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def service_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The response log that sending the planned requests leaves: one entry for each."""
+    """The response log that sending the planned requests leaves: one entry for each.
+
+    Every status and body is logged for `response_landing`, and no checkpoint moves. See
+    `service_for` on whether the live service is asked.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints")
     return collect.fetch(lake, _municipalities(snapshot), service_for(snapshot), snapshot.run)
 
 
 def collect_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The checkpoints after a weekly collection, with the data lines that each pair gained."""
+    """The checkpoints after a weekly collection, with the data lines that each pair gained.
+
+    The missing weeks are requested and appended to the raw files, and each pair's checkpoint then
+    moves to its furthest success. Failures are logged and hold nothing up.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
     added = _collect(snapshot, lake).groupBy(*PAIR).agg(F.sum("data_lines").alias("lines_added"))
@@ -88,7 +115,11 @@ def collect_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests that failed in a weekly collection, and whether the next will ask again."""
+    """The requests that failed in a weekly collection, and whether the next will ask again.
+
+    `passed_over` marks a failure whose pair has a checkpoint in a later year. Only a retry brings
+    those weeks.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
     failed = _collect(snapshot, lake).where(~succeeded())
@@ -96,7 +127,11 @@ def collect_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_cold_start(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request of a collection into an empty lake, with the file and checkpoint it led to."""
+    """Each request of a collection into an empty lake, with the file and checkpoint it led to.
+
+    This is the ordinary collection, which creates its tables on the way. `data_lines` is null for a
+    failed request, and the checkpoint is null if all of the pair's requests failed.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
     outcomes = _collect(snapshot, lake).drop("data_lines")
@@ -109,7 +144,11 @@ def collect_cold_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw files and checkpoints after a collection was stopped between the two and restarted."""
+    """Raw files and checkpoints after a collection was stopped between the two and restarted.
+
+    `distinct_lines` and the checkpoint equal those of an undisturbed run. `stored_lines` also
+    counts the lines that the restart appended a second time.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("checkpoints", "raw_lines")
     drills.restart(lake, "checkpoints", lambda attempt: _collect(snapshot, attempt))
@@ -123,13 +162,21 @@ def collect_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows that landing the response log yields."""
+    """The typed rows that landing the response log yields.
+
+    A line lands if it is well-formed and has an id. `line_no` is its place among the data lines of
+    its body, so a gap points to a line in the quarantine.
+    """
     snapshot = Snapshot(spark, folder)
     return landing.land(snapshot.new_lake(), snapshot.read("api_responses"), snapshot.run.time)
 
 
 def raw_file_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the raw files after all successful responses were appended to them."""
+    """Every line of the raw files after all successful responses were appended to them.
+
+    Bodies follow the old lines in the order of the log, and bring their header only to an empty
+    file. `line_no` counts the non-blank lines of a file.
+    """
     snapshot = Snapshot(spark, folder)
     raw_lines = snapshot.new_lake("raw_lines").raw_lines
     with materialized(responses.successful_bodies(snapshot.read("api_responses"))) as bodies:
@@ -139,17 +186,28 @@ def raw_file_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retry_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The fewest requests that fetch the weeks lost to failures."""
+    """The fewest requests that fetch the weeks lost to failures.
+
+    A checkpoint moves on when a later year succeeds, so the weekly plan does not return to them.
+    Each row is an unbroken run of weeks of one year that no success has covered.
+    """
     return responses.retry_plan(Snapshot(spark, folder).read("api_responses"))
 
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The headers that the service has sent, judged against the expected columns."""
+    """The headers that the service has sent, judged against the expected columns.
+
+    Extracts are read by position. Any `verdict` but 'match' or 'empty' means that values may have
+    been loaded into the wrong fields, from `first_difference` on.
+    """
     return response_checks.header_drift(Snapshot(spark, folder).read("api_responses"))
 
 
 def header_realignment(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of responses with moved or added columns, read by the header's names."""
+    """The typed rows of responses with moved or added columns, read by the header's names.
+
+    This recovers what `header_drift` finds, as long as the header still names all 30 fields.
+    """
     logged = Snapshot(spark, folder).read("api_responses")
     bodies = logged.where(succeeded()).select("response_id", *RAW_FILE, "body")
     rows = lines.with_checked_fields(realign(bodies).distinct().where(csv_text.loadable()))
@@ -157,7 +215,11 @@ def header_realignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
-    """How requests ended per day and disease."""
+    """How requests ended per day and disease.
+
+    A low `success_rate` with a long run of failures points to an outage, with short runs to single
+    municipalities. Many empty answers mean that the service had no data yet.
+    """
     return response_checks.fetch_health(Snapshot(spark, folder).read("api_responses"))
 
 

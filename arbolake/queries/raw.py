@@ -13,14 +13,22 @@ from arbolake.sources.text_files import read_raw_folder
 
 
 def due_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw files that the next ingest has to read, present or not."""
+    """The raw files that the next ingest has to read, present or not.
+
+    A checkpoint is due if it stands on the run's week or in an earlier year, and names the file of
+    its year. The ingest skips a missing file without a word, so this is where it shows.
+    """
     snapshot = Snapshot(spark, folder)
     files = due.due_files(snapshot.read("checkpoints"), snapshot.run.period, snapshot.run.diseases)
     return due.locate_files(files, snapshot.read("raw_lines"))
 
 
 def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line as 30 typed fields. `folder` is a snapshot or a folder of raw CSV files."""
+    """Every data line as 30 typed fields. `folder` is a snapshot or a folder of raw CSV files.
+
+    Nothing is dropped but blank lines and each file's header. A field that cannot be read is null,
+    and `well_formed` is then false.
+    """
     snapshot = Snapshot(spark, folder)
     is_snapshot = snapshot.has("raw_lines")
     raw = snapshot.read("raw_lines") if is_snapshot else read_raw_folder(spark, folder)
@@ -28,13 +36,21 @@ def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines that cannot be loaded cleanly, with the reason."""
+    """The data lines that cannot be loaded cleanly, with the reason.
+
+    A line has too few or too many fields, an unreadable value, which `bad_field` names, or no id.
+    Its text is kept so that it can be corrected.
+    """
     snapshot = Snapshot(spark, folder)
     return maintenance.quarantine_raw_lines(snapshot.new_lake("raw_lines"), snapshot.run.time)
 
 
 def glued_line_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows recovered from lines that were appended without a line break."""
+    """The rows recovered from lines that were appended without a line break.
+
+    Each `row_text` is one original line. The pieces of a line, joined in order, give it back
+    exactly; a line with a doubtful seam is left alone.
+    """
     return unglue(lines.data_lines(Snapshot(spark, folder).read("raw_lines"))).select(
         "line_id",
         "piece_no",
@@ -47,16 +63,27 @@ def glued_line_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misfiled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines that belong to another municipality or year than their file."""
+    """The data lines that belong to another municipality or year than their file.
+
+    The ingest chooses files by their name, so it loads such a line late or never.
+    """
     return misfiled(Snapshot(spark, folder).read("raw_lines"))
 
 
 def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """What became of the lines of each disease and year when the raw files were compacted."""
+    """What became of the lines of each disease and year when the raw files were compacted.
+
+    The compacted table holds the newest well-formed row of each id. Every data line is counted
+    once, under its own file: as quarantined, superseded or kept.
+    """
     snapshot = Snapshot(spark, folder)
     return maintenance.compact_raw_lines(snapshot.new_lake("raw_lines"), snapshot.run.time)
 
 
 def distinct_id_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """How many lines the raw files hold, and about how many different rows."""
+    """How many lines the raw files hold, and about how many different rows.
+
+    The difference is what repeated fetching has added. Sketches make this a single pass without
+    shuffling ids; the rows are per disease and year, per disease and in total.
+    """
     return id_estimates(Snapshot(spark, folder).read("raw_lines"))

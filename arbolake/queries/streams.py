@@ -11,7 +11,11 @@ from arbolake.streaming.deliveries import replay
 
 
 def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest well-formed row of each id among the streamed raw lines."""
+    """The newest well-formed row of each id among the streamed raw lines.
+
+    Lines are merged into bronze as they land, and bad ones quarantined. The order of deliveries
+    does not matter, and neither do restarts.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
     replay(snapshot.read("raw_lines"), "line_id", lambda stream: lines.ingest_lines(lake, stream))
@@ -19,7 +23,11 @@ def stream_raw_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_checkpoint_advance(spark: SparkSession, folder: str) -> DataFrame:
-    """The checkpoints that the streamed responses lead to."""
+    """The checkpoints that the streamed responses lead to.
+
+    A checkpoint holds its pair's furthest success and the time at which that was first reached, so
+    a late response never moves it back.
+    """
     snapshot = Snapshot(spark, folder)
     lake, logged = snapshot.new_lake(), snapshot.read("api_responses").drop("body")
     replay(logged, "response_id", lambda stream: responses.track_checkpoints(lake, stream))
@@ -27,7 +35,11 @@ def stream_checkpoint_advance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_failure_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests, failures and outages in sliding half-hour windows."""
+    """Requests, failures and outages in sliding half-hour windows.
+
+    A window starts every ten minutes. It is an outage if more than half of its requests got no
+    answer, were throttled or met a server error.
+    """
     snapshot = Snapshot(spark, folder)
     lake, logged = snapshot.new_lake(), snapshot.read("api_responses").drop("body")
     replay(logged, "response_id", lambda stream: responses.watch_failures(lake, stream))
@@ -35,7 +47,11 @@ def stream_failure_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """National totals per disease and week after all revisions have streamed in."""
+    """National totals per disease and week after all revisions have streamed in.
+
+    Each id counts once, with its latest version. A revision takes back what the version before it
+    had added, even in another week.
+    """
     snapshot = Snapshot(spark, folder)
     lake, staged = snapshot.new_lake(), snapshot.read("staged_rows").select(*rows.TOTALS_INPUT)
     replay(staged, "stage_id", lambda stream: rows.total_weeks(lake, stream))
@@ -43,7 +59,11 @@ def stream_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_alert_escalations(spark: SparkSession, folder: str) -> DataFrame:
-    """The notices raised when streamed rows take a series from low to high alert."""
+    """The notices raised when streamed rows take a series from low to high alert.
+
+    A late row about an earlier week or version raises none. Each notice is stored exactly once,
+    however the stream is stopped and resumed.
+    """
     snapshot = Snapshot(spark, folder)
     lake, staged = snapshot.new_lake(), snapshot.read("staged_rows").select(*rows.NOTICES_INPUT)
     with materialized(listed_municipalities(snapshot.read("municipality_sheet"))) as listed:

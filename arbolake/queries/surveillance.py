@@ -8,117 +8,199 @@ from arbolake.sources.snapshot import Snapshot
 
 
 def clean_weekly_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The published table with one clean, named row per series and week."""
+    """The published table with one clean, named row per series and week.
+
+    Analysts need not know about revisions or placeholders: negative cases, unknown alert levels and
+    empty populations are null. Unlisted municipalities stay, without names.
+    """
     snapshot = Snapshot(spark, folder)
     weeks = series.clean_weeks(snapshot.read("bronze_rows"), snapshot.read("municipality_sheet"))
     return snapshot.new_lake().clean_weeks.overwrite(weeks, snapshot.run.time)
 
 
 def missing_week_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of weeks that each series lacks."""
+    """The stretches of weeks that each series lacks.
+
+    A series should have every Sunday from its first to the run's. An `open_ended` stretch means
+    that it has stopped reporting.
+    """
     snapshot = Snapshot(spark, folder)
     return gaps.missing_weeks(snapshot.read("bronze_rows"), latest_sunday(snapshot.run.time))
 
 
 def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests that would bring the missing and the still provisional weeks of bronze."""
+    """The requests that would bring the missing and the still provisional weeks of bronze.
+
+    The weekly collection asks for a week once, while its count is still rising. These requests
+    bring the settled count, by epidemiological year and week.
+    """
     snapshot = Snapshot(spark, folder)
     return gaps.refetch_plan(snapshot.read("bronze_rows"), latest_sunday(snapshot.run.time))
 
 
 def weekly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Every series on an unbroken weekly calendar."""
+    """Every series on an unbroken weekly calendar.
+
+    Models and charts can then step from row to row. Temperatures are interpolated and the
+    population is carried forward, but cases are never made up.
+    """
     return gaps.fill_gaps(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def state_weekly_incidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly cases and incidence per state and disease."""
+    """Weekly cases and incidence per state and disease.
+
+    Incidence is per 100,000 inhabitants of the series that reported both cases and population, so a
+    missing report does not lower it.
+    """
     snapshot = Snapshot(spark, folder)
     return incidence.by_state(snapshot.read("bronze_rows"), snapshot.read("municipality_sheet"))
 
 
 def neighbour_pressure(spark: SparkSession, folder: str) -> DataFrame:
-    """Each municipality's weekly incidence beside that of the rest of its region."""
+    """Each municipality's weekly incidence beside that of the rest of its region.
+
+    A quiet place with `neighbours_on_alert` is likely to be next. The neighbours' incidence is null
+    where no other municipality of the region has reported.
+    """
     read = Snapshot(spark, folder).read
     return incidence.neighbour_pressure(read("bronze_rows"), read("municipality_sheet"))
 
 
 def annual_case_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly cases per municipality, state and country."""
+    """Yearly cases per municipality, state and country.
+
+    Each place has its peak week and its share of the place above. Municipalities that the sheet
+    does not list count under the state 'unknown'.
+    """
     read = Snapshot(spark, folder).read
     return incidence.annual_rollup(read("bronze_rows"), read("municipality_sheet"))
 
 
 def top_incidence(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten municipalities with the highest incidence per disease and week."""
+    """The ten municipalities with the highest incidence per disease and week.
+
+    Districts are added up first, and places without cases are not ranked. Ties go to more cases,
+    then to the lower code.
+    """
     return incidence.top_municipalities(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def disease_cocirculation(spark: SparkSession, folder: str) -> DataFrame:
-    """The three diseases side by side per municipality and week."""
+    """The three diseases side by side per municipality and week.
+
+    They share a mosquito and their symptoms, so places with several need more testing. A disease
+    that did not report is null, not 0.
+    """
     return incidence.cocirculation(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def incidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of weekly incidence per disease and year, as a basis for thresholds."""
+    """Percentiles of weekly incidence per disease and year, as a basis for thresholds.
+
+    They come from a sketch: each is a real value, off by at most a ten-thousandth in rank.
+    """
     return incidence.quantiles(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def current_alert_board(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series' latest alert level."""
+    """Each series' latest alert level.
+
+    `weeks_behind` tells how old that level is, and `weeks_at_level` for how many consecutive weeks
+    it has held.
+    """
     snapshot = Snapshot(spark, folder)
     return alerts.board(snapshot.read("bronze_rows"), latest_sunday(snapshot.run.time))
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every unbroken stretch of weeks on high alert."""
+    """Every unbroken stretch of weeks on high alert.
+
+    High alert is level 3 or 4. A lower level or a missing week ends an episode; the turn of the
+    year does not.
+    """
     return alerts.episodes(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def case_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Four-week case sums against the month and the year before."""
+    """Four-week case sums against the month and the year before.
+
+    A sum is null unless all four weeks have a count, so a missing week never looks like a decline.
+    """
     return trends.four_week_sums(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def endemic_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """The running year's weeks against the quartiles of the four years before."""
+    """The running year's weeks against the quartiles of the four years before.
+
+    The `zone` is 'epidemic' above the upper quartile of the same week, 'alert' above the median,
+    'low' under the lower quartile and otherwise 'usual'.
+    """
     snapshot = Snapshot(spark, folder)
     return trends.endemic_channel(snapshot.read("bronze_rows"), snapshot.run.period)
 
 
 def weather_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly cases follow earlier temperature and humidity."""
+    """How strongly cases follow earlier temperature and humidity.
+
+    There is a Pearson correlation for each series, measure and lag of up to eight weeks that has
+    ten points or more. The strongest lag is the time there is to prepare.
+    """
     return trends.weather_correlation(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def nowcast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """How well fresh counts and estimates anticipate the settled counts."""
+    """How well fresh counts and estimates anticipate the settled counts.
+
+    Early versions of a week are compared with its last, if that came five weeks or more after it.
+    `coverage` is how often the estimate's interval held the settled count.
+    """
     return trends.nowcast_accuracy(Snapshot(spark, folder).read("staged_rows"))
 
 
 def outbreak_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series' ordinary case level and upper limit, outbreak weeks set aside."""
+    """Each series' ordinary case level and upper limit, outbreak weeks set aside.
+
+    Weeks above the mean plus three standard deviations are removed until none is left, since a
+    large outbreak would otherwise hide the smaller ones.
+    """
     return outbreaks.baselines(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def cusum_alarms(spark: SparkSession, folder: str) -> DataFrame:
-    """The weeks in which a sustained rise raises an alarm."""
+    """The weeks in which a sustained rise raises an alarm.
+
+    Cases above the median of the seven reports before add up from week to week, which catches rises
+    too slow for a threshold on single weeks.
+    """
     return outbreaks.cusum_alarms(Snapshot(spark, folder).read("bronze_rows"))
 
 
 def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Four-week forecasts for the running year, learned from the years before."""
+    """Four-week forecasts for the running year, learned from the years before.
+
+    A forecast uses nothing after its own week, so `predicted` against `actual` is an honest test of
+    the model.
+    """
     snapshot = Snapshot(spark, folder)
     return models.forecast_cases(snapshot.read("bronze_rows"), season_start(snapshot.run.time.year))
 
 
 def alert_early_warning(spark: SparkSession, folder: str) -> DataFrame:
-    """Probabilities of a coming high alert for the running year, learned from the years before."""
+    """Probabilities of a coming high alert for the running year, learned from the years before.
+
+    Each low-alert week gets the probability of level 3 or 4 two weeks later, beside whether it
+    really `escalated`.
+    """
     snapshot = Snapshot(spark, folder)
     test_from = season_start(snapshot.run.time.year)
     return models.warn_of_escalation(snapshot.read("bronze_rows"), test_from)
 
 
 def season_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each season's type, by when in the year its cases fall."""
+    """Each season's type, by when in the year its cases fall.
+
+    Only years with at least 48 reported weeks and 50 cases have a shape. A large `distance` marks a
+    season unlike any of the three types.
+    """
     return models.cluster_seasons(Snapshot(spark, folder).read("bronze_rows"))
