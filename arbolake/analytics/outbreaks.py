@@ -14,13 +14,14 @@ CUSUM_ALLOWANCE = 1
 CUSUM_THRESHOLD = 10
 
 _EXACT = "decimal(38,0)"
+_ALARM = "struct<data_ini_se: date, casos: int, baseline: int, excess_sum: bigint>"
+_STRETCH_WEEKS = 128
 
 
 def baselines(bronze: DataFrame) -> DataFrame:
     """Each series' ordinary level, found by repeatedly setting aside weeks above mean + 3 sd.
 
-    A pass removes only the highest remaining values, so one walk down the sorted values performs
-    all passes. The limit is tested on whole numbers, so a value exactly on it always stays.
+    The limit is tested on whole numbers, so a value exactly on it always stays.
     """
     casos = F.col("casos").cast("bigint")
     series = (
@@ -29,38 +30,18 @@ def baselines(bronze: DataFrame) -> DataFrame:
         .groupBy(*SERIES_COLUMNS)
         .agg(
             F.sort_array(F.collect_list(casos), asc=False).alias("values"),
-            _moments(F.count("*"), F.sum(casos), F.sum(_squared(casos))).alias("all"),
+            _moments(F.count("*"), F.sum(casos), F.sum(_squared(casos))).alias("moments"),
         )
+        .withColumn("trimmed", _trim(F.col("values"), F.col("moments")))
     )
-
-    def state(judged_by: Column, left: Column, passes: Column, done: bool) -> Column:
-        return F.struct(
-            judged_by.alias("judged_by"),
-            left.alias("left"),
-            passes.alias("passes"),
-            F.lit(done).alias("done"),
-        )
-
-    def step(now: Column, value: Column) -> Column:
-        left = now.left
-        without = _moments(left.n - 1, left.sum - value, left.squares - _squared(value))
-        same_pass = F.greatest(now.passes, F.lit(1))
-        return (
-            F.when(now.done, now)
-            .when(_above(value, now.judged_by), state(now.judged_by, without, same_pass, False))
-            .when(_above(value, left), state(left, without, now.passes + 1, False))
-            .otherwise(state(left, left, now.passes, True))
-        )
-
-    start = state(F.col("all"), F.col("all"), F.lit(0), False)
-    left = F.col("end.left")
+    left = F.col("trimmed.left")
     mean = left.sum / left.n
     deviation = F.sqrt(_scaled_variance(left).cast("double")) / left.n
-    return series.withColumn("end", F.aggregate("values", start, step)).select(
+    return series.select(
         *SERIES_COLUMNS,
         F.size("values").alias("n_weeks"),
         (F.size("values") - left.n).cast("int").alias("n_outbreak_weeks"),
-        F.col("end.passes").alias("n_rounds"),
+        F.col("trimmed.passes").alias("n_rounds"),
         mean.alias("baseline_mean"),
         (mean + DEVIATIONS * deviation).alias("upper_limit"),
     )
@@ -82,21 +63,67 @@ def cusum_alarms(bronze: DataFrame) -> DataFrame:
         .groupBy(*SERIES_COLUMNS)
         .agg(F.sort_array(F.collect_list(week)).alias("weeks"))
     )
-    zero = F.lit(0).cast("bigint")
+    return series.select(*SERIES_COLUMNS, F.inline(_alarms_among(F.col("weeks"))))
+
+
+def _alarms_among(weeks: Column) -> Column:
+    """Walk through an array of weeks and return those with an alarm, each with its `excess_sum`.
+
+    `aggregate` copies its state at every step. Walking in stretches keeps the list of alarms in
+    that state short, however long the series is.
+    """
+    zero, no_alarms = F.lit(0).cast("bigint"), F.array().cast(f"array<{_ALARM}>")
 
     def state(carried: Column, alarms: Column) -> Column:
         return F.struct(carried.alias("carried"), alarms.alias("alarms"))
 
-    def step(now: Column, week: Column) -> Column:
+    def next_week(now: Column, week: Column) -> Column:
         excess = now.carried + week.casos - week.baseline - CUSUM_ALLOWANCE
-        alarmed = state(zero, F.array_append(now.alarms, week.withField("excess_sum", excess)))
         threshold = CUSUM_THRESHOLD + 2 * week.baseline.cast("bigint")
+        alarmed = state(zero, F.array_append(now.alarms, week.withField("excess_sum", excess)))
         quiet = state(F.greatest(excess, zero), now.alarms)
         return F.when(excess > threshold, alarmed).otherwise(quiet)
 
-    alarm_type = "struct<data_ini_se: date, casos: int, baseline: int, excess_sum: bigint>"
-    start = state(zero, F.array().cast(f"array<{alarm_type}>"))
-    return series.select(*SERIES_COLUMNS, F.inline(F.aggregate("weeks", start, step).alarms))
+    def next_stretch(before: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(weeks, first, _STRETCH_WEEKS),
+            state(before.carried, no_alarms),
+            next_week,
+            lambda after: state(after.carried, F.concat(before.alarms, after.alarms)),
+        )
+
+    firsts = F.sequence(F.lit(1), F.size(weeks), F.lit(_STRETCH_WEEKS))
+    return F.aggregate(firsts, state(zero, no_alarms), next_stretch).alarms
+
+
+def _trim(descending: Column, moments: Column) -> Column:
+    """Remove outliers until none is left. Returns the moments of what is `left`, and the `passes`.
+
+    A pass removes only the highest remaining values, so one walk down the sorted values performs
+    all passes. A value goes in the current pass if it is above the limit that the pass is
+    `judged_by`. If it is only above the limit of what is left, it opens the next pass.
+    """
+
+    def state(judged_by: Column, left: Column, passes: Column, done: bool) -> Column:
+        return F.struct(
+            judged_by.alias("judged_by"),
+            left.alias("left"),
+            passes.alias("passes"),
+            F.lit(done).alias("done"),
+        )
+
+    def step(now: Column, value: Column) -> Column:
+        left = now.left
+        without = _moments(left.n - 1, left.sum - value, left.squares - _squared(value))
+        same_pass = F.greatest(now.passes, F.lit(1))
+        return (
+            F.when(now.done, now)
+            .when(_above(value, now.judged_by), state(now.judged_by, without, same_pass, False))
+            .when(_above(value, left), state(left, without, now.passes + 1, False))
+            .otherwise(state(left, left, now.passes, True))
+        )
+
+    return F.aggregate(descending, state(moments, moments, F.lit(0), False), step)
 
 
 def _squared(value: Column) -> Column:
@@ -113,5 +140,6 @@ def _scaled_variance(moments: Column) -> Column:
 
 
 def _above(value: Column, moments: Column) -> Column:
+    """Whether value > mean + 3 sd, with both sides multiplied by n and squared."""
     distance = moments.n * value - moments.sum
     return (distance > 0) & (_squared(distance) > DEVIATIONS**2 * _scaled_variance(moments))

@@ -1,7 +1,6 @@
 """Dividing a table into folders by the values of some text or integer columns."""
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, unquote_plus
 
@@ -15,6 +14,8 @@ Partition = tuple[str | int, ...]
 _ENCODED = "IF({0} IN ('', '__HIVE_DEFAULT_PARTITION__'), '~' || {0}, url_encode({0}))"
 _DECODED = "url_decode(trim(LEADING '~' FROM {0}))"
 
+_SEPARATOR = "\x1f"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -27,17 +28,15 @@ class Partitioning:
         """The partitions that the rows lie in: one small tuple per folder."""
         return sorted(map(tuple, rows.select(*self.columns).distinct().collect()))
 
-    def among(self, partitions: Iterable[Partition]) -> Column:
+    def among(self, partitions: Sequence[Partition]) -> Column:
         """Whether a row lies in one of the partitions. As a filter it skips all other folders."""
-        last_values = defaultdict(list)
-        for *leading, last in partitions:
-            last_values[tuple(leading)].append(last)
-        selected = F.lit(False)
-        for leading, values in last_values.items():
-            matches = F.col(self.columns[-1]).isin(values)
-            for name, value in zip(self.columns, leading):
-                matches &= F.col(name) == value
-            selected |= matches
+        if not partitions:
+            return F.lit(False)
+        names = [_SEPARATOR.join(map(str, partition)) for partition in partitions]
+        selected = F.concat_ws(_SEPARATOR, *self.columns).isin(names)
+        # These follow from the above, but also let Parquet skip data that is not in such folders.
+        for column, values in zip(self.columns, zip(*partitions)):
+            selected = F.col(column).isin(sorted(set(values))) & selected
         return selected
 
     def encoders(self) -> dict[str, str]:

@@ -55,6 +55,12 @@ def test_reading_some_partitions_opens_no_others(table):
     assert rows_of(table.read([("dengue", 2026)])) == [ROWS[1]]
 
 
+def test_thousands_of_partitions_can_be_selected(table):
+    fill(table, ROWS)
+    others = [(f"disease {number}", 2026) for number in range(3000)]
+    assert rows_of(table.read([*others, ("dengue", 2025), ("zika", 2026)])) == [ROWS[0], ROWS[2]]
+
+
 def test_any_text_can_name_a_partition(spark, table):
     names = ["", " ", "~", "007", "7", "Zika", "zika", "a/b=c %2F+é*", "__HIVE_DEFAULT_PARTITION__"]
     rows = [(number, name, -1) for number, name in enumerate(names)]
