@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         (commands.compact, [_lake]),
         (commands.restore_checkpoints, [_lake, _moment]),
         (commands.expire, [_lake]),
+        (commands.publish, [_lake, _database]),
         (commands.stream, [_lake, _stream]),
         (commands.query, [_query]),
     ]:
@@ -113,6 +114,10 @@ def _moment(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--to", required=True, type=_utc_time, help="the moment to go back to")
 
 
+def _database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--database", required=True, help="where in the catalog the views go")
+
+
 def _stream(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.STREAMS)
     parser.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")

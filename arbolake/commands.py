@@ -18,6 +18,7 @@ from arbolake.plans import landing, maintenance, municipalities
 from arbolake.plans import refresh as refresh_job
 from arbolake.queries import bronze, checkpoints, collection, raw, streams, surveillance
 from arbolake.run import Run
+from arbolake.sources import catalog
 from arbolake.sources.lake import Lake
 from arbolake.sources.service import HttpService, RecordedService, Service
 from arbolake.sources.snapshot import RUN_TIME_SETTING
@@ -43,7 +44,8 @@ QUERIES = {
     name: function
     for module in (collection, checkpoints, raw, bronze, surveillance, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "folder"]
+    if function.__module__ == module.__name__
+    and list(inspect.signature(function).parameters) == ["spark", "folder"]
 }
 
 
@@ -145,6 +147,11 @@ def expire(spark: SparkSession, options: Namespace) -> None:
             print(folder)
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Show the current version of every table as a view in the catalog."""
+    catalog.publish(Lake(spark, options.lake), options.database)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Resume a streaming job on the files that have arrived in its inbox."""
     columns, job = STREAMS[options.name]

@@ -3,8 +3,11 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
+# A first collection covers this many years, the running one included.
 HISTORY_YEARS = 5
+# A finished year is requested through this week, even if it had only 52.
 LAST_WEEK = 53
+# Superseded versions stay readable for this long.
 RETENTION = timedelta(hours=240)
 # Late notifications keep raising a week's count for about this long.
 SETTLING_WEEKS = 5

@@ -94,11 +94,9 @@ def retry_plan(responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("at"),
         )
     )
-    lost = F.bit_or(F.when(failed, weeks)).bitwiseAND(
-        F.bitwise_not(F.bit_or(F.when(failed, 0).otherwise(weeks)))
-    )
+    missed, fetched = F.bit_or(F.when(failed, weeks)), F.bit_or(F.when(failed, 0).otherwise(weeks))
     years = ranges.groupBy(*RAW_FILE).agg(
-        lost.alias("lost"),
+        missed.bitwiseAND(F.bitwise_not(fetched)).alias("lost"),
         F.collect_list(F.when(failed, F.struct("weeks", "n", "at"))).alias("failures"),
     )
     causes = F.filter("failures", lambda failure: within_run(failure.weeks) != 0)

@@ -1,5 +1,6 @@
 """Column layouts and keys of the surveillance tables."""
 
+# The diseases that the service reports on, as it spells them.
 DISEASES = ("dengue", "zika", "chikungunya")
 
 # The columns of a weekly extract with their types, in the order of the CSV text.
@@ -45,6 +46,7 @@ REQUEST = [*RAW_FILE, "ew_start", "ew_end"]
 SERIES = [*PAIR, "localidade_id"]
 ROW_KEY = ["id", "disease"]
 
+# The input tables.
 MUNICIPALITY_SHEET = (
     "row_no bigint, uf string, nome_uf string, regiao string, nome_regiao string, "
     "codigo_curto string, codigo_completo string, nome_municipio string"

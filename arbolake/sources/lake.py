@@ -126,13 +126,6 @@ class Lake:
         return {name: table for name, table in defined.items() if table.exists()}
 
     def create_views(self) -> None:
-        """Make the current version of every table available to `spark.sql` under its name.
-
-        Each disease's part of bronze gets a view of its own, such as `bronze_dengue`.
-        """
+        """Make the current version of every table a temporary view under its name."""
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
-        bronze = self.bronze_rows.read()
-        for disease in schema.DISEASES:
-            rows = bronze.where(bronze.disease == disease).select(*schema.FIELDS)
-            rows.createOrReplaceTempView(f"bronze_{disease}")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 Partition = tuple[str | int, ...]
 
-# Texts are URL-encoded in folder names. The two that Spark would read back as null get a mark
-# that the encoding never yields.
-_ENCODED = "IF({0} IN ('', '__HIVE_DEFAULT_PARTITION__'), '~' || {0}, url_encode({0}))"
+# Texts are URL-encoded in folder names. Spark might read one that does not start with a letter back
+# as null or as a number, so it gets a mark that the encoding never yields.
+_ENCODED = "IF({0} RLIKE '^[A-Za-z]', '', '~') || url_encode({0})"
 _DECODED = "url_decode(trim(LEADING '~' FROM {0}))"
 
 _SEPARATOR = "\x1f"

@@ -76,9 +76,15 @@ class Table:
     derived: dict[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
 
+    @cached_property
+    def types(self) -> dict[str, str]:
+        """The type of each column."""
+        return {c.name: c.dataType.simpleString() for c in StructType.fromDDL(self.schema)}
+
     @cached_property
     def partitions(self) -> Partitioning:
-        texts = [name for name in self.partition_by if self._types[name] == "string"]
+        """How the table is divided into folders."""
+        texts = [name for name in self.partition_by if self.types[name] == "string"]
         return Partitioning(tuple(self.partition_by), tuple(texts))
 
     # Reading
@@ -108,6 +114,10 @@ class Table:
 
     # Preparing rows
 
+    def typed_columns(self, sql: dict[str, str]) -> list[str]:
+        """A select list with the table's columns and types, each from its `sql` or by its name."""
+        return [f"CAST({sql.get(n, n)} AS {kind}) AS {n}" for n, kind in self.types.items()]
+
     def with_derived(self, rows: DataFrame) -> DataFrame:
         """`rows` with the columns that this table computes for them."""
         for name, expression in self.derived.items():
@@ -211,10 +221,6 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
-    @cached_property
-    def _types(self) -> dict[str, str]:
-        return {c.name: c.dataType.simpleString() for c in StructType.fromDDL(self.schema)}
-
     def _has_version(self, number: int) -> bool:
         return self._folder.has(_version_file(number))
 
@@ -225,16 +231,12 @@ class Table:
         levels = [f"{name}=*" for name in self.partition_by]
         return self._folder.find("/".join(["data", write, *levels]))
 
-    def _project(self, rows: DataFrame, sql: dict[str, str]) -> DataFrame:
-        return rows.selectExpr(
-            *[f"CAST({sql.get(name, name)} AS {kind}) {name}" for name, kind in self._types.items()]
-        )
-
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
         absent = {name: "NULL" for name in self.optional if name not in rows.columns}
-        typed = self._project(rows, self.derived | self.partitions.encoders() | absent)
-        typed.write.partitionBy(*self.partition_by).parquet(f"{self.root}/data/{write}")
+        columns = self.typed_columns(self.derived | self.partitions.encoders() | absent)
+        writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/data/{write}")
         return self._written(write)
 
     def _rows(self, version: Version) -> DataFrame:
@@ -242,7 +244,7 @@ class Table:
         if version.folders:
             reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
             stored = reader.parquet(*[f"{self.root}/{folder}" for folder in version.folders])
-            parts.append(self._project(stored, self.partitions.decoders()))
+            parts.append(stored.selectExpr(*self.typed_columns(self.partitions.decoders())))
         if version.adopted_path:
             adopted = self.spark.read.schema(self.schema).parquet(version.adopted_path)
             replaced = self.partitions.among(version.replaced_in_adopted)

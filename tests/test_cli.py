@@ -1,11 +1,15 @@
 """The commands, run in the order of a lake's life. The places and answers are made up."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from arbolake import schema
 from arbolake.cli import main
+from arbolake.commands import QUERIES
 from arbolake.sources.snapshot import RUN_TIME_SETTING
-from tests.support import frame, response, rows_of, session_settings, week_line, week_row
+from tests.support import HEADER, frame, response, rows_of, session_settings, week_line, week_row
 
 CODE = "3100104"
 RUN_TIME = "2026-06-10T09:00-03:00"
@@ -28,15 +32,22 @@ def sheet(tmp_path):
     return path
 
 
-def test_from_an_empty_lake_to_a_complete_history(spark, lake, run, sheet, tmp_path):
-    def service(name, year, first, last, *weeks):
+@pytest.fixture
+def service(spark, tmp_path):
+    """Builds the options for a service that answers one request, with rows for the given weeks."""
+
+    def options(name, year, first, last, *weeks):
         answer = response(1, CODE, year, first, last, *[week_line(CODE, se) for se in weeks])
         frame(spark, schema.API_RESPONSES, [answer]).write.parquet(str(tmp_path / name))
         return "--responses", tmp_path / name
 
+    return options
+
+
+def test_from_an_empty_lake_to_a_complete_history(spark, lake, run, sheet, service):
     def stored_weeks():
         lake.create_views()
-        return [se for (se,) in rows_of(spark.sql("SELECT se FROM bronze_dengue"))]
+        return [se for (se,) in rows_of(spark.sql("SELECT se FROM bronze_rows"))]
 
     run("refresh", "--sheet", sheet, *service("weekly", 2026, 1, 23, 202621, 202623))
     assert stored_weeks() == [202621, 202623]
@@ -52,6 +63,35 @@ def test_from_an_empty_lake_to_a_complete_history(spark, lake, run, sheet, tmp_p
     assert run("expire") == ""
 
 
+def test_fetching_and_landing_leave_the_checkpoints_alone(lake, run, sheet, service):
+    run("load-municipalities", "--sheet", sheet)
+    run("fetch", "--diseases", "dengue", *service("weekly", 2026, 1, 23, 202623))
+    assert "landed 1 rows" in run("land")
+    assert lake.api_responses.read().count() == 5
+    assert not lake.checkpoints.exists()
+
+
+def test_a_collection_covers_the_chosen_states_and_can_be_undone(lake, run, sheet, service):
+    run("load-municipalities", "--sheet", sheet)
+    answers = service("weekly", 2026, 1, 23, 202623)
+    run("collect", "--state", 33, *answers)
+    assert lake.checkpoints.read().isEmpty()
+    run("collect", "--all-states", *answers)
+    assert lake.checkpoints.read().count() == 1
+    assert "delete" in run("restore-checkpoints", "--to", "2026-06-09")
+    assert lake.checkpoints.read().isEmpty()
+
+
+def test_imported_files_can_be_compacted(lake, run, tmp_path):
+    folder = tmp_path / "raw" / "zika"
+    folder.mkdir(parents=True)
+    (folder / f"{CODE}-2026.csv").write_text("\n".join([HEADER, *[week_line(CODE, 202601)] * 2]))
+    assert "imported 3 lines" in run("import-raw", "--folder", folder.parent)
+    assert "true" not in run("dry-run")
+    run("compact")
+    assert rows_of(lake.compacted_rows.read(), "disease", "se") == [("zika", 202601)]
+
+
 def test_collecting_needs_the_dimension(run):
     with pytest.raises(SystemExit, match="load-municipalities"):
         run("collect", "--service-url", "https://extracts.invalid/weekly")
@@ -72,3 +112,8 @@ def test_a_query_takes_its_run_time_and_writes_its_result(spark, sample_snapshot
         main(["query", "request_plan", *arguments], spark)
     last_weeks = spark.read.parquet(output).where("ey_end = '2026'").select("ew_end").distinct()
     assert rows_of(last_weeks) == [("26",)]
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
