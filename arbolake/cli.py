@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         (commands.backfill, [_lake]),
         (commands.repair, [_lake]),
         (commands.compact, [_lake]),
+        (commands.consolidate, [_lake]),
         (commands.restore_checkpoints, [_lake, _moment]),
         (commands.expire, [_lake]),
         (commands.publish, [_lake, _database]),

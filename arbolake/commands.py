@@ -132,6 +132,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     counts.orderBy("disease", "ano").show()
 
 
+def consolidate(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the tables that many small appends have scattered over folders."""
+    for name, table in Lake(spark, options.lake).tables().items():
+        if maintenance.consolidate(table, options.run_time):
+            print(f"consolidated {name}")
+
+
 def restore_checkpoints(spark: SparkSession, options: Namespace) -> None:
     """Set the checkpoints back to an earlier moment, so that later weeks are collected again."""
     lake = Lake(spark, options.lake)

@@ -27,11 +27,13 @@ _IF_NEWER = replace(_ALWAYS, only_if=is_newer("line_id"))
 
 def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
     """Replace all fields of the rows that `source` matches by id, and insert its other rows."""
+    bronze = bronze.pinned()
     return merge_into(bronze, _as_new_rows(bronze, source, at), _ALWAYS, at)
 
 
 def upsert_newer(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
     """Like `upsert_bronze`, but an older version never replaces a newer one."""
+    bronze = bronze.pinned()
     return merge_into(bronze, _as_new_rows(bronze, source, at), _IF_NEWER, at)
 
 

@@ -20,6 +20,7 @@ def advance_checkpoints(table: Table, answers: DataFrame, at: datetime) -> DataF
 
     Returns the checkpoints afterwards, each with the `action` that was taken.
     """
+    table = table.pinned()
     merged = advance(table.read(), answers, at)
     table.overwrite(merged, at)
     return merged

@@ -64,6 +64,7 @@ def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = Non
     Lines are stored as rows, so a body without a final line break cannot run into the next one.
     `bodies` is read several times and should be stored. Returns the appended lines.
     """
+    raw_lines = raw_lines.pinned()
     stored = raw_lines.read_partitions_of(bodies)
     return raw_lines.append(raw_lines.numbered(lines_to_append(bodies, stored), "line_id"), at)
 

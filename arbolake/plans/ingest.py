@@ -119,5 +119,6 @@ def _upsert_lines(lake: Lake, incoming: DataFrame, at: datetime) -> list[Partiti
 
 
 def _insert_missing(lake: Lake, winners: DataFrame, at: datetime | None) -> DataFrame:
-    missing = absent_from(winners, lake.bronze_rows.read(), ROW_KEY)
-    return insert_bronze(lake.bronze_rows, lines.with_checked_fields(missing), at)
+    bronze = lake.bronze_rows.pinned()
+    missing = absent_from(winners, bronze.read(), ROW_KEY)
+    return insert_bronze(bronze, lines.with_checked_fields(missing), at)

@@ -1,5 +1,6 @@
 """Housekeeping jobs for rows and lines: retention, repair, quarantine and compaction."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from arbolake.quality.bronze import repeated_keys
 from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialize, materialized
+from arbolake.sources.table import Table
 
 
 def prune_revisions(lake: Lake, now: datetime) -> DataFrame:
@@ -47,7 +49,7 @@ def repair_bronze_keys(lake: Lake, at: datetime | None = None) -> DataFrame:
     Removed rows reach `lake.bronze_quarantine` before they leave bronze, so a stop loses nothing.
     Only the rows of repeated keys are compared, and only partitions that lose a row are rewritten.
     """
-    bronze = lake.bronze_rows
+    bronze = lake.bronze_rows.pinned()
     rows = bronze.read()
     with materialized(repeated_keys(rows)) as repeated:
         contested = lookup(rows, repeated, ROW_KEY, "left_semi", salt="row_id")
@@ -99,6 +101,19 @@ def compact_raw_lines(lake: Lake, at: datetime | None = None) -> DataFrame:
     )
 
 
+def consolidate(table: Table, at: datetime | None = None, max_folders: int = 100) -> bool:
+    """Rewrite a table if appends have scattered a partition over too many folders to list quickly.
+
+    Returns whether it was rewritten.
+    """
+    table = table.pinned()
+    folders = Counter(map(table.partitions.of_folder, table.current().folders))
+    scattered = max(folders.values(), default=0) > max_folders
+    if scattered:
+        table.overwrite(table.read().hint("rebalance", *table.partition_by), at)
+    return scattered
+
+
 def _losers(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """The rows without an id, and those that are not the survivor of their repeated key."""
     values = [name for name in FIELDS if name not in ROW_KEY]

@@ -28,6 +28,7 @@ def merge_into(
     keys are read, and new rows are added beside their files. An absent table is created, and an
     empty source commits nothing. `source` has one row per key and should be stored.
     """
+    table = table.pinned()
     rows, matched_in = table.with_derived(source), []
     if table.exists():
         keys = source.select(*ROW_KEY)

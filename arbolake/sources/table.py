@@ -3,7 +3,7 @@
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite destroys the
 old content. So every write goes to a new folder under `data/`, and only then does a small file
 under `versions/` name the folders that make up the table. Nothing is changed or deleted in place.
-A table takes one writer at a time.
+Of two writers that start from the same version, the slower one fails.
 """
 
 import json
@@ -75,6 +75,7 @@ class Table:
     partition_by: Sequence[str] = ()
     derived: dict[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
+    _pin: Version | None = field(default=None, repr=False)
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -189,18 +190,29 @@ class Table:
             last_delivery=delivery or changed.last_delivery,
         )
         self._folder.publish(_version_file(version.number), json.dumps(asdict(version)))
+        if self._pin:
+            self._pin = version
         logger.info("committed version %d of %s", version.number, self.root)
 
     # Versions and retention
 
     def current(self) -> Version:
         """The latest committed version, found by bisection since a stream commits very many."""
+        if self._pin:
+            return self._pin
         free = 1
         while self._has_version(free):
             free *= 2
         free = bisect_left(range(free), True, free // 2 + 1, key=lambda n: not self._has_version(n))
         return self._version(free - 1) if free > 1 else Version()
 
+    def pinned(self) -> "Table":
+        """The table as it is now, for a change that reads it several times before it writes.
+
+        Its reads ignore what others commit later, and its write fails if anyone has.
+        """
+        return replace(self, _pin=self.current())
+
     def history(self) -> list[Version]:
         """The versions that retention has kept, oldest first."""
         head = self.current()

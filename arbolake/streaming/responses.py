@@ -21,7 +21,8 @@ def track_checkpoints(lake: Lake, stream: DataFrame) -> DataStreamWriter:
     """Merge each delivery's successes into `lake.checkpoints`, never moving one backward."""
 
     def advance(delivery: DataFrame, label: str) -> None:
-        lake.checkpoints.overwrite(advance_forward_only(lake.checkpoints.read(), delivery))
+        table = lake.checkpoints.pinned()
+        table.overwrite(advance_forward_only(table.read(), delivery))
 
     return for_each_delivery(stream.drop("body"), lake, "track_checkpoints", advance)
 

@@ -60,7 +60,7 @@ def test_from_an_empty_lake_to_a_complete_history(spark, lake, run, sheet, servi
     assert "inserted 1 rows" in run("backfill")
     assert stored_weeks() == [202510, 202621, 202622, 202623]
     assert "removed 0 rows" in run("repair")
-    assert run("expire") == ""
+    assert run("consolidate") == run("expire") == ""
 
 
 def test_fetching_and_landing_leave_the_checkpoints_alone(lake, run, sheet, service):

@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 
 from arbolake import schema
-from arbolake.plans import drills, ingest, maintenance
+from arbolake.operators.merge import upsert
+from arbolake.plans import drills, ingest, maintenance, writes
 from arbolake.plans.batches import BatchLog, merge_batches
 from arbolake.plans.municipalities import load_municipalities
 from arbolake.run import Run
@@ -164,6 +165,19 @@ def test_new_ids_are_added_without_rewriting_their_partition(spark, lake):
     assert stored == [(202601, None), (202602, "insert")]
 
 
+def test_a_merge_fails_if_another_writer_commits_meanwhile(spark, lake, monkeypatch):
+    fill(lake.bronze_rows, [week_row(DUE, 202601, casos=1, row_id=1)])
+
+    def upsert_while_another_appends(*arguments):
+        fill(lake.bronze_rows, [week_row(DUE, 202602, casos=2, row_id=2)])
+        return upsert(*arguments)
+
+    monkeypatch.setattr(writes, "upsert", upsert_while_another_appends)
+    with pytest.raises(FileExistsError, match="another writer"):
+        ingest.upsert_staged(lake, staged(spark, week_row(DUE, 202601, casos=9)))
+    assert cases(lake) == [(202601, 1), (202602, 2)]
+
+
 def test_batches_are_merged_once_and_the_last_wins(spark, lake):
     log, target = BatchLog(spark, lake.batch_log), lake.batch_rows
     rows = [
@@ -201,6 +215,16 @@ def test_compaction_replaces_its_output(collected):
     assert collected.compaction_quarantine.read().count() == 2
 
 
+def test_only_a_scattered_table_is_consolidated(lake):
+    table, lines = lake.raw_lines, raw_lines({("dengue", DUE, 2026): ["a", "b", "c"]})
+    for line in lines:
+        assert not maintenance.consolidate(table, max_folders=2)
+        fill(table, [line])
+    assert maintenance.consolidate(table, max_folders=2)
+    assert rows_of(table.read()) == lines
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_bad_lines_are_quarantined_once(collected):
     found = maintenance.quarantine_raw_lines(collected)
     expected = [("missing_id", None), ("unreadable_value", "casos")]

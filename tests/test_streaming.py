@@ -18,18 +18,19 @@ EARLY, LATE = date(2026, 2, 1), date(2026, 3, 1)
 @pytest.fixture
 def deliver(spark, lake, tmp_path, monkeypatch):
     """Hand rows to a job. With `crash_after`, it first dies right after committing that table."""
-    inbox = str(tmp_path / "inbox")
+    inbox, commit = str(tmp_path / "inbox"), Table.commit
 
     def run(job, columns, delivery, crash_after=None):
         frame(spark, columns, delivery).write.mode("append").parquet(inbox)
         if crash_after:
 
-            def commit_and_crash(*change):
-                Table.commit(crash_after, *change)
-                raise RuntimeError("made-up crash")
+            def commit_and_crash(table, *change):
+                commit(table, *change)
+                if table.root == crash_after.root:
+                    raise RuntimeError("made-up crash")
 
             with monkeypatch.context() as patch:
-                patch.setattr(crash_after, "commit", commit_and_crash)
+                patch.setattr(Table, "commit", commit_and_crash)
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
                     drain(job(lake, read_inbox(spark, inbox, columns)))
         drain(job(lake, read_inbox(spark, inbox, columns)))
