@@ -1,5 +1,8 @@
 """Giving the tables of a lake names in Spark's catalog, for readers without this library."""
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from arbolake.schema import DISEASES, FIELDS
 from arbolake.sources.lake import Lake
 from arbolake.sources.table import Table
@@ -28,6 +31,19 @@ def _definition(table: Table) -> str:
     if not folders:
         nulls = table.typed_columns(dict.fromkeys(table.types, "NULL"))
         return f"SELECT {', '.join(nulls)} WHERE false"
-    columns = table.typed_columns(table.partitions.decoders())
-    files = f"parquet.`{table.root}/{{{','.join(folders)}}}`"
-    return f"SELECT {', '.join(columns)} FROM {files} WITH (basePath = '{table.root}/data')"
+    live_partitions = defaultdict(list)
+    for folder in folders:
+        data, write, *levels = folder.split("/")
+        values = [unquote(level.split("=")[1]) for level in levels]
+        live_partitions[f"{table.root}/{data}/{write}"].append("/".join(values))
+    return " UNION ALL ".join(_part(table, *write) for write in live_partitions.items())
+
+
+def _part(table: Table, path: str, partitions: list[str]) -> str:
+    """The rows of one write that still belong to the table. Encoded names need no escaping."""
+    columns = ", ".join(table.typed_columns(table.partitions.decoders()))
+    rows = f"SELECT {columns} FROM parquet.`{path}`"
+    if not table.partition_by:
+        return rows
+    names = ", ".join(f"'{name}'" for name in partitions)
+    return f"{rows} WHERE concat_ws('/', {', '.join(table.partition_by)}) IN ({names})"

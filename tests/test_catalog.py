@@ -35,3 +35,11 @@ def test_a_partition_name_that_looks_like_a_number_stays_as_it_is(spark, lake):
     fill(lake.bronze_rows, [week_row(3100104, 202601, disease="007")])
     publish(lake, "numeric")
     assert rows_of(spark.table("numeric.bronze_rows"), "disease") == [("007",)]
+
+
+def test_a_view_leaves_out_the_partitions_that_a_later_write_replaced(spark, lake):
+    fill(lake.bronze_rows, [week_row(3100104, se) for se in (202510, 202601)])
+    replacement = frame(spark, schema.BRONZE_ROWS, [week_row(3100104, 202602)])
+    lake.bronze_rows.replace_partitions([("dengue", 2026)], replacement)
+    publish(lake, "merged")
+    assert rows_of(spark.table("merged.bronze_dengue"), "se") == [(202510,), (202602,)]
