@@ -26,12 +26,18 @@ def lookup(
         salt: A column that tells the rows of a key apart. Its hash deals them out, so a repeated
             task deals them the same way. Leave it out only if no key can have many rows.
     """
-    key = list(key)
     if fits_broadcast(table):
-        return _broadcast_join(rows, table, key, how)
+        return _broadcast_join(rows, table, list(key), how)
+    return shuffled_lookup(rows, table, key, how, salt)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salt: str | None = None
+) -> DataFrame:
+    """`lookup` for a table that grows with the data and is not worth measuring."""
     if salt and (hot := find_hot_groups(rows, key)):
-        return _salted_join(rows, table, key, how, salt, hot)
-    return rows.join(table, key, how)
+        return _salted_join(rows, table, list(key), how, salt, hot)
+    return rows.join(table, list(key), how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
