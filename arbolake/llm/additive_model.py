@@ -66,7 +66,8 @@ def fit_additive_model(
 
     def strength(pair: Term) -> float:
         cells = pair.cells(rows)
-        return _quadrant_gain(pair.histogram(cells, slope), pair.histogram(cells, curvature))
+        gains = _quadrant_gains(pair.histogram(cells, slope), pair.histogram(cells, curvature))
+        return gains.max()
 
     pairs = sorted(_empty_terms(rows, 2, _PAIR_BINS), key=strength, reverse=True)
     _boost(model, pairs[:n_pairs], rows, labels, cycles)
@@ -105,11 +106,15 @@ def _boost(
 
 
 def _fit_tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of a greedy tree over a histogram, as a value for each cell."""
+    """The Newton step of a tree over a histogram, as a value for each cell."""
     axes = [axis for axis, size in enumerate(slope.shape) if size > 1]
     if depth == 0 or not axes:
         return np.full(slope.shape, slope.sum() / (curvature.sum() + _RIDGE))
-    _, axis, cut = max(_best_cut(slope, curvature, axis) for axis in axes)
+    if depth > 1 and len(axes) > 1:
+        # An interaction may show along neither axis alone, so the first cut looks one ahead.
+        axis, cut = 0, int(_quadrant_gains(slope, curvature)[:-1].max(axis=1).argmax()) + 1
+    else:
+        _, axis, cut = max(_best_cut(slope, curvature, axis) for axis in axes)
     halves = zip(np.split(slope, [cut], axis), np.split(curvature, [cut], axis))
     return np.concatenate([_fit_tree(*half, depth - 1) for half in halves], axis)
 
@@ -122,12 +127,12 @@ def _best_cut(slope: np.ndarray, curvature: np.ndarray, axis: int) -> tuple[floa
     return gains.max(), axis, int(gains.argmax()) + 1
 
 
-def _quadrant_gain(slope: np.ndarray, curvature: np.ndarray) -> float:
-    """How much the best single cut on each of two features would reduce the loss."""
+def _quadrant_gains(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """How much a cut on each of two features, after each pair of bins, would reduce the loss."""
     corner = np.stack([slope, curvature]).cumsum(axis=1).cumsum(axis=2)
     top, left, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
     quadrants = [corner, top - corner, left - corner, total - top - left + corner]
-    return float(sum(_leaf_gain(*quadrant) for quadrant in quadrants).max())
+    return sum(_leaf_gain(*quadrant) for quadrant in quadrants)
 
 
 def _leaf_gain(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
