@@ -239,7 +239,7 @@ def _with_excerpts(spans: DataFrame, texts: DataFrame, salt: str | None) -> Data
     """Add the bytes of each span as `text`."""
     length = F.col("end") - F.col("start")
     excerpt = F.substring(F.col("text"), F.col("start") + 1, length)
-    as_bytes = texts.withColumn("text", F.col("text").cast("binary"))
+    as_bytes = texts.withColumn("text", F.col("text").cast("binary")).hint("merge")
     return shuffled_lookup(spans, as_bytes, KEY, "inner", salt).withColumn("text", excerpt)
 
 
