@@ -44,7 +44,7 @@ def annotate(docs: DataFrame, findings: DataFrame, **columns: Column) -> DataFra
     rows, originals = _shielded(docs)
     names = [name.lower() for name in docs.columns]
     added = {name: column.alias(name) for name, column in columns.items()}
-    return rows.join(findings, KEY, "left").select(
+    return _join(rows, findings, "left").select(
         *(added.get(name, original) for name, original in zip(names, originals)),
         *(column for name, column in added.items() if name not in names),
     )
@@ -53,13 +53,18 @@ def annotate(docs: DataFrame, findings: DataFrame, **columns: Column) -> DataFra
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose `KEY` is not among `keys`."""
     rows, originals = _shielded(docs)
-    return rows.join(keys, KEY, "left_anti").select(*originals)
+    return _join(rows, keys, "left_anti").select(*originals)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each of the `keys`."""
     rows, originals = _shielded(docs)
-    return rows.dropDuplicates(KEY).join(keys, KEY, "left_semi").select(*originals)
+    return _join(rows.dropDuplicates(KEY), keys, "left_semi").select(*originals)
+
+
+def _join(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Never broadcast findings: they grow with the corpus, and their file size bounds nothing."""
+    return rows.join(findings.hint("merge"), KEY, how)
 
 
 def _shielded(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
