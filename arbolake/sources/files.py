@@ -34,15 +34,20 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._child(f".draft-{uuid4().hex}")
+        draft, target = self._child(f".draft-{uuid4().hex}"), self._child(name)
+        # Unlike a local disk, HDFS refuses to rename into a folder that does not exist.
+        self._fs.mkdirs(target.getParent())
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            self._fs.delete(draft, False)
+        if not self.has(name) and self._fs.rename(draft, target):
+            return
+        self._fs.delete(draft, False)
+        if self.has(name):
             raise FileExistsError(f"another writer has created {self.path}/{name}")
+        raise OSError(f"the file system refused to create {self.path}/{name}")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
