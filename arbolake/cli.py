@@ -1,9 +1,10 @@
-"""The command line: run a job on a lake, or a query on a snapshot."""
+"""The command line: run a job on a lake, or a query on a lake or a snapshot."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +23,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
+    if options.database:
+        commands.require_lasting_catalog(spark)
     with tidy_scratch(spark):
         options.command(spark, options)
+        if options.database and options.command is not commands.publish:
+            commands.publish(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -31,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, option_groups in [
         (commands.refresh, [_lake, _scope, _state, _sheet, _service, _selection]),
+        (commands.refresh_named, [_lake, _scope, _state, _sheet, _service, _named_tables]),
         (commands.load_municipalities, [_lake, _sheet]),
         (commands.collect, [_lake, _scope, _state, _service]),
         (commands.retry, [_lake, _service]),
@@ -38,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
         (commands.fetch, [_lake, _scope, _state, _service]),
         (commands.land, [_lake]),
         (commands.import_raw, [_lake, _raw_folder]),
-        (commands.ingest, [_lake, _scope, _selection]),
+        (commands.import_table, [_lake, _catalog_table]),
+        (commands.ingest, [_lake, _scope, _raw_source]),
         (commands.dry_run, [_lake, _scope]),
         (commands.backfill, [_lake]),
         (commands.repair, [_lake]),
@@ -46,21 +53,32 @@ def _parser() -> argparse.ArgumentParser:
         (commands.consolidate, [_lake]),
         (commands.restore_checkpoints, [_lake, _moment]),
         (commands.expire, [_lake]),
-        (commands.publish, [_lake, _database]),
+        (commands.publish, [partial(_lake, needs_database=True)]),
         (commands.stream, [_lake, _stream]),
         (commands.query, [_query]),
     ]:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command, state=DEFAULT_STATE)
+        subparser.set_defaults(command=command, state=DEFAULT_STATE, database=None)
         for add_options in option_groups:
             add_options(subparser)
     return parser
 
 
-def _lake(parser: argparse.ArgumentParser) -> None:
+def _lake(parser: argparse.ArgumentParser, needs_database: bool = False) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the tables")
     parser.add_argument("--run-time", type=_utc_time, default=utc_now(), help="UTC; default: now")
+    parser.add_argument(
+        "--location",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FOLDER"),
+        help="where a table lies instead of under the root; may be repeated",
+    )
+    parser.add_argument(
+        "--database", required=needs_database, help="catalog database for views of the tables"
+    )
 
 
 def _scope(parser: argparse.ArgumentParser) -> None:
@@ -107,6 +125,12 @@ def _selection(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _raw_source(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
+    _selection(source)
+    source.add_argument("--raw-folder", help="read the due files from a folder of CSV files")
+
+
 def _raw_folder(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--folder", required=True, help="root folder of the CSV files")
 
@@ -115,8 +139,24 @@ def _moment(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--to", required=True, type=_utc_time, help="the moment to go back to")
 
 
-def _database(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--database", required=True, help="where in the catalog the views go")
+def _named_tables(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--table",
+        nargs=3,
+        action="append",
+        required=True,
+        metavar=("ROLE", "NAME", "FOLDER"),
+        help="once for each role: municipalities, checkpoints and every disease",
+    )
+
+
+def _catalog_table(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="name of the table in the catalog")
+    parser.add_argument(
+        "--into",
+        required=True,
+        choices=["municipalities", "checkpoints", "raw_lines", "bronze_rows", "staged_rows"],
+    )
 
 
 def _stream(parser: argparse.ArgumentParser) -> None:
@@ -127,8 +167,10 @@ def _stream(parser: argparse.ArgumentParser) -> None:
 
 def _query(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.QUERIES, metavar="NAME", help="%(choices)s")
-    parser.add_argument("--snapshot", required=True, help="folder with the <table>.parquet inputs")
-    parser.add_argument("--run-time", type=_utc_time, help="the moment that counts as now")
+    parser.add_argument(
+        "--snapshot", "--lake", required=True, help="a lake, or a folder of <table>.parquet inputs"
+    )
+    parser.add_argument("--run-time", type=_utc_time, help="UTC; default: now")
     parser.add_argument("--output", help="new folder for the whole result; default: show 20 rows")
 
 

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from arbolake import schema
-from arbolake.analytics.gaps import refetch_plan
-from arbolake.functions.periods import Period, latest_sunday
+from arbolake.functions.periods import Period
 from arbolake.operators.dimension import names_by_code
-from arbolake.operators.responses import retry_plan
 from arbolake.plans import checkpoints as checkpoint_jobs
 from arbolake.plans import collect as collect_jobs
 from arbolake.plans import ingest as ingest_jobs
 from arbolake.plans import landing, maintenance, municipalities
+from arbolake.plans import refetch as refetch_job
 from arbolake.plans import refresh as refresh_job
 from arbolake.queries import bronze, checkpoints, collection, raw, streams, surveillance
 from arbolake.run import Run
@@ -51,70 +50,94 @@ QUERIES = {
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Load the municipalities, collect and ingest under one run time."""
-    lake, load_bronze = Lake(spark, options.lake), FILE_SELECTIONS[options.files]
-    sheet, service = _sheet(spark, options), _service(spark, options)
+    lake, load_bronze = _lake(spark, options), FILE_SELECTIONS[options.files]
+    sheet, service = _stored_sheet(lake, options), _service(spark, options)
     _show_statuses(refresh_job.refresh(lake, sheet, service, _run(options), load_bronze))
 
 
+def refresh_named(spark: SparkSession, options: Namespace) -> None:
+    """Refresh the dimension, the checkpoints and each disease's bronze under catalog names."""
+    require_lasting_catalog(spark)
+    tables = {role: (name, location) for role, name, location in options.table}
+    if missing := {"municipalities", "checkpoints", *options.diseases} - tables.keys():
+        raise SystemExit(f"--table is missing for {sorted(missing)}")
+    lake, service = _lake(spark, options), _service(spark, options)
+    sheet = _stored_sheet(lake, options)
+    _show_statuses(refresh_job.refresh_named(lake, tables, sheet, service, _run(options)))
+
+
 def load_municipalities(spark: SparkSession, options: Namespace) -> None:
     """Replace the municipality dimension by the content of a sheet."""
-    target = Lake(spark, options.lake).municipalities
-    loaded = municipalities.load_municipalities(_sheet(spark, options), target, options.run_time)
+    lake = _lake(spark, options)
+    sheet = _stored_sheet(lake, options)
+    loaded = municipalities.load_municipalities(sheet, lake.municipalities, options.run_time)
     print(f"loaded {loaded.count()} municipalities")
 
 
 def collect(spark: SparkSession, options: Namespace) -> None:
     """Request the missing weeks, append them to the raw files and advance the checkpoints."""
-    lake, service = Lake(spark, options.lake), _service(spark, options)
+    lake, service = _lake(spark, options), _service(spark, options)
     _show_statuses(collect_jobs.collect(lake, _municipalities(lake), service, _run(options)))
 
 
 def retry(spark: SparkSession, options: Namespace) -> None:
     """Request the weeks that were lost to failures, and append them to the raw files."""
-    lake, service = Lake(spark, options.lake), _service(spark, options)
-    requests = retry_plan(lake.request_log.read())
-    _show_statuses(collect_jobs.download(lake, requests, service, options.run_time))
+    lake, service = _lake(spark, options), _service(spark, options)
+    _show_statuses(collect_jobs.retry(lake, service, options.run_time))
 
 
 def refetch(spark: SparkSession, options: Namespace) -> None:
-    """Request the weeks that bronze lacks or holds provisionally, and append them."""
-    lake, service = Lake(spark, options.lake), _service(spark, options)
-    requests = refetch_plan(lake.bronze_rows.read(), latest_sunday(options.run_time))
-    _show_statuses(collect_jobs.download(lake, requests, service, options.run_time))
+    """Request the weeks that bronze lacks or holds provisionally, append and merge them."""
+    lake, service = _lake(spark, options), _service(spark, options)
+    outcomes, _ = refetch_job.refetch(lake, service, options.run_time)
+    _show_statuses(outcomes)
 
 
 def fetch(spark: SparkSession, options: Namespace) -> None:
     """Request the missing weeks and only log the responses."""
-    lake, service = Lake(spark, options.lake), _service(spark, options)
+    lake, service = _lake(spark, options), _service(spark, options)
     _show_statuses(collect_jobs.fetch(lake, _municipalities(lake), service, _run(options)))
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
     """Turn the logged responses into typed rows."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     print(f"landed {landing.land(lake, lake.api_responses.read(), options.run_time).count()} rows")
 
 
 def import_raw(spark: SparkSession, options: Namespace) -> None:
     """Take over the new lines of a folder of {disease}/{municipality}-{year}.csv files."""
-    added = landing.import_raw_folder(Lake(spark, options.lake), options.folder, options.run_time)
+    added = landing.import_raw_folder(_lake(spark, options), options.folder, options.run_time)
     print(f"imported {added.count()} lines")
 
 
+def import_table(spark: SparkSession, options: Namespace) -> None:
+    """Create a table of the lake from the rows of a table in the catalog."""
+    table, source = getattr(_lake(spark, options), options.into), spark.table(options.source)
+    if table.exists():
+        raise SystemExit(f"{table.root} exists already")
+    numbered = table.numbered(source, table.numbered_by) if table.numbered_by else source
+    print(f"imported {table.overwrite(numbered, options.run_time).count()} rows")
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Upsert raw files into bronze."""
-    touched = FILE_SELECTIONS[options.files](Lake(spark, options.lake), _run(options))
+    if options.raw_folder:
+        merged = ingest_jobs.ingest_folder(_lake(spark, options), options.raw_folder, _run(options))
+        print(f"merged {merged.count()} rows")
+        return
+    touched = FILE_SELECTIONS[options.files](_lake(spark, options), _run(options))
     print(f"merged into {touched}" if touched else "nothing to ingest")
 
 
 def dry_run(spark: SparkSession, options: Namespace) -> None:
     """Show what an ingest of the due files would do."""
-    ingest_jobs.dry_run(Lake(spark, options.lake), _run(options)).orderBy("disease").show()
+    ingest_jobs.dry_run(_lake(spark, options), _run(options)).orderBy("disease").show()
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Insert the rows that bronze lacks from all raw files, glued lines included."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     inserted = ingest_jobs.backfill(lake, options.run_time).count()
     recovered = ingest_jobs.recover_glued_rows(lake, options.run_time).count()
     print(f"inserted {inserted} rows, and {recovered} more from glued lines")
@@ -122,33 +145,33 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Move repeated and missing ids from bronze to its quarantine."""
-    removed = maintenance.repair_bronze_keys(Lake(spark, options.lake), options.run_time)
+    removed = maintenance.repair_bronze_keys(_lake(spark, options), options.run_time)
     print(f"removed {removed.count()} rows")
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the typed table of all raw lines without repeats."""
-    counts = maintenance.compact_raw_lines(Lake(spark, options.lake), options.run_time)
+    counts = maintenance.compact_raw_lines(_lake(spark, options), options.run_time)
     counts.orderBy("disease", "ano").show()
 
 
 def consolidate(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the tables that many small appends have scattered over folders."""
-    for name, table in Lake(spark, options.lake).tables().items():
+    for name, table in _lake(spark, options).tables().items():
         if maintenance.consolidate(table, options.run_time):
             print(f"consolidated {name}")
 
 
 def restore_checkpoints(spark: SparkSession, options: Namespace) -> None:
     """Set the checkpoints back to an earlier moment, so that later weeks are collected again."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     restored = checkpoint_jobs.restore_checkpoints(lake, options.to, options.run_time)
     restored.groupBy("action").count().orderBy("action").show()
 
 
 def expire(spark: SparkSession, options: Namespace) -> None:
     """Drop the table versions that are past retention, and list the folders no longer needed."""
-    for table in Lake(spark, options.lake).tables().values():
+    for table in _lake(spark, options).tables().values():
         table.expire(options.run_time)
         for folder in table.reclaimable():
             print(folder)
@@ -156,13 +179,13 @@ def expire(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Show the current version of every table as a view in the catalog."""
-    catalog.publish(Lake(spark, options.lake), options.database)
+    catalog.publish(_lake(spark, options), options.database)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Resume a streaming job on the files that have arrived in its inbox."""
     columns, job = STREAMS[options.name]
-    writer = job(Lake(spark, options.lake), read_inbox(spark, options.inbox, columns))
+    writer = job(_lake(spark, options), read_inbox(spark, options.inbox, columns))
     if options.follow:
         writer.start().awaitTermination()
     else:
@@ -170,7 +193,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a job or report on a snapshot, which stays as it is."""
+    """Run a report, or rehearse a job, on a lake or a snapshot, which stays as it is."""
     if options.run_time:
         spark.conf.set(RUN_TIME_SETTING, options.run_time.isoformat())
     result = QUERIES[options.name](spark, options.snapshot)
@@ -180,6 +203,19 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def require_lasting_catalog(spark: SparkSession) -> None:
+    """Stop before any work if names in the catalog would end with this process."""
+    if not catalog.catalog_lasts(spark):
+        raise SystemExit(
+            "this session's catalog is in memory and would not last: connect a metastore, "
+            "for example with --conf spark.sql.catalogImplementation=hive"
+        )
+
+
+def _lake(spark: SparkSession, options: Namespace) -> Lake:
+    return Lake(spark, options.lake, dict(options.location))
+
+
 def _run(options: Namespace) -> Run:
     return Run(options.run_time, options.state, options.diseases, WEEK_RULES[options.week_rule])
 
@@ -190,10 +226,13 @@ def _municipalities(lake: Lake) -> DataFrame:
     return lake.municipalities.read()
 
 
-def _sheet(spark: SparkSession, options: Namespace) -> DataFrame:
+def _stored_sheet(lake: Lake, options: Namespace) -> DataFrame:
+    """The sheet, which the lake keeps because reports need more of it than the dimension has."""
     if options.sheet.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schema.MUNICIPALITY_SHEET).parquet(options.sheet)
-    return read_sheet(spark, options.sheet, options.separator)
+        sheet = lake.spark.read.schema(schema.MUNICIPALITY_SHEET).parquet(options.sheet)
+    else:
+        sheet = read_sheet(lake.spark, options.sheet, options.separator)
+    return lake.municipality_sheet.overwrite(sheet, options.run_time)
 
 
 def _service(spark: SparkSession, options: Namespace) -> Service:

@@ -14,6 +14,11 @@ def municipality_code() -> Column:
     return F.substring(F.col("id").cast("string"), 1, CODE_LENGTH)
 
 
+def raw_file_path() -> Column:
+    """Where a raw file lies in a folder of CSV files."""
+    return F.format_string("%s/%s-%d.csv", "disease", "cod_municipio", "ano")
+
+
 def succeeded() -> Column:
     """Whether a response is a success. No answer at all is a failure, so this is never null."""
     return F.col("status").eqNullSafe(HTTP_OK)

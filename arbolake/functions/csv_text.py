@@ -91,6 +91,11 @@ def has_text(line: str = "line") -> Column:
     return F.ltrim(line) != ""
 
 
+def holds_a_value(line: str = "line") -> Column:
+    """Whether any field of a line is a number or ends in a date."""
+    return F.col(line).rlike(rf"(?:(?:^|,){_SHAPES['float']}|{DATE_SHAPE})(?:,|\z)")
+
+
 def field_count(line: str = "line") -> Column:
     """The number of commas plus one."""
     return F.expr(_field_count(line))

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import municipality_code
+from arbolake.functions.columns import municipality_code, raw_file_path
 from arbolake.functions.periods import Period
 from arbolake.operators.checkpoints import WEEK, YEAR
 from arbolake.operators.joins import lookup
-from arbolake.operators.lines import raw_files
 from arbolake.schema import PAIR, RAW_FILE
 
 NOT_DUE = "not_due"
@@ -34,13 +33,13 @@ def due_files(checkpoints: DataFrame, period: Period, diseases: Sequence[str]) -
     return checkpoints.where(due).select(*PAIR, F.col(YEAR).alias("ano"))
 
 
-def locate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give each file its path, whether it is present and how many data lines it has."""
-    return files.join(raw_files(lines), RAW_FILE, "left").select(
+def locate_files(files: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each file its path, whether it is among those found, and its `data_lines`."""
+    return files.join(found, RAW_FILE, "left").select(
         "disease",
         "cod_municipio",
         "ano",
-        F.format_string("%s/%s-%d.csv", "disease", "cod_municipio", "ano").alias("path"),
+        raw_file_path().alias("path"),
         F.col("data_lines").isNotNull().alias("present"),
         F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
     )

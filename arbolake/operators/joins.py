@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,16 @@ def lookup(
         salt: A column that tells the rows of a key apart. Its hash deals them out, so a repeated
             task deals them the same way. Leave it out only if no key can have many rows.
     """
+    return lookup_in(table, key, salt)(rows, how)
+
+
+def lookup_in(
+    table: DataFrame, key: Sequence[str], salt: str | None = None
+) -> Callable[[DataFrame, str], DataFrame]:
+    """`lookup` as a function of `rows` and `how`, for joining often to a table measured once."""
     if fits_broadcast(table):
-        return _broadcast_join(rows, table, list(key), how)
-    return shuffled_lookup(rows, table, key, how, salt)
+        return lambda rows, how: _broadcast_join(rows, table, list(key), how)
+    return lambda rows, how: shuffled_lookup(rows, table, key, how, salt)
 
 
 def shuffled_lookup(

@@ -32,12 +32,6 @@ def raw_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_files(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Those of the wanted files that exist, with their `header_id`. The result is stored."""
-    found = raw_files(lines).join(wanted, RAW_FILE, "left_semi")
-    return materialize(found.select(*RAW_FILE, "header_id"))
-
-
 def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The data lines of all files. Pass `files` if the result of `raw_files` is already stored.
 
@@ -57,8 +51,8 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 
 def data_lines_of(lines: DataFrame, found: DataFrame) -> DataFrame:
-    """The data lines of the files that `find_files` has found."""
-    joined = lookup(lines, found, RAW_FILE, "inner", salt="line_id")
+    """The data lines of the files that are listed, once each, with their `header_id`."""
+    joined = lookup(lines, found.select(*RAW_FILE, "header_id"), RAW_FILE, "inner", salt="line_id")
     return non_blank(joined).where(F.col("line_id") > F.col("header_id")).drop("header_id")
 
 

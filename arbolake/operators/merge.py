@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbolake.operators.joins import lookup
+from arbolake.operators.joins import absent_from, lookup, lookup_in
 from arbolake.operators.newest import newest_per_id
 from arbolake.schema import FIELDS, ROW_KEY
 
@@ -41,6 +41,47 @@ def is_newer(arrival: str) -> str:
     return f"(new_versao_modelo, new_{arrival}) > (versao_modelo, {arrival})"
 
 
+def differs(columns: Sequence[str]) -> str:
+    """SQL for `only_if` that spares a row whose columns would all stay as they are."""
+    return f"NOT ({' AND '.join(f'{name} <=> new_{name}' for name in columns)})"
+
+
+class Merge:
+    """What a source with one row per key does to stored rows with the same columns."""
+
+    def __init__(self, source: DataFrame, key: Sequence[str], rule: MergeRule = UPDATE_ALL):
+        self._source, self._key, self._rule = source, list(key), rule
+        values = [f"{name} AS new_{name}" for name in source.columns if name not in key]
+        incoming = source.selectExpr(*key, "true AS _incoming", *values)
+        self._join = lookup_in(incoming, key, salt=rule.row_number)
+
+    def matched(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have a source key."""
+        return self._join(stored, "left_semi")
+
+    def changed(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that the rule updates, as they are before."""
+        return self._join(stored, "inner").where(self._rule.only_if)
+
+    def updated(self, stored: DataFrame) -> DataFrame:
+        """All stored rows, as they are after the update."""
+
+        def merged(name: str) -> str:
+            value = f"IF(_updated, {self._rule.new_value(name)}, {name}) AS {name}"
+            return name if name in self._key else value
+
+        return (
+            self._join(stored, "left")
+            .withColumn("_updated", F.expr(f"_incoming AND ({self._rule.only_if})"))
+            .selectExpr(*map(merged, stored.columns))
+        )
+
+    def inserted(self, stored: DataFrame) -> DataFrame:
+        """The source rows whose key is not stored."""
+        new = absent_from(self._source, self.matched(stored), self._key)
+        return new.selectExpr(*stored.columns)
+
+
 def upsert(
     stored: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule = UPDATE_ALL
 ) -> DataFrame:
@@ -49,19 +90,8 @@ def upsert(
     `source` has the same columns and one row per key. Its nulls overwrite like any other value.
     A key that is stored twice stays twice, and a null key matches nothing.
     """
-
-    def merged(name: str) -> str:
-        updated = f"IF(_updated, {rule.new_value(name)}, {name})"
-        return name if name in key else f"IF(_stored, {updated}, new_{name}) AS {name}"
-
-    values = [name for name in stored.columns if name not in key]
-    incoming = source.selectExpr(*key, "true AS _incoming", *[f"{n} AS new_{n}" for n in values])
-    marked = stored.withColumn("_stored", F.lit(True))
-    return (
-        lookup(marked, incoming, key, "full", salt=rule.row_number)
-        .withColumn("_updated", F.expr(f"_incoming AND ({rule.only_if})"))
-        .selectExpr(*map(merged, stored.columns))
-    )
+    merge = Merge(source, key, rule)
+    return merge.updated(stored).union(merge.inserted(stored))
 
 
 def upsert_actions(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -28,6 +28,17 @@ def newest_per_id(rows: DataFrame, arrival: str) -> DataFrame:
     return newest(rows.where("id IS NOT NULL"), ROW_KEY, ["versao_modelo", arrival])
 
 
+def newest_and_count_per_id(rows: DataFrame, arrival: str) -> DataFrame:
+    """`newest_per_id` with the number of the id's rows as `n_rows`, in one aggregation."""
+    row = F.max_by(F.struct(*rows.drop(*ROW_KEY).columns), F.struct("versao_modelo", arrival))
+    return (
+        rows.where("id IS NOT NULL")
+        .groupBy(*ROW_KEY)
+        .agg(row.alias("row"), F.count("*").alias("n_rows"))
+        .select(*ROW_KEY, "row.*", "n_rows")
+    )
+
+
 def rows_per_id(rows: DataFrame) -> DataFrame:
     """Per disease and non-null id, the number of its rows as `n_rows`."""
     return rows.where("id IS NOT NULL").groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows"))

@@ -29,13 +29,12 @@ def body_data_lines(bodies: DataFrame) -> DataFrame:
     return _body_lines(bodies).where(F.col("line_no") > 0)
 
 
-def lines_to_append(bodies: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that distinct responses add to the `stored` raw files.
+def lines_to_append(bodies: DataFrame, started: DataFrame) -> DataFrame:
+    """The lines that distinct responses add to the raw files, of which the `started` have text.
 
     A header is kept only where it becomes the first line of its file. The lines come in the
     order to number them in: by `response_id`, then by position in the body.
     """
-    started = stored.where(csv_text.has_text()).select(*RAW_FILE).distinct()
     opening = (
         bodies.where(csv_text.body_header() != "")
         .groupBy(*RAW_FILE)

@@ -1,4 +1,4 @@
-"""The three ways to write to bronze.
+"""The ways to write to bronze.
 
 Beside the 30 fields, a row records its `row_id`, the `line_id` of the raw line that it came from if
 any, when it was last written and whether that `last_action` was an insert or an update.
@@ -8,33 +8,56 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arbolake.functions.columns import timestamp
 from arbolake.functions.periods import utc_now
-from arbolake.operators.merge import MergeRule, is_newer
+from arbolake.operators.joins import lookup
+from arbolake.operators.merge import MergeRule, differs, is_newer
 from arbolake.plans.writes import merge_into
-from arbolake.schema import FIELDS
+from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.partitions import Partition
-from arbolake.sources.table import Table
+from arbolake.sources.table import Table, Version
 
-# A run that is repeated finds its own inserts, which stay inserts.
-_ALWAYS = MergeRule(
+# A row that a run inserts and then revises stays an insert.
+_IF_DIFFERENT = MergeRule(
+    only_if=differs([name for name in FIELDS if name not in ROW_KEY]),
     assign={"last_action": "IF(written_at = new_written_at, last_action, 'update')"},
     row_number="row_id",
 )
-_IF_NEWER = replace(_ALWAYS, only_if=is_newer("line_id"))
+_IF_NEWER = replace(_IF_DIFFERENT, only_if=is_newer("line_id"))
+_NOT_OLDER = "(versao_modelo IS NULL OR new_versao_modelo >= versao_modelo)"
+_UNLESS_OLDER = replace(_IF_DIFFERENT, only_if=f"{_NOT_OLDER} AND {_IF_DIFFERENT.only_if}")
 
 
 def upsert_bronze(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
     """Replace all fields of the rows that `source` matches by id, and insert its other rows."""
-    bronze = bronze.pinned()
-    return merge_into(bronze, _as_new_rows(bronze, source, at), _ALWAYS, at)
+    return _upsert(bronze, source, _IF_DIFFERENT, at)
 
 
 def upsert_newer(bronze: Table, source: DataFrame, at: datetime | None = None) -> list[Partition]:
-    """Like `upsert_bronze`, but an older version never replaces a newer one."""
-    bronze = bronze.pinned()
-    return merge_into(bronze, _as_new_rows(bronze, source, at), _IF_NEWER, at)
+    """Like `upsert_bronze`, but only a later version, or a later line of the same one, replaces."""
+    return _upsert(bronze, source, _IF_NEWER, at)
+
+
+def upsert_unless_older(
+    bronze: Table, source: DataFrame, at: datetime | None = None
+) -> list[Partition]:
+    """Like `upsert_bronze`, but a row with a later version than its source's stays."""
+    return _upsert(bronze, source, _UNLESS_OLDER, at)
+
+
+def with_actions(bronze: Table, source: DataFrame, before: Version) -> DataFrame:
+    """Bronze after an upsert, with each row's `action`. A matched row counts even if it was equal.
+
+    It is 'insert' for a new row, 'update' for one that took its source's version, else 'keep'.
+    """
+    versions = source.select(*ROW_KEY, F.struct("versao_modelo").alias("merged"))
+    is_stored = F.col("row_id") <= F.lit(before.highest)
+    stored_action = F.when(F.col("merged") == F.struct("versao_modelo"), "update").otherwise("keep")
+    joined = lookup(bronze.read(), versions, ROW_KEY, "left", salt="row_id")
+    action = F.when(is_stored, stored_action).otherwise("insert")
+    return joined.withColumn("action", action).drop("merged")
 
 
 def insert_bronze(bronze: Table, rows: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -42,6 +65,13 @@ def insert_bronze(bronze: Table, rows: DataFrame, at: datetime | None = None) ->
     return bronze.append(_as_new_rows(bronze, rows, at), at)
 
 
+def _upsert(
+    bronze: Table, source: DataFrame, rule: MergeRule, at: datetime | None
+) -> list[Partition]:
+    bronze = bronze.pinned()
+    return merge_into(bronze, _as_new_rows(bronze, source, at), rule, at)
+
+
 def _as_new_rows(bronze: Table, rows: DataFrame, at: datetime | None) -> DataFrame:
     origin = "line_id" if "line_id" in rows.columns else "bigint(NULL) AS line_id"
     marked = rows.selectExpr("disease", *FIELDS, origin, "'insert' AS last_action")

@@ -5,15 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbolake.functions.columns import timestamp
 from arbolake.functions.periods import RETENTION
-from arbolake.operators.checkpoints import CHANGED_AT, advance, restore
+from arbolake.operators.checkpoints import CHANGED_AT, WEEK, YEAR, advance, restore
 from arbolake.operators.joins import absent_from
+from arbolake.operators.newest import newest
 from arbolake.operators.versions import retained_versions
 from arbolake.schema import PAIR
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialize
 from arbolake.sources.table import Table
 
+_BEGINNING = datetime(1970, 1, 1)
+
 
 def advance_checkpoints(table: Table, answers: DataFrame, at: datetime) -> DataFrame:
     """Merge all successes into the checkpoint table in one commit, creating it if absent.
@@ -21,22 +25,25 @@ def advance_checkpoints(table: Table, answers: DataFrame, at: datetime) -> DataF
     Returns the checkpoints afterwards, each with the `action` that was taken.
     """
     table = table.pinned()
-    merged = advance(table.read(), answers, at)
+    merged = materialize(advance(table.read(), answers, at))
     table.overwrite(merged, at)
     return merged
 
 
-def record_checkpoint_history(lake: Lake, before: DataFrame, now: datetime) -> None:
+def record_checkpoint_history(lake: Lake, before: Table, now: datetime) -> None:
     """Add the checkpoint versions that the history lacks, and prune it in the same write.
 
-    `before` holds the checkpoints that a run found. They may have been imported or set by a
-    stream, and are recorded too, so that the run can always be undone.
+    `before` is pinned to the checkpoints that a run found. They may have been imported or set by a
+    stream, and are recorded too, so that the run can always be undone. One without a time of its
+    own is dated to the commit that holds it, unless the history already ends with it. For a pair
+    without any history it counts as having always been there.
     """
     table = lake.checkpoint_history
     logged = table.read()
-    seen = before.union(lake.checkpoints.read()).dropna(subset=CHANGED_AT).distinct()
+    seen = before.read().union(lake.checkpoints.read()).dropna(subset=CHANGED_AT).distinct()
     versions = seen.withColumnRenamed(CHANGED_AT, "committed_at")
-    changes = absent_from(versions, logged, [*PAIR, "committed_at"])
+    dated = absent_from(versions, logged, [*PAIR, "committed_at"])
+    changes = _undated_versions(before, logged).unionByName(dated)
     kept = _retained(logged.unionByName(changes, allowMissingColumns=True), now)
     table.overwrite(table.numbered(kept, "version_id"), now)
     table.expire(now)
@@ -62,5 +69,19 @@ def restore_checkpoints(lake: Lake, moment: datetime, now: datetime) -> DataFram
     return restored
 
 
+def _undated_versions(checkpoints: Table, history: DataFrame) -> DataFrame:
+    mark = F.struct(YEAR, WEEK)
+    latest = newest(history, PAIR, ["committed_at", "version_id"]).select(*PAIR, mark.alias("last"))
+    time = F.when(F.col("last").isNull(), timestamp(_BEGINNING))
+    return (
+        checkpoints.read()
+        .where(F.col(CHANGED_AT).isNull())
+        .join(latest, PAIR, "left")
+        .where(~mark.eqNullSafe(F.col("last")))
+        .withColumn("committed_at", time.otherwise(timestamp(checkpoints.current().time)))
+        .drop(CHANGED_AT, "last")
+    )
+
+
 def _retained(history: DataFrame, now: datetime) -> DataFrame:
     return retained_versions(history, PAIR, "committed_at", "version_id", now - RETENTION)

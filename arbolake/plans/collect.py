@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from arbolake.functions.columns import succeeded, timestamp
 from arbolake.functions.csv_text import data_line_count
 from arbolake.operators.planning import plan_requests, state_pairs
-from arbolake.operators.responses import lines_to_append
+from arbolake.operators.responses import lines_to_append, retry_plan
 from arbolake.plans.checkpoints import advance_checkpoints, record_checkpoint_history
+from arbolake.plans.raw_files import append_lines, describe_files
 from arbolake.run import Run
+from arbolake.schema import RAW_FILE, REQUEST
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
 from arbolake.sources.service import Service
@@ -28,8 +30,8 @@ def collect(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -
     end, checkpoint versions that have outlived the retention period are dropped.
     """
     lake.checkpoints.create_if_absent(run.time)
-    before = lake.checkpoints.read()
-    outcomes = download(lake, _planned(municipalities, before, run), service, run.time)
+    before = lake.checkpoints.pinned()
+    outcomes = download(lake, _planned(municipalities, before.read(), run), service, run.time)
     advance_checkpoints(lake.checkpoints, outcomes, run.time)
     record_checkpoint_history(lake, before, run.time)
     lake.checkpoints.expire(run.time)
@@ -44,29 +46,36 @@ def download(lake: Lake, requests: DataFrame, service: Service, at: datetime) ->
     """
     log = lake.request_log
     with materialized(_answered(requests, service, at)) as answers:
-        append_bodies(lake.raw_lines, answers.where(succeeded()), at)
-        counted = answers.withColumn("data_lines", F.when(succeeded(), data_line_count()))
+        append_bodies(lake, answers.where(succeeded()), at)
+        counted = answers.groupBy(*REQUEST, "status", "fetched_at").agg(
+            F.sum(F.when(succeeded(), data_line_count())).alias("data_lines")
+        )
         outcomes = _append_to_log(log, counted, at)
     if n_failed := outcomes.where(~succeeded()).count():
         logger.warning("%d requests did not succeed: see %s", n_failed, log.root)
     return outcomes
 
 
+def retry(lake: Lake, service: Service, at: datetime) -> DataFrame:
+    """`download` the weeks that a logged request has failed for and none has brought."""
+    return download(lake, retry_plan(lake.request_log.read()), service, at)
+
+
 def fetch(lake: Lake, municipalities: DataFrame, service: Service, run: Run) -> DataFrame:
     """Send the planned requests and only log the answers, for landing or for the streams."""
     requests = _planned(municipalities, lake.checkpoints.read(), run)
     return _append_to_log(lake.api_responses, _answered(requests, service, run.time), run.time)
 
 
-def append_bodies(raw_lines: Table, bodies: DataFrame, at: datetime | None = None) -> DataFrame:
+def append_bodies(lake: Lake, bodies: DataFrame, at: datetime | None = None) -> DataFrame:
     """Append the bodies of distinct responses to their raw files, creating the missing files.
 
     Lines are stored as rows, so a body without a final line break cannot run into the next one.
-    `bodies` is read several times and should be stored. Returns the appended lines.
+    The index of the files tells which have a header, so no earlier line is read. `bodies` is read
+    several times and should be stored. Returns the appended lines.
     """
-    raw_lines = raw_lines.pinned()
-    stored = raw_lines.read_partitions_of(bodies)
-    return raw_lines.append(raw_lines.numbered(lines_to_append(bodies, stored), "line_id"), at)
+    files = describe_files(lake, bodies.select(*RAW_FILE).distinct())
+    return append_lines(lake, lines_to_append(bodies, files.where("header_id IS NOT NULL")), at)
 
 
 def _planned(municipalities: DataFrame, checkpoints: DataFrame, run: Run) -> DataFrame:

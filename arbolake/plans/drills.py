@@ -27,7 +27,7 @@ def stop_before_commit(lake: Lake, table_name: str, job: Job) -> bool:
 
     Returns whether it was stopped. A job that has nothing to write to the table runs to its end.
     """
-    doomed, table = Lake(lake.spark, lake.root), getattr(lake, table_name)
+    doomed, table = Lake(lake.spark, lake.root, lake.locations), getattr(lake, table_name)
     definition = {field.name: getattr(table, field.name) for field in fields(table)}
     setattr(doomed, table_name, _UncommittableTable(**definition))
     try:
@@ -40,7 +40,7 @@ def stop_before_commit(lake: Lake, table_name: str, job: Job) -> bool:
 def restart(lake: Lake, table_name: str, job: Job) -> None:
     """Stop a job before it commits a table, then run it again knowing only what is stored."""
     stop_before_commit(lake, table_name, job)
-    job(Lake(lake.spark, lake.root))
+    job(Lake(lake.spark, lake.root, lake.locations))
 
 
 def stop_before_logging(lake: Lake, staged: DataFrame, n_batches: int) -> bool:

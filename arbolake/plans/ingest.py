@@ -1,60 +1,91 @@
 """Loading raw files and staged rows into the bronze table."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbolake.functions.columns import raw_file_path
 from arbolake.operators import due, lines
 from arbolake.operators.joins import absent_from
 from arbolake.operators.newest import newest, newest_per_id
 from arbolake.operators.repair import unglue
-from arbolake.plans.bronze import insert_bronze, upsert_bronze
+from arbolake.plans.bronze import insert_bronze, upsert_bronze, upsert_newer
+from arbolake.plans.raw_files import data_lines_among, lines_above, open_files
 from arbolake.plans.writes import append_new
 from arbolake.quality.ingest import ingest_counts
 from arbolake.run import Run
 from arbolake.schema import RAW_FILE, ROW_KEY
 from arbolake.sources.lake import Lake
 from arbolake.sources.partitions import Partition
-from arbolake.sources.scratch import materialized
+from arbolake.sources.raw_folder import read_raw_files
+from arbolake.sources.scratch import materialize, materialized
+from arbolake.sources.table import Table
 
 
-def ingest(lake: Lake, run: Run) -> list[Partition]:
-    """Upsert the rows of the due raw files into bronze, and return the touched partitions.
+def ingest(lake: Lake, run: Run, bronze: Mapping[str, Table] | None = None) -> list[Partition]:
+    """Upsert the rows of the due raw files into bronze, and return the changed partitions.
 
     Lines are read leniently, but those without an id go to `lake.raw_quarantine`, each once. All
-    diseases are merged in one pass and one commit, and a disease without updates is not written.
-    Bronze versions past the retention period are then dropped. Running again changes nothing.
+    diseases are merged in one pass and one commit, unless `bronze` gives each a table of its own.
+    A disease without changes is not written. Bronze versions past the retention period are then
+    dropped. Running again writes nothing.
     """
     checkpoints = lake.checkpoints.read()
-    incoming = _lines_of(lake, due.due_files(checkpoints, run.period, run.diseases))
-    wanted = due.drop_held_rows(incoming, "line_id", checkpoints, run.period)
-    touched = _upsert_lines(lake, wanted, run.time)
-    lake.bronze_rows.expire(run.time)
-    return touched
+    _, incoming = open_files(lake, due.due_files(checkpoints, run.period, run.diseases))
+    with materialized(_winners_and_rejects(_not_held(incoming, checkpoints, run))) as rows:
+        append_new(lake.raw_quarantine, _rejects(rows), ["line_id"], run.time)
+        return _merge(lake, rows.where("id IS NOT NULL"), run, bronze)
+
+
+def ingest_folder(
+    lake: Lake, folder: str, run: Run, bronze: Mapping[str, Table] | None = None
+) -> DataFrame:
+    """Like `ingest`, but straight from a folder of CSV files, of which only the due are opened.
+
+    Absent files are skipped. Among equal versions the greatest path wins, then the later line.
+    Lines without an id go to `lake.folder_quarantine`. Returns the rows that were merged, changed
+    or not, each with its `source_path` and its `source_line` among that file's data lines.
+    """
+    checkpoints, origin = lake.checkpoints.read(), ["source_path", "source_line"]
+    files = due.due_files(checkpoints, run.period, run.diseases)
+    place = F.struct(raw_file_path().alias(origin[0]), (F.col("line_no") - 1).alias(origin[1]))
+    with materialized(read_raw_files(folder, files)) as text:
+        incoming = lines.numbered_lines(text).where("line_no > 1").withColumn("line_id", place)
+        chosen = _winners_and_rejects(_not_held(incoming, checkpoints, run))
+        rows = materialize(chosen.select("*", "line_id.*").drop("line_id"))
+    append_new(lake.folder_quarantine, _rejects(rows), origin, run.time)
+    merged = rows.where("id IS NOT NULL").drop("rejected_text")
+    _merge(lake, merged, run, bronze)
+    return merged
 
 
 def dry_run(lake: Lake, run: Run) -> DataFrame:
     """Per disease, what `ingest` would read, drop, update and insert. The lake stays as it is."""
     checkpoints = lake.checkpoints.read()
-    files = due.due_files(checkpoints, run.period, run.diseases)
-    raw = lake.raw_lines.read_partitions_of(files)
-    return ingest_counts(raw, checkpoints, lake.bronze_rows.read(), run)
+    found, incoming = open_files(lake, due.due_files(checkpoints, run.period, run.diseases))
+    return ingest_counts(found, incoming, checkpoints, lake.bronze_rows.read(), run)
 
 
-def catch_up(lake: Lake, run: Run) -> list[Partition]:
-    """Like `ingest`, but for every raw file that has grown since the last catch-up.
+def catch_up(lake: Lake, run: Run, through: int | None = None) -> list[Partition]:
+    """Merge the data lines that were appended since the last catch-up, up to a line id if given.
 
     Checkpoints play no part, so this also loads earlier years, retried weeks and collections of
-    an earlier week. `lake.merge_log` records how far each disease's lines are merged. It is
-    written last, so a stop only repeats the upsert.
+    an earlier week. A line replaces only an earlier version or line, so bronze ends the same
+    however the lines are divided into runs. `lake.merge_log` records how far each disease's lines
+    are merged. It is written last, so a stop only repeats the upsert.
     """
-    grown = _unmerged_lines(lake, run).groupBy(*RAW_FILE).agg(F.max("line_id").alias("line_id"))
-    with materialized(grown) as files:
-        touched = _upsert_lines(lake, _lines_of(lake, files), run.time)
-        reached = files.groupBy("disease").agg(F.max("line_id").alias("last_line_id"))
-        lake.merge_log.append(reached, run.time)
+    unmerged = _unmerged_lines(lake, run)
+    if through is not None:
+        unmerged = unmerged.where(F.col("line_id") <= through)
+    incoming = lines.with_merge_key(data_lines_among(lake, unmerged))
+    with materialized(_winners_and_rejects(incoming)) as rows:
+        append_new(lake.raw_quarantine, _rejects(rows), ["line_id"], run.time)
+        touched = upsert_newer(lake.bronze_rows, rows.where("id IS NOT NULL"), run.time)
+    reached = unmerged.groupBy("disease").agg(F.max("line_id").alias("last_line_id"))
+    lake.merge_log.append(reached, run.time)
     lake.bronze_rows.expire(run.time)
     return touched
 
@@ -78,7 +109,7 @@ def recover_glued_rows(lake: Lake, at: datetime | None = None) -> DataFrame:
 
 
 def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) -> list[Partition]:
-    """Upsert the newest staged row of each id into bronze, and return the touched partitions.
+    """Upsert the newest staged row of each id into bronze, and return the changed partitions.
 
     Rows without an id go to `lake.staged_quarantine`, each once.
     """
@@ -88,34 +119,44 @@ def upsert_staged(lake: Lake, staged: DataFrame, at: datetime | None = None) ->
 
 
 def _unmerged_lines(lake: Lake, run: Run) -> DataFrame:
-    """The lines above their disease's mark. As literals, the marks let Parquet skip old data."""
+    """The lines above their disease's mark."""
     marks = dict(lake.merge_log.read().groupBy("disease").max("last_line_id").collect())
     raw = lake.raw_lines.read()
 
     def unmerged(disease: str) -> DataFrame:
-        stored = raw.where(F.col("disease") == disease)
-        return stored.where(F.col("line_id") > marks[disease]) if disease in marks else stored
+        return lines_above(raw.where(F.col("disease") == disease), marks.get(disease))
 
     return reduce(DataFrame.union, map(unmerged, run.diseases))
 
 
-def _lines_of(lake: Lake, files: DataFrame) -> DataFrame:
-    """The files' data lines with their merge key. Partitions without such a file are not read."""
-    stored = lake.raw_lines.read_partitions_of(files)
-    return lines.with_merge_key(lines.data_lines_of(stored, lines.find_files(stored, files)))
+def _not_held(incoming: DataFrame, checkpoints: DataFrame, run: Run) -> DataFrame:
+    return due.drop_held_rows(lines.with_merge_key(incoming), "line_id", checkpoints, run.period)
 
 
-def _upsert_lines(lake: Lake, incoming: DataFrame, at: datetime) -> list[Partition]:
-    # A line without an id competes with no other, so one pass yields the winners and the rejects.
+def _winners_and_rejects(incoming: DataFrame) -> DataFrame:
+    """The typed winner of each id. A line without an id competes with no other, and stays too."""
     keyless = F.col("id").isNull()
     contenders = incoming.withColumn("reject_id", F.when(keyless, F.col("line_id")))
     chosen = newest(contenders, [*ROW_KEY, "reject_id"], ["versao_modelo", "line_id"])
     rejected_text = F.when(keyless, F.col("line")).alias("rejected_text")
-    typed = lines.with_fields(chosen.select("line_id", *RAW_FILE, "line", rejected_text))
-    with materialized(typed) as rows:
-        rejects = rows.where(keyless).withColumnRenamed("rejected_text", "line")
-        append_new(lake.raw_quarantine, lines.faulty(rejects), ["line_id"], at)
-        return upsert_bronze(lake.bronze_rows, rows.where(~keyless), at)
+    return lines.with_fields(chosen.select("line_id", *RAW_FILE, "line", rejected_text))
+
+
+def _rejects(rows: DataFrame) -> DataFrame:
+    return lines.faulty(rows.where("id IS NULL").withColumnRenamed("rejected_text", "line"))
+
+
+def _merge(
+    lake: Lake, source: DataFrame, run: Run, bronze: Mapping[str, Table] | None
+) -> list[Partition]:
+    targets = [(lake.bronze_rows, source)]
+    if bronze is not None:
+        targets = [(bronze[name], source.where(F.col("disease") == name)) for name in run.diseases]
+    touched = []
+    for table, rows in targets:
+        touched += upsert_bronze(table, rows, run.time)
+        table.expire(run.time)
+    return touched
 
 
 def _insert_missing(lake: Lake, winners: DataFrame, at: datetime | None) -> DataFrame:

@@ -19,6 +19,10 @@ from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialize, materialized
 from arbolake.sources.table import Table
 
+MAX_FOLDERS_SETTING = "spark.arbolake.maxFolders"
+
+_MAX_FOLDERS = 100
+
 
 def prune_revisions(lake: Lake, now: datetime) -> DataFrame:
     """Drop the row versions superseded before the retention period; report on each delivery.
@@ -56,7 +60,7 @@ def repair_bronze_keys(lake: Lake, at: datetime | None = None) -> DataFrame:
         with materialized(newest_per_id(contested, "row_id")) as survivors:
             removed = materialize(_losers(rows, survivors))
     append_new(lake.bronze_quarantine, removed, ["row_id"], at)
-    touched = bronze.partitions.of(removed)
+    touched = bronze.partitions_of(removed)
     if touched:
         kept = lookup(bronze.read(touched), removed.select("row_id"), ["row_id"], "left_anti")
         bronze.replace_partitions(touched, kept, at)
@@ -101,17 +105,23 @@ def compact_raw_lines(lake: Lake, at: datetime | None = None) -> DataFrame:
     )
 
 
-def consolidate(table: Table, at: datetime | None = None, max_folders: int = 100) -> bool:
-    """Rewrite a table if appends have scattered a partition over too many folders to list quickly.
+def consolidate(table: Table, at: datetime | None = None, max_folders: int | None = None) -> bool:
+    """Rewrite the partitions that appends have scattered over too many folders to list quickly.
 
-    Returns whether it was rewritten.
+    Returns whether there were any. By default a session setting says how many are too many.
     """
     table = table.pinned()
+    limit = max_folders or int(table.spark.conf.get(MAX_FOLDERS_SETTING, str(_MAX_FOLDERS)))
     folders = Counter(map(table.partitions.of_folder, table.current().folders))
-    scattered = max(folders.values(), default=0) > max_folders
+    scattered = [partition for partition, count in folders.items() if count > limit]
     if scattered:
-        table.overwrite(table.read().hint("rebalance", *table.partition_by), at)
-    return scattered
+        rows = table.read(scattered if table.partition_by else None)
+        gathered = rows.hint("rebalance", *table.partition_by)
+        if table.partition_by:
+            table.replace_partitions(scattered, gathered, at)
+        else:
+            table.overwrite(gathered, at)
+    return bool(scattered)
 
 
 def _losers(rows: DataFrame, survivors: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The whole weekly run, from the municipality sheet to bronze."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from copy import copy
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +10,8 @@ from arbolake.plans.collect import collect
 from arbolake.plans.ingest import ingest
 from arbolake.plans.municipalities import load_municipalities
 from arbolake.run import Run
+from arbolake.schema import FIELDS
+from arbolake.sources.catalog import NamedTable
 from arbolake.sources.lake import Lake
 from arbolake.sources.service import Service
 
@@ -29,3 +33,28 @@ def refresh(
     outcomes = collect(lake, municipalities, service, run)
     load_bronze(lake, run)
     return outcomes
+
+
+def refresh_named(
+    lake: Lake, tables: Mapping[str, tuple[str, str]], sheet: DataFrame, service: Service, run: Run
+) -> DataFrame:
+    """`refresh` with the dimension, the checkpoints and bronze under names in the catalog.
+
+    A name that exists is taken over with its rows, as `NamedTable.take_over` describes, and one
+    that does not is created by its first write. Afterwards each gives its table's new content.
+
+    Args:
+        lake: Holds the raw lines, the logs and the quarantine.
+        tables: The name and location for "municipalities", "checkpoints" and each disease.
+    """
+    lake = copy(lake)
+    lake.municipalities = NamedTable.like(lake.municipalities, *tables["municipalities"])
+    lake.checkpoints = NamedTable.like(lake.checkpoints, *tables["checkpoints"])
+    bronze = {
+        disease: NamedTable.like(lake.bronze_rows, *tables[disease], shown=FIELDS)
+        for disease in run.diseases
+    }
+    lake.checkpoints.take_over(run.time)
+    for disease, table in bronze.items():
+        table.take_over(run.time, disease=disease)
+    return refresh(lake, sheet, service, run, partial(ingest, bronze=bronze))

@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from arbolake.operators.joins import absent_from, lookup
-from arbolake.operators.merge import MergeRule, upsert
+from arbolake.operators.joins import absent_from
+from arbolake.operators.merge import Merge, MergeRule
 from arbolake.schema import ROW_KEY
 from arbolake.sources.partitions import Partition
 from arbolake.sources.table import Table
@@ -24,16 +24,16 @@ def merge_into(
 ) -> list[Partition]:
     """Upsert by disease and id in one commit, and return the partitions that it touched.
 
-    Only the partitions that hold one of the source's keys are rewritten. Of all others just the
-    keys are read, and new rows are added beside their files. An absent table is created, and an
-    empty source commits nothing. `source` has one row per key and should be stored.
+    Only the folders in which a row really changes are rewritten. To find them, the keys of the
+    source's buckets are read, and then the rows of the folders that hold a match. New rows are
+    added beside the files that stay. An absent table is created, and a source that changes nothing
+    commits nothing. `source` has one row per key and should be stored.
     """
     table = table.pinned()
-    rows, matched_in = table.with_derived(source), []
-    if table.exists():
-        keys = source.select(*ROW_KEY)
-        matched = lookup(table.read(), keys, ROW_KEY, "left_semi", salt=rule.row_number)
-        matched_in = table.partitions.of(matched)
-    if matched_in:
-        rows = upsert(table.read(matched_in), rows, ROW_KEY, rule)
-    return table.replace_partitions(matched_in, rows, at)
+    if not table.exists():
+        return table.replace_partitions([], source, at)
+    merge = Merge(table.with_derived(source), ROW_KEY, rule)
+    matching = table.read(table.partitions_of(merge.matched(table.read_buckets_of(source))))
+    changing = table.partitions_of(merge.changed(matching))
+    rows = merge.updated(table.read(changing)).union(merge.inserted(matching))
+    return table.replace_partitions(changing, rows, at)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arbolake.functions.columns import municipality_code, total
 from arbolake.functions.csv_text import read_field
 from arbolake.functions.periods import Period
-from arbolake.operators import due, lines
+from arbolake.operators import due
 from arbolake.operators.merge import upsert_actions
 from arbolake.operators.planning import with_diseases
 from arbolake.operators.tally import tally
@@ -14,16 +14,20 @@ from arbolake.run import Run
 from arbolake.schema import PAIR, ROW_KEY
 
 
-def ingest_counts(raw: DataFrame, checkpoints: DataFrame, bronze: DataFrame, run: Run) -> DataFrame:
-    """One row per disease of the run with its due files and the fate of their data lines."""
+def ingest_counts(
+    found: DataFrame, incoming: DataFrame, checkpoints: DataFrame, bronze: DataFrame, run: Run
+) -> DataFrame:
+    """One row per disease of the run with its due files and the fate of their data lines.
+
+    `found` lists the due files that exist, and `incoming` holds their data lines.
+    """
     files = due.due_files(checkpoints, run.period, run.diseases)
-    found = lines.find_files(raw, files)
     counts = tally(
         ["disease"],
-        with_diseases(raw.sparkSession.range(1, numPartitions=1).select(), run.diseases),
+        with_diseases(found.sparkSession.range(1, numPartitions=1).select(), run.diseases),
         files.selectExpr("disease", "1 AS files_due", "1 AS files_missing"),
         found.selectExpr("disease", "-1 AS files_missing"),
-        _line_fates(lines.data_lines_of(raw, found), checkpoints, bronze, run.period),
+        _line_fates(incoming, checkpoints, bronze, run.period),
     )
     return counts.withColumn("will_write", F.col("updates") + F.col("inserts") > 0)
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbolake.functions.columns import timestamp
 from arbolake.operators import merge, newest
 from arbolake.operators.due import keep_due_rows
+from arbolake.operators.joins import lookup_in
 from arbolake.operators.tally import tally
 from arbolake.operators.versions import revision_periods
 from arbolake.plans import drills, ingest, maintenance
 from arbolake.plans.batches import BatchLog, merge_batches
+from arbolake.plans.bronze import with_actions
+from arbolake.plans.refetch import refetch
 from arbolake.plans.refresh import refresh
 from arbolake.quality import bronze as checks
-from arbolake.quality.ingest import ingest_counts
-from arbolake.queries.collection import service_for
+from arbolake.queries.collection import mirror_of, service_for
 from arbolake.schema import FIELDS, ROW_KEY
 from arbolake.sources.scratch import materialize
 from arbolake.sources.snapshot import Snapshot
@@ -76,18 +77,19 @@ def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     superseded by another line, or as an update or insert. No table is changed.
     """
     snapshot = Snapshot(spark, folder)
-    raw, checkpoints, bronze = map(snapshot.read, ("raw_lines", "checkpoints", "bronze_rows"))
-    return ingest_counts(raw, checkpoints, bronze, snapshot.run)
+    return ingest.dry_run(snapshot.as_lake("checkpoints", "raw_lines", "bronze_rows"), snapshot.run)
 
 
 def bronze_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after a first catch-up, which merges every raw file whatever the checkpoints say.
+    """Bronze after two catch-ups have merged all raw lines, whatever the checkpoints say.
 
-    Later catch-ups read only the files that have grown. Unlike a backfill, this also updates stored
-    rows.
+    The first works off half of the backlog, and the second goes on from its mark. Unlike a
+    backfill, this also updates stored rows, though never to an earlier version.
     """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("raw_lines", "bronze_rows")
+    halfway = lake.raw_lines.read().agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    ingest.catch_up(lake, snapshot.run, through=halfway)
     ingest.catch_up(lake, snapshot.run)
     return lake.bronze_rows.read().selectExpr(*_ROW)
 
@@ -131,8 +133,7 @@ def newest_per_id(spark: SparkSession, folder: str) -> DataFrame:
     A merge needs one row per key. The latest model version wins, even against an older one that
     arrives later, and among equals the last to arrive.
     """
-    staged = _staged(Snapshot(spark, folder))
-    winners = newest.newest_per_id(staged, "stage_id").join(newest.rows_per_id(staged), ROW_KEY)
+    winners = newest.newest_and_count_per_id(_staged(Snapshot(spark, folder)), "stage_id")
     return winners.selectExpr(*_ROW, "stage_id", "n_rows")
 
 
@@ -144,25 +145,43 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake("bronze_rows")
-    ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
-    written_now = F.col("written_at") == timestamp(snapshot.run.time)
-    action = F.when(written_now, F.col("last_action")).otherwise("keep")
-    return lake.bronze_rows.read().withColumn("action", action).selectExpr(*_ROW, "action")
+    staged, before = snapshot.read("staged_rows"), lake.bronze_rows.current()
+    ingest.upsert_staged(lake, staged, snapshot.run.time)
+    latest = staged.groupBy(*ROW_KEY).agg(F.max("versao_modelo").alias("versao_modelo"))
+    return with_actions(lake.bronze_rows, latest, before).selectExpr(*_ROW, "action")
+
+
+def refetch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after its missing and provisional weeks were fetched again, with each row's action.
+
+    A row that an answer matches is an 'update', unless its own version is later. New ids are
+    'insert', and all other rows 'keep'.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake("raw_lines", "bronze_rows")
+    before = lake.bronze_rows.current()
+    _, source = refetch(lake, mirror_of(snapshot), snapshot.run.time)
+    return with_actions(lake.bronze_rows, source, before).selectExpr(*_ROW, "action")
 
 
 def bronze_year_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze's folders by disease and year before and after an upsert, and which it touched.
 
-    A row whose date is corrected moves to another folder, which touches both. The files of
-    untouched folders stay as they are.
+    A folder is touched if it holds a source key before or afterwards, so a row whose date is
+    corrected touches two. Of these, only the buckets in which a row really changes are rewritten.
     """
     snapshot = Snapshot(spark, folder)
-    lake, place = snapshot.new_lake(), ["disease", "ano"]
+    lake, staged, place = snapshot.new_lake(), snapshot.read("staged_rows"), ["disease", "ano"]
     before = lake.bronze_rows.overwrite(snapshot.read("bronze_rows"), snapshot.run.time)
-    touched = ingest.upsert_staged(lake, snapshot.read("staged_rows"), snapshot.run.time)
-    after = lake.bronze_rows.read().selectExpr(*place, "1 AS rows_after", "casos AS casos_after")
-    counts = tally(place, before.selectExpr(*place, "1 AS rows_before"), after)
-    return counts.withColumn("touched", lake.bronze_rows.partitions.among(touched))
+    ingest.upsert_staged(lake, staged, snapshot.run.time)
+    mark = lookup_in(staged.selectExpr(*ROW_KEY, "1 AS touched").distinct(), ROW_KEY, "row_id")
+    after = mark(lake.bronze_rows.read(), "left")
+    counts = tally(
+        place,
+        mark(before, "left").selectExpr(*place, "1 AS rows_before", "touched"),
+        after.selectExpr(*place, "1 AS rows_after", "casos AS casos_after", "touched"),
+    )
+    return counts.selectExpr(*counts.drop("touched").columns, "touched > 0 AS touched")
 
 
 def batch_log_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,16 @@ from arbolake.queries.shared_sql import (
     IS_DUE,
     PARSED_RAW,
     RAW_WINNERS,
+    current_answers,
     data_lines,
     parsed,
     winners,
 )
+from arbolake.queries.surveillance_sql import REFETCH_REQUESTS
 from arbolake.schema import FIELD_TYPES, FIELDS
 
 
-def _ingest_steps(checkpoints: str, raw: str) -> str:
+def ingest_steps(checkpoints: str, raw: str) -> str:
     return f"""
 due AS (
     SELECT disease, cod_municipio, ano_ultima_coleta AS ano FROM {checkpoints}
@@ -57,20 +59,30 @@ _UPSERTED = f"""(
     SELECT disease, {FIELD_LIST}, if(row_id IS NULL, 'insert', 'update')
     FROM source LEFT JOIN (SELECT row_id, disease, id FROM bronze_rows) USING (disease, id))"""
 
+_UPSERTED_UNLESS_OLDER = f"""(
+    WITH replaced AS (
+        SELECT row_id, disease, id FROM bronze_rows b JOIN source s USING (disease, id)
+        WHERE b.versao_modelo IS NULL OR b.versao_modelo <= s.versao_modelo)
+    SELECT disease, {FIELD_LIST}, 'keep' AS action
+    FROM bronze_rows ANTI JOIN replaced USING (row_id)
+    UNION ALL SELECT disease, {FIELD_LIST}, 'update' FROM source JOIN replaced USING (disease, id)
+    UNION ALL
+    SELECT disease, {FIELD_LIST}, 'insert' FROM source ANTI JOIN bronze_rows USING (disease, id))"""
+
 _STAGED_WINNERS = winners("staged_rows", "stage_id")
 _BRONZE_WINNERS = winners("bronze_rows", "row_id")
 
 BRONZE_AFTER_REFRESH = f"""
-WITH {STATE_AFTER_COLLECTION}, {_ingest_steps("checkpoints_after", "raw_after")}
+WITH {STATE_AFTER_COLLECTION}, {ingest_steps("checkpoints_after", "raw_after")}
 SELECT * EXCLUDE (action) FROM {_UPSERTED}
 """
 
 BRONZE_AFTER_INGEST = f"""
-WITH {_ingest_steps("checkpoints", "raw_lines")} SELECT * EXCLUDE (action) FROM {_UPSERTED}
+WITH {ingest_steps("checkpoints", "raw_lines")} SELECT * EXCLUDE (action) FROM {_UPSERTED}
 """
 
 BRONZE_AFTER_FIRST_LOAD = f"""
-WITH {_ingest_steps("checkpoints", "raw_lines")} SELECT disease, {FIELD_LIST} FROM source
+WITH {ingest_steps("checkpoints", "raw_lines")} SELECT disease, {FIELD_LIST} FROM source
 """
 
 INVENTORY_AFTER_INGEST = f"""
@@ -81,7 +93,7 @@ FROM ({BRONZE_AFTER_INGEST}) GROUP BY ALL
 """
 
 INGEST_COUNTS = f"""
-WITH {_ingest_steps("checkpoints", "raw_lines")},
+WITH {ingest_steps("checkpoints", "raw_lines")},
 missing AS (SELECT * FROM due ANTI JOIN raw_lines USING (disease, cod_municipio, ano)),
 classed AS (
     SELECT disease,
@@ -104,7 +116,14 @@ FROM {DISEASE_NAMES} LEFT JOIN classed USING (disease) GROUP BY disease
 BRONZE_AFTER_CATCH_UP = f"""
 WITH incoming AS (SELECT * FROM {PARSED_RAW} SEMI JOIN {DISEASE_NAMES} USING (disease)),
 source AS {winners("incoming", "line_id")}
-SELECT * EXCLUDE (action) FROM {_UPSERTED}
+SELECT * EXCLUDE (action) FROM {_UPSERTED_UNLESS_OLDER}
+"""
+
+BRONZE_AFTER_REFETCH = f"""
+WITH {current_answers(REFETCH_REQUESTS)},
+loadable AS (SELECT * FROM {parsed("answered")} WHERE well_formed),
+source AS {winners("loadable", "line_id")}
+SELECT * FROM {_UPSERTED_UNLESS_OLDER}
 """
 
 RECOVERED_ROWS = f"""

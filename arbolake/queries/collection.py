@@ -14,13 +14,14 @@ from arbolake.operators.dimension import listed_municipalities, typed_municipali
 from arbolake.operators.repair import realign
 from arbolake.plans import collect, drills, landing
 from arbolake.plans.municipalities import load_municipalities
+from arbolake.plans.raw_files import describe_files
 from arbolake.quality import responses as response_checks
 from arbolake.quality.checkpoints import passed_over
 from arbolake.quality.sheet import sheet_problems
-from arbolake.schema import FIELDS, PAIR, RAW_FILE
+from arbolake.schema import FIELDS, PAIR, RAW_FILE, REQUEST
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import materialized
-from arbolake.sources.service import HttpService, RecordedService, Service
+from arbolake.sources.service import HttpService, MirroredService, RecordedService, Service
 from arbolake.sources.snapshot import Snapshot
 
 SERVICE_URL_SETTING = "spark.arbolake.serviceUrl"
@@ -35,6 +36,13 @@ def service_for(snapshot: Snapshot) -> Service:
     return HttpService(url) if url else RecordedService(snapshot.read("api_responses"))
 
 
+def mirror_of(snapshot: Snapshot) -> Service:
+    """Like `service_for`, but with the snapshot's export of the service, which has every week."""
+    if url := snapshot.spark.conf.get(SERVICE_URL_SETTING, None):
+        return HttpService(url)
+    return MirroredService(snapshot.read("service_years"), snapshot.read("service_weeks"))
+
+
 def municipality_load(spark: SparkSession, folder: str) -> DataFrame:
     """The municipality dimension as loaded from the sheet.
 
@@ -91,17 +99,6 @@ def collection_status(spark: SparkSession, folder: str) -> DataFrame:
     return planning.collection_status(pairs, snapshot.read("checkpoints"), snapshot.run.period)
 
 
-def service_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The response log that sending the planned requests leaves: one entry for each.
-
-    Every status and body is logged for `response_landing`, and no checkpoint moves. See
-    `service_for` on whether the live service is asked.
-    """
-    snapshot = Snapshot(spark, folder)
-    lake = snapshot.new_lake("checkpoints")
-    return collect.fetch(lake, _municipalities(snapshot), service_for(snapshot), snapshot.run)
-
-
 def collect_run(spark: SparkSession, folder: str) -> DataFrame:
     """The checkpoints after a weekly collection, with the data lines that each pair gained.
 
@@ -137,7 +134,7 @@ def collect_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = _collect(snapshot, lake).drop("data_lines")
     data_lines = F.when(succeeded(), F.coalesce("data_lines", F.lit(0)))
     return (
-        outcomes.join(lines.raw_files(lake.raw_lines.read()), RAW_FILE, "left")
+        outcomes.join(describe_files(lake, outcomes), RAW_FILE, "left")
         .join(lake.checkpoints.read(), PAIR, "left")
         .select(*RAW_FILE, "status", data_lines.alias("data_lines"), YEAR, WEEK)
     )
@@ -178,10 +175,10 @@ def raw_file_append(spark: SparkSession, folder: str) -> DataFrame:
     file. `line_no` counts the non-blank lines of a file.
     """
     snapshot = Snapshot(spark, folder)
-    raw_lines = snapshot.new_lake("raw_lines").raw_lines
+    lake = snapshot.new_lake("raw_lines")
     with materialized(responses.successful_bodies(snapshot.read("api_responses"))) as bodies:
-        collect.append_bodies(raw_lines, bodies, snapshot.run.time)
-    numbered = lines.numbered_lines(raw_lines.read())
+        collect.append_bodies(lake, bodies, snapshot.run.time)
+    numbered = lines.numbered_lines(lake.raw_lines.read())
     return numbered.select("disease", "cod_municipio", "ano", "line_no", "line")
 
 
@@ -194,6 +191,27 @@ def retry_plan(spark: SparkSession, folder: str) -> DataFrame:
     return responses.retry_plan(Snapshot(spark, folder).read("api_responses"))
 
 
+def collect_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request of a retry run, with the lines it added and the state of its file afterwards.
+
+    The answers are appended and logged, so only the requests that failed again are planned anew.
+    The checkpoints stay as they are.
+    """
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake("checkpoints", "raw_lines")
+    logged = snapshot.read("api_responses").withColumn("data_lines", F.lit(None))
+    lake.request_log.append(logged, snapshot.run.time)
+    outcomes = collect.retry(lake, mirror_of(snapshot), snapshot.run.time)
+    files = describe_files(lake, outcomes.select(*RAW_FILE).distinct())
+    return (
+        outcomes.withColumnRenamed("data_lines", "lines_added")
+        .join(files.withColumnRenamed("data_lines", "file_lines"), RAW_FILE, "left")
+        .join(lake.checkpoints.read(), PAIR, "left")
+        .select(*REQUEST, "status", "lines_added", "file_lines", YEAR, WEEK)
+        .fillna(0, ["lines_added", "file_lines"])
+    )
+
+
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The headers that the service has sent, judged against the expected columns.
 

@@ -8,6 +8,7 @@ from arbolake.queries.shared_sql import (
     SHEET_ROWS,
     SUCCESSES,
     body_lines,
+    current_answers,
     data_lines,
     parsed,
 )
@@ -211,6 +212,19 @@ SELECT cod_municipio, disease, ano,
 FROM runs GROUP BY cod_municipio, disease, ano, run
 """
 
+RETRY_OUTCOMES = f"""
+WITH {current_answers(RETRIES)},
+added AS (SELECT cod_municipio, disease, ano, ew_start, count(*) AS n FROM answered GROUP BY ALL),
+files AS (
+    SELECT cod_municipio, disease, ano, count(*) AS n_lines
+    FROM (FROM {data_lines("raw_lines")} UNION ALL BY NAME FROM answered) GROUP BY ALL)
+SELECT cod_municipio, disease, ano, ew_start, ew_end, status, coalesce(n, 0) AS lines_added,
+       coalesce(n_lines, 0) AS file_lines, ano_ultima_coleta, semana_ultima_coleta
+FROM asked LEFT JOIN added USING (cod_municipio, disease, ano, ew_start)
+LEFT JOIN files USING (cod_municipio, disease, ano)
+LEFT JOIN checkpoints USING (cod_municipio, disease)
+"""
+
 _HEADER_NAMES = """string_split(
     translate(header, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ',')"""
 

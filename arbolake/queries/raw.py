@@ -6,10 +6,11 @@ from arbolake.functions import csv_text
 from arbolake.operators import due, lines
 from arbolake.operators.repair import unglue
 from arbolake.plans import maintenance
+from arbolake.plans.raw_files import describe_files
 from arbolake.quality.raw import id_estimates, misfiled
 from arbolake.schema import FIELDS
+from arbolake.sources.raw_folder import read_raw_folder
 from arbolake.sources.snapshot import Snapshot
-from arbolake.sources.text_files import read_raw_folder
 
 
 def due_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +21,7 @@ def due_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, folder)
     files = due.due_files(snapshot.read("checkpoints"), snapshot.run.period, snapshot.run.diseases)
-    return due.locate_files(files, snapshot.read("raw_lines"))
+    return due.locate_files(files, describe_files(snapshot.as_lake("raw_lines"), files))
 
 
 def raw_scan(spark: SparkSession, folder: str) -> DataFrame:

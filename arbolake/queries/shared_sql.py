@@ -1,7 +1,7 @@
 """DuckDB building blocks for the SQL definitions of the queries.
 
 The SQL favours the plainest statement over speed: windows over whole groups, field-by-field
-parsing and self-joins. It assumes the default run time, 2026-06-10 12:00 in week 23.
+parsing and self-joins. It assumes the run time 2026-06-10 12:00 in week 23.
 """
 
 from arbolake.schema import FIELD_TYPES, FIELDS
@@ -61,6 +61,21 @@ def body_lines(responses: str) -> str:
         WHERE trim(line, ' ') <> '')"""
 
 
+def current_answers(requests: str) -> str:
+    """Common table expressions: the requests as `asked`, and their data lines as `answered`."""
+    return f"""
+asked AS (
+    SELECT r.*, if(y.disease IS NULL, 404, status) AS status
+    FROM ({requests}) r LEFT JOIN service_years y USING (cod_municipio, disease, ano)),
+answered AS (
+    SELECT * FROM (
+        SELECT cod_municipio, disease, ano, ew_start, regexp_replace(line, '\\r$', '') AS line,
+               row_number() OVER (ORDER BY cod_municipio, ano, ew_start, entry_id) AS line_id
+        FROM asked JOIN service_weeks USING (cod_municipio, disease, ano)
+        WHERE status = 200 AND semana BETWEEN ew_start AND ew_end)
+    WHERE trim(line, ' ') <> '')"""
+
+
 DISEASE_NAMES = "(VALUES ('dengue'), ('zika'), ('chikungunya')) AS diseases(disease)"
 
 SHEET_ROWS = """(

@@ -67,3 +67,7 @@ API_RESPONSES = (
 RAW_LINES = "line_id bigint, disease string, cod_municipio string, ano int, line string"
 BRONZE_ROWS = f"row_id bigint, disease string, {EXTRACT}"
 STAGED_ROWS = f"stage_id bigint, batch_no int, received_at timestamp_ntz, disease string, {EXTRACT}"
+SERVICE_YEARS = "cod_municipio string, disease string, ano int, status int"
+SERVICE_WEEKS = (
+    "entry_id bigint, disease string, cod_municipio string, ano int, semana int, line string"
+)

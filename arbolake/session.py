@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +25,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """Start a session. Leave `master` out under spark-submit, which chooses it."""
     builder = SparkSession.builder.appName("arbolake").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package even if it is not installed."""
+    context, folder = spark.sparkContext, str(Path(__file__).parents[1])
+    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and folder not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))

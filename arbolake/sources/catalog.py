@@ -1,15 +1,30 @@
 """Giving the tables of a lake names in Spark's catalog, for readers without this library."""
 
 from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+from datetime import datetime
 from urllib.parse import unquote
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 from arbolake.schema import DISEASES, FIELDS
 from arbolake.sources.lake import Lake
-from arbolake.sources.table import Table
+from arbolake.sources.table import Table, Version
+
+ORIGINAL_SUFFIX = "_original"
+
+
+def catalog_lasts(spark: SparkSession) -> bool:
+    """Whether names in the session's catalog outlive the process."""
+    is_in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    is_replaced = spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") != "builtin"
+    return not is_in_memory or is_replaced or spark.catalog.currentCatalog() != "spark_catalog"
 
 
 def publish(lake: Lake, database: str) -> None:
-    """Create or replace a lasting view of every table, and one of each disease's part of bronze.
+    """Create or replace a view of every table, and one of each disease's part of bronze.
 
     A view shows the version that was current when it was published, so publish after every run.
     No rows are copied, except once for a table that still includes adopted data.
@@ -17,13 +32,51 @@ def publish(lake: Lake, database: str) -> None:
     tables = lake.tables()
     views = {name: _definition(table) for name, table in tables.items()}
     if "bronze_rows" in tables:
-        fields = f"SELECT {', '.join(FIELDS)} FROM ({views['bronze_rows']})"
-        views |= {f"bronze_{name}": f"{fields} WHERE disease = '{name}'" for name in DISEASES}
+        bronze = f"SELECT {', '.join(FIELDS)} FROM ({views['bronze_rows']})"
+        views |= {f"bronze_{name}": f"{bronze} WHERE disease = '{name}'" for name in DISEASES}
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, definition in views.items():
         lake.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
 
 
+@dataclass
+class NamedTable(Table):
+    """A table whose `shown` columns a view in the catalog follows from commit to commit."""
+
+    name: str = ""
+    shown: Sequence[str] = ("*",)
+
+    @classmethod
+    def like(cls, table: Table, name: str, location: str, **changes) -> "NamedTable":
+        """A table with the layout of another."""
+        layout = {field.name: getattr(table, field.name) for field in fields(table)}
+        return cls(**layout | {"name": name, "root": location.rstrip("/")} | changes)
+
+    def take_over(self, at: datetime, **constants: str) -> None:
+        """Start from the rows that the name has in the catalog, unless this table exists already.
+
+        A table of that name, in whatever format, is kept under the name with `ORIGINAL_SUFFIX`.
+        `constants` fill the columns that it lacks.
+        """
+        if self.exists():
+            self._show()
+        elif self.spark.catalog.tableExists(self.name):
+            filled = {name: F.lit(value) for name, value in constants.items()}
+            rows = self.spark.table(self.name).withColumns(filled)
+            self.overwrite(self.numbered(rows, self.numbered_by) if self.numbered_by else rows, at)
+
+    def commit(self, changed: Version, at: datetime | None, delivery: str | None = None) -> None:
+        super().commit(changed, at, delivery)
+        self._show()
+
+    def _show(self) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "VIEW":
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}{ORIGINAL_SUFFIX}")
+        rows = f"SELECT {', '.join(self.shown)} FROM ({_definition(self)})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
+
+
 def _definition(table: Table) -> str:
     if table.current().adopted_path:
         table.overwrite(table.read())
@@ -46,4 +99,4 @@ def _part(table: Table, path: str, partitions: list[str]) -> str:
     if not table.partition_by:
         return rows
     names = ", ".join(f"'{name}'" for name in partitions)
-    return f"{rows} WHERE concat_ws('/', {', '.join(table.partition_by)}) IN ({names})"
+    return f"{rows} WHERE concat_ws('/', {', '.join(table.partitions.columns)}) IN ({names})"

@@ -1,14 +1,18 @@
 """The tables that the jobs maintain, each in its own folder under one root."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from arbolake import schema
+from arbolake.functions.columns import CODE_LENGTH
 from arbolake.sources.table import Table
 
 # Large tables are divided by disease and year: that of the request, or the one in which a row's
-# week starts, 0 if unknown.
+# week starts, 0 if unknown. The two largest are divided once more, by municipality.
 _BY_FILE_YEAR = {"partition_by": ("disease", "ano")}
 _BY_WEEK_YEAR = _BY_FILE_YEAR | {"derived": {"ano": "coalesce(year(data_ini_se), 0)"}}
+_SHEET = {"optional": ("nome_regiao", "codigo_curto")}
 
 _FILE = "disease string, cod_municipio string, ano int"
 _SERIES = "disease string, cod_municipio string, localidade_id int"
@@ -17,16 +21,19 @@ _OUTCOME = "ew_start int, ew_end int, status int, fetched_at timestamp_ntz"
 
 
 class Lake:
-    """Where the jobs read and write. Assign another `Table` to an attribute to relocate it."""
+    """Where the jobs read and write. `locations` names the tables that lie outside the root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.locations = dict(locations or {})
 
         def table(name: str, *columns: str, **layout) -> Table:
-            return Table(spark, f"{self.root}/{name}", ", ".join(columns), **layout)
+            location = self.locations.get(name, f"{self.root}/{name}")
+            return Table(spark, location.rstrip("/"), ", ".join(columns), **layout)
 
         # The weekly run.
+        self.municipality_sheet = table("municipality_sheet", schema.MUNICIPALITY_SHEET, **_SHEET)
         self.municipalities = table("municipalities", schema.MUNICIPALITIES)
         self.checkpoints = table("checkpoints", schema.CHECKPOINTS)
         self.checkpoint_history = table(
@@ -36,9 +43,20 @@ class Lake:
             optional=["superseded_at"],
         )
         self.request_log = table(
-            "request_log", "response_id bigint", _FILE, _OUTCOME, "data_lines bigint"
+            "request_log",
+            f"response_id bigint, {_FILE}, {_OUTCOME}, data_lines bigint",
+            numbered_by="response_id",
+        )
+        self.raw_lines = table(
+            "raw_lines",
+            schema.RAW_LINES,
+            bucket_by="cod_municipio",
+            numbered_by="line_id",
+            **_BY_FILE_YEAR,
+        )
+        self.raw_files = table(
+            "raw_files", _FILE, "header_id bigint, n_lines bigint", **_BY_FILE_YEAR
         )
-        self.raw_lines = table("raw_lines", schema.RAW_LINES, **_BY_FILE_YEAR)
         self.raw_quarantine = table("raw_quarantine", "line_id bigint", _FILE, _FAULT)
         self.merge_log = table("merge_log", "disease string, last_line_id bigint")
         self.bronze_rows = table(
@@ -46,12 +64,25 @@ class Lake:
             schema.BRONZE_ROWS,
             "line_id bigint, written_at timestamp_ntz, last_action string, ano int",
             optional=["line_id", "written_at", "last_action"],
+            bucket_by=f"left(string(id), {CODE_LENGTH})",
+            numbered_by="row_id",
             **_BY_WEEK_YEAR,
         )
 
+        # A folder of CSV files that another program fills.
+        self.import_marks = table(
+            "import_marks",
+            _FILE,
+            "import_no int, size bigint, last_line_no bigint, last_line_length int",
+        )
+        self.folder_quarantine = table(
+            "folder_quarantine", "source_path string, source_line bigint", _FAULT
+        )
+
         # Fetching and landing as separate steps.
         body_line = f"response_id bigint, line_no int, {_FILE}"
-        self.api_responses = table("api_responses", schema.API_RESPONSES)
+        self.api_responses = table("api_responses", schema.API_RESPONSES, numbered_by="response_id")
+        self.landed_responses = table("landed_responses", "response_id bigint")
         self.failed_responses = table("failed_responses", "response_id bigint", _FILE, _OUTCOME)
         self.landed_rows = table("landed_rows", body_line, schema.EXTRACT, **_BY_FILE_YEAR)
         self.landing_quarantine = table("landing_quarantine", body_line, _FAULT)
@@ -120,6 +151,9 @@ class Lake:
             "municipio string, data_ini_se date, previous_nivel int, nivel int",
         )
 
+        if unknown := self.locations.keys() - vars(self).keys():
+            raise ValueError(f"a lake has no tables named {sorted(unknown)}")
+
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
         defined = {name: table for name, table in vars(self).items() if isinstance(table, Table)}

@@ -29,11 +29,14 @@ class Partitioning:
         return sorted(map(tuple, rows.select(*self.columns).distinct().collect()))
 
     def among(self, partitions: Sequence[Partition]) -> Column:
-        """Whether a row lies in one of the partitions. As a filter it skips all other folders."""
+        """Whether a row lies in one of the partitions. As a filter it skips all other folders.
+
+        The partitions may all leave out the same last columns, which then do not matter.
+        """
         if not partitions:
             return F.lit(False)
         names = [_SEPARATOR.join(map(str, partition)) for partition in partitions]
-        selected = F.concat_ws(_SEPARATOR, *self.columns).isin(names)
+        selected = F.concat_ws(_SEPARATOR, *self.columns[: len(partitions[0])]).isin(names)
         # These follow from the above, but also let Parquet skip data that is not in such folders.
         for column, values in zip(self.columns, zip(*partitions)):
             selected = F.col(column).isin(sorted(set(values))) & selected

@@ -1,4 +1,4 @@
-"""The service that answers extract requests: live over HTTP, or replayed from a response log."""
+"""The service that answers extract requests: live over HTTP, or from a copy of its data."""
 
 import time
 from collections.abc import Callable, Iterator
@@ -13,11 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbolake.functions.columns import succeeded
 from arbolake.functions.periods import utc_now
+from arbolake.operators.joins import lookup
 from arbolake.operators.newest import newest
 from arbolake.operators.planning import service_parameters
-from arbolake.schema import REQUEST
+from arbolake.schema import FIELDS, RAW_FILE, REQUEST
+from arbolake.session import expose_package
+from arbolake.sources.scratch import materialize
 
+_HTTP_NOT_FOUND = 404
 _ANSWER = (
     "cod_municipio string, disease string, ano int, ew_start int, ew_end int, "
     "status int, body string, fetched_at timestamp_ntz"
@@ -30,7 +35,8 @@ class Service(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per request, with `response_id`, `status`, `body` and `fetched_at` added.
 
-        A request that got no answer has a null status.
+        A request that got no answer has a null status. A long answer may come as several rows,
+        each with a header and a `response_id` of its own, which puts them in order.
         """
 
 
@@ -45,6 +51,44 @@ class RecordedService:
         return requests.select(*REQUEST).join(answers, REQUEST, "left")
 
 
+@dataclass(frozen=True)
+class MirroredService:
+    """Answers any request by joining it to a bulk export of the service's data.
+
+    Attributes:
+        years: The `status` for each pair and year that the service knows. Others are not found.
+        weeks: Each `line` with the week `semana` that it is served under, in `entry_id` order.
+        part_lines: The most lines in one row of an answer, so that no task gathers a huge one.
+    """
+
+    years: DataFrame
+    weeks: DataFrame
+    part_lines: int = 100_000
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        known = self.years.select(*RAW_FILE, F.struct("status").alias("known"))
+        status = F.when(F.col("known").isNull(), _HTTP_NOT_FOUND).otherwise(F.col("known.status"))
+        asked = materialize(
+            requests.join(known, RAW_FILE, "left").select(*REQUEST, status.alias("status"))
+        )
+        by_week = asked.where(succeeded() & (F.col("ew_start") <= F.col("ew_end"))).select(
+            *REQUEST, F.explode(F.sequence("ew_start", "ew_end")).alias("semana")
+        )
+        parts = (
+            lookup(self.weeks, by_week, [*RAW_FILE, "semana"], "inner", salt="entry_id")
+            .groupBy(*REQUEST, F.expr(f"entry_id div {self.part_lines}").alias("part"))
+            .agg(F.sort_array(F.collect_list(F.struct("entry_id", "line"))).alias("entries"))
+        )
+        body = F.concat_ws("\n", F.lit(",".join(FIELDS)), "entries.line", F.lit(""))
+        return asked.join(parts, REQUEST, "left").select(
+            *REQUEST,
+            F.struct(*REQUEST, "part").alias("response_id"),
+            "status",
+            F.when(succeeded(), body).alias("body"),
+            F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        )
+
+
 @dataclass(frozen=True)
 class HttpService:
     """Sends requests from the executors over a fixed number of connections.
@@ -55,12 +99,13 @@ class HttpService:
     """
 
     url: str
-    connections: int = 4
+    connections: int = 1
     pause_seconds: float = 2.0
     timeout_seconds: float = 60.0
     open_url: Callable = urlopen
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        expose_package(requests.sparkSession)
         queued = (
             requests.select(*REQUEST, F.struct(*service_parameters()).alias("parameters"))
             .repartition(self.connections, *REQUEST)

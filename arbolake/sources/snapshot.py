@@ -1,19 +1,25 @@
-"""A snapshot: a read-only folder that holds the surveillance tables as `<name>.parquet`."""
+"""A snapshot: a read-only folder that holds the surveillance tables as `<name>.parquet`.
 
+The root of a lake can stand in for one, so that every report also runs on what the jobs maintain.
+"""
+
+import os
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from arbolake import schema
+from arbolake.functions.periods import utc_now
 from arbolake.run import Run
 from arbolake.sources.files import Folder
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import new_folder
 
 RUN_TIME_SETTING = "spark.arbolake.runTime"
-DEFAULT_RUN_TIME = "2026-06-10 12:00"
+RUN_TIME_VARIABLE = "ARBOLAKE_RUN_TIME"
 
 SCHEMAS = {
     "municipality_sheet": schema.MUNICIPALITY_SHEET,
@@ -23,6 +29,8 @@ SCHEMAS = {
     "raw_lines": schema.RAW_LINES,
     "bronze_rows": schema.BRONZE_ROWS,
     "staged_rows": schema.STAGED_ROWS,
+    "service_years": schema.SERVICE_YEARS,
+    "service_weeks": schema.SERVICE_WEEKS,
 }
 
 
@@ -35,21 +43,42 @@ class Snapshot:
 
     @cached_property
     def run(self) -> Run:
-        """The run that jobs and reports on the snapshot belong to. A setting gives its time."""
-        return Run(datetime.fromisoformat(self.spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME)))
+        """The run that jobs and reports belong to: now, unless a setting or variable says when."""
+        time = self.spark.conf.get(RUN_TIME_SETTING, None) or os.environ.get(RUN_TIME_VARIABLE)
+        return Run(datetime.fromisoformat(time) if time else utc_now())
 
     def has(self, name: str) -> bool:
-        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+        return self._is_lake or self._folder.has(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        if self._is_lake and (table := getattr(Lake(self.spark, self.folder), name, None)):
+            return table.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def new_lake(self, *names: str) -> Lake:
-        """A fresh lake in the shared folder that starts from the named tables, without a copy."""
+        """A fresh lake in the shared folder that starts from the named tables.
+
+        They are copied only if they come from another lake.
+        """
         lake = Lake(self.spark, new_folder(self.spark, "lake"))
         for name in names:
-            getattr(lake, name).adopt(self._path(name), self.run.time)
+            if self._is_lake:
+                getattr(lake, name).overwrite(self.read(name), self.run.time)
+            else:
+                getattr(lake, name).adopt(self._path(name), self.run.time)
         return lake
 
+    def as_lake(self, *names: str) -> Lake:
+        """The named tables as a lake that must not be written to."""
+        return Lake(self.spark, self.folder) if self._is_lake else self.new_lake(*names)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
+    @cached_property
+    def _is_lake(self) -> bool:
+        return bool(self._folder.find("*/versions"))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,10 @@ from arbolake.functions.periods import RETENTION, utc_now
 from arbolake.sources.files import Folder
 from arbolake.sources.partitions import Partition, Partitioning
 
+BUCKETS_SETTING = "spark.arbolake.buckets"
+
+_BUCKETS = 8
+
 logger = logging.getLogger(__name__)
 
 
@@ -38,6 +42,8 @@ class Version:
         replaced_in_adopted: The partitions of that data which have been rewritten since.
         last_delivery: The label of the last stream delivery that was written.
         oldest_kept: The number of the oldest version that retention has kept.
+        highest: The highest value that the table's numbering column has held.
+        n_buckets: The number of buckets, which the first commit fixes.
     """
 
     number: int = 0
@@ -47,6 +53,8 @@ class Version:
     replaced_in_adopted: Sequence[Partition] = ()
     last_delivery: str | None = None
     oldest_kept: int = 1
+    highest: int | None = None
+    n_buckets: int | None = None
 
     @property
     def time(self) -> datetime:
@@ -67,6 +75,8 @@ class Table:
         partition_by: The columns by which it is divided into folders.
         derived: For columns that every write computes from the others, their SQL.
         optional: The columns that are null unless a write brings them.
+        bucket_by: SQL whose hash divides each folder once more. Reads do not show the bucket.
+        numbered_by: A column that numbers the rows, for which each version records the highest.
     """
 
     spark: SparkSession
@@ -75,18 +85,21 @@ class Table:
     partition_by: Sequence[str] = ()
     derived: dict[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
+    bucket_by: str | None = None
+    numbered_by: str | None = None
     _pin: Version | None = field(default=None, repr=False)
 
     @cached_property
     def types(self) -> dict[str, str]:
-        """The type of each column."""
-        return {c.name: c.dataType.simpleString() for c in StructType.fromDDL(self.schema)}
+        """The type of each stored column."""
+        types = {c.name: c.dataType.simpleString() for c in StructType.fromDDL(self.schema)}
+        return types | dict.fromkeys(self._bucket_column, "int")
 
     @cached_property
     def partitions(self) -> Partitioning:
         """How the table is divided into folders."""
         texts = [name for name in self.partition_by if self.types[name] == "string"]
-        return Partitioning(tuple(self.partition_by), tuple(texts))
+        return Partitioning((*self.partition_by, *self._bucket_column), tuple(texts))
 
     # Reading
 
@@ -99,12 +112,20 @@ class Table:
 
         The result stays the same when the table is written to later.
         """
-        rows = self._rows(self.current())
-        return rows if partitions is None else rows.where(self.partitions.among(partitions))
+        wanted = None if partitions is None else self.partitions.among(partitions)
+        return self._rows(self.current(), wanted)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that `rows` would lie in."""
-        return self.read(self.partitions.of(rows) if self.exists() else None)
+        return self.read(self.partitions_of(rows) if self.exists() else None)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets that `rows` fall into, in every partition."""
+        head = self.current()
+        if not (self.bucket_by and head.folders):
+            return self._rows(head)
+        buckets = rows.agg(F.collect_set(F.expr(self._computed["bucket"]))).first()[0]
+        return self._rows(head, F.col("bucket").isin(buckets))
 
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows as they stood at an earlier moment."""
@@ -117,7 +138,13 @@ class Table:
 
     def typed_columns(self, sql: dict[str, str]) -> list[str]:
         """A select list with the table's columns and types, each from its `sql` or by its name."""
-        return [f"CAST({sql.get(n, n)} AS {kind}) AS {n}" for n, kind in self.types.items()]
+        shown = (n for n in self.types if n in sql or n not in self._bucket_column)
+        return [f"CAST({sql.get(n, n)} AS {self.types[n]}) AS {n}" for n in shown]
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The folders that rows with the `partition_by` columns lie in."""
+        bucket = {name: F.expr(self._computed[name]) for name in self._bucket_column}
+        return self.partitions.of(rows.withColumns(bucket))
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
         """`rows` with the columns that this table computes for them."""
@@ -130,7 +157,8 @@ class Table:
 
         The numbers rise, with gaps, in the order of the rows. They are fixed only once written.
         """
-        highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        head = self.current()
+        highest = head.highest if column == self.numbered_by else self._highest(head, column)
         fresh = F.monotonically_increasing_id() + (highest or 0) + 1
         given = F.col(column) if column in rows.columns else F.lit(None)
         return rows.withColumn(column, F.coalesce(given, fresh))
@@ -144,17 +172,20 @@ class Table:
 
     def adopt(self, path: str, at: datetime | None = None) -> None:
         """Create the table from existing Parquet data, which is neither copied nor ever changed."""
-        self.commit(Version(adopted_path=path), at)
+        adopted = Version(adopted_path=path)
+        self.commit(replace(adopted, highest=self._highest(adopted, self.numbered_by)), at)
 
     def append(
         self, rows: DataFrame, at: datetime | None = None, delivery: str | None = None
     ) -> DataFrame:
-        """Add rows and return them as stored. A repeat of the last `delivery` adds nothing."""
+        """Add rows, if any, and return them as stored. The last `delivery` is not added again."""
         head = self.current()
         added = [] if head.holds(delivery) else self._write(rows)
-        if added:
-            self.commit(replace(head, folders=[*head.folders, *added]), at, delivery)
-        return self._rows(Version(folders=added))
+        stored = self._rows(Version(folders=added))
+        # Without partitions, even a write of no rows leaves a folder.
+        if added and (self.partition_by or not stored.isEmpty()):
+            self.commit(self._extended(head, added), at, delivery)
+        return stored
 
     def overwrite(
         self, rows: DataFrame, at: datetime | None = None, delivery: str | None = None
@@ -162,24 +193,34 @@ class Table:
         """Replace all rows and return the table. A repeat of the last `delivery` does nothing."""
         head = self.current()
         if not head.holds(delivery):
-            emptied = replace(head, adopted_path=None, replaced_in_adopted=())
-            self.commit(replace(emptied, folders=self._write(rows)), at, delivery)
+            emptied = replace(head, folders=(), adopted_path=None, replaced_in_adopted=())
+            self.commit(self._extended(emptied, self._write(rows)), at, delivery)
         return self.read()
 
     def replace_partitions(
-        self, partitions: Sequence[Partition], rows: DataFrame, at: datetime | None = None
+        self,
+        partitions: Sequence[Partition],
+        rows: DataFrame,
+        at: datetime | None = None,
+        delivery: str | None = None,
     ) -> list[Partition]:
         """Empty the named partitions and add `rows`, which may lie in any, in one commit.
 
-        All other partitions keep their files. Returns the partitions that lost or gained rows.
+        All other partitions keep their files. One that is named without a bucket stands for all of
+        its buckets. Returns the partitions that lost or gained rows, without their buckets.
         """
-        head, added = self.current(), self._write(rows)
+        head, added, depth = self.current(), self._write(rows), len(self.partition_by)
         if not partitions and not added:
             return []
+        if self.bucket_by and partitions and len(partitions[0]) == depth:
+            partitions = [(*named, n) for named in partitions for n in range(self._n_buckets)]
+        partitions = set(partitions)
         kept = [name for name in head.folders if self.partitions.of_folder(name) not in partitions]
         hidden = {*map(tuple, head.replaced_in_adopted), *partitions} if head.adopted_path else ()
-        self.commit(replace(head, folders=kept + added, replaced_in_adopted=sorted(hidden)), at)
-        return sorted({*partitions, *map(self.partitions.of_folder, added)})
+        emptied = replace(head, folders=kept, replaced_in_adopted=sorted(hidden))
+        self.commit(self._extended(emptied, added), at, delivery)
+        touched = [*partitions, *map(self.partitions.of_folder, added)]
+        return sorted({partition[:depth] for partition in touched})
 
     def commit(self, changed: Version, at: datetime | None, delivery: str | None = None) -> None:
         """Publish `changed` as the successor of the version that it was derived from."""
@@ -188,6 +229,7 @@ class Table:
             number=changed.number + 1,
             committed_at=(at or utc_now()).isoformat(),
             last_delivery=delivery or changed.last_delivery,
+            n_buckets=self._n_buckets if self.bucket_by else None,
         )
         self._folder.publish(_version_file(version.number), json.dumps(asdict(version)))
         if self._pin:
@@ -220,9 +262,11 @@ class Table:
 
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> None:
         """Drop the versions that were superseded longer ago than the retention period."""
-        old = [version for version in self.history() if version.time < now - retention]
-        if len(old) > 1:
-            self.commit(replace(self.current(), oldest_kept=old[-1].number), now)
+        head = self.current()
+        kept = range(head.oldest_kept, head.number + 1)
+        n_old = bisect_left(kept, now - retention, key=lambda number: self._version(number).time)
+        if n_old > 1:
+            self.commit(replace(head, oldest_kept=kept[n_old - 1]), now)
 
     def reclaimable(self) -> list[str]:
         """Data folders that no kept version needs: expired ones and those of unfinished writes."""
@@ -233,6 +277,30 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
+    @cached_property
+    def _n_buckets(self) -> int:
+        return self.current().n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(_BUCKETS)))
+
+    @property
+    def _bucket_column(self) -> list[str]:
+        return ["bucket"] if self.bucket_by else []
+
+    @property
+    def _computed(self) -> dict[str, str]:
+        if not self.bucket_by:
+            return self.derived
+        return self.derived | {"bucket": f"pmod(hash({self.bucket_by}), {self._n_buckets})"}
+
+    def _highest(self, version: Version, column: str | None) -> int | None:
+        if not (column and (version.folders or version.adopted_path)):
+            return None
+        return self._rows(version).agg(F.max(column)).first()[0]
+
+    def _extended(self, version: Version, added: list[str]) -> Version:
+        numbers = {version.highest, self._highest(Version(folders=added), self.numbered_by)}
+        highest = max(numbers - {None}, default=None)
+        return replace(version, folders=[*version.folders, *added], highest=highest)
+
     def _has_version(self, number: int) -> bool:
         return self._folder.has(_version_file(number))
 
@@ -240,31 +308,39 @@ class Table:
         return Version(**json.loads(self._folder.read(_version_file(number))))
 
     def _written(self, write: str) -> list[str]:
-        levels = [f"{name}=*" for name in self.partition_by]
+        levels = [f"{name}=*" for name in self.partitions.columns]
         return self._folder.find("/".join(["data", write, *levels]))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
         absent = {name: "NULL" for name in self.optional if name not in rows.columns}
-        columns = self.typed_columns(self.derived | self.partitions.encoders() | absent)
-        writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/data/{write}")
+        rows = rows.selectExpr(
+            *self.typed_columns(self._computed | self.partitions.encoders() | absent)
+        )
+        if self.bucket_by:
+            # Each folder then gets few files, and a very large one is still split among tasks.
+            rows = rows.hint("rebalance", *self.partitions.columns)
+        rows.write.partitionBy(*self.partitions.columns).parquet(f"{self.root}/data/{write}")
         return self._written(write)
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _rows(self, version: Version, wanted: Column | None = None) -> DataFrame:
         parts = []
         if version.folders:
-            reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+            layout = ", ".join(f"{name} {kind}" for name, kind in self.types.items())
+            reader = self.spark.read.schema(layout).option("basePath", f"{self.root}/data")
             stored = reader.parquet(*[f"{self.root}/{folder}" for folder in version.folders])
-            parts.append(stored.selectExpr(*self.typed_columns(self.partitions.decoders())))
+            columns = self.typed_columns(self.partitions.decoders())
+            parts.append(stored.selectExpr(*columns, *self._bucket_column))
         if version.adopted_path:
             adopted = self.spark.read.schema(self.schema).parquet(version.adopted_path)
+            computed = {name: F.expr(sql) for name, sql in self._computed.items()}
             replaced = self.partitions.among(version.replaced_in_adopted)
-            parts.append(self.with_derived(adopted).where(~replaced))
+            parts.append(adopted.withColumns(computed).where(~replaced))
         if not parts:
             # The filter tells the optimizer that there are no rows, so it drops joins to them.
             return self.spark.createDataFrame([], self.schema).where("false")
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return (rows if wanted is None else rows.where(wanted)).drop(*self._bucket_column)
 
 
 def _version_file(number: int) -> str:

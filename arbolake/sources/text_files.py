@@ -1,14 +1,13 @@
-"""CSV files as they lie on disk: the folder of raw extracts and the exported municipality sheet."""
+"""Text files whose order of lines matters, such as the exported municipality sheet."""
 
 import csv
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from arbolake.operators.dimension import HEADER_ROW
 from arbolake.operators.running import sum_before
-
-_RAW_FILE_PATH = r"/([^/]+)/([^/]+)-([0-9]{1,9})[.]csv\z"
+from arbolake.sources.scratch import materialize
 
 # The headings of the sheet columns that the municipality dimension is made from.
 _SHEET_HEADINGS = {
@@ -20,28 +19,6 @@ _SHEET_HEADINGS = {
 REGION_HEADING = "Região Geográfica Imediata"
 
 
-def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of the files `{disease}/{cod_municipio}-{ano}.csv` under `folder`.
-
-    The columns are those of the raw line table, except that `line_id` is a struct. It is unique
-    and orders the lines of a file, which is all that finding headers requires.
-    """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = _lines(reader, folder).where(F.col("path").rlike(_RAW_FILE_PATH))
-
-    def path_part(group: int) -> Column:
-        escaped = F.regexp_extract("path", _RAW_FILE_PATH, group)
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-    return lines.select(
-        "line_id",
-        path_part(1).alias("disease"),
-        path_part(2).alias("cod_municipio"),
-        path_part(3).try_cast("int").alias("ano"),
-        "line",
-    )
-
-
 def read_sheet(
     spark: SparkSession, path: str, separator: str = ",", region_heading: str = REGION_HEADING
 ) -> DataFrame:
@@ -50,7 +27,8 @@ def read_sheet(
     Columns are found by their headings, so the export may have more of them and in any order.
     The region column is optional.
     """
-    numbered = sum_before(_lines(spark.read, path), ["path"], ["line_id"], F.lit(1), "before")
+    lines = materialize(read_lines(spark.read, path))
+    numbered = sum_before(lines, ["path"], ["line_id"], F.lit(1), "before")
     rows = numbered.select((F.col("before") + 1).alias("row_no"), "line")
     header = rows.where(F.col("row_no") == HEADER_ROW).first()
     headings = next(csv.reader([header.line], delimiter=separator)) if header else []
@@ -68,8 +46,11 @@ def read_sheet(
     return rows.withColumn("cells", cells).selectExpr("row_no", *columns)
 
 
-def _lines(reader: DataFrameReader, path: str) -> DataFrame:
-    """Lines with their file and position. A large file is read by many tasks, one split each."""
+def read_lines(reader: DataFrameReader, path: str) -> DataFrame:
+    """Lines with their file and position. A large file is read by many tasks, one split each.
+
+    The positions depend on how splits are packed into tasks, so store them before reading twice.
+    """
     position = F.struct(
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),

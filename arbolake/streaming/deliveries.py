@@ -1,15 +1,18 @@
 """Streams of Parquet files that arrive in an inbox folder, and replays of stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from arbolake.functions.periods import utc_now
+from arbolake.plans.maintenance import consolidate
 from arbolake.sources.files import TemporaryFolder
 from arbolake.sources.lake import Lake
 from arbolake.sources.scratch import shared_folder
+from arbolake.sources.table import Table
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -18,14 +21,27 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Dat
 
 
 def for_each_delivery(
-    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    lake: Lake,
+    name: str,
+    handle: Callable[[DataFrame, str], None],
+    tables: Sequence[Table],
 ) -> DataStreamWriter:
     """A writer that passes on each micro-batch with a label, and saves its progress in the lake.
 
-    After a failure Spark hands over the last micro-batch again, under the same label.
+    After a failure Spark hands over the last micro-batch again, under the same label. The `tables`
+    that `handle` writes are consolidated and expired as the stream goes, so that their lists of
+    folders and versions stay bounded however long it runs.
     """
+
+    def deliver(rows: DataFrame, batch_id: int) -> None:
+        handle(rows, f"{name}-{batch_id}")
+        for table in tables:
+            consolidate(table)
+            table.expire(utc_now())
+
     writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/progress/{name}")
-    return writer.foreachBatch(lambda rows, batch_id: handle(rows, f"{name}-{batch_id}"))
+    return writer.foreachBatch(deliver)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -27,10 +27,11 @@ def ingest_lines(lake: Lake, stream: DataFrame) -> DataStreamWriter:
         with materialized(lines.with_checked_fields(winners)) as source:
             upsert_newer(lake.bronze_rows, source)
 
-    return for_each_delivery(stream, lake, "ingest_lines", load)
+    tables = [lake.bronze_rows, lake.raw_quarantine]
+    return for_each_delivery(stream, lake, "ingest_lines", load, tables)
 
 
 def _is_header() -> Column:
-    """Whether a line is a header: it names most of the fields, even if some have drifted."""
-    known = F.array_intersect(csv_text.column_names("line"), csv_text.field_names())
-    return F.size(known) > csv_text.WIDTH // 2
+    """Whether a line names fields, even if some have drifted, and has no data glued to it."""
+    names_a_field = F.arrays_overlap(csv_text.column_names("line"), csv_text.field_names())
+    return names_a_field & ~csv_text.holds_a_value()

@@ -24,7 +24,8 @@ def track_checkpoints(lake: Lake, stream: DataFrame) -> DataStreamWriter:
         table = lake.checkpoints.pinned()
         table.overwrite(advance_forward_only(table.read(), delivery))
 
-    return for_each_delivery(stream.drop("body"), lake, "track_checkpoints", advance)
+    tables = [lake.checkpoints]
+    return for_each_delivery(stream.drop("body"), lake, "track_checkpoints", advance, tables)
 
 
 def watch_failures(lake: Lake, stream: DataFrame) -> DataStreamWriter:
@@ -46,7 +47,7 @@ def watch_failures(lake: Lake, stream: DataFrame) -> DataStreamWriter:
             )
             table.overwrite(windows, delivery=label)
 
-    writer = for_each_delivery(_first_sightings(stream), lake, "watch_failures", add)
+    writer = for_each_delivery(_first_sightings(stream), lake, "watch_failures", add, [table])
     return writer.outputMode("update")
 
 

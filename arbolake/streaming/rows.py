@@ -50,7 +50,8 @@ def total_weeks(lake: Lake, stream: DataFrame) -> DataStreamWriter:
             lake.weekly_totals.overwrite(totals.where(F.col("n_ids") > 0), delivery=label)
             merge_into(lake.counted_rows, arrived, MergeRule(only_if=is_newer("stage_id")))
 
-    return for_each_delivery(stream.select(*TOTALS_INPUT), lake, "total_weeks", update)
+    tables = [lake.weekly_totals, lake.counted_rows]
+    return for_each_delivery(stream.select(*TOTALS_INPUT), lake, "total_weeks", update, tables)
 
 
 def notify_escalations(lake: Lake, stream: DataFrame, listed: DataFrame) -> DataStreamWriter:
@@ -74,7 +75,8 @@ def notify_escalations(lake: Lake, stream: DataFrame, listed: DataFrame) -> Data
         lake.alert_notices.append(notices, delivery=label)
         lake.alert_levels.overwrite(newest(known, SERIES, _RECENCY))
 
-    return for_each_delivery(readings, lake, "notify_escalations", update)
+    tables = [lake.alert_notices, lake.alert_levels]
+    return for_each_delivery(readings, lake, "notify_escalations", update, tables)
 
 
 def escalations(readings: DataFrame) -> DataFrame:

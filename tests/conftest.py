@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from arbolake.session import build_session
+from arbolake.sources import catalog
 from arbolake.sources.lake import Lake
+from arbolake.sources.snapshot import RUN_TIME_SETTING
 from tests.hostile import write_hostile_snapshot
-from tests.support import AS_ON_HUGE_DATA, session_settings, write_snapshot
+from tests.support import AS_ON_HUGE_DATA, NOW, session_settings, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            RUN_TIME_SETTING: NOW.isoformat(),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -44,9 +47,22 @@ def huge_data_paths(spark):
         yield
 
 
+@pytest.fixture
+def lasting_catalog(monkeypatch):
+    """Let the session's catalog, which is in memory, pass for a metastore."""
+    monkeypatch.setattr(catalog, "catalog_lasts", lambda spark: True)
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def sample_snapshot():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_snapshot(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

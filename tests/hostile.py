@@ -55,6 +55,8 @@ def write_hostile_snapshot(folder, seed=1):
         raw_lines=maker.raw(bronze),
         bronze_rows=bronze,
         staged_rows=maker.staged(bronze),
+        service_years=maker.service_years(),
+        service_weeks=maker.service_weeks(bronze),
     )
 
 
@@ -198,3 +200,16 @@ class _Maker(random.Random):
             row = self.choice(bronze) if self.chance(0.2) else fresh
             rows.append(row | delivery | {"stage_id": stage_id})
         return rows
+
+    def service_years(self):
+        files = [(c, d, year) for c in CODES for d in DISEASES for year in range(2022, 2027)]
+        statuses = [200] * 6 + [500, None]
+        return [(*file, self.choice(statuses)) for file in files if self.chance(0.9)]
+
+    def service_weeks(self, bronze):
+        rows = []
+        for entry_id in self.numbers(3000):
+            code, disease = self.pair()
+            week = self.choice([2023, 2025, 2026]), self.randint(0, 54)
+            rows.append((entry_id, disease, code, *week, self.line(code, bronze)))
+        return rows

@@ -4,6 +4,7 @@ import io
 import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -88,6 +89,14 @@ def fill(table, rows, at=NOW):
     table.append(frame(table.spark, table.schema, rows), at)
 
 
+def damage_files(table, folder=""):
+    """Make a table's files unreadable, or those under one folder, to show that none is opened."""
+    paths = [path for path in Path(table.root).rglob("*.parquet") if folder in str(path)]
+    assert paths
+    for path in paths:
+        path.write_text("made-up damage that fails any read")
+
+
 def plan_of(result):
     """The physical plan of a DataFrame as text."""
     with redirect_stdout(io.StringIO()) as text:
@@ -113,8 +122,8 @@ def session_settings(spark, settings):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a snapshot."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

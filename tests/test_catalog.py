@@ -1,11 +1,15 @@
+import pytest
+
 from arbolake import schema
 from arbolake.cli import main
+from arbolake.plans.refresh import refresh_named
 from arbolake.sources.catalog import publish
+from arbolake.sources.service import RecordedService
 from tests.hostile import ODD_DISEASES
-from tests.support import NOW, fill, frame, numbered, rows_of, week_row
+from tests.support import NOW, RUN, fill, frame, numbered, response, rows_of, week_line, week_row
 
 
-def test_another_session_reads_the_published_version_by_name(spark, lake):
+def test_another_session_reads_the_published_version_by_name(spark, lake, lasting_catalog):
     rows = [week_row(3100104, 202601, disease=name) for name in ["dengue", *ODD_DISEASES, "a,{*}"]]
     fill(lake.bronze_rows, numbered("row_id", rows))
     first = rows_of(lake.bronze_rows.read())
@@ -43,3 +47,35 @@ def test_a_view_leaves_out_the_partitions_that_a_later_write_replaced(spark, lak
     lake.bronze_rows.replace_partitions([("dengue", 2026)], replacement)
     publish(lake, "merged")
     assert rows_of(spark.table("merged.bronze_dengue"), "se") == [(202510,), (202602,)]
+
+
+def test_a_catalog_that_would_end_with_the_process_is_refused(spark, lake):
+    for command in ("publish", "ingest"):
+        with pytest.raises(SystemExit, match="would not last"):
+            main([command, "--lake", lake.root, "--database", "fleeting"], spark)
+
+
+def test_named_tables_are_taken_over_kept_and_refreshed(spark, lake, tmp_path):
+    code, roles = "3100104", ["municipalities", "checkpoints", *RUN.diseases]
+    tables = {role: (f"named.{role}", str(tmp_path / role)) for role in roles}
+    spark.sql("CREATE DATABASE named")
+    marks = frame(spark, schema.CHECKPOINTS, [(code, "dengue", 2026, 22, NOW)])
+    marks.write.saveAsTable("named.checkpoints")
+    stored = frame(spark, schema.EXTRACT, [week_row(code, se, casos=1) for se in (202622, 202623)])
+    stored.write.saveAsTable("named.dengue", "orc", partitionBy="se")
+    sheet = [{"row_no": 8, "uf": "31", "codigo_completo": code, "nome_municipio": "Alta"}]
+    answers = [
+        response(1, code, 2026, 23, 23, week_line(code, 202623, casos=2)),
+        response(2, code, 2026, 1, 23, week_line(code, 202601, casos=3), disease="zika"),
+    ]
+    service = RecordedService(frame(spark, schema.API_RESPONSES, answers))
+
+    for _ in range(2):
+        refresh_named(lake, tables, frame(spark, schema.MUNICIPALITY_SHEET, sheet), service, RUN)
+        assert rows_of(spark.table("named.dengue"), "se", "casos") == [(202622, 1), (202623, 2)]
+        assert rows_of(spark.table("named.zika"), "casos") == [(3,)]
+    assert spark.table("named.dengue").columns == schema.FIELDS
+    assert rows_of(spark.table("named.checkpoints"), "semana_ultima_coleta") == [(23,), (23,)]
+    assert rows_of(spark.table("named.municipalities"), "municipio") == [("Alta",)]
+    assert rows_of(spark.table("named.dengue_original"), "casos") == [(1,), (1,)]
+    assert not spark.catalog.tableExists("named.chikungunya")

@@ -8,7 +8,8 @@ import pytest
 from arbolake import schema
 from arbolake.cli import main
 from arbolake.commands import QUERIES
-from arbolake.sources.snapshot import RUN_TIME_SETTING
+from arbolake.functions.periods import utc_now
+from arbolake.sources.snapshot import RUN_TIME_SETTING, RUN_TIME_VARIABLE, Snapshot
 from tests.support import HEADER, frame, response, rows_of, session_settings, week_line, week_row
 
 CODE = "3100104"
@@ -53,8 +54,8 @@ def test_from_an_empty_lake_to_a_complete_history(spark, lake, run, sheet, servi
     assert stored_weeks() == [202621, 202623]
 
     run("refetch", *service("gap", 2026, 22, 22, 202622))
-    assert "merged into [('dengue', 2026)]" in run("ingest", "--files", "unmerged")
     assert stored_weeks() == [202621, 202622, 202623]
+    assert "nothing to ingest" in run("ingest", "--files", "unmerged")
 
     run("retry", *service("retried", 2025, 1, 53, 202510))
     assert "inserted 1 rows" in run("backfill")
@@ -92,6 +93,36 @@ def test_imported_files_can_be_compacted(lake, run, tmp_path):
     assert rows_of(lake.compacted_rows.read(), "disease", "se") == [("zika", 202601)]
 
 
+def test_a_refresh_leaves_current_views_and_a_lake_for_reports(
+    spark, lake, run, sheet, service, lasting_catalog
+):
+    run("refresh", "--sheet", sheet, "--database", "weekly", *service("new", 2026, 1, 23, 202621))
+    assert rows_of(spark.table("weekly.bronze_dengue"), "se") == [(202621,)]
+    assert "Alta" in run("query", "clean_weekly_table")
+    assert f"dengue/{CODE}-2026.csv|true" in run("query", "due_files")
+    assert "202621" in run("query", "bronze_ingest")
+    assert lake.bronze_rows.current().number == 1 and not lake.clean_weeks.exists()
+
+
+def test_a_folder_is_ingested_by_checkpoints_from_the_catalog(spark, lake, run, tmp_path):
+    marks = frame(spark, schema.CHECKPOINTS, [(CODE, "zika", 2026, 23)])
+    marks.write.saveAsTable("earlier_checkpoints")
+    elsewhere = "--location", "checkpoints", tmp_path / "elsewhere"
+    run("import-table", "earlier_checkpoints", "--into", "checkpoints", *elsewhere)
+    (tmp_path / "zika").mkdir()
+    (tmp_path / "zika" / f"{CODE}-2026.csv").write_text(f"{HEADER}\n{week_line(CODE, 202601)}")
+    assert "merged 1 rows" in run("ingest", "--raw-folder", tmp_path, *elsewhere)
+    assert list(lake.tables()) == ["bronze_rows"]
+
+
+def test_a_query_reports_for_the_present_unless_told_otherwise(spark, tmp_path, monkeypatch):
+    with session_settings(spark, {RUN_TIME_SETTING: ""}):
+        monkeypatch.setenv(RUN_TIME_VARIABLE, "2001-02-03")
+        assert Snapshot(spark, str(tmp_path)).run.time.year == 2001
+        monkeypatch.delenv(RUN_TIME_VARIABLE)
+        assert utc_now() <= Snapshot(spark, str(tmp_path)).run.time <= utc_now()
+
+
 def test_collecting_needs_the_dimension(run):
     with pytest.raises(SystemExit, match="load-municipalities"):
         run("collect", "--service-url", "https://extracts.invalid/weekly")

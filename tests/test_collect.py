@@ -1,23 +1,37 @@
 """The collection jobs. Municipalities, addresses and answers are made up for the tests."""
 
 import io
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from arbolake import schema
 from arbolake.functions.periods import Period
 from arbolake.operators.responses import retry_plan
 from arbolake.plans import drills
 from arbolake.plans.checkpoints import restore_checkpoints
-from arbolake.plans.collect import collect, download, fetch
+from arbolake.plans.collect import collect, download, fetch, retry
 from arbolake.plans.landing import land
+from arbolake.plans.refetch import refetch
 from arbolake.run import Run
-from arbolake.sources.service import HttpService, RecordedService
-from tests.support import HEADER, NOW, fill, frame, raw_lines, response, rows_of, week_line
+from arbolake.sources.service import HttpService, MirroredService, RecordedService
+from tests.support import (
+    HEADER,
+    NOW,
+    damage_files,
+    fill,
+    frame,
+    numbered,
+    raw_lines,
+    response,
+    rows_of,
+    week_line,
+    week_row,
+)
 
 CODE = "3100104"
 RUN = Run(NOW, diseases=["dengue"])
@@ -33,6 +47,15 @@ def recorded(spark, *responses):
     return RecordedService(frame(spark, schema.API_RESPONSES, responses))
 
 
+def mirrored(spark, statuses, *weeks):
+    """A service with a status per year and lines as (year, week, text), in parts of two lines."""
+    years = [(CODE, "dengue", *status) for status in statuses.items()]
+    entries = [(number, "dengue", CODE, *week) for number, week in enumerate(weeks)]
+    return MirroredService(
+        frame(spark, schema.SERVICE_YEARS, years), frame(spark, schema.SERVICE_WEEKS, entries), 2
+    )
+
+
 def file_of(lake, year):
     lines = lake.raw_lines.read([("dengue", year)])
     return [line for _, line in rows_of(lines, "line_id", "line")]
@@ -75,6 +98,49 @@ def test_a_retry_fetches_what_the_checkpoint_has_passed(spark, lake, municipalit
     assert rows_of(retry_plan(lake.request_log.read()), "ano") == [(2022,), (2023,), (2025,)]
 
 
+def test_a_long_answer_is_appended_in_order_and_logged_once(spark, lake, municipalities):
+    collect(lake, municipalities, recorded(spark), RUN)
+    weeks = [(2026, week, str(week)) for week in (9, 1, 24, 23, 5, 5)] + [(2024, 1, "refused")]
+    service = mirrored(spark, {2023: None, 2024: 500, 2025: 200, 2026: 200}, *weeks)
+    assert rows_of(retry(lake, service, NOW), "ano", "status", "data_lines") == [
+        (2022, 404, None),
+        (2023, None, None),
+        (2024, 500, None),
+        (2025, 200, 0),
+        (2026, 200, 5),
+    ]
+    assert file_of(lake, 2026) == [HEADER, "9", "1", "23", "5", "5"]
+    assert rows_of(retry_plan(lake.request_log.read()), "ano") == [(2022,), (2023,), (2024,)]
+    assert lake.checkpoints.read().isEmpty()
+
+
+def test_a_refetch_merges_only_its_own_lines_and_never_goes_back(spark, lake):
+    early, late = date(2026, 3, 20), date(2026, 6, 1)
+    stored = [week_row(CODE, se, casos=0, versao_modelo=early) for se in (202610, 202611)]
+    fill(lake.bronze_rows, numbered("row_id", stored))
+    fill(lake.raw_lines, raw_lines({("dengue", CODE, 2025): [HEADER, week_line(CODE, 202613)]}))
+    answers = [
+        (2026, 10, week_line(CODE, 202610, casos=7, versao_modelo=late)),
+        (2026, 11, week_line(CODE, 202611, casos=8, versao_modelo=None)),
+        (2026, 12, week_line(CODE, 202612, casos=9)),
+        (2026, 13, "cut"),
+    ]
+    refetch(lake, mirrored(spark, {2026: 200}, *answers), NOW)
+    found = rows_of(lake.bronze_rows.read(), "se", "casos")
+    assert found == [(202610, 7), (202611, 0), (202612, 9)]
+    assert rows_of(lake.raw_quarantine.read(), "line") == [("cut",)]
+    assert not lake.checkpoints.exists()
+
+
+def test_an_append_reads_no_earlier_line(spark, lake, municipalities):
+    answers = response(1, CODE, 2026, 1, 22, "a"), response(2, CODE, 2026, 23, 23, "b")
+    service = recorded(spark, *answers)
+    collect(lake, municipalities, service, Run(NOW - timedelta(weeks=1), diseases=["dengue"]))
+    damage_files(lake.raw_lines)
+    collect(lake, municipalities, service, RUN)
+    assert rows_of(lake.raw_files.read(), "ano", "n_lines") == [(2026, 3)]
+
+
 def test_a_stop_before_the_checkpoints_repeats_lines_but_no_header(spark, lake, municipalities):
     fill(lake.checkpoints, [(CODE, "dengue", 2026, 20, None)])
     fill(lake.raw_lines, raw_lines({("dengue", CODE, 2026): ["  "]}))
@@ -139,6 +205,22 @@ def test_the_first_run_on_imported_checkpoints_can_be_undone(spark, lake, munici
     assert (rows_of(undone, "action"), mark_of(lake)) == ([("revert",)], imported)
 
 
+def test_a_checkpoint_without_a_time_survives_collecting_and_undoing(spark, lake, municipalities):
+    fill(lake.checkpoints, [(CODE, "dengue", 2026, 22, None)])
+    service = recorded(spark, response(1, CODE, 2026, 23, 23, "a"))
+    collect(lake, municipalities, service, RUN)
+    undone = restore_checkpoints(lake, NOW - timedelta(hours=1), NOW)
+    assert (rows_of(undone, "action"), mark_of(lake)[:2]) == ([("revert",)], (2026, 22))
+
+    by_hand = frame(spark, schema.CHECKPOINTS, [(CODE, "dengue", 2026, 5, None)])
+    lake.checkpoints.overwrite(by_hand, NOW + timedelta(hours=2))
+    later = NOW + timedelta(hours=4)
+    collect(lake, municipalities, service, Run(later, diseases=["dengue"]))
+    for hours, week in [(3, 5), (1, 23)]:
+        restore_checkpoints(lake, NOW + timedelta(hours=hours), later)
+        assert mark_of(lake)[1] == week
+
+
 def answer_without_network(address, timeout):
     """Stands in for `urlopen`: refuses one year, drops another and echoes the other requests."""
     year = dict(parse_qsl(urlsplit(address).query))["ey_start"]
@@ -159,7 +241,7 @@ def test_the_live_service_is_asked_slowly_and_every_answer_is_logged(lake, munic
     assert logged[0][2] == "no data"
     assert logged[-1][2] == f"ação {url}?{query}&ey_start=2026&ey_end=2026"
     assert all(later[0] - earlier[0] >= pause for earlier, later in zip(logged, logged[1:]))
-    assert HttpService(url).pause_seconds == 2
+    assert (HttpService(url).connections, HttpService(url).pause_seconds) == (1, 2)
 
     fetch(lake, municipalities, service, RUN)
     assert lake.api_responses.read().select("response_id").distinct().count() == 10
@@ -172,7 +254,19 @@ def test_landing_resumes_after_a_stop_and_takes_each_response_once(spark, lake):
 
     assert drills.stop_before_commit(lake, "landed_rows", lambda attempt: land(attempt, logged))
     assert rows_of(land(lake, logged), "line_no", "se") == [(1, 202601), (3, 202602)]
-    assert land(lake, logged).isEmpty()
+    versions = {name: table.current() for name, table in lake.tables().items()}
+    unreadable = logged.checkpoint().withColumn("body", F.raise_error("body").cast("string"))
+    assert land(lake, unreadable).isEmpty()
+    assert {name: table.current() for name, table in lake.tables().items()} == versions
     assert lake.landed_rows.read().count() == 2
     assert rows_of(lake.landing_quarantine.read(), "line_no", "reason") == [(2, "too_few_fields")]
     assert rows_of(lake.failed_responses.read(), "response_id", "status") == [(2, 500)]
+
+
+def test_a_stop_before_responses_are_marked_as_landed_repeats_no_row(spark, lake):
+    answers = [response(n, CODE, 2026, n, n, week_line(CODE, 202600 + n), "cut") for n in (2, 1)]
+    first, both = (frame(spark, schema.API_RESPONSES, answers[:n]) for n in (1, 2))
+    assert drills.stop_before_commit(lake, "landed_responses", lambda attempt: land(attempt, first))
+    assert rows_of(land(lake, both), "se") == [(202601,)]
+    for table in (lake.landed_rows, lake.landing_quarantine, lake.landed_responses):
+        assert rows_of(table.read(), "response_id") == [(1,), (2,)]

@@ -6,15 +6,18 @@ from functools import partial
 import pytest
 
 from arbolake import schema
-from arbolake.operators.merge import upsert
-from arbolake.plans import drills, ingest, maintenance, writes
+from arbolake.operators.merge import Merge
+from arbolake.plans import drills, ingest, maintenance
 from arbolake.plans.batches import BatchLog, merge_batches
 from arbolake.plans.municipalities import load_municipalities
+from arbolake.plans.raw_files import append_lines, describe_files
 from arbolake.run import Run
+from arbolake.sources.lake import Lake
 from tests.support import (
     HEADER,
     NOW,
     RUN,
+    damage_files,
     fill,
     frame,
     numbered,
@@ -68,7 +71,9 @@ def test_a_second_ingest_changes_nothing(collected):
     assert ingest.ingest(collected, RUN) == [("dengue", 2026)]
     assert cases(collected) == [(202601, 11), (202602, None), (202605, 50)]
     first = rows_of(collected.bronze_rows.read())
-    ingest.ingest(collected, RUN)
+    versions = {name: table.current() for name, table in collected.tables().items()}
+    assert ingest.ingest(collected, RUN) == []
+    assert {name: table.current() for name, table in collected.tables().items()} == versions
     assert rows_of(collected.bronze_rows.read()) == first
     assert rows_of(collected.raw_quarantine.read(), "line_id", "reason") == [(5, "missing_id")]
 
@@ -116,9 +121,11 @@ def test_an_ingest_drops_versions_past_retention(collected):
         collected.bronze_rows.read_as_of(NOW - timedelta(days=25))
 
 
-def test_catching_up_reads_each_grown_file_once(collected):
+def test_catching_up_merges_each_line_once(collected):
     assert drills.stop_before_commit(collected, "merge_log", partial(ingest.catch_up, run=RUN))
-    assert ingest.catch_up(collected, RUN) == [("dengue", 2025), ("dengue", 2026)]
+    assert not collected.merge_log.exists()
+    assert ingest.catch_up(collected, RUN) == []
+    assert rows_of(collected.merge_log.read()) == [("dengue", 11)]
     assert [se for se, _ in cases(collected)] == [202510, 202601, 202602, 202604, 202605, 202606]
     assert ingest.catch_up(collected, RUN) == []
 
@@ -127,6 +134,59 @@ def test_catching_up_reads_each_grown_file_once(collected):
     assert cases(collected)[0] == (202510, 2)
 
 
+def test_any_division_of_the_lines_into_catch_ups_gives_the_same_bronze(spark, tmp_path):
+    misfiled = week_line(DUE, 202601, casos=1, versao_modelo=EARLY)
+    files = {
+        ("dengue", DUE, 2026): [HEADER, week_line(DUE, 202601, casos=20, versao_modelo=LATE)],
+        ("dengue", BEHIND, 2026): [HEADER, misfiled, week_line(BEHIND, 202602, casos=3)],
+    }
+    for number, cuts in enumerate([[None], [4, None], [1, 3, None]]):
+        lake = Lake(spark, str(tmp_path / str(number)))
+        fill(lake.raw_lines, raw_lines(files))
+        for through in cuts:
+            ingest.catch_up(lake, RUN, through)
+        assert cases(lake) == [(202601, 20), (202602, 3)]
+        assert not lake.raw_quarantine.exists()
+
+
+def test_a_changed_row_rewrites_one_bucket_and_equal_rows_none(spark, lake):
+    rows = [week_row(3100000 + n, se, casos=1) for n in range(30) for se in (202510, 202610)]
+    fill(lake.bronze_rows, numbered("row_id", rows))
+    before = set(lake.bronze_rows.current().folders)
+    ingest.upsert_staged(lake, staged(spark, rows[0] | {"casos": 2}, *rows[1:]))
+    after = set(lake.bronze_rows.current().folders)
+    assert len(before) > 10 and len(before - after) == len(after - before) == 1
+    assert sorted(casos for _, casos in cases(lake)) == [1] * 59 + [2]
+
+
+def test_a_stale_pair_opens_only_its_own_bucket_of_the_year(spark, lake):
+    codes = [str(3100000 + n) for n in range(30)]
+    files = {("dengue", code, 2023): [HEADER, week_line(code, 202310)] for code in codes}
+    fill(lake.raw_lines, raw_lines(files))
+    fill(lake.checkpoints, [(codes[0], "dengue", 2023, 53)])
+    own = frame(spark, "disease string, cod_municipio string, ano int", list(files)[:1])
+    [(_, _, bucket)] = lake.raw_lines.partitions_of(own)
+    for folder in lake.raw_lines.current().folders:
+        if not folder.endswith(f"bucket={bucket}"):
+            damage_files(lake.raw_lines, folder)
+    assert rows_of(ingest.dry_run(lake, RUN).where("will_write"), "inserts") == [(1,)]
+    assert ingest.ingest(lake, RUN) == [("dengue", 2023)]
+
+
+def test_files_are_described_from_their_index_and_the_lines_after_it(spark, collected):
+    append_lines(collected, frame(spark, schema.RAW_LINES, [(None, "dengue", DUE, 2026, "more")]))
+    damage_files(collected.raw_lines)
+    files = [("dengue", DUE, 2026), ("zika", DUE, 2026), ("zika", DUE, 2025)]
+    wanted = frame(spark, "disease string, cod_municipio string, ano int", files)
+    assert rows_of(describe_files(collected, wanted)) == [(DUE, "dengue", 2026, 1, 7)]
+
+    last = collected.raw_lines.current().highest
+    later = [(*files[1], " "), (*files[1], "a"), (*files[2], "")]
+    fill(collected.raw_lines, [(last + n, *line) for n, line in enumerate(later, 1)])
+    described = describe_files(collected, wanted.where("disease = 'zika'"))
+    assert rows_of(described, "header_id", "data_lines") == [(None, 0), (last + 2, 0)]
+
+
 def test_a_backfill_only_inserts(collected):
     fill(collected.bronze_rows, [week_row(DUE, 202601, casos=0, row_id=1)])
     inserted = [(202510, 1), (202604, 40), (202605, 50), (202606, 60)]
@@ -150,7 +210,7 @@ def test_a_row_that_moves_to_another_year_leaves_no_copy(spark, lake):
     source = staged(spark, week_row(DUE, 202510, data_ini_se=None), week_row(DUE, 202511, id=None))
 
     assert ingest.upsert_staged(lake, source) == [("dengue", 0), ("dengue", 2025)]
-    assert ingest.upsert_staged(lake, source) == [("dengue", 0)]
+    assert ingest.upsert_staged(lake, source) == []
     assert rows_of(bronze.read(), "se", "ano") == [(202410, 2024), (202510, 0)]
     assert files_of(bronze, "ano=2024") == untouched
     assert rows_of(lake.staged_quarantine.read(), "se") == [(202511,)]
@@ -168,11 +228,11 @@ def test_new_ids_are_added_without_rewriting_their_partition(spark, lake):
 def test_a_merge_fails_if_another_writer_commits_meanwhile(spark, lake, monkeypatch):
     fill(lake.bronze_rows, [week_row(DUE, 202601, casos=1, row_id=1)])
 
-    def upsert_while_another_appends(*arguments):
+    def update_while_another_appends(*arguments, update=Merge.updated):
         fill(lake.bronze_rows, [week_row(DUE, 202602, casos=2, row_id=2)])
-        return upsert(*arguments)
+        return update(*arguments)
 
-    monkeypatch.setattr(writes, "upsert", upsert_while_another_appends)
+    monkeypatch.setattr(Merge, "updated", update_while_another_appends)
     with pytest.raises(FileExistsError, match="another writer"):
         ingest.upsert_staged(lake, staged(spark, week_row(DUE, 202601, casos=9)))
     assert cases(lake) == [(202601, 1), (202602, 2)]

@@ -58,10 +58,10 @@ def test_each_line_is_parsed_once(spark, sample_snapshot):
     assert plan_of(raw.raw_scan(spark, sample_snapshot)).count("from_csv(") == 1
 
 
-def test_the_number_of_spark_jobs_does_not_grow_with_the_municipalities(spark):
+def test_the_number_of_spark_jobs_does_not_grow_with_the_municipalities(spark, data_folder):
     def n_jobs(size):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", size)
-        bronze.weekly_refresh(spark, os.path.join(os.environ["TEST_DATA_DIR"], size))
+        bronze.weekly_refresh(spark, os.path.join(data_folder, size))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(size))
 

@@ -4,6 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from arbolake.operators.dimension import typed_municipalities
+from arbolake.plans.collect import fetch
 from arbolake.queries import (
     bronze,
     bronze_sql,
@@ -18,6 +20,7 @@ from arbolake.queries import (
     surveillance,
     surveillance_sql,
 )
+from arbolake.sources.snapshot import Snapshot
 from tests.support import AS_ON_HUGE_DATA, assert_matches_sql, session_settings
 
 DEFINITIONS = {
@@ -27,6 +30,7 @@ DEFINITIONS = {
     collection.request_plan_year_turn: collection_sql.YEAR_TURN_REQUESTS,
     collection.collection_status: collection_sql.COLLECTION_STATUS,
     collection.collect_run: collection_sql.CHECKPOINTS_AFTER_COLLECTION,
+    collection.collect_retry: collection_sql.RETRY_OUTCOMES,
     collection.collect_failures: collection_sql.FAILED_REQUESTS,
     collection.collect_cold_start: collection_sql.FIRST_COLLECTION,
     collection.collect_restart: collection_sql.FILES_AFTER_RESTART,
@@ -58,6 +62,7 @@ DEFINITIONS = {
     bronze.glued_row_recovery: bronze_sql.RECOVERED_ROWS,
     bronze.incremental_filter: bronze_sql.DUE_STAGED_ROWS,
     bronze.newest_per_id: bronze_sql.NEWEST_STAGED_ROWS,
+    bronze.refetch_run: bronze_sql.BRONZE_AFTER_REFETCH,
     bronze.bronze_upsert: bronze_sql.BRONZE_AFTER_UPSERT,
     bronze.bronze_year_rewrite: bronze_sql.FOLDERS_AFTER_UPSERT,
     bronze.batch_log_merge: bronze_sql.MERGED_BATCHES,
@@ -120,6 +125,9 @@ def test_query_matches_its_definition(comparisons, query):
 
 
 def test_a_fetch_logs_every_planned_request_under_an_id_of_its_own(spark, hostile_snapshot):
-    log = collection.service_fetch(spark, hostile_snapshot)
+    snapshot = Snapshot(spark, hostile_snapshot)
+    lake, service = snapshot.new_lake("checkpoints"), collection.service_for(snapshot)
+    municipalities = typed_municipalities(snapshot.read("municipality_sheet"))
+    log = fetch(lake, municipalities, service, snapshot.run)
     assert_matches_sql(log.drop("response_id"), hostile_snapshot, collection_sql.ANSWERED_REQUESTS)
     assert log.select("response_id").dropna().distinct().count() == log.count()

@@ -6,10 +6,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from arbolake import schema
+from arbolake.plans.maintenance import MAX_FOLDERS_SETTING
 from arbolake.sources.table import Table
 from arbolake.streaming import lines, responses, rows
 from arbolake.streaming.deliveries import drain, read_inbox
-from tests.support import HEADER, NOW, frame, response, rows_of, week_line, week_row
+from tests.support import (
+    HEADER,
+    NOW,
+    frame,
+    raw_lines,
+    response,
+    rows_of,
+    session_settings,
+    week_line,
+    week_row,
+)
 
 CODE = "3100104"
 EARLY, LATE = date(2026, 2, 1), date(2026, 3, 1)
@@ -52,6 +63,23 @@ def test_an_older_line_never_replaces_a_newer_one(lake, deliver):
     assert rows_of(lake.raw_quarantine.read(), "line_id") == [(6,)]
 
 
+def test_a_header_is_dropped_unless_a_row_is_glued_to_it(lake, deliver):
+    glued = [HEADER + week_line(CODE, 202601), f"{HEADER}2026-01-04", "<html>"]
+    texts = [HEADER, HEADER.upper(), "data_ini_se,semana,2a_dose", *glued]
+    deliver(lines.ingest_lines, schema.RAW_LINES, raw_lines({("dengue", CODE, 2026): texts}))
+    assert rows_of(lake.raw_quarantine.read(), "line") == sorted(zip(glued))
+
+
+def test_the_folders_of_a_long_stream_stay_few(spark, lake, deliver):
+    with session_settings(spark, {MAX_FOLDERS_SETTING: "2"}):
+        for week in range(10, 14):
+            texts = enumerate([week_line(CODE, 202600 + week), "a made-up bad line"], 2 * week)
+            arrived = [(line_id, "dengue", CODE, 2026, text) for line_id, text in texts]
+            deliver(lines.ingest_lines, schema.RAW_LINES, arrived)
+    for table in (lake.bronze_rows, lake.raw_quarantine):
+        assert len(table.current().folders) <= 2 and table.read().count() == 4
+
+
 def test_checkpoints_never_move_backward(lake, deliver):
     yesterday = NOW - timedelta(days=1)
     job, columns = responses.track_checkpoints, schema.API_RESPONSES

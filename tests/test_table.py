@@ -5,9 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from arbolake import schema
+from arbolake.plans.bronze import upsert_bronze
 from arbolake.sources import scratch
-from arbolake.sources.table import Table
-from tests.support import NOW, fill, frame, rows_of
+from arbolake.sources.files import Folder
+from arbolake.sources.table import BUCKETS_SETTING, Table
+from tests.support import NOW, damage_files, fill, frame, rows_of, session_settings, week_row
 
 COLUMNS = "n bigint, disease string, ano int"
 ROWS = [(1, "dengue", 2025), (2, "dengue", 2026), (3, "zika", 2026)]
@@ -26,6 +29,72 @@ def test_an_absent_table_reads_as_empty_and_stays_absent(table):
     assert not table.exists()
 
 
+def test_appending_no_rows_commits_nothing_without_partitions_either(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COLUMNS)
+    for rows in ([], ROWS, []):
+        fill(table, rows)
+    assert (table.current().number, len(table.current().folders)) == (1, 1)
+
+
+class StrictFileSystem:
+    """The local file system, except that, like HDFS, it renames only into an existing folder."""
+
+    def __init__(self, local):
+        self._local = local
+
+    def __getattr__(self, name):
+        return getattr(self._local, name)
+
+    def rename(self, source, target):
+        return self._local.exists(target.getParent()) and self._local.rename(source, target)
+
+
+@pytest.fixture
+def strict_renames(monkeypatch):
+    set_up = Folder.__init__
+
+    def set_up_strictly(folder, *arguments):
+        set_up(folder, *arguments)
+        folder._fs = StrictFileSystem(folder._fs)
+
+    monkeypatch.setattr(Folder, "__init__", set_up_strictly)
+
+
+def test_first_commits_work_where_a_rename_needs_its_folder(spark, table, lake, strict_renames):
+    lake.checkpoints.create_if_absent()
+    assert rows_of(table.overwrite(frame(spark, COLUMNS, ROWS))) == ROWS
+    for cases in (1, 2):
+        source = frame(spark, schema.BRONZE_ROWS, [week_row(3100104, 202601, casos=cases)])
+        upsert_bronze(lake.bronze_rows, source)
+    assert lake.checkpoints.exists() and rows_of(lake.bronze_rows.read(), "casos") == [(2,)]
+
+
+def test_a_refused_rename_is_not_blamed_on_another_writer(table, strict_renames, monkeypatch):
+    monkeypatch.setattr(StrictFileSystem, "rename", lambda *arguments: False)
+    with pytest.raises(OSError, match="refused"):
+        table.create_if_absent()
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tmp_path):
+    def opened():
+        return Table(spark, str(tmp_path), COLUMNS, ["disease"], bucket_by="n")
+
+    rows = [(n, "zika", 2026) for n in range(40)]
+    with session_settings(spark, {BUCKETS_SETTING: "3"}):
+        fill(opened(), rows)
+    fill(opened(), rows)
+    assert len(opened().current().folders) == 6
+    found = rows_of(opened().read_partitions_of(frame(spark, COLUMNS, rows[7:8])))
+    assert found.count(rows[7]) == 2 and len(found) < 50
+
+
+def test_numbering_reads_no_stored_row(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COLUMNS, numbered_by="n")
+    fill(table, ROWS)
+    damage_files(table)
+    assert table.numbered(spark.range(1, numPartitions=1), "n").first().n == 4
+
+
 def test_a_table_can_be_overwritten_from_itself(table):
     fill(table, ROWS)
     assert rows_of(table.overwrite(table.read().where("n > 1"))) == ROWS[1:]
@@ -50,8 +119,7 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, table):
 
 def test_reading_some_partitions_opens_no_others(table):
     fill(table, ROWS)
-    for path in Path(table.root).glob("data/*/disease=zika/*/*.parquet"):
-        path.write_text("made-up damage that fails any read")
+    damage_files(table, "disease=zika")
     assert rows_of(table.read([("dengue", 2026)])) == [ROWS[1]]
 
 

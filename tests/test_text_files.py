@@ -6,10 +6,25 @@ import pytest
 
 from arbolake.operators.dimension import typed_municipalities
 from arbolake.operators.lines import numbered_lines
+from arbolake.plans import drills
+from arbolake.plans.ingest import ingest_folder
 from arbolake.plans.landing import import_raw_folder
-from arbolake.queries import raw, raw_sql
+from arbolake.queries import bronze_sql, raw, raw_sql
+from arbolake.schema import FIELDS
+from arbolake.sources.raw_folder import read_raw_files
+from arbolake.sources.snapshot import Snapshot
 from arbolake.sources.text_files import read_sheet
-from tests.support import HEADER, assert_matches_sql, rows_of, run_sql, session_settings
+from tests.support import (
+    HEADER,
+    RUN,
+    assert_matches_sql,
+    fill,
+    frame,
+    rows_of,
+    run_sql,
+    session_settings,
+    week_line,
+)
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500"}
 
@@ -19,13 +34,83 @@ def write_file(folder, disease, code, year, lines, newline="\n"):
     (folder / disease / f"{code}-{year}.csv").write_bytes(newline.join(lines).encode())
 
 
-def test_a_folder_of_files_reads_like_the_table_of_their_lines(spark, sample_snapshot, tmp_path):
-    files = defaultdict(list)
+@pytest.fixture(scope="module")
+def sample_folder(sample_snapshot, tmp_path_factory):
+    files, folder = defaultdict(list), tmp_path_factory.mktemp("raw")
     for _, *file, line in run_sql(sample_snapshot, "FROM raw_lines ORDER BY line_id")[1]:
         files[tuple(file)].append(line)
     for file, lines in files.items():
-        write_file(tmp_path, *file, lines)
-    assert_matches_sql(raw.raw_scan(spark, str(tmp_path)), sample_snapshot, raw_sql.TYPED_LINES)
+        write_file(folder, *file, lines)
+    return str(folder)
+
+
+def test_a_folder_of_files_reads_like_the_table_of_their_lines(
+    spark, sample_snapshot, sample_folder
+):
+    assert_matches_sql(raw.raw_scan(spark, sample_folder), sample_snapshot, raw_sql.TYPED_LINES)
+
+
+def test_a_scan_drops_only_headers_when_files_are_packed_into_other_tasks(spark, tmp_path):
+    for code in range(3100000, 3100040):
+        lines = [week_line(code, se) for se in range(202601, 202606)]
+        write_file(tmp_path, "zika", code, 2026, [HEADER, *lines])
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "4"}):
+        scanned = raw.raw_scan(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "2"}):
+        assert rows_of(scanned, "well_formed") == [(True,)] * 200
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 5, 1000])
+def test_every_line_is_read_once_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    lines = ["a", "", "çé long line", "b\rc", "d\r", " ", "e\r"]
+    write_file(tmp_path, "zika", "1", 2026, lines, newline="\r\n")
+    write_file(tmp_path, "zika", "2", 2026, [])
+    files = [("zika", code, 2026) for code in ("1", "2", "absent")]
+    wanted = frame(spark, "disease string, cod_municipio string, ano int", files)
+    found = numbered_lines(read_raw_files(str(tmp_path), wanted, split_bytes))
+    assert rows_of(found, "line_no", "line") == list(enumerate(filter(str.strip, lines), 1))
+
+
+def test_ingesting_a_folder_equals_ingesting_the_table(spark, sample_snapshot, sample_folder):
+    lake = Snapshot(spark, sample_snapshot).new_lake("checkpoints", "bronze_rows")
+    ingest_folder(lake, sample_folder, RUN)
+    result = lake.bronze_rows.read().select("disease", *FIELDS)
+    assert_matches_sql(result, sample_snapshot, bronze_sql.BRONZE_AFTER_INGEST)
+
+
+def test_a_folder_ingest_skips_absent_files_and_tells_where_rows_came_from(lake, tmp_path):
+    folder, code = tmp_path / "raw", "3100104"
+    assert ingest_folder(lake, str(folder), RUN).isEmpty() and not lake.tables()
+
+    fill(lake.checkpoints, [(code, "zika", 2026, 23), (code, "dengue", 2026, 23)])
+    lines = [" ", HEADER, week_line(code, 202601, casos=1), "", "cut", week_line(code, 202601)]
+    write_file(folder, "zika", code, 2026, lines)
+    write_file(folder, "zika", code, 2025, [HEADER, week_line(code, 202501)])
+    merged = ingest_folder(lake, str(folder), RUN)
+    assert rows_of(merged, "source_path", "source_line") == [(f"zika/{code}-2026.csv", 3)]
+    assert rows_of(lake.bronze_rows.read(), "se", "casos") == [(202601, None)]
+    assert rows_of(lake.folder_quarantine.read(), "source_line", "line") == [(2, "cut")]
+
+
+def test_imports_take_each_appended_line_once_whatever_its_text(lake, tmp_path):
+    folder, lines = tmp_path / "raw", [HEADER, "5", "9", " ", "5", HEADER, "cu"]
+
+    def stored():
+        return [line for _, line in rows_of(lake.raw_lines.read(), "line_id", "line")]
+
+    write_file(folder, "zika", "1", 2026, [*lines[:3], ""])
+    import_raw_folder(lake, str(folder))
+    write_file(folder, "zika", "1", 2026, lines)
+    drills.restart(lake, "raw_lines", lambda attempt: import_raw_folder(attempt, str(folder)))
+    assert stored() == [HEADER, "5", "9", "5", HEADER, "cu"]
+
+    versions = {name: table.current() for name, table in lake.tables().items()}
+    assert import_raw_folder(lake, str(folder)).isEmpty()
+    assert {name: table.current() for name, table in lake.tables().items()} == versions
+
+    write_file(folder, "zika", "1", 2026, [*lines[:-1], "cut", "end"])
+    import_raw_folder(lake, str(folder))
+    assert stored()[5:] == ["cu", "cut", "end"]
 
 
 def test_an_import_keeps_the_order_of_a_file_that_many_tasks_read(spark, lake, tmp_path):
