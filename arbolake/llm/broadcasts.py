@@ -1,7 +1,6 @@
 """Two ways to broadcast from a table of any size: its most used rows, or one block at a time."""
 
 from collections.abc import Callable
-from itertools import accumulate
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -15,16 +14,20 @@ BROADCAST_BYTES = 32 << 20
 _GRADES_PER_DOUBLING = 8
 
 
-def most_used(table: DataFrame, uses: Column, size: Column, limit: int) -> Column:
+def most_used(table: DataFrame, uses: Column, size: Column, limit: int, share: float = 1) -> Column:
     """A condition for the rows with the most uses per byte whose sizes total `limit` at most.
 
-    Looking these up in a broadcast takes most of the rows, and the hot keys, out of a join.
+    Looking these up in a broadcast takes most of the rows, and the hot keys, out of a join. No more
+    are chosen than serve a `share` of all uses, as a rare row is not worth sending everywhere.
     """
     grade = F.floor(F.log2(uses / size) * _GRADES_PER_DOUBLING)
-    grades = sorted(table.groupBy(grade).agg(F.sum(size)).collect(), reverse=True)
-    totals = accumulate(grade_size for _, grade_size in grades)
-    first_excluded = next((row[0] for row, total in zip(grades, totals) if total > limit), None)
-    return F.lit(True) if first_excluded is None else grade > first_excluded
+    grades = sorted(table.groupBy(grade).agg(F.sum(uses), F.sum(size)).collect(), reverse=True)
+    unserved = share * sum(grade_uses for _, grade_uses, _ in grades)
+    for value, grade_uses, grade_size in grades:
+        if unserved <= 0 or grade_size > limit:
+            return grade > value
+        unserved, limit = unserved - grade_uses, limit - grade_size
+    return F.lit(True)
 
 
 def for_each_block(

@@ -39,6 +39,7 @@ _ROOT_PSEUDO_COUNT = 0.5
 _DISCOUNT = 0.9
 _MIN_CONTEXT_COUNT = 10
 _ENTRY_BYTES = 24
+_FREQUENT_SHARE = 0.85
 _COUNTED_BYTES = 6 << 20
 
 
@@ -122,7 +123,9 @@ def score_texts(
         words count as one symbol, so a tree that has seen nothing scores every text 0.
     """
     spark = docs.sparkSession
-    is_frequent = most_used(tree.entries, F.col("count"), F.lit(_ENTRY_BYTES), broadcast_bytes)
+    is_frequent = most_used(
+        tree.entries, F.col("count"), F.lit(_ENTRY_BYTES), broadcast_bytes, _FREQUENT_SHARE
+    )
     frequent = tree.entries.where(is_frequent).select("entry", "weight").toArrow().to_pandas()
     model = spark.sparkContext.broadcast(
         (tree.contexts["log_backoff"], frequent.set_index("entry")["weight"])
@@ -134,11 +137,15 @@ def score_texts(
         )
         sums = step(map_blocks(distinct_texts(docs, step), partial(_sum_weights, model), schema))
         others = sums.select(*KEY, F.explode("others").alias("entry"))
-        is_word = F.col("is_word").cast("bigint")
-        rest = shuffled_lookup(
-            others, tree.entries.where(~is_frequent), ["entry"], "inner", "digest"
-        ).select(*KEY, F.lit(0), is_word, is_word * F.col("weight"), (1 - is_word) * F.col("weight"))
-        parts = sums.drop("others").union(rest)
+        rare = tree.entries.where(~is_frequent).hint("merge")
+        rest = shuffled_lookup(others, rare, ["entry"], "inner", "digest").selectExpr(
+            *KEY,
+            "0L AS n_tokens",
+            "bigint(is_word) AS n_known",
+            "IF(is_word, weight, 0) AS word_weight",
+            "IF(is_word, 0, weight) AS context_weight",
+        )
+        parts = sums.drop("others").unionByName(rest)
         added = (F.sum(name).alias(name) for name in parts.drop(*KEY).columns)
         totals = store(parts.groupBy(*KEY).agg(*added))
 
@@ -156,7 +163,7 @@ def score_texts(
 
 @dataclass(frozen=True)
 class _Level:
-    """The candidate contexts of one depth: their words, their figures by hash, and their entries."""
+    """The candidate contexts of one depth: their words, figures by hash, and entries."""
 
     words: np.ndarray
     contexts: pd.DataFrame
@@ -224,7 +231,8 @@ def _retain(levels: list[_Level], min_divergence: float) -> pd.DataFrame:
 def _count_entries(texts: DataFrame, contexts: list[pd.Index]) -> DataFrame:
     """How often each `word` follows each `context` of the deepest of the given levels."""
     depth = len(contexts)
-    known = texts.sparkSession.sparkContext.broadcast(pd.Index(np.concatenate([[_ROOT], *contexts])))
+    hashes = pd.Index(np.concatenate([[_ROOT], *contexts]))
+    known = texts.sparkSession.sparkContext.broadcast(hashes)
 
     def tally(block: pa.RecordBatch) -> Columns:
         tokens, _ = _tokenize(block["text"])

@@ -62,6 +62,8 @@ def test_the_most_used_rows_stay_within_the_limit(spark):
     table = spark.range(1, 11).withColumn("uses", F.pow(2, "id"))
     chosen = table.where(most_used(table, F.col("uses"), F.lit(10), limit=35))
     assert rows_of(chosen, "id") == [(8,), (9,), (10,)]
+    enough = table.where(most_used(table, F.col("uses"), F.lit(10), limit=100, share=0.7))
+    assert rows_of(enough, "id") == [(9,), (10,)]
 
 
 def test_every_query_is_broadcast_once_in_a_bounded_block(spark):
