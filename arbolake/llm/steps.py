@@ -29,16 +29,22 @@ def steps(spark: SparkSession) -> Iterator[Step]:
 
 
 def store(rows: DataFrame, path: str | None = None, mode: str = "error") -> DataFrame:
-    """Write `rows`, by default to a new path in the shared folder, and read them from there.
-
-    Once the table is written nothing can need its shuffle files again, so they are released.
-    """
+    """Write `rows`, by default to a new path in the shared folder, and read them from there."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "step")
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    with _releasing_shuffles(spark):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, since nothing can need them again."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
