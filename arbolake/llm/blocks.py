@@ -1,16 +1,14 @@
 """Running numpy code over a DataFrame in blocks of bounded size."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arbolake.llm import ragged
+from arbolake.session import expose_package
 
 BLOCK_BYTES = 2 << 20
 
@@ -44,7 +42,7 @@ def map_partitions(
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
         pa.default_memory_pool().release_unused()
 
-    _expose_package(rows.sparkSession.sparkContext)
+    expose_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -60,11 +58,3 @@ def split_batches(
 def columns_of(block: pa.RecordBatch, names: Iterable[str], rows=None) -> Columns:
     """Columns to pass on: as they are, or at the given row numbers."""
     return {name: block[name] if rows is None else block[name].take(rows) for name in names}
-
-
-def _expose_package(context: SparkContext) -> None:
-    """Let a local session's workers import this package even if it is not installed."""
-    folder = str(Path(__file__).parents[2])
-    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.startswith("local") and folder not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))

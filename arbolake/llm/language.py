@@ -49,7 +49,7 @@ class TextModel:
     weights: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language. Each byte lies in four grams but counts once."""
+        """A row per text and a column per language. A byte lies in four grams but counts once."""
         buckets, offsets = _grams(texts)
         totals = [ragged.reduce(np.add, row[buckets], offsets, np.float64) for row in self.weights]
         return np.column_stack(totals) / _GRAM_BYTES

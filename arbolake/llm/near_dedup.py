@@ -301,7 +301,8 @@ def _confirm(tiles: pa.Array, similarity: Similarity) -> Columns:
     tile_bytes = ragged.reduce(np.add, text_bytes, ragged.offsets_of(ragged.lengths_of(tiles)))
     links = []
     for chunk in ragged.chunks(tile_bytes, BLOCK_BYTES):
-        links += _spanning_links(pa.RecordBatch.from_struct_array(tiles[chunk].flatten()), similarity)
+        members = pa.RecordBatch.from_struct_array(tiles[chunk].flatten())
+        links += _spanning_links(members, similarity)
     return dict(zip(["tile", "a", "b"], np.array(links, np.int64).reshape(-1, 3).T))
 
 

@@ -72,7 +72,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tile:
-    """Vectors of one length. Each direction is `codes * scale`, give or take a length of `error`."""
+    """Vectors of one length. Each direction lies within its `error` of `codes * scale`."""
 
     rows: np.ndarray
     ids: np.ndarray

@@ -88,7 +88,7 @@ def find_phrases(
     Returns:
         `doc_id`, the document's `KEY`, `phrase_id` as text, and the span of words from 0.
     """
-    spark = index.sparkSession
+    spark, schema = index.sparkSession, from_arrow_schema(_MATCHES)
 
     def search(block: Broadcast) -> DataFrame:
         terms = [_DIRECTORY, *pc.unique(pc.list_flatten(block.value["terms"])).to_pylist()]
@@ -96,7 +96,7 @@ def find_phrases(
         return (
             index.join(F.broadcast(wanted), "term", "left_semi")
             .groupBy("segment")
-            .applyInArrow(lambda rows: _search(rows, block.value, slop), from_arrow_schema(_MATCHES))
+            .applyInArrow(lambda rows: _search(rows, block.value, slop), schema)
         )
 
     with steps(spark) as step:

@@ -12,6 +12,7 @@ from arbolake.llm import ragged
 from arbolake.llm.additive_model import AdditiveModel, fit_additive_model
 from arbolake.llm.blocks import BLOCK_BYTES, Columns, columns_of, map_blocks
 from arbolake.llm.quality_features import FEATURES, text_features
+from arbolake.session import expose_package
 
 MIN_SCORE = 0.7
 
@@ -57,14 +58,14 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     Only the text goes into a score, so repeated rows and copies get the same one.
     """
-    return docs.withColumn("score", _score(model))
+    return docs.withColumn("score", _score(docs, model))
 
 
 def drop_low_quality(
     docs: DataFrame, model: AdditiveModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows of `docs` whose text scores `min_score` or more."""
-    return docs.where(_score(model) >= min_score)
+    return docs.where(_score(docs, model) >= min_score)
 
 
 def _describe(block: pa.RecordBatch) -> Columns:
@@ -73,7 +74,7 @@ def _describe(block: pa.RecordBatch) -> Columns:
     return columns_of(block, ["draw", "label"]) | {"features": features}
 
 
-def _score(model: AdditiveModel) -> Column:
+def _score(docs: DataFrame, model: AdditiveModel) -> Column:
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
@@ -81,4 +82,5 @@ def _score(model: AdditiveModel) -> Column:
             scores[rows] = model.probabilities(text_features(texts[rows]))
         return pa.array(scores)
 
-    return quality("text")
+    expose_package(docs.sparkSession)
+    return quality(docs["text"])

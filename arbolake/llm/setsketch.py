@@ -2,7 +2,7 @@
 
 Each register sees every element as an exponentially distributed hash value and keeps the smallest,
 truncated to a step on an exponential scale. The registers of a union are therefore the maxima of
-the parts' registers, and two sets agree in a register at least as often as their Jaccard similarity.
+the parts' registers. Two sets agree in a register at least as often as their Jaccard similarity.
 """
 
 import numpy as np

@@ -3,7 +3,7 @@
 A token folder holds three Parquet tables, so Spark commits them safely on any file system:
 
     frequencies  the coder's one table, counted over all tokens
-    blocks       a row per block of whole documents: their ids and lengths, and a binary `rans` frame
+    blocks       a row per block of whole documents: their ids, lengths and a binary `rans` frame
     shards       where each writing task's blocks begin in the token stream; written last
 """
 

@@ -66,9 +66,9 @@ def test_phrases_are_found_as_by_brute_force(spark, slop, block_bytes):
 def test_odd_documents_and_items(spark):
     items = [(10, " ".join(ITEM)), (9, " ".join(ITEM[5:18])), (9, "Ça, VA?"), (2, None), (3, "?!")]
     items += [(None, "no id"), (4, "la " * 20), (4, "la " * 20)]
-    rows = [(1, None), (2, ""), (3, "--".join(ITEM).upper()), (4, " ".join(ITEM[:12])), (5, "ça va")]
-    rows += [(6, "Ça_va"), (6, "Ça_va"), (6, "x no id"), (None, "la " * 40), (7, "Ça"), (8, "va")]
-    rows += [(9, f"{prose(9, 100_000)} {' '.join(ITEM[10:])}")]
+    rows = [(1, None), (2, ""), (3, "--".join(ITEM).upper()), (4, " ".join(ITEM[:12]))]
+    rows += [(5, "ça va"), (6, "Ça_va"), (6, "Ça_va"), (6, "x no id"), (None, "la " * 40)]
+    rows += [(7, "Ça"), (8, "va"), (9, f"{prose(9, 100_000)} {' '.join(ITEM[10:])}")]
     docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'old' AS n_hit")
     result = find_contamination(docs, with_clashing_columns(frame(spark, items, BENCHMARK)))
     assert_clashing_columns_kept(result.collect())

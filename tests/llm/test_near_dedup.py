@@ -45,9 +45,9 @@ def test_registers_merge_like_their_sets():
 
 @pytest.mark.parametrize(("size", "other_size", "n_common"), [(350, 350, 300), (300, 400, 300)])
 def test_the_joint_estimate_is_unbiased_and_lets_every_link_pass(size, other_size, n_common):
-    starts = range(0, 500_000, 1000)
+    starts, shift = range(0, 500_000, 1000), size - n_common
     ones = sketches(*(range(n, n + size) for n in starts))
-    others = sketches(*(range(n + size - n_common, n + size - n_common + other_size) for n in starts))
+    others = sketches(*(range(n + shift, n + shift + other_size) for n in starts))
     estimate = setsketch.JointEstimate(ones, others, np.full(500, size), np.full(500, other_size))
     assert estimate.similarity().mean() == pytest.approx(0.75, abs=0.005)
     assert estimate.similarity().std() < 0.032

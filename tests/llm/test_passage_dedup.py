@@ -71,8 +71,8 @@ def test_no_exact_repeat_escapes_even_if_no_near_search_succeeds(request, spark,
 
 
 def test_near_and_exact_repeats_go_and_everything_else_stays(spark):
-    def around(number, middle):
-        return f"é{number} {prose(number, 70)} a{number} {middle} z{number} {prose(-0.5 - number, 70)}"
+    def around(n, middle):
+        return f"é{n} {prose(n, 70)} a{n} {middle} z{n} {prose(1000 + n, 70)}"
 
     whole = " ".join(PASSAGE)
     deleted = {n: edited(PASSAGE, 30 + n % 9, 75 + n % 7, mark=f"m{n}-") for n in range(10, 40)}

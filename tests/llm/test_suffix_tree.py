@@ -21,7 +21,7 @@ class PlainTree:
             for history, token in self.events(text):
                 for depth in range(len(history) + 1):
                     self.followers[history[len(history) - depth :]][token] += 1
-        tested = [context for context, own in self.followers.items() if context and own.total() >= 10]
+        tested = [past for past, own in self.followers.items() if past and own.total() >= 10]
         passed = [context for context in tested if self.divergence(context) >= 3]
         self.retained = {context[cut:] for context in passed for cut in range(len(context))}
 

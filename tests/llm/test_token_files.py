@@ -46,7 +46,7 @@ def test_any_damage_to_a_frame_is_noticed():
     ids, table = skewed_ids(100)
     encoded = encode_frame(ids, table)
     # The frames are damaged on purpose.
-    damaged = [encoded[:n] + bytes([encoded[n] ^ 1]) + encoded[n + 1 :] for n in range(len(encoded))]
+    damaged = [encoded[:n] + bytes([old ^ 1]) + encoded[n + 1 :] for n, old in enumerate(encoded)]
     for attempt in [*damaged, encoded[:-1], b""]:
         with pytest.raises(DamagedFrame):
             decode_frame(attempt, table)
