@@ -11,13 +11,13 @@ WITH docs AS (SELECT doc_id, {_TERMS} AS terms FROM documents),
 items AS (SELECT item_id, {_TERMS} AS terms, least(len(terms), 13) AS size FROM benchmark),
 windows AS (
     SELECT item_id, size, unnest(list_transform(
-        range(1, len(terms) - size + 2), i -> array_to_string(terms[i:i + size - 1], ' ')
+        range(1, len(terms) - size + 2), lambda i: array_to_string(terms[i:i + size - 1], ' ')
     )) AS phrase
     FROM items WHERE size > 0
 ),
 places AS (
     SELECT doc_id, unnest(range(1, len(terms) - size + 2)) AS start, unnest(list_transform(
-        range(1, len(terms) - size + 2), i -> array_to_string(terms[i:i + size - 1], ' ')
+        range(1, len(terms) - size + 2), lambda i: array_to_string(terms[i:i + size - 1], ' ')
     )) AS phrase
     FROM docs, (SELECT DISTINCT size FROM windows)
 ),
@@ -40,7 +40,7 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingle
     FROM docs WHERE len(words) > 0
 ),
@@ -66,8 +66,8 @@ FROM reachable LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, size
 NEAREST_VECTORS = """
 WITH vectors AS (
     SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-        AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)
