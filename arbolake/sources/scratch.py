@@ -4,10 +4,13 @@ A result that several steps read is written once as Parquet. Unlike a cache, it
 executors that computed it, and later steps read only the columns they need.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="arbolake-"))
-    return context.getCheckpointDir()
+    return _process_folder()
 
 
 @contextmanager
@@ -59,6 +61,13 @@ def materialized(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         yield _write_and_read(rows, path, *partition_by)
 
 
+@cache
+def _process_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="arbolake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
