@@ -17,6 +17,8 @@ SETTINGS = {
     # The jobs run many similar queries over wide rows, which are costly to compile and to build.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A bucketed table has a hundred folders or more, which are not yet worth a job to list.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
