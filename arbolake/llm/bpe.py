@@ -1,22 +1,24 @@
 """Encoding texts to BPE token ids through a table of distinct words, and decoding them by a join.
 
 A corpus has far fewer distinct words than words, so the tokenizer sees each of them only once.
-The most used rows of the word table are broadcast and joined inside the tasks, which takes the hot
-keys out of the shuffle. The other words meet their ids in a shuffled join and return to their
-documents by position.
+The most used rows of the word table are broadcast and joined inside the tasks, by a 64-bit hash,
+which takes the hot keys out of the shuffle. The other words meet their ids in a shuffled join and
+return to their documents by position.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, decoders
+from tokenizers import decoders
 
 from arbolake.llm import ragged
 from arbolake.llm.blocks import Columns, columns_of, map_blocks, map_partitions, split_batches
@@ -24,14 +26,25 @@ from arbolake.llm.broadcasts import BROADCAST_BYTES, most_used
 from arbolake.llm.documents import KEY, KEY_SCHEMA, distinct_texts, key_columns
 from arbolake.llm.steps import steps, store
 from arbolake.llm.vocabulary import cut_words, encode_words, load_tokenizer, piece_table
+from arbolake.llm.words import hash_spans
 
-# Each block probes the whole broadcast table, so these blocks are larger than usual.
-_TEXT_BYTES = 8 << 20
+# The more text is counted at once, the fewer rows leave Python.
+_COUNTED_BYTES = 8 << 20
 _WORD_BYTES = 8 << 10
 _PIECES = 1 << 19
+_FREQUENT_SHARE = 0.97
 _RARE = -1
 
 
+class _FrequentWords(NamedTuple):
+    hashes: pd.Index
+    ids: pa.Array
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The row of each word, or `_RARE`."""
+        return self.hashes.get_indexer(_hash(words)).astype(np.int32)
+
+
 def encode(
     docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -45,15 +58,15 @@ def encode(
         broadcast_bytes: How much of the word table is broadcast. It does not affect the result.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path).to_str())
+    tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
     with steps(spark) as step:
         texts = distinct_texts(docs, step)
-        table = step(_word_table(texts, definition))
-        row_bytes = F.length("word") + 4 * F.size("ids") + 16
-        is_frequent = most_used(table, F.col("count"), row_bytes, broadcast_bytes)
-        by_count = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+        table = step(_word_table(texts, tokenizer))
+        row_bytes = 4 * F.size("ids") + 20
+        is_frequent = most_used(table, F.col("count"), row_bytes, broadcast_bytes, _FREQUENT_SHARE)
+        chosen = table.where(is_frequent).drop("word").toArrow().sort_by([("count", "descending")])
         frequent = spark.sparkContext.broadcast(
-            {name: by_count[name].combine_chunks() for name in ["word", "ids"]}
+            _FrequentWords(pd.Index(chosen["hash"].to_numpy()), chosen["ids"].combine_chunks())
         )
         rare_ids = store(_join_rare_words(texts, table.where(~is_frequent), frequent))
 
@@ -61,10 +74,9 @@ def encode(
         docs.select(F.col("doc_id").cast("bigint"), *key_columns(), "text"),
         partial(_lay_out, frequent),
         f"doc_id bigint, {KEY_SCHEMA}, layout binary",
-        limit=_TEXT_BYTES,
     )
     return map_blocks(
-        layouts.join(rare_ids, KEY, "left").drop(*KEY),
+        layouts.join(rare_ids.hint("merge"), KEY, "left").drop(*KEY),
         partial(_assemble, frequent),
         "doc_id bigint, ids array<int>",
         sized_by="layout",
@@ -94,25 +106,26 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _word_table(texts: DataFrame, definition: Broadcast) -> DataFrame:
-    """Each distinct `word` with its `count` and its `ids`."""
+def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """Each distinct `word` with its `count`, its `hash` and its `ids`."""
 
     def count(block: pa.RecordBatch) -> Columns:
-        return dict(zip(["word", "count"], pc.value_counts(cut_words(block["text"])[0]).flatten()))
+        words, counts = pc.value_counts(cut_words(block["text"])[0]).flatten()
+        return {"word": words, "count": counts}
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = None
         for block in split_batches(batches, "word", _WORD_BYTES):
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            ids = encode_words(tokenizer, block["word"])
-            yield columns_of(block, ["word", "count"]) | {"ids": ids}
+            words = block["word"]
+            found = {"hash": _hash(words), "ids": encode_words(tokenizer.value, words)}
+            yield columns_of(block, ["word", "count"]) | found
 
     counts = (
-        map_blocks(texts.select("text"), count, "word binary, count bigint", limit=_TEXT_BYTES)
+        map_blocks(texts.select("text"), count, "word binary, count bigint", limit=_COUNTED_BYTES)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    return map_partitions(counts, tokenize, "word binary, count bigint, ids array<int>")
+    schema = "word binary, count bigint, hash bigint, ids array<int>"
+    return map_partitions(counts, tokenize, schema)
 
 
 def _join_rare_words(texts: DataFrame, rare_table: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -120,33 +133,31 @@ def _join_rare_words(texts: DataFrame, rare_table: DataFrame, frequent: Broadcas
 
     def find_rare(block: pa.RecordBatch) -> Columns:
         words, offsets = cut_words(block["text"])
-        rare = np.flatnonzero(_find_rows(words, frequent.value["word"]) == _RARE)
+        rare = np.flatnonzero(frequent.value.find(words) == _RARE)
         document = np.searchsorted(offsets, rare, "right") - 1
         place = columns_of(block, KEY, document) | {"position": rare - offsets[document]}
         return place | {"word": words.take(rare)}
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).getField("ids")
     return (
-        map_blocks(texts, find_rare, f"{KEY_SCHEMA}, position int, word binary", limit=_TEXT_BYTES)
-        .join(rare_table, "word")
+        map_blocks(texts, find_rare, f"{KEY_SCHEMA}, position int, word binary")
+        .join(rare_table.hint("merge"), "word")
+        # The join scatters a document's words, so collecting them before the shuffle gains nothing.
+        .repartition(*KEY)
         .groupBy(*KEY)
         .agg(in_order.alias("rare_ids"))
     )
 
 
-def _find_rows(words: pa.Array, table: pa.Array) -> np.ndarray:
-    """The row of each word in the table, or `_RARE`."""
-    distinct = words.dictionary_encode()
-    slots = pc.index_in(table, distinct.dictionary)
-    rows = np.full(len(distinct.dictionary), _RARE, np.int32)
-    rows[slots.drop_null().to_numpy()] = pc.indices_nonzero(slots.is_valid()).to_numpy()
-    return rows[distinct.indices.to_numpy()]
+def _hash(words: pa.Array) -> np.ndarray:
+    data, bounds = ragged.from_binary(words)
+    return hash_spans(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds)).view(np.int64)
 
 
 def _lay_out(frequent: Broadcast, block: pa.RecordBatch) -> Columns:
     """Each text as its words' table rows, stored byte plane by byte plane to compress well."""
     words, offsets = cut_words(block["text"])
-    planes = _find_rows(words, frequent.value["word"]).view(np.uint8).reshape(-1, 4).T
+    planes = frequent.value.find(words).view(np.uint8).reshape(-1, 4).T
     layouts = [text.tobytes() for text in np.hsplit(planes, offsets[1:-1])]
     return columns_of(block, ["doc_id", *KEY]) | {"layout": layouts}
 
@@ -155,7 +166,7 @@ def _assemble(frequent: Broadcast, block: pa.RecordBatch) -> Columns:
     data, bounds = ragged.from_binary(block["layout"])
     planes = np.hstack([layout.reshape(4, -1) for layout in np.split(data, bounds[1:-1])])
     rows = np.column_stack(planes).view(np.int32).ravel()
-    table, rare = frequent.value["ids"], block["rare_ids"].flatten()
+    table, rare = frequent.value.ids, block["rare_ids"].flatten()
     rows[rows == _RARE] = len(table) + np.arange(len(rare))
     ids, offsets = ragged.from_lists(pa.concat_arrays([table, rare.cast(table.type)]).take(rows))
     return {"doc_id": block["doc_id"], "ids": ragged.to_lists(ids, offsets[bounds // 4])}
