@@ -7,6 +7,8 @@ share a bucket. No bucket is expanded into pairs of rows; its links are found in
    That settles a group of near copies, however large, with one comparison per member.
 2. A bucket whose nodes did not all join one leader is cut into tiles of bounded size. Inside the
    tasks, these compare the nodes that are not yet known to be linked, so no link is lost.
+   A very crowded bucket first sheds the nodes that provably have no link, such as documents that
+   merely share a passage.
 
 A comparison first tests the registers by likelihood, and fetches the texts only if they pass.
 """
@@ -53,6 +55,7 @@ class Similarity:
         n_bands, band_registers: A link at similarity s is missed with a probability of about
             (1 - s**band_registers) ** n_bands: one in a million at 75%, two in a billion at 80%.
         tile_side: About how many nodes of a bucket meet as many others in one tile.
+        crowded_slices: A bucket with more than so many tile sides of stray nodes is crowded.
     """
 
     min_percent: int = 75
@@ -60,6 +63,7 @@ class Similarity:
     n_bands: int = 50
     band_registers: int = 5
     tile_side: int = 128
+    crowded_slices: int = 32
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -165,7 +169,12 @@ def _find_links(
         members.join(leaders, "node", "left")
         .select("node", "band", "bucket", F.coalesce("label", "node").alias("label"))
     )
-    tiles = step(_bucket_tiles(labelled, similarity.tile_side, step))
+    mixed = step(_mixed_buckets(labelled, similarity.tile_side))
+    crowded = mixed.where(F.col("stray_slices") > similarity.crowded_slices)
+    if not crowded.isEmpty():
+        labelled = step(_without_loners(labelled, crowded, contents, similarity, step))
+        mixed = step(_mixed_buckets(labelled, similarity.tile_side))
+    tiles = step(_bucket_tiles(labelled, mixed))
     return followers.unionByName(_compare(tiles, contents, similarity, step))
 
 
@@ -199,15 +208,11 @@ def _leader_tiles(members: DataFrame, step: Step) -> DataFrame:
     )
 
 
-def _bucket_tiles(members: DataFrame, tile_side: int, step: Step) -> DataFrame:
-    """Tiles in which all nodes of a bucket with different labels meet, on different sides.
-
-    A bucket is cut into slices. Those of its most common label come last and never meet each
-    other, so a few stray nodes beside a large group cost one pass over that group.
-    """
+def _mixed_buckets(members: DataFrame, tile_side: int) -> DataFrame:
+    """The buckets with several labels, and how many slices their main label and the others need."""
     size, n_main = F.sum("count"), F.max("count")
     n_stray = F.when(size <= tile_side, size).otherwise(size - n_main)
-    mixed = step(
+    return (
         members.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
@@ -220,6 +225,47 @@ def _bucket_tiles(members: DataFrame, tile_side: int, step: Step) -> DataFrame:
         .where("n_labels > 1")
     )
 
+
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, contents: DataFrame, similarity: Similarity, step: Step
+) -> DataFrame:
+    """Take out of the crowded buckets the nodes that share too few shingles with other labels.
+
+    A link needs `min_percent` of a node's shingles in one other node, so at least in all together.
+    """
+
+    def explode(block: pa.RecordBatch) -> Columns:
+        shingles, offsets = shingle_sets(block["text"], similarity.shingle_words)
+        owners = columns_of(block, ["node", "label", "n_shingles"], ragged.owners(offsets))
+        return owners | {"shingle": shingles.view(np.int64)}
+
+    marked = shuffled_lookup(members, crowded, ["bucket"], "left", "node")
+    in_crowd = F.col("stray_slices").isNotNull()
+    nodes = marked.where(in_crowd).select("node", "label").distinct()
+    schema = "node bigint, label bigint, n_shingles bigint, shingle bigint"
+    shingles = step(map_blocks(nodes.join(contents.drop("registers"), "node"), explode, schema))
+    shared = step(
+        shingles.groupBy("shingle")
+        .agg((F.min("label") != F.max("label")).alias("is_shared"))
+        .where("is_shared")
+    )
+    hopeful = (
+        shuffled_lookup(shingles, shared, ["shingle"], "inner", "node")
+        .groupBy("node", "n_shingles")
+        .count()
+        .where(100 * F.col("count") >= similarity.min_percent * F.col("n_shingles"))
+    )
+    staying = marked.join(hopeful, "node", "left").where(~in_crowd | F.col("count").isNotNull())
+    return staying.select(*members.columns)
+
+
+def _bucket_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Tiles in which all nodes of a bucket with different labels meet, on different sides.
+
+    A bucket is cut into slices. Those of its most common label come last and never meet each
+    other, so a few stray nodes beside a large group cost one pass over that group.
+    """
+
     def deal(n_slices: Column) -> Column:
         return F.pmod(F.xxhash64("node"), n_slices)
 

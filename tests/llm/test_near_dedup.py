@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from arbolake.llm import ragged, setsketch
+from arbolake.llm import near_dedup, ragged, setsketch
 from arbolake.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from arbolake.llm.words import mix
 from tests.llm.support import (
@@ -64,10 +64,23 @@ def test_groups_near_the_threshold_equal_those_of_brute_force(spark, huge_data_p
     texts += [f"{prose('passage', 60)} {prose(n, draw.randint(8, 30))}" for n in range(50)]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    result = find_near_duplicates(frame(spark, rows), Similarity(tile_side=8))
+    result = find_near_duplicates(frame(spark, rows), Similarity(tile_side=8, crowded_slices=1))
     assert_same_rows(result.select(*RESULT).collect(), by_brute_force(rows))
 
 
+def test_documents_that_merely_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    sizes, bucket_tiles = [], near_dedup._bucket_tiles
+
+    def measured(members, mixed):
+        sizes.extend(row.stray_slices for row in mixed.collect())
+        return bucket_tiles(members, mixed)
+
+    monkeypatch.setattr(near_dedup, "_bucket_tiles", measured)
+    rows = [(n, f"{prose('passage', 74)} own{n} {prose(n, 29)}") for n in range(600)]
+    result = find_near_duplicates(frame(spark, rows), Similarity(tile_side=8, crowded_slices=2))
+    assert result.where("NOT kept").isEmpty() and max(sizes, default=0) <= 2
+
+
 def test_a_link_needs_exactly_three_quarters(spark):
     one, other = words(1, 404), words(2, 404)
     texts = [one, one[:304], other, other[:303]]
