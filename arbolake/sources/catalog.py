@@ -72,7 +72,12 @@ class NamedTable(Table):
     def _show(self) -> None:
         catalog = self.spark.catalog
         if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "VIEW":
-            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}{ORIGINAL_SUFFIX}")
+            original = f"{self.name}{ORIGINAL_SUFFIX}"
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {original}")
+            is_partitioned = any(column.isPartition for column in catalog.listColumns(original))
+            if is_partitioned and not catalog_lasts(self.spark):
+                # Unlike a metastore, Spark's own catalog loses track of partitions that it moves.
+                self.spark.sql(f"REPAIR TABLE {original} SYNC PARTITIONS")
         rows = f"SELECT {', '.join(self.shown)} FROM ({_definition(self)})"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
 
