@@ -25,12 +25,12 @@ from arbolake.llm.blocks import Columns, columns_of, map_blocks, map_partitions,
 from arbolake.llm.broadcasts import BROADCAST_BYTES, most_used
 from arbolake.llm.documents import KEY, KEY_SCHEMA, distinct_texts, key_columns
 from arbolake.llm.steps import steps, store
-from arbolake.llm.vocabulary import cut_words, encode_words, load_tokenizer, piece_table
+from arbolake.llm.vocabulary import WordEncoder, cut_words, load_tokenizer, piece_table
 from arbolake.llm.words import hash_spans
 
 # The more text is counted at once, the fewer rows leave Python.
 _COUNTED_BYTES = 8 << 20
-_WORD_BYTES = 8 << 10
+_WORD_BYTES = 64 << 10
 _PIECES = 1 << 19
 _FREQUENT_SHARE = 0.97
 _RARE = -1
@@ -58,10 +58,10 @@ def encode(
         broadcast_bytes: How much of the word table is broadcast. It does not affect the result.
     """
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    encoder = spark.sparkContext.broadcast(WordEncoder(load_tokenizer(tokenizer_path)))
     with steps(spark) as step:
         texts = distinct_texts(docs, step)
-        table = step(_word_table(texts, tokenizer))
+        table = step(_word_table(texts, encoder))
         row_bytes = 4 * F.size("ids") + 20
         is_frequent = most_used(table, F.col("count"), row_bytes, broadcast_bytes, _FREQUENT_SHARE)
         chosen = table.where(is_frequent).drop("word").toArrow().sort_by([("count", "descending")])
@@ -106,7 +106,7 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
+def _word_table(texts: DataFrame, encoder: Broadcast) -> DataFrame:
     """Each distinct `word` with its `count`, its `hash` and its `ids`."""
 
     def count(block: pa.RecordBatch) -> Columns:
@@ -115,8 +115,7 @@ def _word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in split_batches(batches, "word", _WORD_BYTES):
-            words = block["word"]
-            found = {"hash": _hash(words), "ids": encode_words(tokenizer.value, words)}
+            found = {"hash": _hash(block["word"]), "ids": encoder.value(block["word"])}
             yield columns_of(block, ["word", "count"]) | found
 
     counts = (

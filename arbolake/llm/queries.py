@@ -114,8 +114,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place and checksum, as read back from compressed token files."""
     path, output = tokenizer_path(WORD_TOKENIZER), new_folder(spark, "tokens")
     tokens = bpe.encode(_texts(spark, folder), path)
-    ended = tokens.withColumn("ids", F.concat("ids", F.lit([END_OF_DOCUMENT])))
-    write_token_files(ended, output, load_tokenizer(path).get_vocab_size())
+    write_token_files(tokens, output, load_tokenizer(path).get_vocab_size(), end_id=END_OF_DOCUMENT)
     return read_token_files(spark, output).select(
         "doc_id",
         "start",

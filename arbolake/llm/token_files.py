@@ -33,7 +33,11 @@ _SHARDS = "shard int, shard_start bigint"
 
 
 def write_token_files(
-    tokens: DataFrame, path: str, vocabulary_size: int, block_tokens: int = BLOCK_TOKENS
+    tokens: DataFrame,
+    path: str,
+    vocabulary_size: int,
+    block_tokens: int = BLOCK_TOKENS,
+    end_id: int | None = None,
 ) -> None:
     """Write the `ids` of every row in ascending `doc_id` order to a new token folder.
 
@@ -43,12 +47,13 @@ def write_token_files(
     Args:
         vocabulary_size: Every id must lie from 0 to below it.
         block_tokens: The most tokens in a block, unless a single document has more.
+        end_id: An id to append to every document.
     """
     spark = tokens.sparkSession
     id_type = np.min_scalar_type(vocabulary_size - 1)
     packed = map_blocks(
         tokens.select(F.col("doc_id").cast("bigint"), "ids"),
-        partial(_pack, vocabulary_size, id_type),
+        partial(_pack, vocabulary_size, id_type, end_id),
         "doc_id bigint, ids binary",
         sized_by="ids",
     ).withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
@@ -120,10 +125,14 @@ def _open(spark: SparkSession, path: str) -> tuple[Broadcast, DataFrame]:
     return spark.sparkContext.broadcast(table), blocks
 
 
-def _pack(vocabulary_size: int, id_type: np.dtype, block: pa.RecordBatch) -> Columns:
+def _pack(
+    vocabulary_size: int, id_type: np.dtype, end_id: int | None, block: pa.RecordBatch
+) -> Columns:
     if block["ids"].flatten().null_count:
         raise ValueError("a token id is null")
     ids, offsets = ragged.from_lists(block["ids"])
+    if end_id is not None:
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
     if ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary_size:
         raise ValueError(f"a token id lies outside a vocabulary of {vocabulary_size}")
     return {"doc_id": block["doc_id"], "ids": ragged.to_binary(ids.astype(id_type), offsets)}

@@ -4,6 +4,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from arbolake.llm import ragged
@@ -19,6 +20,9 @@ _WIDE_SPACES = [
     for character in map(chr, range(0x80, 0x3001))
     if character.isspace()
 ]
+# A space and then Latin letters, in UTF-8 bytes. A byte-level token spells a space as `_SPACE`.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xC3[\x80-\xBF])+$"
+_SPACE = "Ġ"
 _PROBE = "It's 10,5 km.  Ça va?  Yes!\n\n\tNew York: a.b "
 
 
@@ -29,7 +33,7 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer.no_padding()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = " ".join([_PROBE, *added, _PROBE])
-    by_words = encode_words(tokenizer, cut_words(pa.array([probe]))[0]).flatten().to_pylist()
+    by_words = WordEncoder(tokenizer)(cut_words(pa.array([probe]))[0]).flatten().to_pylist()
     if by_words != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not encode a text word by word")
     return tokenizer
@@ -57,12 +61,41 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ragged.to_binary(data, cuts), np.searchsorted(cuts, bounds)
 
 
-def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The list of token ids of each word."""
-    spelt = [word.decode(errors="replace") for word in words.to_pylist()]
-    encoding = tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(spelt) + 1))
-    return ragged.to_lists(np.array(encoding.ids, np.int32), offsets)
+class WordEncoder:
+    """Gives the list of token ids of each of many words."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        self._n_letters = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, token_id in vocabulary.items():
+            self._n_letters[token_id] = len(token.removeprefix(_SPACE).removesuffix(word_end))
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        others, plain = words.filter(pc.invert(is_plain)), words.filter(is_plain)
+        ids = pa.concat_arrays([self._one_by_one(others), self._in_one_text(plain)])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        spelt = [word.decode(errors="replace") for word in words.to_pylist()]
+        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(spelt) + 1))
+        return ragged.to_lists(np.array(encoding.ids, np.int32), offsets)
+
+    def _in_one_text(self, words: pa.Array) -> pa.Array:
+        """Twice as fast: encode plain words as a text, and part its ids by counting letters."""
+        data, bounds = ragged.from_binary(words)
+        text = str(data, "utf-8")
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        token_ends = ragged.offsets_of(self._n_letters[ids])
+        word_ends = bounds - np.arange(len(bounds))
+        offsets = np.searchsorted(token_ends, word_ends)
+        if offsets[-1] != len(ids) or (token_ends[offsets] != word_ends).any():
+            return self._one_by_one(words)
+        return ragged.to_lists(ids, offsets)
 
 
 def piece_table(tokenizer: Tokenizer) -> pa.Table:

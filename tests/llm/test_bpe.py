@@ -5,11 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
+from tokenizers import normalizers, pre_tokenizers
 
 from arbolake.llm import bpe
 from arbolake.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from arbolake.llm.vocabulary import cut_words, encode_words, load_tokenizer
+from arbolake.llm.vocabulary import WordEncoder, cut_words, load_tokenizer
 from tests.llm.support import assert_clashing_columns_kept, frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
@@ -30,6 +30,11 @@ def tokenizer(path):
     return load_tokenizer(path)
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return WordEncoder(tokenizer)
+
+
 def library_ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -43,10 +48,21 @@ def odd_rows():
 
 @settings(deadline=None, database=None, max_examples=2000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
-def test_encoding_word_by_word_equals_encoding_the_whole(tokenizer, text):
+def test_encoding_word_by_word_equals_encoding_the_whole(tokenizer, encoder, text):
     words, _ = cut_words(pa.array([text]))
     assert b"".join(words.to_pylist()) == text.encode()
-    assert encode_words(tokenizer, words).flatten().to_pylist() == library_ids(tokenizer, text)
+    assert encoder(words).flatten().to_pylist() == library_ids(tokenizer, text)
+
+
+@pytest.mark.parametrize("normalizer", [None, normalizers.NFD()])
+def test_plain_words_are_parted_rightly_even_if_normalizing_changes_lengths(path, normalizer):
+    tokenizer, draw = load_tokenizer(path), random.Random(5)
+    if normalizer:
+        tokenizer.normalizer = normalizer
+    letters = [*"aeioustnrXY" * 9, *map(chr, range(0xC0, 0x100))]
+    spelt = ["".join([draw.choice("   \n"), *draw.choices(letters, k=n % 9)]) for n in range(900)]
+    found = WordEncoder(tokenizer)(pa.array(spelt, pa.binary())).to_pylist()
+    assert found == [library_ids(tokenizer, word) for word in spelt]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, 1 << 30])
