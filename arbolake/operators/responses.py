@@ -19,11 +19,6 @@ def successful_bodies(responses: DataFrame) -> DataFrame:
     return bodies.dropDuplicates(["response_id"])
 
 
-def failures(responses: DataFrame) -> DataFrame:
-    """Each failed or unanswered request once, without its body."""
-    return responses.where(~succeeded()).drop("body").distinct()
-
-
 def body_data_lines(bodies: DataFrame) -> DataFrame:
     """Replace each `body` by one row per data `line`, numbered from 1 by `line_no`."""
     return _body_lines(bodies).where(F.col("line_no") > 0)

@@ -115,10 +115,6 @@ class Table:
         wanted = None if partitions is None else self.partitions.among(partitions)
         return self._rows(self.current(), wanted)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that `rows` would lie in."""
-        return self.read(self.partitions_of(rows) if self.exists() else None)
-
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the buckets that `rows` fall into, in every partition."""
         head = self.current()
@@ -137,7 +133,10 @@ class Table:
     # Preparing rows
 
     def typed_columns(self, sql: dict[str, str]) -> list[str]:
-        """A select list with the table's columns and types, each from its `sql` or by its name."""
+        """A select list with the table's columns and types, each from its `sql` or by its name.
+
+        It has the bucket only if `sql` does.
+        """
         shown = (n for n in self.types if n in sql or n not in self._bucket_column)
         return [f"CAST({sql.get(n, n)} AS {self.types[n]}) AS {n}" for n in shown]
 

@@ -84,7 +84,7 @@ def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tmp
         fill(opened(), rows)
     fill(opened(), rows)
     assert len(opened().current().folders) == 6
-    found = rows_of(opened().read_partitions_of(frame(spark, COLUMNS, rows[7:8])))
+    found = rows_of(opened().read_buckets_of(frame(spark, COLUMNS, rows[7:8])))
     assert found.count(rows[7]) == 2 and len(found) < 50
 
 
