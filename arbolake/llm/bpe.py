@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import decoders
 
-from arbolake.llm import ragged
+from arbolake.llm import ragged, token_ids
 from arbolake.llm.blocks import Columns, columns_of, map_blocks, map_partitions, split_batches
 from arbolake.llm.broadcasts import BROADCAST_BYTES, most_used
 from arbolake.llm.documents import KEY, KEY_SCHEMA, distinct_texts, key_columns
@@ -32,7 +32,7 @@ from arbolake.llm.words import hash_spans
 _COUNTED_BYTES = 8 << 20
 _WORD_BYTES = 64 << 10
 _PIECES = 1 << 19
-_FREQUENT_SHARE = 0.97
+_FREQUENT_SHARE = 0.98
 _RARE = -1
 
 
@@ -46,7 +46,10 @@ class _FrequentWords(NamedTuple):
 
 
 def encode(
-    docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    tokenizer_path: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    packed: bool = False,
 ) -> DataFrame:
     """The `doc_id` and token `ids` of every row, as the tokenizer gives them for its whole text.
 
@@ -56,13 +59,14 @@ def encode(
     Args:
         tokenizer_path: A file of the tokenizers library, readable where the session runs.
         broadcast_bytes: How much of the word table is broadcast. It does not affect the result.
+        packed: Whether the ids come as bytes instead of a list; see `token_ids`.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(WordEncoder(load_tokenizer(tokenizer_path)))
     with steps(spark) as step:
         texts = distinct_texts(docs, step)
         table = step(_word_table(texts, encoder))
-        row_bytes = 4 * F.size("ids") + 20
+        row_bytes = F.length("ids") + 20
         is_frequent = most_used(table, F.col("count"), row_bytes, broadcast_bytes, _FREQUENT_SHARE)
         chosen = table.where(is_frequent).drop("word").toArrow().sort_by([("count", "descending")])
         frequent = spark.sparkContext.broadcast(
@@ -77,8 +81,8 @@ def encode(
     )
     return map_blocks(
         layouts.join(rare_ids.hint("merge"), KEY, "left").drop(*KEY),
-        partial(_assemble, frequent),
-        "doc_id bigint, ids array<int>",
+        partial(_assemble, frequent, packed),
+        f"doc_id bigint, ids {token_ids.column_type(packed)}",
         sized_by="layout",
     )
 
@@ -107,7 +111,7 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _word_table(texts: DataFrame, encoder: Broadcast) -> DataFrame:
-    """Each distinct `word` with its `count`, its `hash` and its `ids`."""
+    """Each distinct `word` with its `count`, its `hash` and its packed `ids`."""
 
     def count(block: pa.RecordBatch) -> Columns:
         words, counts = pc.value_counts(cut_words(block["text"])[0]).flatten()
@@ -115,16 +119,15 @@ def _word_table(texts: DataFrame, encoder: Broadcast) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in split_batches(batches, "word", _WORD_BYTES):
-            found = {"hash": _hash(block["word"]), "ids": encoder.value(block["word"])}
-            yield columns_of(block, ["word", "count"]) | found
+            ids = ragged.to_binary(*ragged.from_lists(encoder.value(block["word"])))
+            yield columns_of(block, ["word", "count"]) | {"hash": _hash(block["word"]), "ids": ids}
 
     counts = (
         map_blocks(texts.select("text"), count, "word binary, count bigint", limit=_COUNTED_BYTES)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    schema = "word binary, count bigint, hash bigint, ids array<int>"
-    return map_partitions(counts, tokenize, schema)
+    return map_partitions(counts, tokenize, "word binary, count bigint, hash bigint, ids binary")
 
 
 def _join_rare_words(texts: DataFrame, rare_table: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -161,14 +164,15 @@ def _lay_out(frequent: Broadcast, block: pa.RecordBatch) -> Columns:
     return columns_of(block, ["doc_id", *KEY]) | {"layout": layouts}
 
 
-def _assemble(frequent: Broadcast, block: pa.RecordBatch) -> Columns:
+def _assemble(frequent: Broadcast, packed: bool, block: pa.RecordBatch) -> Columns:
     data, bounds = ragged.from_binary(block["layout"])
     planes = np.hstack([layout.reshape(4, -1) for layout in np.split(data, bounds[1:-1])])
     rows = np.column_stack(planes).view(np.int32).ravel()
     table, rare = frequent.value.ids, block["rare_ids"].flatten()
     rows[rows == _RARE] = len(table) + np.arange(len(rare))
-    ids, offsets = ragged.from_lists(pa.concat_arrays([table, rare.cast(table.type)]).take(rows))
-    return {"doc_id": block["doc_id"], "ids": ragged.to_lists(ids, offsets[bounds // 4])}
+    ids, offsets = token_ids.from_column(pa.concat_arrays([table, rare]).take(rows))
+    column = token_ids.to_column(ids, offsets[bounds // 4], packed)
+    return {"doc_id": block["doc_id"], "ids": column}
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,14 +5,10 @@ makes two runs easy to compare; call the operators themselves for the ids and it
 """
 
 import hashlib
-import zlib
-from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from arbolake.llm import bpe
 from arbolake.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, read_table, tokenizer_path
@@ -62,9 +58,8 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     path = tokenizer_path(BYTE_TOKENIZER)
-    sha256 = _digest_ids(lambda data: hashlib.sha256(data).hexdigest(), pa.string())
     tokens = bpe.encode(_texts(spark, folder), path).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": sha256}
+        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": _sha256_of_ids()}
     )
     return bpe.decode(tokens, path).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
@@ -113,13 +108,10 @@ def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place and checksum, as read back from compressed token files."""
     path, output = tokenizer_path(WORD_TOKENIZER), new_folder(spark, "tokens")
-    tokens = bpe.encode(_texts(spark, folder), path)
+    tokens = bpe.encode(_texts(spark, folder), path, packed=True)
     write_token_files(tokens, output, load_tokenizer(path).get_vocab_size(), end_id=END_OF_DOCUMENT)
-    return read_token_files(spark, output).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_ids(zlib.crc32, pa.int64()).alias("ids_crc32"),
+    return read_token_files(spark, output, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -132,11 +124,12 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n_folds
 
 
-def _digest_ids(digest: Callable[[np.ndarray], object], kind: pa.DataType) -> Column:
+def _sha256_of_ids() -> Column:
     """A digest of each row's `ids` as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf(from_arrow_type(kind))
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.values.to_numpy().astype("<u4")) for ids in lists], kind)
+    @F.arrow_udf("string")
+    def sha256(lists: pa.Array) -> pa.Array:
+        digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")) for ids in lists)
+        return pa.array([digest.hexdigest() for digest in digests], pa.string())
 
-    return digest_ids("ids")
+    return sha256("ids")

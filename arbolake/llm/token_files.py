@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbolake.llm import ragged
+from arbolake.llm import ragged, token_ids
 from arbolake.llm.blocks import Columns, map_blocks, map_partitions, split_batches
 from arbolake.llm.rans import FrequencyTable, decode_frame, encode_frame
 from arbolake.llm.steps import steps, store
@@ -39,7 +39,7 @@ def write_token_files(
     block_tokens: int = BLOCK_TOKENS,
     end_id: int | None = None,
 ) -> None:
-    """Write the `ids` of every row in ascending `doc_id` order to a new token folder.
+    """Write the `ids` of every row, packed or not, in ascending `doc_id` order to a new folder.
 
     A null `doc_id` comes last, and rows with the same one are all written, ordered by a hash of
     their ids. Null `ids` are written as none. Other columns are ignored.
@@ -51,21 +51,21 @@ def write_token_files(
     """
     spark = tokens.sparkSession
     id_type = np.min_scalar_type(vocabulary_size - 1)
-    packed = map_blocks(
+    narrow = map_blocks(
         tokens.select(F.col("doc_id").cast("bigint"), "ids"),
-        partial(_pack, vocabulary_size, id_type, end_id),
+        partial(_narrow, vocabulary_size, id_type, end_id),
         "doc_id bigint, ids binary",
         sized_by="ids",
     ).withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
     with steps(spark) as step:
-        packed = step(packed)
-        table = FrequencyTable.from_counts(_count_ids(packed, vocabulary_size, id_type))
+        narrow = step(narrow)
+        table = FrequencyTable.from_counts(_count_ids(narrow, vocabulary_size, id_type))
         frequencies = {"id": np.arange(vocabulary_size), "frequency": table.frequencies}
         store(spark.createDataFrame(pa.table(frequencies), _FREQUENCIES), f"{path}/frequencies")
 
         order = [F.asc_nulls_last("doc_id"), "digest", "row"]
         ordered = (
-            packed.repartitionByRange(*order)
+            narrow.repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
         )
@@ -78,8 +78,8 @@ def write_token_files(
     store(spark.createDataFrame(shards, _SHARDS).coalesce(1), f"{path}/shards")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's `doc_id`, its `start` in the token stream and its `ids`.
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Each document's `doc_id`, its `start` in the token stream and its `ids`, `packed` or not.
 
     A damaged frame fails the job with `DamagedFrame`.
     """
@@ -91,10 +91,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         return {
             "doc_id": block["doc_ids"][0].values,
             "start": block["start"][0].as_py() + offsets[:-1],
-            "ids": ragged.to_lists(ids, offsets),
+            "ids": token_ids.to_column(ids, offsets, packed),
         }
 
-    return map_blocks(blocks, decode, "doc_id bigint, start bigint, ids array<int>", "frame", 0)
+    schema = f"doc_id bigint, start bigint, ids {token_ids.column_type(packed)}"
+    return map_blocks(blocks, decode, schema, "frame", 0)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -125,12 +126,10 @@ def _open(spark: SparkSession, path: str) -> tuple[Broadcast, DataFrame]:
     return spark.sparkContext.broadcast(table), blocks
 
 
-def _pack(
+def _narrow(
     vocabulary_size: int, id_type: np.dtype, end_id: int | None, block: pa.RecordBatch
 ) -> Columns:
-    if block["ids"].flatten().null_count:
-        raise ValueError("a token id is null")
-    ids, offsets = ragged.from_lists(block["ids"])
+    ids, offsets = token_ids.from_column(block["ids"])
     if end_id is not None:
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
     if ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary_size:
@@ -138,7 +137,7 @@ def _pack(
     return {"doc_id": block["doc_id"], "ids": ragged.to_binary(ids.astype(id_type), offsets)}
 
 
-def _count_ids(packed: DataFrame, vocabulary_size: int, id_type: np.dtype) -> np.ndarray:
+def _count_ids(narrow: DataFrame, vocabulary_size: int, id_type: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(vocabulary_size, np.int64)
         for block in split_batches(batches, "ids"):
@@ -147,7 +146,7 @@ def _count_ids(packed: DataFrame, vocabulary_size: int, id_type: np.dtype) -> np
         yield {"id": np.flatnonzero(totals), "count": totals[totals > 0]}
 
     table = (
-        map_partitions(packed.select("ids"), count, "id int, count bigint")
+        map_partitions(narrow.select("ids"), count, "id int, count bigint")
         .groupBy("id")
         .agg(F.sum("count").alias("count"))
         .toArrow()

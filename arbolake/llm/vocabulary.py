@@ -49,7 +49,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     raw = data.tobytes()
     ends, begins = (np.frombuffer(raw.translate(table), np.uint8) for table in (_ENDS, _BEGINS))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends[:-1] & begins[1:]
+    np.not_equal(ends[:-1] & begins[1:], 0, out=is_cut[1:-1])
 
     # A run of white space stays whole, also where it holds spaces from beyond ASCII.
     wide = np.flatnonzero(is_cut[1:] & (data >= 0x80))

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 # What decides where a tokenizer cuts: spaces of every kind, marks, accents and special tokens.
 FRAGMENTS = [
-    *"aZ7 .,!'\n\r\t\0\x1c\x85\xa0᠎  ​　́éΣİ字😀",
+    *"aZ7 .,!'\n\r\t\0\x1c\x85\xa0\u180e\u2003\u2028\u200b\u3000\u0301éΣİ字😀",
     *["'s", "'ll", "  ", "\n\n", "...", "<|endoftext|>", "<|startoftext|>", "the"],
 ]
 

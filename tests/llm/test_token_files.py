@@ -73,6 +73,13 @@ def test_documents_come_back_in_order_across_shards_and_blocks(spark, tmp_path):
     assert [token for _, ids in pieces for token in ids] == stream[1234:9000]
 
 
+def test_packed_ids_are_written_and_read_like_lists(spark, tmp_path):
+    rows = [(1, np.array([7, 69_999], "<u4").tobytes()), (2, None)]
+    write_token_files(frame(spark, rows, "doc_id int, ids binary"), str(tmp_path), 70_000, end_id=2)
+    assert rows_of(read_token_files(spark, str(tmp_path))) == [(1, 0, [7, 69_999, 2]), (2, 3, [2])]
+    assert rows_of(read_token_files(spark, str(tmp_path), packed=True))[1] == (2, 3, b"\2\0\0\0")
+
+
 def test_reading_a_damaged_file_fails(spark, tmp_path):
     write_token_files(frame(spark, [(1, [1, 2, 3])], TOKENS), str(tmp_path / "good"), 10)
     # A copy of the folder gets a frame that is damaged on purpose.
