@@ -65,5 +65,6 @@ def test_the_number_of_spark_jobs_does_not_grow_with_the_municipalities(spark, d
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(size))
 
-    # Adaptive execution may save or add a stage, depending on which side of a join ends first.
-    assert n_jobs("sf0.1") == pytest.approx(n_jobs("sf0.001"), abs=3)
+    # Adaptive execution would save or add stages, depending on which side of a join ends first.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", AUTO_BROADCAST: "0"}):
+        assert n_jobs("sf0.1") == pytest.approx(n_jobs("sf0.001"), abs=3)
