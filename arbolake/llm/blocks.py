@@ -1,5 +1,7 @@
 """Running numpy code over a DataFrame in blocks of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -40,7 +42,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     expose_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -58,3 +60,10 @@ def split_batches(
 def columns_of(block: pa.RecordBatch, names: Iterable[str], rows=None) -> Columns:
     """Columns to pass on: as they are, or at the given row numbers."""
     return {name: block[name] if rows is None else block[name].take(rows) for name in names}
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, or each of an executor's idle workers would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

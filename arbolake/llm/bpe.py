@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import decoders
 
 from arbolake.llm import ragged, token_ids
@@ -31,7 +30,8 @@ from arbolake.llm.words import hash_spans
 # The more text is counted at once, the fewer rows leave Python.
 _COUNTED_BYTES = 8 << 20
 _WORD_BYTES = 64 << 10
-_PIECES = 1 << 19
+_RUN_TOKENS = 8
+_BLOCK_RUNS = 1 << 16
 _FREQUENT_SHARE = 0.98
 _RARE = -1
 
@@ -87,27 +87,37 @@ def encode(
     )
 
 
-def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace the `ids` of each row by their `text`, for a byte-level tokenizer.
+def decode(tokens: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+    """The `doc_id`, the `ids` and their `text` for every row with a list of ids.
 
-    Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. The pieces are
-    broadcast, since the vocabulary bounds them, so the tokens of a row never leave their task.
+    The tokenizer must be byte-level. Null ids are dropped, unknown ones have no text, and bytes
+    that are not UTF-8 become U+FFFD. Other columns are ignored. The pieces are broadcast, since the
+    vocabulary bounds them, so the tokens of a row never leave their task and stay in order.
+
+    Args:
+        packed: Whether the ids are returned as bytes instead of a list; see `token_ids`.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     if not isinstance(tokenizer.decoder, decoders.ByteLevel):
         raise ValueError(f"{tokenizer_path} has no byte-level decoder")
-    pieces = tokens.sparkSession.createDataFrame(piece_table(tokenizer))
-    position = F.coalesce("position", F.lit(0))
-    joined = (
-        tokens.withColumn("text", F.lit(""))
-        .select(F.struct("*").dropFields("ids").alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(F.when(position == 0, F.col("row")).alias("row"), "piece")
+    pieces = F.broadcast(tokens.sparkSession.createDataFrame(piece_table(tokenizer)))
+    # Handing a row to Python costs many times a lookup, so each row joins a few tokens in turn.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_RUN_TOKENS))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _RUN_TOKENS))
+    joined = tokens.select("doc_id", F.posexplode(runs).alias("run", "ids")).selectExpr(
+        "bigint(doc_id) AS doc_id", "run = 0 AS is_first", "ids", "X'' AS pieces"
+    )
+    for place in range(_RUN_TOKENS):
+        joined = (
+            joined.withColumn("id", F.get("ids", place))
+            .join(pieces, "id", "left")
+            .selectExpr("doc_id", "is_first", "ids", "concat(pieces, nvl(piece, X'')) AS pieces")
+        )
+    return map_partitions(
+        joined,
+        lambda batches: map(partial(_concatenate, packed), _whole_rows(batches)),
+        f"doc_id bigint, ids {token_ids.column_type(packed)}, text string",
     )
-    schema = StructType([joined.schema["row"]]).add("text", "string")
-    texts = map_partitions(joined, lambda rows: map(_concatenate, _whole_rows(rows)), schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _word_table(texts: DataFrame, encoder: Broadcast) -> DataFrame:
@@ -176,11 +186,10 @@ def _assemble(frequent: Broadcast, packed: bool, block: pa.RecordBatch) -> Colum
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup the joined pieces into blocks that do not end in the middle of a row."""
+    """Regroup the joined runs of tokens into blocks that do not end in the middle of a text."""
     pending, n_pending = [], 0
     for batch in batches:
-        if n_pending >= _PIECES and batch["row"].null_count < len(batch):
-            cut = pc.index(batch["row"].is_valid(), True).as_py()
+        if n_pending >= _BLOCK_RUNS and (cut := pc.index(batch["is_first"], True).as_py()) >= 0:
             yield pa.concat_batches([*pending, batch[:cut]])
             pending, n_pending, batch = [], 0, batch[cut:]
         pending.append(batch)
@@ -189,9 +198,14 @@ def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _concatenate(block: pa.RecordBatch) -> Columns:
-    """Only the first piece of a row carries the `row`, and the others follow it in order."""
-    firsts = pc.indices_nonzero(block["row"].is_valid()).to_numpy()
-    data, offsets = ragged.from_binary(block["piece"])
-    texts = [str(text, "utf-8", "replace") for text in np.split(data, offsets[firsts[1:]])]
-    return {"row": block["row"].take(firsts), "text": texts}
+def _concatenate(packed: bool, block: pa.RecordBatch) -> Columns:
+    firsts = np.flatnonzero(block["is_first"].to_numpy(zero_copy_only=False))
+    data, bounds = ragged.from_binary(block["pieces"])
+    ids, run_offsets = block["ids"].flatten(), ragged.offsets_of(ragged.lengths_of(block["ids"]))
+    n_valid = ragged.offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))
+    offsets = n_valid[run_offsets[np.append(firsts, len(block))]]
+    return {
+        "doc_id": block["doc_id"].take(firsts),
+        "ids": token_ids.to_column(ids.drop_null().to_numpy(), offsets, packed),
+        "text": [str(text, "utf-8", "replace") for text in np.split(data, bounds[firsts[1:]])],
+    }

@@ -4,9 +4,6 @@ The folder holds the tables of `arbolake.llm.corpus`. Bulky results are reported
 makes two runs easy to compare; call the operators themselves for the ids and item lists.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +55,11 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     path = tokenizer_path(BYTE_TOKENIZER)
-    tokens = bpe.encode(_texts(spark, folder), path).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": _sha256_of_ids()}
-    )
-    return bpe.decode(tokens, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    return bpe.decode(bpe.encode(_texts(spark, folder), path), path, packed=True).selectExpr(
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
 
 
@@ -122,14 +119,3 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 def _fold(n_folds: int) -> Column:
     """A fold by the checksum of the id. A null id is in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n_folds
-
-
-def _sha256_of_ids() -> Column:
-    """A digest of each row's `ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def sha256(lists: pa.Array) -> pa.Array:
-        digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")) for ids in lists)
-        return pa.array([digest.hexdigest() for digest in digests], pa.string())
-
-    return sha256("ids")

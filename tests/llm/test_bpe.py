@@ -4,13 +4,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import normalizers, pre_tokenizers
 
 from arbolake.llm import bpe
 from arbolake.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from arbolake.llm.vocabulary import WordEncoder, cut_words, load_tokenizer
-from tests.llm.support import assert_clashing_columns_kept, frame, prose, with_clashing_columns
+from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 # What decides where a tokenizer cuts: spaces of every kind, marks, accents and special tokens.
@@ -79,7 +78,8 @@ def test_decoding_gives_every_text_back(spark):
     tokens = bpe.encode(frame(spark, rows), path).coalesce(1)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "999"}):
         found = bpe.decode(tokens, path).collect()
-    assert_same_rows(found, [(doc_id, text or "") for doc_id, text in rows])
+    assert_same_rows([row[::2] for row in found], [(n, text or "") for n, text in rows])
+    assert_same_rows([row[:2] for row in found], tokens.collect())
 
 
 def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark):
@@ -89,9 +89,9 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark):
     rows = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in lists]
     rows += [(None, ""), ([64, None, -1, 65], "ab")]
     tokens = with_clashing_columns(frame(spark, rows, "ids array<int>, expected string"))
-    result = bpe.decode(tokens.withColumns({"text": F.lit(0), "piece": F.lit(0)}), path)
+    result = bpe.decode(tokens.selectExpr("*", "1 AS doc_id", "0 AS text", "0 AS piece"), path)
     found = result.collect()
-    assert_clashing_columns_kept(found)
+    assert [row.ids for row in found] == [*lists, [], [64, -1, 65]]
     assert [row.text for row in found] == [text for _, text in rows]
     assert "BroadcastHashJoin" in plan_of(result) and "hashpartitioning" not in plan_of(result)
 
