@@ -46,10 +46,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, its `n_tokens` and `token_ids`, and the `text` that they decode to."""
     path = tokenizer_path(BYTE_TOKENIZER)
-    tokens = bpe.encode(docs, path).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "token_ids": F.col("ids")}
-    )
-    return bpe.decode(tokens, path)
+    decoded = bpe.decode(bpe.encode(docs, path), path)
+    return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "text")
 
 
 STAGES = [
