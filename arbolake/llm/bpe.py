@@ -100,7 +100,7 @@ def decode(tokens: DataFrame, tokenizer_path: str, packed: bool = False) -> Data
     tokenizer = load_tokenizer(tokenizer_path)
     if not isinstance(tokenizer.decoder, decoders.ByteLevel):
         raise ValueError(f"{tokenizer_path} has no byte-level decoder")
-    pieces = F.broadcast(tokens.sparkSession.createDataFrame(piece_table(tokenizer)))
+    pieces = F.broadcast(store(tokens.sparkSession.createDataFrame(piece_table(tokenizer))))
     # Handing a row to Python costs many times a lookup, so each row joins a few tokens in turn.
     starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_RUN_TOKENS))
     runs = F.transform(starts, lambda start: F.slice("ids", start, _RUN_TOKENS))
