@@ -5,7 +5,7 @@ import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from arbolake.llm import ragged
 from arbolake.session import expose_package
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, object]
 
@@ -44,10 +46,21 @@ def map_partitions(
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
         _release_memory()
 
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and bound their batches unless the session does.
+
+    A batch on its way to Python exists several times outside the heap, so at Spark's default of
+    64 MiB the batches of a few tasks fill an executor's memory overhead.
+    """
+    expose_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def split_batches(
     batches: Iterable[pa.RecordBatch], sized_by: str = "text", limit: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:

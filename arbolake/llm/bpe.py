@@ -8,7 +8,6 @@ return to their documents by position.
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,15 +35,6 @@ _FREQUENT_SHARE = 0.98
 _RARE = -1
 
 
-class _FrequentWords(NamedTuple):
-    hashes: pd.Index
-    ids: pa.Array
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The row of each word, or `_RARE`."""
-        return self.hashes.get_indexer(_hash(words)).astype(np.int32)
-
-
 def encode(
     docs: DataFrame,
     tokenizer_path: str,
@@ -69,9 +59,9 @@ def encode(
         row_bytes = F.length("ids") + 20
         is_frequent = most_used(table, F.col("count"), row_bytes, broadcast_bytes, _FREQUENT_SHARE)
         chosen = table.where(is_frequent).drop("word").toArrow().sort_by([("count", "descending")])
-        frequent = spark.sparkContext.broadcast(
-            _FrequentWords(pd.Index(chosen["hash"].to_numpy()), chosen["ids"].combine_chunks())
-        )
+        # No task needs both the hashes and the ids, so no worker has to hold both.
+        frequent = spark.sparkContext.broadcast(pd.Index(chosen["hash"].to_numpy()))
+        frequent_ids = spark.sparkContext.broadcast(chosen["ids"].combine_chunks())
         rare_ids = store(_join_rare_words(texts, table.where(~is_frequent), frequent))
 
     layouts = map_blocks(
@@ -81,7 +71,7 @@ def encode(
     )
     return map_blocks(
         layouts.join(rare_ids.hint("merge"), KEY, "left").drop(*KEY),
-        partial(_assemble, frequent, packed),
+        partial(_assemble, frequent_ids, packed),
         f"doc_id bigint, ids {token_ids.column_type(packed)}",
         sized_by="layout",
     )
@@ -145,7 +135,7 @@ def _join_rare_words(texts: DataFrame, rare_table: DataFrame, frequent: Broadcas
 
     def find_rare(block: pa.RecordBatch) -> Columns:
         words, offsets = cut_words(block["text"])
-        rare = np.flatnonzero(frequent.value.find(words) == _RARE)
+        rare = np.flatnonzero(_find(frequent, words) == _RARE)
         document = np.searchsorted(offsets, rare, "right") - 1
         place = columns_of(block, KEY, document) | {"position": rare - offsets[document]}
         return place | {"word": words.take(rare)}
@@ -166,19 +156,24 @@ def _hash(words: pa.Array) -> np.ndarray:
     return hash_spans(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds)).view(np.int64)
 
 
+def _find(frequent: Broadcast, words: pa.Array) -> np.ndarray:
+    """The row of each word among the frequent ones, or `_RARE`."""
+    return frequent.value.get_indexer(_hash(words)).astype(np.int32)
+
+
 def _lay_out(frequent: Broadcast, block: pa.RecordBatch) -> Columns:
     """Each text as its words' table rows, stored byte plane by byte plane to compress well."""
     words, offsets = cut_words(block["text"])
-    planes = frequent.value.find(words).view(np.uint8).reshape(-1, 4).T
+    planes = _find(frequent, words).view(np.uint8).reshape(-1, 4).T
     layouts = [text.tobytes() for text in np.hsplit(planes, offsets[1:-1])]
     return columns_of(block, ["doc_id", *KEY]) | {"layout": layouts}
 
 
-def _assemble(frequent: Broadcast, packed: bool, block: pa.RecordBatch) -> Columns:
+def _assemble(frequent_ids: Broadcast, packed: bool, block: pa.RecordBatch) -> Columns:
     data, bounds = ragged.from_binary(block["layout"])
     planes = np.hstack([layout.reshape(4, -1) for layout in np.split(data, bounds[1:-1])])
     rows = np.column_stack(planes).view(np.int32).ravel()
-    table, rare = frequent.value.ids, block["rare_ids"].flatten()
+    table, rare = frequent_ids.value, block["rare_ids"].flatten()
     rows[rows == _RARE] = len(table) + np.arange(len(rare))
     ids, offsets = token_ids.from_column(pa.concat_arrays([table, rare]).take(rows))
     column = token_ids.to_column(ids, offsets[bounds // 4], packed)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from arbolake.llm import ragged
 from arbolake.llm.additive_model import AdditiveModel, fit_additive_model
-from arbolake.llm.blocks import BLOCK_BYTES, Columns, columns_of, map_blocks
+from arbolake.llm.blocks import BLOCK_BYTES, Columns, columns_of, map_blocks, prepare_workers
 from arbolake.llm.quality_features import FEATURES, text_features
-from arbolake.session import expose_package
 
 MIN_SCORE = 0.7
 
@@ -82,5 +81,5 @@ def _score(docs: DataFrame, model: AdditiveModel) -> Column:
             scores[rows] = model.probabilities(text_features(texts[rows]))
         return pa.array(scores)
 
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return quality(docs["text"])

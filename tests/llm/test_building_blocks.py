@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arbolake.llm import ragged
+from arbolake.llm.blocks import BATCH_BYTES, BATCH_BYTES_SETTING, map_partitions
 from arbolake.llm.broadcasts import for_each_block, most_used
 from arbolake.llm.components import connected_components
 from arbolake.llm.spans import merge_spans
 from arbolake.llm.steps import steps
 from arbolake.llm.words import split_words
 from tests.llm.support import frame, split
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 TEXTS = st.lists(st.none() | st.text("aAbé\0 \n\t", max_size=40), min_size=1, max_size=6)
 
@@ -87,3 +88,16 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
         roots = connected_components(frame(spark, links, "a bigint, b bigint"), step)
         found = rows_of(roots.groupBy("root").agg(F.min("node"), F.count("*")).drop("root"))
     assert found == [(0, 41), (100, 61), (900, 2)]
+
+
+def test_long_texts_reach_python_in_bounded_batches_unless_the_session_sets_its_own(spark):
+    session, text_bytes = spark.newSession(), 1 << 20
+    texts = session.range(30, numPartitions=1).select(F.lpad("id", text_bytes, "x").alias("text"))
+
+    def largest_batch():
+        sizes = map_partitions(texts, lambda batches: [{"n": list(map(len, batches))}], "n int")
+        return sizes.agg(F.max("n")).first()[0] * text_bytes
+
+    assert largest_batch() == BATCH_BYTES
+    with session_settings(session, {BATCH_BYTES_SETTING: str(2 * BATCH_BYTES)}):
+        assert largest_batch() == 2 * BATCH_BYTES
