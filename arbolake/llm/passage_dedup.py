@@ -7,16 +7,20 @@
 4. The first window with a min-hash need not be the one that a later window repeats. Where a window
    is still unexplained, all stretches with its min-hash are therefore grouped by their content.
    No exact repeat can escape that.
+5. A near repeat, too, may resemble only a later holder of its min-hashes. The regions that still
+   have words are therefore verified against all earlier, distinct excerpts with those min-hashes,
+   except for those that provably have nothing to add.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbolake.llm import ragged
+from arbolake.llm.anchors import find_anchors, find_holders, index_shingles, pair_up
 from arbolake.llm.blocks import Columns, columns_of, map_blocks
 from arbolake.llm.compact_windows import compact_windows
 from arbolake.llm.documents import KEY, KEY_SCHEMA, annotate, distinct_texts, doc_id_of
@@ -24,9 +28,11 @@ from arbolake.llm.spans import collect_spans, let, map_gaps, merge_spans, total_
 from arbolake.llm.steps import Step, steps, store
 from arbolake.llm.words import SHINGLE_WORDS, split_words
 from arbolake.operators.joins import shuffled_lookup
+from arbolake.operators.newest import first_per_key
 
 _PAIR = [*KEY, "source_id", "source_digest"]
 _PASSAGE = [*KEY, "start", "end", "source_id"]
+_SOURCES_FACTOR = 16
 
 
 def remove_repeated_passages(
@@ -43,24 +49,30 @@ def remove_repeated_passages(
     is deleted if the Jaccard similarity of its five-word shingles with a passage of an earlier
     document is `min_similarity` or more, provided that `min_collisions` of `n_hashes` min-hashes
     lead there. At the defaults and the very threshold, that holds for 99.5% of shortest passages.
+    Any earlier document counts as a source, even one that loses the passage itself.
     A null text stays null. Repeated rows are one document; a null `doc_id` comes last.
 
     Returns:
         `docs` with the remaining `text`, the deleted `passages` as spans of UTF-8 bytes with the
-        earliest `source_id` among the documents they repeat, and their total `n_removed_bytes`.
+        earliest `source_id` that they were matched with, and their total `n_removed_bytes`.
     """
     if min_words < SHINGLE_WORDS:
         raise ValueError(f"min_words must be at least {SHINGLE_WORDS}")
     with steps(docs.sparkSession) as step:
         texts = distinct_texts(docs, step)
-        windows = _shared_windows(compact_windows(texts, min_words, n_hashes), step)
-        collisions = step(_with_first(windows, "minhash", step))
-        regions = step(_colliding_regions(collisions, min_collisions))
-        near = step(_verify(regions, texts, min_words, min_similarity))
-        unexplained = step(_unexplained_windows(windows, collisions, near, step))
-        exact = _exact_repeats(unexplained, texts, min_words, step)
+        with steps(docs.sparkSession) as briefly:
+            windows = _shared_windows(compact_windows(texts, min_words, n_hashes), briefly)
+            collisions = briefly(_with_first(windows, "minhash", briefly))
+            regions = briefly(_colliding_regions(collisions, min_collisions))
+            near = briefly(_verify(regions, texts, min_words, min_similarity))
+            unexplained = briefly(_unexplained_windows(windows, collisions, near, briefly))
+            found = step(near.unionByName(_exact_repeats(unexplained, texts, min_words, briefly)))
+            spans = step(_unsettled_spans(windows, collisions, found, min_collisions, briefly))
+        if not spans.isEmpty():
+            excerpts = _distinct_excerpts(spans, texts, step)
+            found = _with_later_sources(found, excerpts, min_words, min_similarity, step)
         source = doc_id_of(F.min("source_id")).alias("source_id")
-        findings = store(collect_spans(near.unionByName(exact), KEY, source))
+        findings = store(collect_spans(found, KEY, source))
 
     spans = F.col("spans")
     remaining = let(
@@ -172,6 +184,11 @@ def _verify(
         .agg(both.alias("text"))
         .join(regions.select("region", *_PASSAGE), "region")
     )
+    return _compare(pairs, min_words, min_similarity)
+
+
+def _compare(pairs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
+    """The similar passages of spans whose `text` is their own excerpt and then their source's."""
 
     def verify(block: pa.RecordBatch) -> Columns:
         data, bounds = ragged.from_binary(block["text"])
@@ -199,13 +216,10 @@ def _unexplained_windows(
     windows: DataFrame, collisions: DataFrame, passages: DataFrame, step: Step
 ) -> DataFrame:
     """Under one hash function, all windows that share a min-hash with one outside the passages."""
-    is_deleted = F.exists(
-        "spans", lambda span: (span.start <= F.col("start")) & (F.col("end") <= span.end)
-    )
     minhashes = step(
         collisions.where("function = 0")
         .join(collect_spans(passages, KEY), KEY, "left")
-        .where(F.col("spans").isNull() | ~is_deleted)
+        .where(~_is_within_spans())
         .select("minhash")
         .distinct()
     )
@@ -235,6 +249,83 @@ def _exact_repeats(windows: DataFrame, texts: DataFrame, min_words: int, step: S
     )
 
 
+def _unsettled_spans(
+    windows: DataFrame, collisions: DataFrame, passages: DataFrame, min_collisions: int, step: Step
+) -> DataFrame:
+    """All windows, merged, that share a min-hash with a region that is not wholly deleted.
+
+    Here a region's collisions may name different documents, since a later one may have them all.
+    """
+    with_any = collisions.where("id != source_id OR digest != source_digest").withColumns(
+        {"source_id": F.col("id"), "source_digest": F.bitwise_not("digest")}
+    )
+    regions = (
+        _colliding_regions(with_any, min_collisions)
+        .join(collect_spans(passages, KEY), KEY, "left")
+        .where(~_is_within_spans())
+    )
+    minhashes = step(
+        collisions.join(collect_spans(regions.select(*KEY, "start", "end"), KEY), KEY)
+        .where(_is_within_spans())
+        .select("minhash")
+        .distinct()
+    )
+    return merge_spans(shuffled_lookup(windows, minhashes, ["minhash"], "inner", "digest"), KEY)
+
+
+def _distinct_excerpts(spans: DataFrame, texts: DataFrame, step: Step) -> DataFrame:
+    """The first span with each `text`, numbered as `excerpt` in document order."""
+    ordered = spans.orderBy(*KEY, "start")
+    numbered = step(ordered.withColumn("excerpt", F.monotonically_increasing_id()))
+    excerpts = _with_excerpts(numbered, texts, None).withColumn("content", F.xxhash64("text"))
+    return step(first_per_key(excerpts, ["content"], "excerpt").drop("content"))
+
+
+def _with_later_sources(
+    passages: DataFrame, excerpts: DataFrame, min_words: int, min_similarity: float, step: Step
+) -> DataFrame:
+    """Add the passages in which an excerpt resembles any excerpt of an earlier document.
+
+    A few holders of each anchor go first, which settles most of a large family of near copies.
+    Each pass then takes many times more, until an excerpt has no anchor or has met all holders.
+    """
+    index, min_length = index_shingles(excerpts, step), min_words - SHINGLE_WORDS + 1
+    sources = excerpts.selectExpr(
+        "excerpt AS source", *(f"{name} AS source_{name}" for name in [*KEY, "text"])
+    )
+    compared = excerpts.selectExpr("excerpt", "excerpt AS source").limit(0)
+    waiting, n_due = index.excerpts, 1
+    while not waiting.isEmpty():
+        deleted = collect_spans(passages, KEY)
+        anchors = step(find_anchors(waiting, deleted, min_length, min_similarity))
+        if anchors.isEmpty():
+            break
+        holders = find_holders(index, anchors, step)
+        n_due *= _SOURCES_FACTOR
+        is_due = F.expr(f"source = first OR abs(digest / pow(2, 63)) * count <= {n_due}")
+        due = pair_up(anchors, holders.where(is_due))
+        pairs = step(due.join(compared, compared.columns, "left_anti"))
+        compared = compared.unionByName(pairs)
+        with steps(pairs.sparkSession) as briefly:
+            sourced = briefly(shuffled_lookup(pairs, sources, ["source"], "inner", "excerpt"))
+            filled = (
+                shuffled_lookup(sourced, excerpts, ["excerpt"], "inner", "source")
+                .where("id != source_id OR digest != source_digest")
+                .select(*_PASSAGE, F.concat("text", "source_text").alias("text"))
+            )
+            passages = passages.unionByName(step(_compare(filled, min_words, min_similarity)))
+        postponed = holders.where(~is_due).select("shingle").distinct()
+        waiting = step(waiting.join(anchors.join(postponed, "shingle"), "excerpt", "left_semi"))
+    return passages
+
+
+def _is_within_spans() -> Column:
+    """Whether a row's `start` and `end` lie within one of its `spans`, which may be null."""
+    start, end = F.col("start"), F.col("end")
+    within = F.exists("spans", lambda span: (span.start <= start) & (end <= span.end))
+    return F.coalesce(within, F.lit(False))
+
+
 def _with_excerpts(spans: DataFrame, texts: DataFrame, salt: str | None) -> DataFrame:
     """Add the bytes of each span as `text`."""
     length = F.col("end") - F.col("start")

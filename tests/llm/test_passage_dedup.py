@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from arbolake.llm.anchors import choose_anchors
 from arbolake.llm.compact_windows import CartesianTrees
 from arbolake.llm.passage_dedup import remove_repeated_passages, similar_passages
 from tests.llm.support import (
@@ -10,7 +11,9 @@ from tests.llm.support import (
     edited,
     frame,
     in_document_order,
+    jaccard,
     prose,
+    shingles,
     split,
     with_clashing_columns,
     words,
@@ -90,6 +93,47 @@ def test_near_and_exact_repeats_go_and_everything_else_stays(spark):
             assert (row.text, row.n_removed_bytes) == (around(number, ""), end - start)
 
 
+@pytest.mark.parametrize("paths", ["spark", "huge_data_paths"])
+def test_drifting_variants_go_as_by_brute_force(request, spark, paths):
+    request.getfixturevalue(paths)
+    # Made-up variants, each of which differs by one word from a random earlier one.
+    draw, variants = random.Random(3), [words("drift", 70)]
+    for n in range(200):
+        parent = draw.choice(variants)
+        variants.append(edited(parent, draw.randrange(21, 49), mark=f"m{n}-").split())
+    rows = [(n, " ".join(variant)) for n, variant in enumerate(variants)]
+    sets = [shingles(variant) for variant in variants]
+    expected = {
+        n: "" if any(jaccard(sets[n], earlier) >= 0.75 for earlier in sets[:n]) else text
+        for n, text in rows
+    }
+    result = remove_repeated_passages(frame(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in result} == expected
+    assert all(passage.source_id < row.doc_id for row in result for passage in row.passages)
+
+
+@pytest.mark.parametrize("n_values", [30, 10**9])
+def test_every_source_that_deletes_another_word_has_an_anchor(n_values):
+    draw, n_useful = np.random.default_rng(4), 0
+    for _ in range(1500):
+        own, is_kept = draw.integers(0, n_values, 40), draw.random(44) < 0.1
+        source = own[draw.random(40) < draw.uniform(0.4, 0.9)]
+        counts = draw.integers(2, 9, 40) * (np.isin(own, source) | (draw.random(40) < 0.3))
+        anchors, min_shared = choose_anchors(own, counts, is_kept, 12, 0.75)
+        if any(is_kept[a : z + 4].any() for a, z in similar_passages(own, source, 12, 0.75)):
+            n_useful += 1
+            assert np.isin(anchors, source).any()
+            assert len(source) >= min_shared
+    assert n_useful > 500
+
+
+def test_frequent_lines_and_deleted_passages_need_no_anchor():
+    own, positions = np.arange(200), np.arange(204)
+    for n_shingles, is_kept in [(40, positions >= 0), (100, positions >= 104)]:
+        anchors, _ = choose_anchors(own, 1000 * (own < n_shingles), is_kept, 46, 0.75)
+        assert len(anchors) == 0
+
+
 def test_odd_rows(spark):
     whole, long = " ".join(PASSAGE), prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, whole), (3, whole), (3, "other"), (4, long), (5, f"{long} end")]
