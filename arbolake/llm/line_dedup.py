@@ -6,12 +6,14 @@ fingerprint with its original, and only fingerprints need to be joined. Built-in
 the work, and texts are shuffled once, to meet their deletions.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbolake.llm.documents import KEY, annotate, distinct_texts
 from arbolake.llm.spans import collect_spans, let, map_gaps, total_length
-from arbolake.llm.steps import steps, store
+from arbolake.llm.steps import Step, steps, store
 from arbolake.operators.joins import shuffled_lookup
 
 _PADDING = " \t\v\f\r"
@@ -48,20 +50,28 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 def _find_repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
+    # Windows of one line alone would leave the blank lines inside a longer run.
+    windows = [1, 2] if min_lines == 1 else [min_lines]
     with steps(docs.sparkSession) as step:
-        fingerprints = step(winnow(distinct_texts(docs, step), min_lines))
-        shared = step(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
-        matches = shuffled_lookup(fingerprints, shared, ["fingerprint"], "inner", "digest")
-        # Each place is compared with the first that extends alike, not with all others.
-        extended = step(_extend(matches, min_lines))
-        place = F.struct(*KEY, "start")
-        firsts = step(
-            extended.groupBy("run")
-            .agg(F.min(place).alias("first"), F.count("*").alias("count"))
-            .where("count > 1")
-        )
-        repeats = shuffled_lookup(extended, firsts, ["run"], "inner", "digest")
-        return store(collect_spans(repeats.where(place > F.col("first")), KEY))
+        texts = distinct_texts(docs, step)
+        repeats = [_repeated_windows(texts, window, step) for window in windows]
+        return store(collect_spans(reduce(DataFrame.unionByName, repeats), KEY))
+
+
+def _repeated_windows(texts: DataFrame, window: int, step: Step) -> DataFrame:
+    fingerprints = step(winnow(texts, window))
+    shared = step(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    matches = shuffled_lookup(fingerprints, shared, ["fingerprint"], "inner", "digest")
+    # Each place is compared with the first that extends alike, not with all others.
+    extended = step(_extend(matches, window))
+    place = F.struct(*KEY, "start")
+    firsts = step(
+        extended.groupBy("run")
+        .agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        .where("count > 1")
+    )
+    repeats = shuffled_lookup(extended, firsts, ["run"], "inner", "digest")
+    return repeats.where(place > F.col("first"))
 
 
 def winnow(texts: DataFrame, window: int) -> DataFrame:

@@ -25,8 +25,8 @@ END_OF_DOCUMENT = 2
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred before."""
-    return remove_repeated_lines(_texts(spark, folder))
+    """Each document without the lines that occurred before, singly or in runs."""
+    return remove_repeated_lines(_texts(spark, folder), min_lines=1)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

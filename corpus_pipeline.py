@@ -29,8 +29,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines. Documents that are left null or blank go."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Delete every line that occurred before. Documents that are left null or blank go."""
+    remaining = drop_repeated_lines(docs, min_lines=1)
+    return remaining.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ TEXTS |= {
     102: f"{article(100)}\n{FOOTER}",
     103: f"{article(1)} And more.",
     104: f"{QUESTION}. {article(104)}",
+    105: f"Also {article(3)} And more.",
 }
-GONE = [set(range(40, 61)), {102}, {103}, {104}, set()]
+GONE = [set(range(40, 61)), {102}, {105}, {104}, set()]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus):
 def test_the_whole_run_encodes_one_row_of_each_clean_document(spark, corpus):
     expected = [(None, article("no id")), *((n, TEXTS[n]) for n in [*range(40), 100])]
     result = corpus_pipeline.run(spark, corpus)
-    assert rows_of(result, "doc_id", "text") == [*expected, (101, article(101))]
+    shortened = [(101, article(101)), (103, TEXTS[103].split("\n")[1])]
+    assert rows_of(result, "doc_id", "text") == [*expected, *shortened]
     assert result.where("n_tokens = 0 OR n_tokens != size(token_ids)").isEmpty()
 
 

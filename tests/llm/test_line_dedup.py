@@ -2,12 +2,15 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from arbolake.llm import queries
 from arbolake.llm.documents import key_columns
 from arbolake.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, winnow
 from tests.llm.support import (
     assert_clashing_columns_kept,
     frame,
     in_document_order,
+    prose,
     with_clashing_columns,
 )
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -19,11 +22,12 @@ def by_brute_force(rows, min_lines):
         lines = (text or "").split("\n")
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
         removed = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in (min_lines, min_lines + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                if run in seen:
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, kept if removed else text, len(removed))
     return [results[row] for row in rows]
@@ -57,6 +61,18 @@ def test_a_run_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark)
     assert rows_of(drop_repeated_lines(docs)) == [*rows[:2], (3, "new\n\nend")]
 
 
+def test_the_query_and_the_stage_delete_repeats_of_one_and_two_lines(spark, write_corpus):
+    long = prose("paragraph", 92)
+    rows = [(1, f"{long}\na\nb"), (2, long), (3, "new\na\n\nb\nend"), (4, "menu")]
+    rows += [(n, f"own {n}\nmenu") for n in range(5, 30)]
+    kept = [rows[0], (3, "new\nend"), rows[3], *((n, f"own {n}") for n in range(5, 30))]
+    corpus = write_corpus(documents=rows)
+    found = queries.line_dedup(spark, corpus).select("doc_id", "text")
+    assert_same_rows(found.collect(), [*kept, (2, "")])
+    staged = corpus_pipeline.dedup_lines(spark, frame(spark, rows), corpus)
+    assert_same_rows(staged.select("doc_id", "text").collect(), kept)
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number % 20_000}" for number in range(50_000))
     rows = [(1, None), (2, ""), (3, "a\nb\nc"), (3, "a\nb\nc"), (3, "other"), (4, long)]

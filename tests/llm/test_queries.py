@@ -74,7 +74,7 @@ def test_exact_queries_match_their_sql(results, sample_snapshot, query, sql):
 
 def test_repeated_lines_equal_those_of_brute_force(results, docs):
     found = results[queries.line_dedup].drop("removed_lines").collect()
-    assert_same_rows(found, lines_by_brute_force(docs, 3))
+    assert_same_rows(found, lines_by_brute_force(docs, 1))
 
 
 def test_all_exact_repeats_go_and_every_deleted_passage_is_a_repeat(results, docs):
