@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from arbolake.llm.anchors import choose_anchors
+from arbolake.llm import passage_dedup
+from arbolake.llm.anchors import add_witnesses, choose_anchors, shortfall_test
 from arbolake.llm.compact_windows import CartesianTrees
 from arbolake.llm.passage_dedup import remove_repeated_passages, similar_passages
 from tests.llm.support import (
@@ -134,6 +135,41 @@ def test_frequent_lines_and_deleted_passages_need_no_anchor():
         assert len(anchors) == 0
 
 
+def test_every_source_that_deletes_another_word_has_an_anchor_and_its_witness():
+    draw, own, n_useful, n_witnessed = np.random.default_rng(5), np.arange(60), 0, 0
+    for _ in range(1000):
+        phrases, is_kept = np.cumsum(draw.random(60) < 0.2) % 10, draw.random(64) < 0.1
+        is_held = draw.random(10) < 0.6
+        counts = (draw.choice([3, 100, 900], 10) * (is_held | (draw.random(10) < 0.5)))[phrases]
+        found = similar_passages(own, np.append(own[is_held[phrases]], -1), 12, 0.75)
+        if any(is_kept[a : z + 4].any() for a, z in found):
+            anchors = phrases[choose_anchors(own, counts, is_kept, 12, 0.75)[0]]
+            falls_short = shortfall_test(own, is_kept, 12, 0.75)
+            pairs = add_witnesses(anchors, phrases, counts, falls_short, 12)
+            assert is_held[pairs].all(axis=1).any()
+            n_useful += 1
+            n_witnessed += np.not_equal(*pairs.T).any()
+    assert n_useful > 500 and n_witnessed > 200
+
+
+def test_two_frequent_lines_side_by_side_meet_only_the_holders_of_both(spark, monkeypatch):
+    n_pairs, pair_up = [], passage_dedup.pair_up
+
+    def measured(anchors, holders):
+        pairs = pair_up(anchors, holders)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(passage_dedup, "pair_up", measured)
+    lines = [prose(f"line{n}", 40) for n in range(8)]
+    texts = [f"{prose(n, 20)} a{n} {lines[n % 8]} z{n} {prose(-n - 5000, 20)}" for n in range(1200)]
+    texts += [f"{lines[a]} {lines[b]}" for a in range(8) for b in range(a)]
+    rows = list(enumerate([*texts, f"{lines[1]} and {lines[0]}"]))
+    result = remove_repeated_passages(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*texts, ""]
+    assert sum(n_pairs) < len(rows)
+
+
 def test_odd_rows(spark):
     whole, long = " ".join(PASSAGE), prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, whole), (3, whole), (3, "other"), (4, long), (5, f"{long} end")]
