@@ -11,7 +11,7 @@ from arbolake.plans.ingest import ingest_folder
 from arbolake.plans.landing import import_raw_folder
 from arbolake.queries import bronze_sql, raw, raw_sql
 from arbolake.schema import FIELDS
-from arbolake.sources.raw_folder import read_raw_files
+from arbolake.sources.raw_folder import numbered_raw_files, read_raw_files
 from arbolake.sources.snapshot import Snapshot
 from arbolake.sources.text_files import read_sheet
 from tests.support import (
@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     fill,
     frame,
+    plan_of,
     rows_of,
     run_sql,
     session_settings,
@@ -71,6 +72,16 @@ def test_every_line_is_read_once_wherever_a_file_is_split(spark, tmp_path, split
     assert rows_of(found, "line_no", "line") == list(enumerate(filter(str.strip, lines), 1))
 
 
+@pytest.mark.parametrize("split_bytes", [3, 1000])
+def test_lines_are_numbered_across_splits_without_a_shuffle(spark, tmp_path, split_bytes):
+    lines = [" ", "", "a", "", "çé long line", "b\rc", "d", "e", " ", "f"]
+    write_file(tmp_path, "zika", "1", 2026, lines)
+    wanted = frame(spark, "disease string, cod_municipio string, ano int", [("zika", "1", 2026)])
+    with numbered_raw_files(str(tmp_path), wanted, split_bytes) as found:
+        assert "Exchange hashpartitioning" not in plan_of(found)
+        assert rows_of(found, "line_no", "line") == list(enumerate(filter(str.strip, lines), 1))
+
+
 def test_ingesting_a_folder_equals_ingesting_the_table(spark, sample_snapshot, sample_folder):
     lake = Snapshot(spark, sample_snapshot).new_lake("checkpoints", "bronze_rows")
     ingest_folder(lake, sample_folder, RUN)
