@@ -7,7 +7,7 @@ import pytest
 
 from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
-from arbolake.plans import bronze
+from arbolake.plans import bronze, landing
 from tests.support import (
     AS_ON_HUGE_DATA,
     fill,
@@ -64,3 +64,13 @@ def test_a_backlog_is_joined_once(spark, lake):
     with shuffling_at_most(spark, 3 * N_ROWS):
         bronze.upsert_newer(lake.bronze_rows, source)
     assert rows_of(lake.bronze_rows.read(), "id", "line_id") == rows_of(source, "id", "line_id")
+
+
+def test_an_import_shuffles_lines_only_to_write_them(spark, lake, tmp_path):
+    lines = [f"line {n}" for n in range(N_ROWS)]
+    (tmp_path / "raw" / "zika").mkdir(parents=True)
+    (tmp_path / "raw" / "zika" / "1-2026.csv").write_text("\n".join(lines[:100]))
+    (tmp_path / "raw" / "zika" / "2-2026.csv").write_text("\n".join(lines[100:]))
+    with shuffling_at_most(spark, 1.5 * N_ROWS, broadcast_limit="1m"):
+        landing.import_raw_folder(lake, str(tmp_path / "raw"))
+    assert rows_of(lake.raw_lines.read(), "line_id", "line") == list(enumerate(lines, 1))
