@@ -8,6 +8,7 @@ import pytest
 from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
 from arbolake.plans import bronze, landing
+from arbolake.streaming.deliveries import replay
 from tests.support import (
     AS_ON_HUGE_DATA,
     fill,
@@ -74,3 +75,15 @@ def test_an_import_shuffles_lines_only_to_write_them(spark, lake, tmp_path):
     with shuffling_at_most(spark, 1.5 * N_ROWS, broadcast_limit="1m"):
         landing.import_raw_folder(lake, str(tmp_path / "raw"))
     assert rows_of(lake.raw_lines.read(), "line_id", "line") == list(enumerate(lines, 1))
+
+
+def test_a_replay_does_not_shuffle_its_deliveries(spark, tmp_path):
+    sizes = []
+
+    def job(stream):
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path))
+        return writer.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+
+    with shuffling_at_most(spark, N_ROWS / 10):
+        replay(spark.range(N_ROWS), "id", job)
+    assert (len(sizes), sum(sizes)) == (3, N_ROWS)
