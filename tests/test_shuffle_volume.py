@@ -8,6 +8,7 @@ import pytest
 from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
 from arbolake.plans import bronze, landing
+from arbolake.sources.service import MirroredService
 from arbolake.streaming.deliveries import replay
 from tests.support import (
     AS_ON_HUGE_DATA,
@@ -87,3 +88,21 @@ def test_a_replay_does_not_shuffle_its_deliveries(spark, tmp_path):
     with shuffling_at_most(spark, N_ROWS / 10):
         replay(spark.range(N_ROWS), "id", job)
     assert (len(sizes), sum(sizes)) == (3, N_ROWS)
+
+
+def test_actions_are_told_without_shuffling_the_rows_that_stay(spark, lake):
+    fill(lake.bronze_rows, WEEKS)
+    source, table = frame(spark, schema.BRONZE_ROWS, WEEKS[:40]), lake.bronze_rows
+    with shuffling_at_most(spark, N_ROWS / 4):
+        found = rows_of(bronze.with_actions(table, source, table.current()), "action")
+    assert found == [("keep",)] * (N_ROWS - 40) + [("update",)] * 40
+
+
+def test_a_mirror_shuffles_only_the_weeks_that_are_asked_for(spark):
+    entries = [(n, "zika", str(n // 50), 2026, n % 50, f"line {n}") for n in range(N_ROWS)]
+    years = frame(spark, schema.SERVICE_YEARS, [("1", "zika", 2026, 200)])
+    service = MirroredService(years, frame(spark, schema.SERVICE_WEEKS, entries))
+    requests = years.selectExpr(*schema.RAW_FILE, "3 AS ew_start", "4 AS ew_end")
+    with shuffling_at_most(spark, N_ROWS / 4):
+        [answer] = service.answer(requests).collect()
+    assert answer.body.splitlines()[1:] == ["line 53", "line 54"]
