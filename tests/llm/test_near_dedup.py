@@ -81,6 +81,25 @@ def test_documents_that_merely_share_a_passage_are_not_compared_in_pairs(spark,
     assert result.where("NOT kept").isEmpty() and max(sizes, default=0) <= 2
 
 
+def test_copies_with_many_edits_do_not_multiply_a_large_group(spark, monkeypatch):
+    growth, bucket_tiles = [], near_dedup._bucket_tiles
+
+    def measured(members, mixed):
+        tiles = bucket_tiles(members, mixed)
+        growth.append(tiles.count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_bucket_tiles", measured)
+    # Made-up copies: 100 with one edit, and 200 whose six edits leave them just short of a link.
+    original = words("original", 150)
+    rows = [(n, edited(original, 20 + n, mark=f"m{n}-")) for n in range(100)]
+    for n in range(100, 300):
+        rows.append((n, edited(original, *range(5 + n % 20, 125, 20), mark=f"m{n}-")))
+    result = find_near_duplicates(frame(spark, rows), Similarity(tile_side=16))
+    assert_same_rows(result.select(*RESULT).collect(), by_brute_force(rows))
+    assert growth[0] < 2
+
+
 def test_a_link_needs_exactly_three_quarters(spark):
     one, other = words(1, 404), words(2, 404)
     texts = [one, one[:304], other, other[:303]]
