@@ -3,10 +3,13 @@ import random
 import numpy as np
 import pytest
 
-from arbolake.llm import passage_dedup
+from arbolake.llm import anchors as anchor_search
+from arbolake.llm import passage_dedup, ragged, repeats
 from arbolake.llm.anchors import add_witnesses, choose_anchors, shortfall_test
 from arbolake.llm.compact_windows import CartesianTrees
 from arbolake.llm.passage_dedup import remove_repeated_passages, similar_passages
+from arbolake.llm.similarity import ShingleLists
+from arbolake.llm.steps import steps
 from tests.llm.support import (
     assert_clashing_columns_kept,
     edited,
@@ -37,6 +40,27 @@ def without_exact_repeats(rows, min_words):
     return remaining
 
 
+def plain_passages(own, source, min_length, common=None):
+    """The similar spans of one list of shingles, by the rule as it is stated."""
+    if common is None:
+        held = set(source)
+        common = [n for n, shingle in enumerate(own) if shingle in held]
+    if not common or common[-1] + 1 - common[0] < min_length:
+        return []
+    wanted, gaps = set(own[common[0] : common[-1] + 1]), np.diff(common) - 1
+    best, stretch, start, balance = 0, slice(0), 0, 0
+    for end, shingle in enumerate(source, 1):
+        balance += 4 if shingle in wanted else -3
+        if balance > best:
+            best, stretch = balance, slice(start, end)
+        elif balance < 0:
+            start, balance = end, 0
+    if 2 * gaps.max() < min_length and jaccard(wanted, set(source[stretch])) >= 0.75:
+        return [(common[0], common[-1] + 1)]
+    parts = [common[: gaps.argmax() + 1], common[gaps.argmax() + 1 :]] if gaps.any() else []
+    return [span for part in parts for span in plain_passages(own, source, min_length, part)]
+
+
 @pytest.mark.parametrize("n_values", [1, 4, 10**9])
 def test_every_long_subsequence_lies_under_one_node_that_holds_its_minimum(n_values):
     offsets, width = np.array([0, 60, 60, 64, 69, 150]), 5
@@ -170,6 +194,62 @@ def test_two_frequent_lines_side_by_side_meet_only_the_holders_of_both(spark, mo
     assert sum(n_pairs) < len(rows)
 
 
+@pytest.mark.parametrize("n_values", [4, 30, 10**9])
+def test_many_pairs_at_once_give_the_passages_of_each_alone(n_values):
+    draw = np.random.default_rng(6)
+    base = np.repeat(draw.integers(0, n_values, 60), draw.choice([1, 1, 1, 5], 60))
+    noise = draw.integers(0, 3 * n_values, (20, len(base)))
+    variants = np.where(draw.random(noise.shape) < 0.15, noise, base)
+    texts = [np.roll(text, n % 3 * 20)[n:] for n, text in enumerate(variants)] + [base[:0]]
+    source, own = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    lists = ShingleLists(np.concatenate(texts), ragged.offsets_of(list(map(len, texts))))
+    expected = [
+        [pair, *span]
+        for pair, (a, b) in enumerate(zip(own, source))
+        for span in plain_passages(texts[a].tolist(), texts[b].tolist(), 12)
+    ]
+    assert sorted(lists.similar_passages(own, source, 12, 0.75).T.tolist()) == expected
+    assert len(expected) > 100
+
+
+def test_a_family_at_the_threshold_is_compared_in_full_without_a_row_per_pair(spark, monkeypatch):
+    n_rows, pair_up = [], passage_dedup.pair_up
+
+    def measured(anchors, holders):
+        pairs = pair_up(anchors, holders)
+        n_rows.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(passage_dedup, "pair_up", measured)
+    # Several batches, teams and slices, as a large corpus has.
+    monkeypatch.setattr(repeats, "_BATCH_BYTES", 20_000)
+    monkeypatch.setattr(anchor_search, "_TEAM_SIZE", 64)
+    monkeypatch.setattr(anchor_search, "_SLICE_SIZE", 64)
+    # Made-up copies, each edited so much that few others are similar enough.
+    draw = random.Random(7)
+    texts = [edited(PASSAGE, *draw.sample(range(10, 110), 6), mark=f"m{n}-") for n in range(150)]
+    lists = [[" ".join(split(text)[n : n + 5]) for n in range(116)] for text in texts]
+    spans = [(n, n, 0, len(text), n, text.encode()) for n, text in enumerate(texts)]
+    place = "id bigint, digest bigint, start int, end int"
+    excerpts = spark.createDataFrame(spans, f"{place}, excerpt bigint, text binary")
+    none = spark.createDataFrame([], f"{place}, source_id bigint")
+    with steps(spark) as step:
+        found = passage_dedup._with_later_sources(none, excerpts, 50, 0.75, step).collect()
+    expected = {
+        (n, word)
+        for n, own in enumerate(lists)
+        for source in lists[:n]
+        for start, end in plain_passages(own, source, 46)
+        for word in range(start, end + 4)
+    }
+    assert expected == {
+        (n, word)
+        for n, _, start, end, _ in found
+        for word in range(len(split(texts[n][:start])), len(split(texts[n][:end])))
+    }
+    assert len(expected) > 1000 and 0 < sum(n_rows) < 6 * len(texts)
+
+
 def test_odd_rows(spark):
     whole, long = " ".join(PASSAGE), prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, whole), (3, whole), (3, "other"), (4, long), (5, f"{long} end")]
