@@ -8,7 +8,7 @@ import pytest
 from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
 from arbolake.plans import bronze, landing
-from arbolake.sources.service import MirroredService
+from arbolake.sources.service import MirroredService, RecordedService
 from arbolake.streaming.deliveries import replay
 from tests.support import (
     AS_ON_HUGE_DATA,
@@ -25,19 +25,26 @@ WEEKS = numbered("row_id", [week_row(3100000 + n, 202605, casos=1) for n in rang
 
 
 @contextmanager
-def shuffling_at_most(spark, n_rows, broadcast_limit="-1"):
-    context, group = spark.sparkContext, uuid4().hex
+def recorded_stages(spark, broadcast_limit="-1"):
+    """Yield a list that afterwards holds the last attempt of each stage that ran in the block."""
+    context, group, attempts = spark.sparkContext, uuid4().hex, []
     context.addJobTag(group)
     try:
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-            yield
+            yield attempts
     finally:
         context.removeJobTag(group)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(group))
     stages = filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds})
-    attempts = map(core.statusStore().lastStageAttempt, stages)
+    attempts += map(core.statusStore().lastStageAttempt, stages)
+
+
+@contextmanager
+def shuffling_at_most(spark, n_rows, broadcast_limit="-1"):
+    with recorded_stages(spark, broadcast_limit) as attempts:
+        yield
     assert 0 < sum(attempt.shuffleWriteRecords() for attempt in attempts) <= n_rows
 
 
@@ -106,3 +113,21 @@ def test_a_mirror_shuffles_only_the_weeks_that_are_asked_for(spark):
     with shuffling_at_most(spark, N_ROWS / 4):
         [answer] = service.answer(requests).collect()
     assert answer.body.splitlines()[1:] == ["line 53", "line 54"]
+
+
+def test_a_replayed_log_shuffles_only_the_bodies_that_are_asked_for(spark):
+    columns = "response_id bigint, disease string, cod_municipio string, ano int, body string"
+    logged = [(n, "zika", str(n // 2), 2026, f"body {n}") for n in range(N_ROWS)]
+    log = frame(spark, columns, logged).selectExpr("*", "3 AS ew_start", "4 AS ew_end")
+    with shuffling_at_most(spark, N_ROWS / 10):
+        [answer] = RecordedService(log).answer(log.where("response_id = 6")).collect()
+    assert answer.body == "body 7"
+
+
+def test_rows_reach_their_folders_without_a_sort_that_spills(spark, lake):
+    with recorded_stages(spark) as attempts:
+        fill(lake.bronze_rows, WEEKS)
+    writes = [attempt for attempt in attempts if attempt.outputRecords()]
+    assert [attempt.peakExecutionMemory() for attempt in writes] == [0]
+    assert lake.bronze_rows.read().count() == N_ROWS
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
