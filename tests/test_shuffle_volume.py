@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
@@ -131,3 +132,16 @@ def test_rows_reach_their_folders_without_a_sort_that_spills(spark, lake):
     assert [attempt.peakExecutionMemory() for attempt in writes] == [0]
     assert lake.bronze_rows.read().count() == N_ROWS
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_a_merge_rewrites_large_files_without_shuffling_them(spark, lake, broadcast_limit):
+    n_rows, table = 30_000, lake.bronze_rows
+    numbers = spark.range(n_rows).selectExpr("id + 1 AS row_id", "310000020260500000 + id AS id")
+    [week] = frame(spark, schema.BRONZE_ROWS, WEEKS[:1]).drop("row_id", "id").collect()
+    stored = table.append(numbers.withColumns({n: F.lit(v) for n, v in week.asDict().items()}))
+    source = stored.where("row_id % 100 = 0").withColumn("casos", F.lit(2))
+    with shuffling_at_most(spark, n_rows / 5, broadcast_limit):
+        bronze.upsert_bronze(table, source)
+    expected = [(n, 1 if n % 100 else 2) for n in range(1, n_rows + 1)]
+    assert rows_of(table.read(), "row_id", "casos") == expected
