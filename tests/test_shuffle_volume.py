@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
 from arbolake.plans import bronze, landing
+from arbolake.sources import table as tables
 from arbolake.sources.service import MirroredService, RecordedService
 from arbolake.streaming.deliveries import replay
 from tests.support import (
@@ -145,3 +146,22 @@ def test_a_merge_rewrites_large_files_without_shuffling_them(spark, lake, broadc
         bronze.upsert_bronze(table, source)
     expected = [(n, 1 if n % 100 else 2) for n in range(1, n_rows + 1)]
     assert rows_of(table.read(), "row_id", "casos") == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_a_merge_rewrites_large_adopted_data_without_shuffling_it(
+    spark, lake, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(tables, "_SMALL_FILE_ROWS", 100)
+    monkeypatch.setattr(tables, "_OPEN_FILES", 5)
+    odd = [WEEKS[1] | {"id": None}, WEEKS[1], WEEKS[0] | {"data_ini_se": None}]
+    odd += [WEEKS[0] | {"data_ini_se": None, "id": WEEKS[0]["id"] + 1}]
+    stored = [*WEEKS, *(row | {"row_id": n} for n, row in enumerate(odd, N_ROWS + 1))]
+    frame(spark, schema.BRONZE_ROWS, stored).write.parquet(str(tmp_path / "given"))
+    lake.bronze_rows.adopt(str(tmp_path / "given"))
+    revised = {row["id"]: row | {"casos": 2} for row in WEEKS[::50]}
+    source = frame(spark, schema.BRONZE_ROWS, list(revised.values()))
+    with shuffling_at_most(spark, N_ROWS / 2, broadcast_limit):
+        bronze.upsert_bronze(lake.bronze_rows, source)
+    expected = [(row["row_id"], 2 if row["id"] in revised else 1) for row in stored]
+    assert rows_of(lake.bronze_rows.read(), "row_id", "casos") == expected
