@@ -10,10 +10,12 @@ from arbolake import schema
 from arbolake.operators.joins import sparse_lookup
 from arbolake.plans import bronze, landing
 from arbolake.sources import table as tables
+from arbolake.sources.catalog import NamedTable
 from arbolake.sources.service import MirroredService, RecordedService
 from arbolake.streaming.deliveries import replay
 from tests.support import (
     AS_ON_HUGE_DATA,
+    NOW,
     fill,
     frame,
     numbered,
@@ -165,3 +167,20 @@ def test_a_merge_rewrites_large_adopted_data_without_shuffling_it(
         bronze.upsert_bronze(lake.bronze_rows, source)
     expected = [(row["row_id"], 2 if row["id"] in revised else 1) for row in stored]
     assert rows_of(lake.bronze_rows.read(), "row_id", "casos") == expected
+
+
+def test_a_large_catalog_table_is_taken_over_and_merged_without_shuffling_it(
+    spark, lake, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "_SMALL_FILE_ROWS", 150)
+    monkeypatch.setattr(tables, "_OPEN_FILES", 5)
+    name, given = f"weeks_{uuid4().hex}", frame(spark, schema.BRONZE_ROWS, WEEKS)
+    given.drop("row_id").repartition(20).write.saveAsTable(name, path=str(tmp_path / "given"))
+    table = NamedTable.like(lake.bronze_rows, name, str(tmp_path / "taken"))
+    source = frame(spark, schema.BRONZE_ROWS, [row | {"casos": 2} for row in WEEKS[::50]])
+    with shuffling_at_most(spark, N_ROWS / 2):
+        table.take_over(NOW)
+        bronze.upsert_bronze(table, source)
+    expected = [(row["id"], 1 if n % 50 else 2) for n, row in enumerate(WEEKS)]
+    assert rows_of(spark.table(name), "id", "casos") == expected
+    assert table.read().select("row_id").distinct().count() == N_ROWS
