@@ -250,6 +250,17 @@ def test_a_family_at_the_threshold_is_compared_in_full_without_a_row_per_pair(sp
     assert len(expected) > 1000 and 0 < sum(n_rows) < 6 * len(texts)
 
 
+def test_the_stretches_of_a_repeated_window_become_a_row_per_run(spark):
+    first, second = " ".join(PASSAGE[:60]), " ".join(PASSAGE[60:])
+    rows = [(1, 1, first), (2, 2, f"{first} {second}"), (3, 3, f"{first} new {second}")]
+    texts = spark.createDataFrame(rows, "id bigint, digest bigint, text string")
+    windows = texts.selectExpr("id", "digest", "0 AS start", "octet_length(text) AS end")
+    with steps(spark) as step:
+        found = passage_dedup._exact_repeats(windows, texts, 50, step).collect()
+    last = (3, 3, len(f"{first} new "), len(rows[2][2]), 2)
+    assert sorted(found) == [(2, 2, 0, len(first), 1), (3, 3, 0, len(first), 1), last]
+
+
 def test_odd_rows(spark):
     whole, long = " ".join(PASSAGE), prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, whole), (3, whole), (3, "other"), (4, long), (5, f"{long} end")]
