@@ -228,11 +228,11 @@ def test_new_ids_are_added_without_rewriting_their_partition(spark, lake):
 def test_a_merge_fails_if_another_writer_commits_meanwhile(spark, lake, monkeypatch):
     fill(lake.bronze_rows, [week_row(DUE, 202601, casos=1, row_id=1)])
 
-    def update_while_another_appends(*arguments, update=Merge.updated):
+    def update_while_another_appends(*arguments, update=Merge.spared):
         fill(lake.bronze_rows, [week_row(DUE, 202602, casos=2, row_id=2)])
         return update(*arguments)
 
-    monkeypatch.setattr(Merge, "updated", update_while_another_appends)
+    monkeypatch.setattr(Merge, "spared", update_while_another_appends)
     with pytest.raises(FileExistsError, match="another writer"):
         ingest.upsert_staged(lake, staged(spark, week_row(DUE, 202601, casos=9)))
     assert cases(lake) == [(202601, 1), (202602, 2)]
