@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -72,6 +73,24 @@ def test_ids_equal_the_library_s_however_much_is_broadcast(spark, path, tokenize
     assert_same_rows(bpe.encode(docs, path, broadcast_bytes).collect(), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000, 1 << 30])
+def test_rare_words_can_be_encoded_without_a_shuffle(spark, path, tokenizer, broadcast_bytes):
+    rows = odd_rows()
+    docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "0 AS ids", "0 AS word")
+    result = bpe.encode(docs, path, broadcast_bytes, join_rare_words=False)
+    assert_same_rows(result.collect(), [(n, library_ids(tokenizer, text)) for n, text in rows])
+    assert "Exchange" not in plan_of(result)
+
+
+def test_words_are_counted_exactly_across_blocks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "_COUNTED_BYTES", 2000)
+    monkeypatch.setattr(bpe, "_BUCKET_BYTES", 700)
+    rows = odd_rows()
+    expected = Counter(cut_words(pa.array([text for _, text in rows]))[0].to_pylist())
+    found = bpe._word_counts(frame(spark, rows)).collect()
+    assert sorted((bytes(word), n) for word, n in found) == sorted(expected.items())
+
+
 def test_decoding_gives_every_text_back(spark):
     path = tokenizer_path(BYTE_TOKENIZER)
     rows = odd_rows() + [(n, "x7 " * 150_000) for n in range(6, 9)]
