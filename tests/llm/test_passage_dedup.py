@@ -22,6 +22,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
+from tests.support import session_settings
 
 PASSAGE = words("shared", 120)
 
@@ -250,6 +251,52 @@ def test_a_family_at_the_threshold_is_compared_in_full_without_a_row_per_pair(sp
     assert len(expected) > 1000 and 0 < sum(n_rows) < 6 * len(texts)
 
 
+def test_a_family_has_no_row_per_anchor_and_holder(spark, monkeypatch):
+    rows_per_anchor, find_holders = [], passage_dedup.find_holders
+
+    def measured(*arguments):
+        holders = find_holders(*arguments)
+        rows_per_anchor.extend(n for _, n in holders.groupBy("anchor").count().collect())
+        return holders
+
+    monkeypatch.setattr(passage_dedup, "find_holders", measured)
+    # Made-up copies, most of which hold any one phrase of the passage.
+    draw = random.Random(8)
+    texts = [edited(PASSAGE, *draw.sample(range(120), 6), mark=f"m{n}-") for n in range(240)]
+    result = remove_repeated_passages(frame(spark, list(enumerate(texts))))
+    assert result.where("n_removed_bytes > 0").count() > 100
+    assert 0 < max(rows_per_anchor) < len(texts) / 20
+
+
+def test_slots_have_no_holes_however_many_partitions_there_are(spark):
+    rows = spark.range(300).selectExpr("id % 7 AS kin", "id AS source")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, unmerged), steps(spark) as step:
+        found = sorted(anchor_search._lined_up(rows, "source", step).collect())
+    assert [row.slot for row in found] == list(range(300))
+
+
+def test_stored_items_are_listed_once_and_meet_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BATCH_BYTES", 100)
+    n_listed, texts = spark.sparkContext.accumulator(0), [str(n % 70) for n in range(100)]
+
+    def list_items(block):
+        n_listed.add(len(block))
+        return {"row": np.arange(len(block)), "signature": block["text"].cast("int64").to_numpy()}
+
+    def describe(_, items, totals):
+        return {"id": items["id"], "first": totals["id"], "n": totals["count"]}
+
+    rows = [(n, -n, text) for n, text in enumerate(texts)]
+    docs = frame(spark, rows, "id bigint, digest bigint, text string").repartition(3)
+    record, schema = np.dtype([("signature", "<i8")]), "id bigint, first bigint, n bigint"
+    with steps(spark) as step:
+        place = {"id": "bigint"}
+        found = repeats.map_stored_repeats(docs, list_items, record, describe, schema, step, place)
+        assert sorted(found.collect()) == [(n, n % 70, 2) for n in range(100) if n % 70 < 30]
+    assert n_listed.value == len(texts)
+
+
 def test_the_stretches_of_a_repeated_window_become_a_row_per_run(spark):
     first, second = " ".join(PASSAGE[:60]), " ".join(PASSAGE[60:])
     rows = [(1, 1, first), (2, 2, f"{first} {second}"), (3, 3, f"{first} new {second}")]
